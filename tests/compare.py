@@ -15,7 +15,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
             connection.execute(f"CREATE TABLE {name} AS SELECT * FROM '{table_path(data_dir, name)}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:

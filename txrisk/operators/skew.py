@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SAMPLE_SETTING = "spark.txrisk.skew.sampleOneIn"
+MIN_BYTES_SETTING = "spark.txrisk.skew.minBytes"
 SLICE = "_slice"
 
+# Spark merges shuffle partitions below this size, so dividing a smaller input would gain nothing.
+_MIN_BYTES = 2**20
 _SAMPLE_ONE_IN = 2048
 _SAMPLES_PER_PARTITION = 16
 _MAX_SAMPLES = 65_536
@@ -27,20 +30,26 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)
 
 
-def _sample_busy_keys(positions: DataFrame) -> list[Row]:
-    """Sampled values of the struct `_position`, sorted and as JSON, for keys that are sampled often.
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _sample_busy_keys(rows: DataFrame, position: Column) -> list[Row]:
+    """Sampled values of the struct `position`, sorted and as JSON, for each `key` that is sampled often.
 
     Never more than `_MAX_SAMPLES` rows, whatever the size of the input.
     """
-    conf = positions.sparkSession.conf
+    conf = rows.sparkSession.conf
+    if _estimated_bytes(rows) < int(conf.get(MIN_BYTES_SETTING, str(_MIN_BYTES))):
+        return []
     fraction = 1 / int(conf.get(SAMPLE_SETTING, str(_SAMPLE_ONE_IN)))
     size = min(_SAMPLES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), _MAX_SAMPLES)
-    drawn = positions.sample(fraction, seed=1).select("_position", F.rand(2).alias("draw"))
+    drawn = rows.sample(fraction, seed=1).select(position.alias("_position"), F.rand(2).alias("draw"))
     # Rebalancing first leaves the final merge a few full partitions instead of one per input file.
     sample = drawn.hint("rebalance").orderBy("draw").limit(size).orderBy("_position")
-    rows = sample.select("_position.key", F.to_json("_position", _JSON_OPTIONS).alias("json")).collect()
-    seen = Counter(row.key for row in rows)
-    return [row for row in rows if seen[row.key] >= _SAMPLES_OF_BUSY_KEY]
+    found = sample.select("_position.key", F.to_json("_position", _JSON_OPTIONS).alias("json")).collect()
+    seen = Counter(row.key for row in found)
+    return [row for row in found if seen[row.key] >= _SAMPLES_OF_BUSY_KEY]
 
 
 class Salted:
@@ -53,9 +62,8 @@ class Salted:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: str, like: DataFrame | None = None):
         self._rows, self._keys, self._spread_by = rows, list(keys), spread_by
-        sampled = rows if like is None else like
-        positions = sampled.select(F.struct(_key_hash(keys).alias("key")).alias("_position"))
-        self._busy = Counter(row.key for row in _sample_busy_keys(positions))
+        sample = _sample_busy_keys(rows if like is None else like, F.struct(_key_hash(keys).alias("key")))
+        self._busy = Counter(row.key for row in sample)
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join with `lookup`, whose rows for busy keys are copied to every salt. Not for right joins."""
@@ -85,11 +93,12 @@ def slice_busy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     so it should end in a column that tells rows apart.
     """
     parts = [(F.col(part) if isinstance(part, str) else part).alias(f"by_{i}") for i, part in enumerate(order)]
-    placed = rows.withColumn("_position", F.struct(_key_hash(keys).alias("key"), *parts))
-    sample = _sample_busy_keys(placed)
+    position = F.struct(_key_hash(keys).alias("key"), *parts)
+    sample = _sample_busy_keys(rows, position)
     if not sample:
         return Sliced(rows.withColumn(SLICE, F.lit(None).cast("int")), None)
 
+    placed = rows.withColumn("_position", position)
     cuts = F.from_json(
         F.lit("[" + ",".join(row.json for row in sample) + "]"),
         T.ArrayType(placed.schema["_position"].dataType),

@@ -1,8 +1,10 @@
 """Topics on Kafka or in a folder. Both deliver, and take, records of the same shape."""
 
+from collections.abc import Mapping
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.clock import instant
@@ -12,7 +14,6 @@ from txrisk.storage import SharedPath, all_or_nothing
 
 START_POSITIONS = ("earliest", "latest")
 
-_KAFKA_SCHEME = "kafka://"
 _PARTITION_BITS = 16
 
 
@@ -24,6 +25,10 @@ class Topic(Protocol):
         """Add the records that one micro-batch produced."""
 
 
+def _written_at() -> Column:
+    return F.unix_millis("_metadata.file_modification_time")
+
+
 class FolderTopic:
     """A topic kept as Parquet files below a folder. Publishing the same batch again adds nothing."""
 
@@ -37,20 +42,19 @@ class FolderTopic:
         self._folder.make_folder()
         return self._spark.read.schema(RECORD).parquet(self._folder.path, recursiveFileLookup=True)
 
+    def _skipped_until(self, start: str, checkpoint: str) -> int:
+        """When the newest file that a subscription passes over was written. Saved at its first start."""
+        saved = SharedPath(self._spark, checkpoint) / "skipped-until"
+        if not saved.exists():
+            newest = self.read().agg(F.max(_written_at())).first()[0] if start == "latest" else None
+            with all_or_nothing(saved) as staging:
+                (staging / str(newest or -1)).make_folder()
+        return int(saved.glob("*")[0].name)
+
     def subscribe(self, start: str, checkpoint: str) -> DataFrame:
         self._folder.make_folder()
         stream = self._spark.readStream.schema(RECORD).parquet(self._folder.path, recursiveFileLookup=True)
-        saved = SharedPath(self._spark, checkpoint) / "start"
-        if not saved.exists():
-            with all_or_nothing(saved) as staging:
-                staging.make_folder()
-                if start == "latest":
-                    self.read().select(F.unix_micros(F.max("arrived_at")).alias("at")).write.parquet(
-                        (staging / "skipped").path
-                    )
-        skipped = saved / "skipped"
-        last_skipped = self._spark.read.parquet(skipped.path).first().at if skipped.exists() else None
-        return stream if last_skipped is None else stream.where(F.col("arrived_at") > instant(last_skipped))
+        return stream.where(_written_at() > self._skipped_until(start, checkpoint))
 
     def publish(self, batch_number: int, records: DataFrame) -> None:
         self._batches.write(batch_number, records)
@@ -74,19 +78,15 @@ class KafkaTopic:
     jobs absorb that. Records have no key, which keeps a busy cardholder from filling one partition.
     """
 
-    def __init__(self, spark: SparkSession, brokers: str, name: str):
-        self._spark, self._brokers, self._name = spark, brokers, name
+    def __init__(self, spark: SparkSession, brokers: str, name: str, options: Mapping[str, str] | None = None):
+        self._spark, self._name = spark, name
+        self._options = {"kafka.bootstrap.servers": brokers, **(options or {})}
 
     def reader_options(self, start: str) -> dict[str, str]:
-        return {
-            "kafka.bootstrap.servers": self._brokers,
-            "subscribe": self._name,
-            "startingOffsets": start,
-            "failOnDataLoss": "false",
-        }
+        return {"subscribe": self._name, "startingOffsets": start, "failOnDataLoss": "false", **self._options}
 
     def writer_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self._brokers, "topic": self._name}
+        return {"topic": self._name, **self._options}
 
     def subscribe(self, start: str, checkpoint: str) -> DataFrame:
         return from_kafka_rows(self._spark.readStream.format("kafka").options(**self.reader_options(start)).load())
@@ -96,10 +96,14 @@ class KafkaTopic:
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`, or in the folder `address`."""
-    if not address.startswith(_KAFKA_SCHEME):
+    """The topic in the folder `address`, or at `kafka://host:port[,host:port]/name[?option=value&...]`.
+
+    The options are those of Spark's Kafka connector, such as `maxOffsetsPerTrigger`.
+    """
+    parts = urlsplit(address)
+    if parts.scheme != "kafka":
         return FolderTopic(spark, address)
-    brokers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
-    if not brokers or not name:
-        raise ValueError(f"expected {_KAFKA_SCHEME}host:port/topic, got {address}")
-    return KafkaTopic(spark, brokers, name)
+    name = parts.path.removeprefix("/")
+    if not parts.netloc or not name:
+        raise ValueError("a Kafka address must have the form kafka://host:port/name")
+    return KafkaTopic(spark, parts.netloc, name, dict(parse_qsl(parts.query)))

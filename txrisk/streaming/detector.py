@@ -17,9 +17,7 @@ from txrisk.schemas import ALERT_FIELDS, COUNT, DECODED, FLAG, INSTANT, TEXT, sc
 from txrisk.session import cached
 from txrisk.sinks.batches import KeyedTable
 from txrisk.sources.topics import Topic
-from txrisk.streaming.run import MicroBatch, StreamRun
-
-CONSOLE_ROWS = 1000
+from txrisk.streaming.run import CONSOLE_ROWS, MicroBatch, StreamRun
 
 _PAYMENT = schema(DECODED, message_id=COUNT, arrived_at=INSTANT)
 _ALERT = schema(_PAYMENT, fraud_type=TEXT, fraud_reason=TEXT)

@@ -21,6 +21,8 @@ STREAM_DEFAULTS = {
     **PARQUET_DEFAULTS,
 }
 
+CONSOLE_ROWS = 1000
+
 _BEFORE_ALL_TIME = -(2**60)
 
 
@@ -100,7 +102,7 @@ class StreamRun:
 
         return self._start(stream, stream.writeStream.outputMode(mode).foreachBatch(handle_and_report))
 
-    def to_console(self, stream: DataFrame, max_rows: int = 1000) -> StreamingQuery:
+    def to_console(self, stream: DataFrame, max_rows: int = CONSOLE_ROWS) -> StreamingQuery:
         """Print up to `max_rows` rows of each batch, with every value in full."""
         return self._for_each(stream, lambda rows, _: rows.show(max_rows, truncate=False), "append")
 
@@ -133,9 +135,10 @@ class StreamRun:
 
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()
