@@ -8,9 +8,9 @@ import json
 import math
 import random
 from datetime import datetime, timedelta, timezone
-from decimal import ROUND_HALF_UP, Decimal
 
 from tests.builders import TICK, at
+from tests.by_hand import cents
 
 # Cuts the archive and each of the topics into two or three micro-batches.
 BATCH_BYTES = 14_000
@@ -93,14 +93,13 @@ def _landed(dice: _Dice, payments: list[dict]) -> list[dict]:
     rows = {}
     for payment in payments:
         texts = {name: value[:255] for name, value in payment.items() if isinstance(value, str)}
-        fits = payment["amount"] is not None and abs(payment["amount"]) <= 9999999999.99
         tags = {name: value and value[:100] for name, value in dice.alert_tags().items()}
         rows[texts.get("transaction_id")] = {
             **payment,
             **texts,
             **tags,
             "event_time": dice.mostly(payment["event_time"], [None], 0.05),
-            "amount": Decimal(repr(payment["amount"])).quantize(Decimal("0.01"), ROUND_HALF_UP) if fits else None,
+            "amount": cents(payment["amount"]),
             "raw_json": dice.mostly(json.dumps(dice.message(payment)), [None, "[]", "{"], 0.05),
             "created_at": dice.mostly(payment["arrived_at"], [None], 0.05),
         }

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from txrisk.sources.tables import TABLES, table_path
+from txrisk.streaming.run import StreamRun
 
 START = datetime(2026, 3, 8, 0, 0, tzinfo=UTC)
 TICK = timedelta(microseconds=1)
@@ -97,6 +98,12 @@ class Feed:
         pq.write_table(_table(rows, self._schema), self.folder / f"{next(_message_ids)}.parquet")
 
 
+def remembered(spark: SparkSession, run: StreamRun) -> list[str]:
+    """The ids that a stopped job has kept for its next batch."""
+    newest = max(Path(run.checkpoint).glob("memory/batch-*"))
+    return sorted(row.transaction_id for row in spark.read.parquet(str(newest)).select("transaction_id").collect())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Override settings of the session for the duration of the block."""

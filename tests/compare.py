@@ -28,6 +28,11 @@ def dicts(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def column(result: DataFrame, name: str) -> list:
+    """The values of one column, sorted."""
+    return sorted(result.select(name).toArrow()[0].to_pylist(), key=lambda value: (value is None, value))
+
+
 def _sort_key(row: Sequence) -> tuple:
     def exact(value) -> str:
         return repr(value.timestamp() if hasattr(value, "timestamp") else value)

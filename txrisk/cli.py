@@ -26,7 +26,7 @@ from txrisk.sinks.landed import ALERTS, VALID, LandedTable, ParquetTable, Route,
 from txrisk.sinks.reports import render_reports
 from txrisk.sources.replay import replay
 from txrisk.sources.tables import read_table
-from txrisk.sources.topics import START_POSITIONS, open_topic
+from txrisk.sources.topics import START_POSITIONS, FolderTopic, open_topic
 from txrisk.streaming.detector import start_detector
 from txrisk.streaming.health import DetectorLog
 from txrisk.streaming.landing import reject_table, start_landing
@@ -73,6 +73,12 @@ def _detect(spark: SparkSession, args: Namespace) -> None:
     wait_for(start_detector(_subscribe(spark, args), *outputs, run, _policy(args), args.console, on_alerts))
 
 
+def _health(spark: SparkSession, args: Namespace) -> None:
+    """Show the latest batches of a running detector: backlog, throughput and time to alert."""
+    report = DetectorLog(spark, args.log).report(FolderTopic(spark, args.source).read().count())
+    _show(report.orderBy("batch", ascending=False))
+
+
 def _tail(spark: SparkSession, args: Namespace) -> None:
     """Show the messages of a topic as unparsed text."""
     run, texts = StreamRun(args.checkpoint, args.every), raw_text(_subscribe(spark, args))
@@ -85,8 +91,7 @@ def _init(spark: SparkSession, args: Namespace) -> None:
         table = _table(spark, args, route)
         table.create()
         if args.data:
-            rows = read_table(spark, args.data, route.table_name)
-            table.insert_new(rows, rows, rows.count())
+            table.insert_new(read_table(spark, args.data, route.table_name))
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
@@ -204,6 +209,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--console", action="store_true", help="also print the alerts")
     option("--log", metavar="DIR", help="store each batch's size and time to alert")
 
+    option = add("health", _health).add_argument
+    option("--log", required=True, metavar="DIR", help="as given to detect")
+    option("--source", required=True, metavar="DIR", help="the folder topic that it reads from the earliest record")
+
     add("tail", _tail, _stream_options).add_argument("--output", metavar="DIR", help="append to Parquet instead")
     add("init", _init, _warehouse_options).add_argument("--data", metavar="DIR", help="insert this folder's rows")
 

@@ -10,7 +10,9 @@ from txrisk.functions.money import exact_sum, to_money
 from txrisk.functions.predicates import has
 from txrisk.operators.messages import parse_payloads
 from txrisk.operators.reconcile import amounts_as_doubles
+from txrisk.operators.rules import all_alerts
 from txrisk.operators.running import value_ranks
+from txrisk.policy import DEFAULT_POLICY, FRAUD_TYPES, Policy
 from txrisk.schemas import ARRIVAL_ORDER, STORED_PAYMENT
 
 
@@ -71,6 +73,37 @@ def balance_check(history: DataFrame, valid: DataFrame, fraud: DataFrame, period
     return amounts_as_doubles(totals.withColumn("balanced", balanced))
 
 
+def disagreements_with_rules(
+    history: DataFrame, valid: DataFrame, fraud: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Archived and landed transactions that the rules, applied to the whole archive, would store otherwise.
+
+    The `finding` is 'missed_alert' if one is stored only as valid though a rule flags it, 'unfounded_alert'
+    if it is stored as fraud though none does, and 'other_type' if it is stored under a type that is not raised.
+    """
+    raised = (
+        all_alerts(history, policy)
+        .groupBy("transaction_id")
+        .agg(*(F.bool_or(F.col("fraud_type") == kind).alias(kind.lower()) for kind in FRAUD_TYPES))
+    )
+    flagged = has("high_value")
+    type_raised = F.greatest(*(F.col(kind.lower()) & F.col("stored_type").eqNullSafe(kind) for kind in FRAUD_TYPES))
+    finding = (
+        F.when(flagged & ~has("fraud"), "missed_alert")
+        .when(~flagged & has("fraud"), "unfounded_alert")
+        .when(flagged & ~type_raised, "other_type")
+    )
+    return (
+        _whereabouts(history, valid, fraud)
+        .where(has("ingress") & (has("valid") | has("fraud")))
+        .withColumn("stored_type", F.col("fraud.fraud_type"))
+        .join(raised, "transaction_id", "left")
+        .select(*raised.columns, "stored_type", finding.alias("finding"))
+        .where(has("finding"))
+        .fillna(False)
+    )
+
+
 def edited_columns(landed: DataFrame) -> DataFrame:
     """One row per stored value that differs from the row's `raw_json`; just one if that is unreadable."""
     rows = landed.select(

@@ -3,30 +3,20 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.functions.clock import MINUTE, SECOND, elapsed, utc_date, window_start
+from txrisk.functions.clock import MINUTE, SECOND, elapsed, utc_date
 from txrisk.functions.money import exact_sum
 from txrisk.functions.predicates import has
 from txrisk.operators.keys import join_with_null_keys
 from txrisk.operators.running import max_before, value_ranks, with_running
+from txrisk.operators.sessions import with_sessions
 from txrisk.operators.skew import Salted
 from txrisk.storage import materialize
 
 
 def cases(fraud: DataFrame, max_pause: int = 30 * MINUTE) -> DataFrame:
-    """Bundle each cardholder's alerts into cases that end at a pause of more than `max_pause`.
-
-    Alerts within one aligned slot of that length always share a case. So cases are formed from slots,
-    of which even the busiest cardholder has only as many as the calendar allows.
-    """
-    alerts = fraud.where(has("user_id", "event_time")).withColumn("slot", window_start("event_time", max_pause))
-    slots = alerts.groupBy("user_id", "slot").agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    continues = elapsed(F.lag("last").over(in_order), "first") <= max_pause
-    opened_at = F.max(F.when(continues, None).otherwise(F.col("first"))).over(in_order)
-    case_of_slot = slots.select("user_id", "slot", opened_at.alias("opened_at"))
+    """Bundle each cardholder's alerts into cases that end at a pause of more than `max_pause`."""
     return (
-        Salted(alerts, ["user_id", "slot"], "transaction_id")
-        .join(case_of_slot)
+        with_sessions(fraud, ["user_id"], max_pause)
         .groupBy("user_id", "opened_at")
         .agg(
             F.max("event_time").alias("closed_at"),

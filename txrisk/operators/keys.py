@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.operators.skew import is_small
+
 # Eight-byte hashes of this many keys make a broadcast of some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -23,13 +25,13 @@ def join_with_null_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def narrow_to_batch(stored: DataFrame, batch: DataFrame, key: str, batch_size: int) -> DataFrame:
-    """The rows of `stored` that can share `key` with `batch`, and possibly more.
+def narrow_to_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of `stored` that can share `key` with `batch`, and possibly more. `batch` should be cached.
 
-    A small batch is broadcast as hashes, so the stored table is scanned but not shuffled. Beyond
-    `MAX_BROADCAST_KEYS` rows nothing is left out, and the join that follows does the work.
+    A batch that is counted to be small is broadcast as hashes, so the stored table is scanned but not
+    shuffled. Beyond `MAX_BROADCAST_KEYS` rows nothing is left out, and the join that follows does the work.
     """
-    if batch_size > MAX_BROADCAST_KEYS:
+    if is_small(stored) or batch.count() > MAX_BROADCAST_KEYS:
         return stored
     hashes = F.broadcast(batch.select(F.xxhash64(key).alias("_hash")))
     return stored.join(hashes, F.xxhash64(key) == F.col("_hash"), "left_semi")

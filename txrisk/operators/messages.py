@@ -1,5 +1,7 @@
 """The wire format: JSON payloads to typed payments and back."""
 
+import json
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,22 +16,25 @@ from txrisk.schemas import PAYMENT_FIELDS, RULE_FIELDS
 NON_FINITE_AMOUNTS = ("NaN", "Infinity", "-Infinity")
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
+_CLOSING_ID = secrets.token_hex(8)
+
 
 def _once(value: Column) -> Column:
     """Stop the optimizer from copying a costly expression into every filter that uses its result."""
     return F.explode(F.array(value))
 
 
-def with_json_object(rows: DataFrame, text: Column, shape: str) -> DataFrame:
-    """Add `message`: the text read as the struct or map type `shape`, null unless it is one JSON object.
+def with_json_object(records: DataFrame, shape: str) -> DataFrame:
+    """Add `message`: the `payload` read as the struct or map type `shape`, null unless it is one JSON object.
 
     `from_json` ignores whatever follows the first value. Parsed as a list that must go on to a closing
-    null, the text has to end where its object ends.
+    message, whose id no sender can know, the payload has to end where its object ends.
     """
-    as_list = F.concat(F.lit("["), text, F.lit(",null]"))
+    closing = json.dumps({"transaction_id": _CLOSING_ID})
+    as_list = F.concat(F.lit("["), utf8_text(F.col("payload")), F.lit(f",{closing}]"))
     items = F.from_json(as_list, f"array<{shape}>", {"allowSingleQuotes": "false"})
-    message = F.expr("CASE WHEN size(_items) = 2 AND get(_items, 1) IS NULL THEN get(_items, 0) END")
-    return rows.withColumn("_items", _once(items)).select(*rows.columns, message.alias("message"))
+    message = F.expr(f"if(string(get(_items, 1)['transaction_id']) = '{_CLOSING_ID}', get(_items, 0), NULL)")
+    return records.withColumn("_items", _once(items)).select(*records.columns, message.alias("message"))
 
 
 def _amount(value: Column) -> Column:
@@ -44,7 +49,7 @@ def parse_payloads(records: DataFrame, fields: Sequence[str] = PAYMENT_FIELDS) -
     wrong type costs only that field and quoted digits can be told from a number.
     """
     shape = ", ".join(f"{name}: {'variant' if name == 'amount' else 'string'}" for name in fields)
-    parsed = with_json_object(records, utf8_text(F.col("payload")), f"struct<{shape}>")
+    parsed = with_json_object(records, f"struct<{shape}>")
     values = {name: F.col(f"message.{name}") for name in fields}
     values["amount"] = _amount(values["amount"])
     return parsed.select(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.clock import MINUTE, REPORT_PERIOD, elapsed, window_start
 from txrisk.functions.predicates import has, is_late
-from txrisk.functions.text import utf8_text
 from txrisk.operators.constraints import amount_out_of_range, too_long
 from txrisk.operators.messages import parse_payloads, with_json_object
 from txrisk.operators.running import max_before, with_running
@@ -63,7 +62,7 @@ def _json_type(variant_type: Column) -> Column:
 
 def field_census(records: DataFrame) -> DataFrame:
     """Every top-level field name and JSON type on a payment topic, and whether the schema declares it."""
-    objects = with_json_object(records, utf8_text(F.col("payload")), "map<string, variant>")
+    objects = with_json_object(records, "map<string, variant>")
     fields = objects.select("arrived_at", F.explode("message").alias("field_name", "value"))
     typed = fields.withColumn("variant_type", F.substring_index(F.schema_of_variant("value"), "<", 1))
     expected = F.when(F.col("field_name") == "amount", "number").otherwise("string")

@@ -70,8 +70,8 @@ def _travel_tests(limit: int) -> dict[str, Column]:
     """A window holds another country exactly if it holds the nearest one on either side."""
     into_window = f"pmod(unix_micros(event_time), {limit})"
     return {
-        "tumbling": F.expr(f"earlier.gap <= {into_window} OR {into_window} + later.gap < {limit}"),
-        "pairwise": F.expr(f"least(earlier.gap, later.gap) <= {limit}"),
+        "tumbling": F.expr(f"earlier_gap <= {into_window} OR {into_window} + later_gap < {limit}"),
+        "pairwise": F.col("gap") <= limit,
     }
 
 

@@ -30,8 +30,10 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def is_small(rows: DataFrame) -> bool:
+    """Whether the planner expects so little data that an extra job to divide or narrow it would not pay."""
+    expected = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return expected < int(rows.sparkSession.conf.get(MIN_BYTES_SETTING, str(_MIN_BYTES)))
 
 
 def _sample_busy_keys(rows: DataFrame, position: Column) -> list[Row]:
@@ -39,9 +41,9 @@ def _sample_busy_keys(rows: DataFrame, position: Column) -> list[Row]:
 
     Never more than `_MAX_SAMPLES` rows, whatever the size of the input.
     """
-    conf = rows.sparkSession.conf
-    if _estimated_bytes(rows) < int(conf.get(MIN_BYTES_SETTING, str(_MIN_BYTES))):
+    if is_small(rows):
         return []
+    conf = rows.sparkSession.conf
     fraction = 1 / int(conf.get(SAMPLE_SETTING, str(_SAMPLE_ONE_IN)))
     size = min(_SAMPLES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), _MAX_SAMPLES)
     drawn = rows.sample(fraction, seed=1).select(position.alias("_position"), F.rand(2).alias("draw"))
@@ -98,25 +100,22 @@ def slice_busy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     if not sample:
         return Sliced(rows.withColumn(SLICE, F.lit(None).cast("int")), None)
 
-    placed = rows.withColumn("_position", position)
-    cuts = F.from_json(
-        F.lit("[" + ",".join(row.json for row in sample) + "]"),
-        T.ArrayType(placed.schema["_position"].dataType),
-        _JSON_OPTIONS,
-    )
+    cuts = [row.json for row in sample]
     is_busy = _key_hash(keys).isin(sorted({row.key for row in sample}))
-    number = _binary_search(cuts, len(sample), F.col("_position"))
-    return Sliced(
-        placed.withColumn(SLICE, F.when(is_busy, number)).drop("_position"),
-        placed.where(is_busy).withColumn(SLICE, number).drop("_position"),
-    )
+    numbered = _count_cuts_passed(rows, F.when(is_busy, position), cuts)
+    busy = _count_cuts_passed(rows.where(is_busy), position, cuts)
+    return Sliced(numbered.withColumn(SLICE, F.when(is_busy, F.col(SLICE))), busy)
 
 
-def _binary_search(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of the array are at most `value`."""
-    strides = [2**power for power in reversed(range(length.bit_length()))]
+def _count_cuts_passed(rows: DataFrame, position: Column, cuts: Sequence[str]) -> DataFrame:
+    """Add `SLICE`: how many of the ascending JSON `cuts` are at most the row's `position`.
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(ascending, passed + stride - 1) <= value, passed + stride).otherwise(passed)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    A binary search that finds one bit per projection, and so stays inside generated code.
+    """
+    rows = rows.withColumns({"_position": position, SLICE: F.lit(0)})
+    kind = T.ArrayType(rows.schema["_position"].dataType)
+    for bit in reversed(range(len(cuts).bit_length())):
+        midpoints = ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), kind, _JSON_OPTIONS), SLICE)
+        rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + F.when(midpoint <= F.col("_position"), 1).otherwise(0))
+    return rows.drop("_position")

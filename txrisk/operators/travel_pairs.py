@@ -1,12 +1,14 @@
 """Impossible travel by true time distance, without ever pairing up a cardholder's payments.
 
-A payment is judged by its nearest *sighting* elsewhere: the closest payment of the same cardholder in
-another country. One sort finds it in each direction of time. A sighting is a struct of `at` and
-`location`, where `at` counts microseconds in the direction of the search (so it is negated when looking
-back). The least struct is thus always the nearest, and among equally near ones the smallest country.
+In order of time, a cardholder's payments form runs in one country. A payment's nearest partner elsewhere
+lies just before or just after its run, so one sort finds it.
+
+Partners are passed around as *sightings*: structs of `at` and `location`, where `at` counts microseconds
+in the direction of the search (so it is negated when looking back). The least struct is thus always the
+nearest, and among equally near ones the smallest country.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txrisk.functions.clock import SECOND
@@ -14,99 +16,100 @@ from txrisk.functions.predicates import has
 from txrisk.operators.skew import SLICE, slice_busy_keys
 from txrisk.policy import DEFAULT_POLICY, Policy
 
-_SIDES = ("earlier", "later")
+_DIRECTIONS = {"earlier": -1, "later": 1}
 
 
-def _sighting(at: str, location: Column) -> Column:
-    return F.struct(F.col(at).alias("at"), location.alias("location"))
+def _sighting(at: Column) -> Column:
+    return F.struct(at.alias("at"), "location")
 
 
-def _next_elsewhere(at: str, *partition: str) -> Column:
-    """The first sighting with another country that follows each row in the order of (`at`, location)."""
-    approaching = Window.partitionBy(*partition).orderBy(F.desc(at), F.desc("location"))
-    neighbour = F.lag(_sighting(at, F.col("location"))).over(approaching)
-    change = F.when(neighbour["location"] != F.col("location"), neighbour)
-    return F.last(change, ignorenulls=True).over(approaching.rowsBetween(Window.unboundedPreceding, 0))
+def _with_next_run(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add `_moved`, true for the first row of a run, and `_next_run`, the sighting that starts the next."""
+    next_run = F.expr("lead(CASE WHEN _moved THEN struct(_at AS at, location) END) IGNORE NULLS")
+    moved = F.lag("location").over(in_order) != F.col("location")
+    return rows.withColumn("_moved", moved).withColumn("_next_run", next_run.over(in_order))
 
 
 def _beyond_slices(busy: DataFrame) -> DataFrame:
     """For both sides of each slice, the `nearest` sighting outside it and a `runner_up` in another country.
 
-    Whatever a payment's own country, one of the two is its nearest sighting elsewhere on that side.
+    Whatever a payment's own country, one of the two is its nearest partner beyond the slice on that side.
     """
     per_country = (
         busy.groupBy("user_id", SLICE, "location")
-        .agg(*(F.min(f"_{side}_at").alias(side) for side in _SIDES))
-        .unpivot(["user_id", SLICE, "location"], list(_SIDES), "side", "at")
+        .agg(*(F.min(sign * F.col("_at")).alias(side) for side, sign in _DIRECTIONS.items()))
+        .unpivot(["user_id", SLICE, "location"], list(_DIRECTIONS), "side", "_at")
     )
-    place = F.row_number().over(Window.partitionBy("user_id", "side", SLICE).orderBy("at", "location"))
+    place = F.row_number().over(Window.partitionBy("user_id", "side", SLICE).orderBy("_at", "location"))
+    one_side = Window.partitionBy("user_id", "side")
     edges = per_country.withColumn("place", place).where("place <= 2")
-    edges = edges.withColumn("runner_up", _next_elsewhere("at", "user_id", "side"))
+    edges = _with_next_run(edges, one_side.orderBy("_at", "location"))
 
     from_afar = F.when(F.col("side") == "earlier", F.col(SLICE)).otherwise(-F.col(SLICE))
-    outside = Window.partitionBy("user_id", "side").orderBy(from_afar).rangeBetween(Window.unboundedPreceding, -1)
-    best = F.min(F.struct(_sighting("at", F.col("location")).alias("nearest"), "runner_up")).over(outside)
+    outside = one_side.orderBy(from_afar).rangeBetween(Window.unboundedPreceding, -1)
+    best = F.min(F.struct(_sighting(F.col("_at")).alias("nearest"), F.col("_next_run").alias("runner_up")))
     return (
-        edges.withColumn("best", best)
+        edges.withColumn("best", best.over(outside))
         .groupBy("user_id", SLICE)
-        .agg(*(F.min(F.when(F.col("side") == side, F.col("best"))).alias(f"_{side}_beyond") for side in _SIDES))
+        .agg(*(F.min(F.when(F.col("side") == side, F.col("best"))).alias(f"_{side}_beyond") for side in _DIRECTIONS))
     )
 
 
 def with_other_countries(payments: DataFrame) -> DataFrame:
-    """Payments that have a user and a country, with the nearest other country on both sides in time.
+    """Payments that have a user and a country, with how near in time that user was in another country.
 
-    Adds `earlier` and `later`, each null or a struct of `gap` (microseconds) and `location`. Another
-    country at the very same instant shows up on at least one side, with a gap of 0.
+    Adds `earlier_gap` and `later_gap` in microseconds, the smaller of them as `gap`, and the
+    `other_location` at that distance; each is null if there is none. Another country at the very same
+    instant shows up on at least one side, with a gap of 0.
     """
-    micros = F.unix_micros("event_time")
-    located = payments.where(has("user_id", "location")).withColumns({"_earlier_at": -micros, "_later_at": micros})
-    sliced = slice_busy_keys(located, ["user_id"], ["event_time", "message_id"])
-
-    same_instant = Window.partitionBy("user_id", SLICE).orderBy(F.desc("_later_at")).rangeBetween(0, 0)
-    rows = (
-        sliced.rows.withColumn("_earlier", _next_elsewhere("_earlier_at", "user_id", SLICE))
-        .withColumn("_later", _next_elsewhere("_later_at", "user_id", SLICE))
-        .withColumn("_simultaneous", F.min("location").over(same_instant))
+    at = F.col("_at")
+    located = payments.where(has("user_id", "location")).withColumn("_at", F.unix_micros("event_time"))
+    sliced = slice_busy_keys(located, ["user_id"], ["_at", "message_id"])
+    in_order = Window.partitionBy("user_id", SLICE).orderBy("_at", "location")
+    before, so_far = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
+
+    rows = sliced.rows.withColumns(
+        {"_previous_at": F.lag(at).over(in_order), "_nearest_before": F.min(_sighting(-at)).over(before)}
+    )
+    # At the instant before a run, the smallest country may be the run's own; then the second is the partner.
+    moved = F.col("_moved")
+    rows = _with_next_run(rows, in_order).withColumns(
+        {
+            "_left_at": F.max(F.when(moved, F.col("_previous_at"))).over(so_far),
+            "_smallest": F.min(F.when(moved, F.col("_nearest_before"))).over(so_far),
+            "_second": F.min(F.when(moved & (at == F.col("_previous_at")), _sighting(-at))).over(so_far),
+        }
     )
-    candidates = {
-        "earlier": [F.col("_earlier")],
-        "later": [F.col("_later"), _sighting("_later_at", F.col("_simultaneous"))],
-    }
-    if sliced.busy is not None:
-        rows = rows.join(F.broadcast(_beyond_slices(sliced.busy)), ["user_id", SLICE], "left")
-        for side in _SIDES:
-            candidates[side] += [F.col(f"_{side}_beyond.nearest"), F.col(f"_{side}_beyond.runner_up")]
 
-    def nearest(side: str) -> Column:
-        elsewhere = [
-            F.when(
-                other["location"] != F.col("location"),
-                F.struct((other["at"] - F.col(f"_{side}_at")).alias("gap"), other["location"].alias("location")),
-            )
-            for other in candidates[side]
-        ]
-        return F.least(*elsewhere, F.lit(None)).alias(side)
+    def partner(name: str, side: str) -> Column:
+        gap = F.col(f"{name}.at") - _DIRECTIONS[side] * at
+        return F.when(F.col(f"{name}.location") != F.col("location"), F.struct(gap.alias("gap"), f"{name}.location"))
 
-    return rows.select(*payments.columns, *map(nearest, _SIDES))
+    gaps = {"earlier": at - F.col("_left_at"), "later": F.col("_next_run.at") - at}
+    partners = [partner("_smallest", "earlier"), partner("_second", "earlier"), partner("_next_run", "later")]
+    if sliced.busy is not None:
+        rows = rows.join(F.broadcast(_beyond_slices(sliced.busy)), ["user_id", SLICE], "left")
+        for side in _DIRECTIONS:
+            beyond = [partner(f"_{side}_beyond.{rank}", side) for rank in ("nearest", "runner_up")]
+            gaps[side] = F.least(gaps[side], *(other["gap"] for other in beyond))
+            partners += beyond
+
+    return rows.select(
+        *payments.columns,
+        *(gap.alias(f"{side}_gap") for side, gap in gaps.items()),
+        F.least(*gaps.values()).alias("gap"),
+        F.least(*partners)["location"].alias("other_location"),
+    )
 
 
 def travel_pairs(payments: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Payments with another country within the travel limit, with `other_location` and `gap_seconds`."""
-    return (
-        with_other_countries(payments)
-        .withColumn("partner", F.least(*_SIDES))
-        .where(F.col("partner.gap") <= policy.travel_span)
-        .select(
-            *payments.columns,
-            F.col("partner.location").alias("other_location"),
-            (F.col("partner.gap") / SECOND).alias("gap_seconds"),
-        )
-    )
+    near = with_other_countries(payments).where(F.col("gap") <= policy.travel_span)
+    return near.select(*payments.columns, "other_location", (F.col("gap") / SECOND).alias("gap_seconds"))
 
 
 def mark_travel_pairs(payments: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """All payments, with `pairwise` true for those of `travel_pairs` and false for the rest."""
-    paired = F.coalesce(F.least("earlier.gap", "later.gap") <= policy.travel_span, F.lit(False))
+    paired = F.coalesce(F.col("gap") <= policy.travel_span, F.lit(False))
     judged = with_other_countries(payments).select(*payments.columns, paired.alias("pairwise"))
     return judged.unionByName(payments.where(~has("user_id", "location")).withColumn("pairwise", F.lit(False)))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.operators import casework, rings
+from txrisk.operators import casework, patterns, rings
+from txrisk.operators.reconcile import amounts_as_doubles
 from txrisk.plans import sql_parts as sql
 from txrisk.sources.tables import read_landed, read_table
 
@@ -57,6 +58,36 @@ def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return casework.unusual_amounts(read_table(spark, data_dir, "valid_transactions"))
 
 
+_SPENDING_SQL = f"""(
+    SELECT *, {sql.CENTS} AS cents FROM {sql.FIRST_DELIVERIES}
+    WHERE user_id IS NOT NULL AND merchant_category IS NOT NULL
+)"""
+
+SPLIT_PAYMENTS_SQL = f"""
+WITH marked AS (
+    SELECT *, coalesce(event_time > lag(event_time) OVER w + INTERVAL 30 MINUTE, true) AS opens
+    FROM {_SPENDING_SQL} WHERE amount <= 5000 AND cents > 0
+    WINDOW w AS (PARTITION BY user_id, merchant_category ORDER BY event_time)
+),
+numbered AS (
+    SELECT *, sum(opens::INT) OVER (PARTITION BY user_id, merchant_category ORDER BY event_time) AS run FROM marked
+)
+SELECT user_id, merchant_category, min(event_time) AS opened_at, max(event_time) AS closed_at,
+    count(*) AS payments, sum(cents)::DOUBLE AS amount
+FROM numbered GROUP BY user_id, merchant_category, run HAVING payments > 1 AND sum(cents) > 5000
+"""
+
+
+def split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find purchases that seem to be split into several charges in order to stay within the amount limit."""
+    return amounts_as_doubles(patterns.split_purchases(read_table(spark, data_dir, "tx_history")))
+
+
+def excess_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find refunds that pay back more than the card had spent in that merchant category."""
+    return amounts_as_doubles(patterns.uncovered_refunds(read_table(spark, data_dir, "tx_history")))
+
+
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw twenty passed transactions per day and merchant category, to be checked for missed fraud."""
     return casework.spot_checks(read_table(spark, data_dir, "valid_transactions"))

@@ -8,6 +8,7 @@ from txrisk.jobs.drills import crash_and_resume
 from txrisk.operators.messages import decode_payments, raw_text
 from txrisk.operators.rules import within_limit
 from txrisk.plans import sql_parts as sql
+from txrisk.policy import IMPOSSIBLE_TRAVEL
 from txrisk.schemas import ALERT_FIELDS, DECODED
 from txrisk.sources.replay import batches_needed
 from txrisk.sources.tables import read_table, replay_table, stream_table, table_path
@@ -104,6 +105,19 @@ def stream_high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_payments(alerts.read(), ALERT_FIELDS).select(*ALERT_FIELDS)
 
 
+STREAM_TRAVEL_TUMBLING_SQL = f"""
+SELECT {sql.MESSAGE}, fraud_type, fraud_reason FROM {PUBLISHED_MESSAGES_SQL} WHERE fraud_type = 'IMPOSSIBLE_TRAVEL'
+"""
+
+
+def stream_travel_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the travel rule alone: alert on a window's transactions as soon as it has a second country."""
+    folder = scratch_folder(spark, "travel-alerts")
+    alerts, run = FolderTopic(spark, f"{folder}/alerts"), StreamRun(f"{folder}/checkpoint")
+    wait_for(start_detector(_payment_topic(spark, data_dir), alerts, None, run, fraud_types=[IMPOSSIBLE_TRAVEL]))
+    return decode_payments(alerts.read(), ALERT_FIELDS).select(*ALERT_FIELDS)
+
+
 STREAM_VALID_SQL = f"SELECT message_id, {sql.MESSAGE}, event_time FROM {sql.DECODED} WHERE amount <= 5000"
 
 

@@ -108,7 +108,7 @@ def stream_route_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def _kept_current(aggregate: DataFrame, keys: tuple[str, ...], label: str) -> DataFrame:
     folder = scratch_folder(aggregate.sparkSession, label)
     table = KeyedTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema, keys)
-    wait_for(StreamRun(f"{folder}/checkpoint").to_table(aggregate, table))
+    wait_for(StreamRun(f"{folder}/checkpoint").each_update(aggregate, table.upsert))
     return table.read()
 
 
@@ -151,12 +151,12 @@ def stream_watchlist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark incoming payments of cardholders who already have three or more stored alerts."""
     folder = scratch_folder(spark, "watchlist")
     payments = decode_payments(stream_table(spark, data_dir, "tx_messages")).select(
-        "message_id", "transaction_id", "user_id", "event_time", "amount", "arrived_at"
+        "message_id", "transaction_id", "user_id", "event_time", "amount"
     )
     listed = casework.watchlist(read_table(spark, data_dir, "fraud_transactions"))
     hits = BatchFolders(spark, f"{folder}/hits", schema(payments.schema, stored_alerts=COUNT, last_alert_at=INSTANT))
     wait_for(users.start_watchlist_hits(payments, listed, hits, StreamRun(f"{folder}/checkpoint")))
-    return hits.read().drop("arrived_at")
+    return hits.read()
 
 
 def heavy_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,27 @@ def transaction_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_trail(read_table(spark, data_dir, "tx_history"), *read_landed(spark, data_dir))
 
 
+MISROUTED_TRANSACTIONS_SQL = f"""
+WITH judged AS (
+    SELECT transaction_id, bool_or(coalesce(amount > 5000, false)) AS high_value, bool_or(hit) AS impossible_travel
+    FROM (SELECT *, {sql.TUMBLING} AS hit FROM tx_history) SEMI JOIN {sql.LANDED} USING (transaction_id) GROUP BY 1
+)
+SELECT judged.*, fraud_type AS stored_type, CASE
+    WHEN stored.transaction_id IS NULL THEN if(high_value OR impossible_travel, 'missed_alert', NULL)
+    WHEN NOT high_value AND NOT impossible_travel THEN 'unfounded_alert'
+    WHEN fraud_type = 'HIGH_VALUE' AND high_value THEN NULL
+    WHEN fraud_type = 'IMPOSSIBLE_TRAVEL' AND impossible_travel THEN NULL
+    ELSE 'other_type' END AS finding
+FROM judged LEFT JOIN fraud_transactions stored ON stored.transaction_id = judged.transaction_id
+WHERE finding IS NOT NULL
+"""
+
+
+def misrouted_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List landed transactions whose table or fraud type is not what today's rules make of the archive."""
+    return audit.disagreements_with_rules(read_table(spark, data_dir, "tx_history"), *read_landed(spark, data_dir))
+
+
 _STORED_ROWS_SQL = f"(SELECT source, created_at, stored, encode(raw_json) AS payload FROM {sql.LANDED} stored)"
 _DIFFERENCES_SQL = ", ".join(
     f"if({name} IS DISTINCT FROM stored.{name}, '{name}', NULL)" for name in STORED_PAYMENT.names

@@ -7,6 +7,7 @@ from txrisk.functions.clock import MINUTE
 # Values of `fraud_type`, as readers of the alert topic know them.
 HIGH_VALUE = "HIGH_VALUE"
 IMPOSSIBLE_TRAVEL = "IMPOSSIBLE_TRAVEL"
+FRAUD_TYPES = (HIGH_VALUE, IMPOSSIBLE_TRAVEL)
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,12 @@
 """Creating a Spark session, and working politely inside one that belongs to the caller."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 # Unlike Spark's default INT96, microsecond timestamps have statistics that time filters can skip by.
 PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -36,6 +39,12 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def no_rows(spark: SparkSession, columns: T.StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in columns)
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the duration of the block. Lineage stays, so a lost executor only costs time."""
@@ -44,3 +53,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions side by side, so that one fills the cores that another leaves idle.
+
+    They stay in the caller's job group, and all have ended before the first failure is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from txrisk.operators.keys import first_per_key
 from txrisk.schemas import COUNT, schema
+from txrisk.session import no_rows
 from txrisk.storage import OwnFolder, SharedPath, all_or_nothing
 
 _STREAM_ID = "sql.streaming.queryId"
@@ -20,7 +21,8 @@ class BatchFolders:
         self._spark = spark
         self._root = SharedPath(spark, path)
         self._columns = columns
-        self._claimed = False
+        self._claimed_by: str | None = None
+        self._written: dict[int, OwnFolder] = {}
 
     def _folder(self, number: int) -> SharedPath:
         return self._root / f"batch-{number:012d}"
@@ -28,32 +30,37 @@ class BatchFolders:
     def numbers(self) -> list[int]:
         return sorted(int(folder.name.removeprefix("batch-")) for folder in self._root.glob("batch-*"))
 
-    def _claim(self) -> None:
-        """A new checkpoint counts batches from 0 again, and its output would be mistaken for repeats."""
+    def claim(self) -> None:
+        """Refuse a stream with a new checkpoint: it counts from 0 again, so its batches would pass for repeats."""
         stream_id = self._spark.sparkContext.getLocalProperty(_STREAM_ID)
-        if stream_id and not self._claimed:
+        if stream_id and stream_id != self._claimed_by:
             marker = self._root / f"_stream-{stream_id}"
             if any(other.name != marker.name for other in self._root.glob("_stream-*")):
                 raise RuntimeError(f"{self._root.path} is the output of a stream with another checkpoint")
             marker.make_folder()
-            self._claimed = True
+            self._claimed_by = stream_id
 
-    def write(self, number: int, rows: DataFrame) -> OwnFolder | None:
-        """Store the batch and return its folder, or None if it was stored before."""
-        self._claim()
+    def write(self, number: int, rows: DataFrame) -> bool:
+        """Store the batch. Returns False, and changes nothing, if it was stored before."""
+        self.claim()
         folder = self._folder(number)
         if folder.exists():
-            return None
+            return False
         with all_or_nothing(folder) as staging:
             rows.write.parquet(staging.path)
-        return OwnFolder(self._spark, folder.path)
+        self._written[number] = OwnFolder(self._spark, folder.path)
+        return True
+
+    def drop_own(self, before: int) -> None:
+        """Remove the batches before a number that this very object wrote. Those of other runs stay."""
+        for number in [number for number in self._written if number < before]:
+            self._written.pop(number).remove()
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of these batches, or of all."""
         paths = [self._folder(number).path for number in (self.numbers() if numbers is None else numbers)]
         if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._columns)
-            return self._spark.range(0).select(*nulls).limit(0)
+            return no_rows(self._spark, self._columns)
         return self._spark.read.schema(self._columns).parquet(*paths)
 
 
@@ -73,11 +80,6 @@ class KeyedTable:
         self._keys, self._fold_after = keys, fold_after
         self._versions, self._folded = self._changes.numbers(), self._snapshots.numbers()
 
-    @property
-    def version(self) -> int | None:
-        """The number of the latest upsert."""
-        return self._versions[-1] if self._versions else None
-
     def _parts(self, before: float) -> tuple[list[int], list[int]]:
         snapshot = [number for number in self._folded if number < before][-1:]
         return snapshot, [number for number in self._versions if max(snapshot, default=-1) < number < before]
@@ -87,10 +89,6 @@ class KeyedTable:
         snapshot, changes = self._parts(before)
         return self._snapshots.read(snapshot).unionByName(self._changes.read(changes))
 
-    def changed_by(self, version: int) -> DataFrame:
-        """The rows that one upsert wrote."""
-        return self._changes.read([version]).drop("version")
-
     def newest(self, written: DataFrame) -> DataFrame:
         """The current rows among (some keys of) `written_rows`."""
         return first_per_key(written, self._keys, [-F.col("version")]).drop("version")
@@ -101,13 +99,23 @@ class KeyedTable:
         return self.newest(written) if len(snapshot) + len(changes) > 1 else written.drop("version")
 
     def upsert(self, version: int, rows: DataFrame) -> bool:
-        """Insert or replace `rows`. Returns False, and changes nothing, if `version` was applied before."""
-        if self._versions and version < self.version and version not in self._versions:
-            raise ValueError(f"version {version} comes after version {self.version} was applied")
-        if not self._changes.write(version, rows.withColumn("version", F.lit(version).cast(COUNT))):
+        """Insert or replace `rows`. Returns False, and changes nothing, if `version` was applied before.
+
+        Versions count up from 0. Skipping one is refused, as it would later be mistaken for a repeat.
+        """
+        self._changes.claim()
+        expected = self._versions[-1] + 1 if self._versions else 0
+        if version > expected:
+            raise ValueError(f"version {expected} must be applied before version {version}")
+        if version < expected:
             return False
+        self._changes.write(version, rows.withColumn("version", F.lit(version).cast(COUNT)))
         self._versions.append(version)
         if len(self._parts(float("inf"))[1]) >= self._fold_after:
             self._snapshots.write(version, self.read().withColumn("version", F.lit(version).cast(COUNT)))
+            if self._folded:
+                # The previous snapshot and its changes stay, for running readers and for a repeat of this batch.
+                self._snapshots.drop_own(before=self._folded[-1])
+                self._changes.drop_own(before=self._folded[-1])
             self._folded.append(version)
         return True

@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from txrisk.functions.clock import instant, utc_clock
 from txrisk.schemas import EXTRACT, schema
-from txrisk.session import PARQUET_DEFAULTS, session_defaults
+from txrisk.session import PARQUET_DEFAULTS, no_rows, session_defaults
 
 FOLDER_LEVELS = ("year", "month", "day", "hour")
 
@@ -45,7 +45,7 @@ class Lake:
 
     def write_empty(self, windows: DataFrame) -> None:
         """Give each `window_end` a folder with an empty file, which a partitioned write would skip."""
-        nothing = self._spark.range(0, 0, 1, 1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in EXTRACT))
+        nothing = no_rows(self._spark, EXTRACT)
         with session_defaults(self._spark, PARQUET_DEFAULTS):
             for names in windows.select(*_folder_names()).distinct().toLocalIterator():
                 folder = "/".join(f"{level}={names[level]}" for level in FOLDER_LEVELS)
@@ -53,8 +53,8 @@ class Lake:
 
     def read(self) -> DataFrame:
         """All rows, led by the numbers of their folder."""
-        levels = schema(**dict.fromkeys(FOLDER_LEVELS, T.IntegerType()))
-        return self._spark.read.schema(schema(EXTRACT, levels)).parquet(self.path).select(*FOLDER_LEVELS, *EXTRACT.names)
+        columns = schema(EXTRACT, **dict.fromkeys(FOLDER_LEVELS, T.IntegerType()))
+        return self._spark.read.schema(columns).parquet(self.path).select(*FOLDER_LEVELS, *EXTRACT.names)
 
     def read_window(self, window_end: int) -> DataFrame:
         """The rows of one folder; no other is opened."""

@@ -7,7 +7,6 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.functions.clock import instant
 from txrisk.schemas import RECORD
 from txrisk.sinks.batches import BatchFolders
 from txrisk.storage import SharedPath, all_or_nothing
@@ -21,8 +20,8 @@ class Topic(Protocol):
     def subscribe(self, start: str, checkpoint: str) -> DataFrame:
         """The records as a stream. `start` matters only the first time that `checkpoint` is used."""
 
-    def publish(self, batch_number: int, records: DataFrame) -> None:
-        """Add the records that one micro-batch produced."""
+    def publish(self, batch_number: int, records: DataFrame) -> bool:
+        """Add the records that one micro-batch produced; False if the topic knows that it has them."""
 
 
 def _written_at() -> Column:
@@ -56,8 +55,8 @@ class FolderTopic:
         stream = self._spark.readStream.schema(RECORD).parquet(self._folder.path, recursiveFileLookup=True)
         return stream.where(_written_at() > self._skipped_until(start, checkpoint))
 
-    def publish(self, batch_number: int, records: DataFrame) -> None:
-        self._batches.write(batch_number, records)
+    def publish(self, batch_number: int, records: DataFrame) -> bool:
+        return self._batches.write(batch_number, records)
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
@@ -91,8 +90,9 @@ class KafkaTopic:
     def subscribe(self, start: str, checkpoint: str) -> DataFrame:
         return from_kafka_rows(self._spark.readStream.format("kafka").options(**self.reader_options(start)).load())
 
-    def publish(self, batch_number: int, records: DataFrame) -> None:
+    def publish(self, batch_number: int, records: DataFrame) -> bool:
         records.select(F.col("payload").alias("value")).write.format("kafka").options(**self.writer_options()).save()
+        return True
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:

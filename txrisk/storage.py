@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,56 +26,55 @@ class SharedPath:
 
     @property
     def parent(self) -> "SharedPath":
-        file_system, path = self._resolve()
-        return SharedPath(self.spark, file_system.makeQualified(path).getParent().toString())
+        return SharedPath(self.spark, self._file_system.makeQualified(self._handle).getParent().toString())
 
-    def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    def _hadoop_class(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+    @cached_property
+    def _handle(self):
+        return self._hadoop_class("Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
-        file_system, path = self._resolve()
-        return file_system.exists(path)
+        return self._file_system.exists(self._handle)
 
     def is_folder(self) -> bool:
-        file_system, path = self._resolve()
-        return file_system.getFileStatus(path).isDirectory()
+        return self._file_system.getFileStatus(self._handle).isDirectory()
 
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder."""
-        file_system, path = self._resolve()
-        return file_system.getContentSummary(path).getLength()
+        return self._file_system.getContentSummary(self._handle).getLength()
 
     def glob(self, pattern: str) -> list["SharedPath"]:
         """What matches `pattern` below this folder; nothing if the folder is missing."""
-        file_system, path = (self / pattern)._resolve()
-        found = file_system.globStatus(path) or []
+        found = self._file_system.globStatus((self / pattern)._handle) or []
         return [SharedPath(self.spark, status.getPath().toString()) for status in found]
 
     def make_folder(self) -> None:
-        file_system, path = self._resolve()
-        file_system.mkdirs(path)
+        self._file_system.mkdirs(self._handle)
 
     def set_modified(self, epoch_millis: int) -> None:
         """Set the modification time, and fail on file systems that silently ignore the request."""
-        file_system, path = self._resolve()
-        file_system.setTimes(path, epoch_millis, -1)
-        if file_system.getFileStatus(path).getModificationTime() != epoch_millis:
+        self._file_system.setTimes(self._handle, epoch_millis, -1)
+        if self._file_system.getFileStatus(self._handle).getModificationTime() != epoch_millis:
             raise OSError(f"the file system of {self.path} does not keep modification times")
 
     def move_to(self, target: "SharedPath", replace: bool = False) -> None:
         """Rename to `target`, which must not exist unless it is a file and `replace` is given."""
-        file_system, source = self._resolve()
-        destination = target._resolve()[1]
-        if not file_system.exists(destination):
-            if not file_system.rename(source, destination):
+        file_system = self._file_system
+        if not target.exists():
+            if not file_system.rename(self._handle, target._handle):
                 raise OSError(f"could not move {self.path} to {target.path}")
         elif replace and not target.is_folder():
-            hadoop = self.spark._jvm.org.apache.hadoop.fs
-            options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-            options[0] = hadoop.Options.Rename.OVERWRITE
-            context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-            context.rename(source, destination, options)
+            rename = self._hadoop_class("Options").Rename
+            options = self.spark.sparkContext._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            context = self._hadoop_class("FileContext").getFileContext(file_system.getUri(), file_system.getConf())
+            context.rename(self._handle, target._handle, options)
         else:
             raise FileExistsError(target.path)
 
@@ -87,12 +87,10 @@ class OwnFolder(SharedPath):
         return cls(parent.spark, (parent / f"{label}-{uuid.uuid4().hex}").path)
 
     def remove(self) -> None:
-        file_system, path = self._resolve()
-        file_system.delete(path, True)
+        self._file_system.delete(self._handle, True)
 
     def remove_at_exit(self) -> None:
-        file_system, path = self._resolve()
-        file_system.deleteOnExit(path)
+        self._file_system.deleteOnExit(self._handle)
 
 
 @contextmanager
@@ -118,7 +116,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="txrisk-"))
         root = context.getCheckpointDir()

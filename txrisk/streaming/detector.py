@@ -1,113 +1,116 @@
 """The detector: raw payment messages in, alerts and valid transactions out."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.functions.clock import instant, window_start
-from txrisk.functions.predicates import has, is_late
+from txrisk.functions.predicates import has, is_late, varies
 from txrisk.operators.keys import join_with_null_keys, narrow_to_batch
 from txrisk.operators.messages import decode_payments, encode_payments, parse_payloads
-from txrisk.operators.rules import ALERT_KEY, as_alerts, dedupe_alerts, high_value_alerts, within_limit
+from txrisk.operators.rules import ALERT_KEY, as_alerts, high_value_alerts, within_limit
 from txrisk.operators.travel_windows import mark_travel_windows
-from txrisk.policy import DEFAULT_POLICY, IMPOSSIBLE_TRAVEL, Policy
-from txrisk.schemas import ALERT_FIELDS, COUNT, DECODED, FLAG, INSTANT, TEXT, schema
-from txrisk.session import cached
+from txrisk.policy import DEFAULT_POLICY, FRAUD_TYPES, HIGH_VALUE, IMPOSSIBLE_TRAVEL, Policy
+from txrisk.schemas import ALERT_FIELDS, ARRIVAL_ORDER, COUNT, DECODED, FLAG, INSTANT, TEXT, schema
+from txrisk.session import cached, concurrently
 from txrisk.sinks.batches import KeyedTable
 from txrisk.sources.topics import Topic
 from txrisk.streaming.run import CONSOLE_ROWS, MicroBatch, StreamRun
 
-_PAYMENT = schema(DECODED, message_id=COUNT, arrived_at=INSTANT)
-_ALERT = schema(_PAYMENT, fraud_type=TEXT, fraud_reason=TEXT)
+# The arrival order comes first, so the least struct of these columns is the first message.
+_PAYMENT = schema(schema(arrived_at=INSTANT, message_id=COUNT), DECODED)
 
 
 class AlertLedger:
-    """Every alert raised so far. A repeat may come days later, so no time limit could replace this."""
+    """The key of every alert raised so far. A repeat may come days later, so no time limit would do."""
 
     def __init__(self, spark: SparkSession, run: StreamRun):
-        self._table = KeyedTable(spark, f"{run.checkpoint}/raised", _ALERT, ALERT_KEY)
+        columns = schema(**dict.fromkeys(ALERT_KEY, TEXT))
+        self._table = KeyedTable(spark, f"{run.checkpoint}/raised", columns, ALERT_KEY)
 
-    def raise_new(self, batch: MicroBatch, candidates: DataFrame) -> DataFrame:
-        """Record and return the first candidate of each transaction and type that has no alert yet."""
-        with cached(dedupe_alerts(candidates.select(*_ALERT.names))) as firsts:
-            raised = self._table.written_rows(before=batch.number).select(*ALERT_KEY)
-            if batch.number:
-                raised = narrow_to_batch(raised, firsts, "transaction_id", firsts.count())
-            self._table.upsert(batch.number, join_with_null_keys(firsts, raised, ALERT_KEY, "left_anti"))
-        return self._table.changed_by(batch.number)
+    def unraised(self, batch: MicroBatch, alerts: DataFrame) -> DataFrame:
+        """Those of `alerts` that no earlier batch has raised."""
+        raised = self._table.written_rows(before=batch.number).select(*ALERT_KEY)
+        return join_with_null_keys(alerts, narrow_to_batch(raised, alerts, "transaction_id"), ALERT_KEY, "left_anti")
 
+    def record(self, batch: MicroBatch, alerts: DataFrame) -> None:
+        self._table.upsert(batch.number, alerts.select(*ALERT_KEY))
 
-class TravelWatch:
-    """The travel rule across batches.
 
-    A window that has two countries keeps them, so its payments are alerted at once. Payments are
-    remembered until nothing on time can join their window. One thing makes a hit wait: an earlier
-    message with the same id whose own window is undecided, as the alert must stem from the first message
-    that qualifies.
-    """
+def _watched(payments: DataFrame, remembered: DataFrame, clock: int, policy: Policy) -> DataFrame:
+    """The evidence for the travel rule. A window is `open` while a punctual payment can still join it."""
+    on_time = payments.where(has("user_id") & ~is_late(policy)).withColumn("hit", F.lit(False))
+    newest_closed = instant(clock - policy.late_span - policy.travel_span)
+    is_open = window_start("event_time", policy.travel_span) > newest_closed
+    return on_time.unionByName(remembered).withColumn("open", is_open)
 
-    def __init__(self, spark: SparkSession, run: StreamRun, policy: Policy):
-        self._policy = policy
-        self._memory = run.memory(spark, schema(_PAYMENT, hit=FLAG))
-
-    def judge(self, batch: MicroBatch, payments: DataFrame) -> DataFrame:
-        """Remembered and new payments that are a `hit`, or whose window is still `open`."""
-        policy = self._policy
-        on_time = payments.where(has("user_id") & ~is_late(policy)).withColumn("hit", F.lit(False))
-        newest_closed = instant(batch.clock - policy.late_span - policy.travel_span)
-        return (
-            mark_travel_windows(on_time.unionByName(self._memory.recall(batch)), policy)
-            .withColumn("hit", F.col("hit") | F.col("tumbling"))
-            .withColumn("open", window_start("event_time", policy.travel_span) > newest_closed)
-            .where("hit OR open")
-        )
 
-    def settle(self, batch: MicroBatch, judged: DataFrame) -> DataFrame:
-        """Remember what must wait, and return as alerts the hits that need not."""
-        message = F.struct("arrived_at", "message_id", "open", F.struct(*_PAYMENT.names, "hit").alias("row"))
-        per_id = judged.groupBy("transaction_id").agg(
-            F.min(message).alias("first"), F.min(F.when(F.col("hit"), message)).alias("first_hit")
+def _first_hits(payments: DataFrame, watched: DataFrame, policy: Policy, fraud_types: Sequence[str]) -> DataFrame:
+    """The first message that breaks a rule, per transaction and fraud type.
+
+    A window that has two countries keeps them, so a travel hit need not wait for its window to close. It
+    `waits` only for an earlier message with the same id whose own window is undecided, as the alert must
+    stem from the first message that qualifies.
+    """
+    travel = mark_travel_windows(watched, policy).withColumn("hit", F.expr("hit OR tumbling")).where("hit OR open")
+    high_value = high_value_alerts(payments, policy).withColumn("hit", F.lit(True))
+    suspects = as_alerts(travel, IMPOSSIBLE_TRAVEL, policy).unionByName(high_value, allowMissingColumns=True)
+    return (
+        suspects.where(F.col("fraud_type").isin(*fraud_types))
+        .groupBy(*ALERT_KEY, "fraud_reason")
+        .agg(
+            F.min(F.when(F.col("hit"), F.struct(*_PAYMENT.names, "hit", "open"))).alias("first_hit"),
+            F.min(F.struct(*ARRIVAL_ORDER, "hit")).alias("first"),
         )
-        held_back = per_id.where("NOT first.row.hit AND NOT first_hit.open").select("first_hit.row.*")
-        self._memory.keep(batch, judged.where("open").select(*held_back.columns).unionByName(held_back))
-        return as_alerts(per_id.where("first.row.hit").select("first.row.*"), IMPOSSIBLE_TRAVEL, self._policy)
+        .where(has("first_hit"))
+        .selectExpr("first_hit.*", "fraud_type", "fraud_reason", "NOT first.hit AS waits")
+    )
 
 
 def start_detector(
     records: DataFrame,
     alerts: Topic,
-    valid: Topic,
+    valid: Topic | None,
     run: StreamRun,
     policy: Policy = DEFAULT_POLICY,
     console: bool = False,
     on_alerts: Callable[[MicroBatch, DataFrame], None] | None = None,
+    fraud_types: Sequence[str] = FRAUD_TYPES,
 ) -> StreamingQuery:
-    """Apply both rules to a stream of raw records and publish both routes as JSON messages.
+    """Apply the fraud rules to a stream of raw records and publish both routes as JSON messages.
 
-    Every decoded message within the amount limit goes to `valid`. Each transaction goes to `alerts` at
-    most once per fraud type. Messages that cannot be decoded are passed over. The result does not depend
-    on how the stream is cut into batches, nor on stops in between.
+    Each transaction goes to `alerts` at most once per fraud type. Every decoded message within the amount
+    limit goes to `valid`, if that is given. Messages that cannot be decoded are passed over. The result does
+    not depend on how the stream is cut into batches, nor on stops in between.
 
     Args:
         console: also print each batch's alerts, with every value in full.
         on_alerts: called with a batch and its alerts as soon as those are published.
+        fraud_types: the rules to apply.
     """
     spark = records.sparkSession
-    ledger, travel = AlertLedger(spark, run), TravelWatch(spark, run, policy)
+    ledger, memory = AlertLedger(spark, run), run.memory(spark, schema(_PAYMENT, hit=FLAG))
 
     def detect(batch: MicroBatch) -> None:
         payments = batch.rows.where(has("event_time"))
-        with cached(travel.judge(batch, payments)) as judged:
-            travel_hits = travel.settle(batch, judged).drop("hit")
-            raised = ledger.raise_new(batch, high_value_alerts(payments, policy).unionByName(travel_hits))
-        alerts.publish(batch.number, encode_payments(raised))
-        if on_alerts:
-            on_alerts(batch, raised)
-        valid.publish(batch.number, encode_payments(within_limit(payments, policy)))
-        if console:
-            raised.select(*ALERT_FIELDS).show(CONSOLE_ROWS, truncate=False)
+        watched = _watched(payments, memory.recall(batch), batch.clock, policy)
+        with (
+            cached(_first_hits(payments, watched, policy, fraud_types)) as hits,
+            cached(ledger.unraised(batch, hits.where("NOT waits"))) as new,
+        ):
+            alerts.publish(batch.number, encode_payments(new))
+
+            undecided = watched.where("open").union(hits.where("waits AND NOT open").select(*watched.columns))
+            steps = [lambda: ledger.record(batch, new), lambda: memory.keep(batch, undecided)]
+            if valid:
+                steps.append(lambda: valid.publish(batch.number, encode_payments(within_limit(payments, policy))))
+            if on_alerts:
+                steps.append(lambda: on_alerts(batch, new))
+            if console:
+                steps.append(lambda: new.select(*ALERT_FIELDS).show(CONSOLE_ROWS, truncate=False))
+            concurrently(spark, *steps)
 
     # Undecodable records stay in the stream, as their arrival moves the clock too.
     return run.each_batch(parse_payloads(records).select(*_PAYMENT.names), detect)
@@ -116,10 +119,15 @@ def start_detector(
 def start_high_value_alerts(
     records: DataFrame, alerts: Topic, run: StreamRun, policy: Policy = DEFAULT_POLICY
 ) -> StreamingQuery:
-    """The amount rule alone: publish each transaction's first high-value message in the batch that reads it."""
-    ledger = AlertLedger(records.sparkSession, run)
-
-    def publish(batch: MicroBatch) -> None:
-        alerts.publish(batch.number, encode_payments(ledger.raise_new(batch, batch.rows)))
+    """The amount rule alone: publish each transaction's first high-value message in the batch that reads it.
 
-    return run.each_batch(high_value_alerts(decode_payments(records), policy), publish)
+    Spark's state store remembers the ids, so a batch is one job however many alerts came before it.
+    `dropDuplicates` would keep an arbitrary copy. This aggregate keeps the first, and tells that an id is
+    new by all its messages having the same batch time.
+    """
+    hits = high_value_alerts(decode_payments(records), policy).withColumn("batch_time", F.current_timestamp())
+    changed = hits.groupBy("transaction_id").agg(
+        F.min(F.struct(*_PAYMENT.names)).alias("first"), (~varies("batch_time")).alias("is_new")
+    )
+    firsts = as_alerts(changed.where("is_new").select("first.*"), HIGH_VALUE, policy)
+    return run.each_update(encode_payments(firsts), alerts.publish)

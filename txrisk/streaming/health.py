@@ -35,8 +35,9 @@ class DetectorLog:
         self._measurements.write(batch.number, measurement)
 
     def report(self, topic_size: int, goal_seconds: float = 1.0) -> DataFrame:
-        """Each batch with the `backlog` it left of `topic_size` records, and whether it met the goal."""
-        batches = with_running(self._measurements.read(), [], ["batch"], read_before=sum_before("messages"))
+        """Each batch that had work, with the `backlog` it left of `topic_size` records and whether it met the goal."""
+        worked = self._measurements.read().where("messages + alerts > 0")
+        batches = with_running(worked, [], ["batch"], read_before=sum_before("messages"))
         return batches.select(
             *_MEASUREMENT.names,
             (topic_size - F.col("read_before") - F.col("messages")).alias("backlog"),

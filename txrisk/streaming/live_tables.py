@@ -1,4 +1,4 @@
-"""Aggregates that no row is too late for. `StreamRun.to_table` keeps them current in a stored table."""
+"""Aggregates that no row is too late for. `StreamRun.each_update` keeps them current in a `KeyedTable`."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -28,9 +28,7 @@ class MessageFileLoader:
     def start(self, run: StreamRun, files_per_batch: int = 10_000) -> StreamingQuery:
         """Take the files that no earlier run with the same checkpoint has taken, however old they are."""
         reader = self._spark.readStream.schema(_LINE).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        lines = reader.text(self._dump_dir).selectExpr(
-            "arrival_date", "value AS payload", "_metadata.file_name", "_metadata.file_modification_time AS arrived_at"
-        )
+        lines = reader.text(self._dump_dir).selectExpr("arrival_date", "value AS payload", "_metadata.file_name")
 
         def load(batch: MicroBatch) -> None:
             self.loaded.write(batch.number, batch.rows.where(has("event_time")).select(*_LOADED.names))

@@ -31,9 +31,10 @@ def match_valid_messages(alerts: DataFrame, valid: DataFrame, reach: int) -> Dat
     alert's reach. So an id that floods both topics costs a sort and not the product of both floods.
     """
     age = -F.unix_micros("arrived_at")
-    ends = alerts.withColumn("end", F.explode(F.lit([-1, 1]))).withColumn("age", age + F.col("end").cast("long") * reach)
+    end = F.col("end").cast("long")
+    ends = alerts.withColumn("end", F.explode(F.lit([-1, 1]))).withColumn("age", age + end * reach)
     timeline = ends.unionByName(valid.withColumns({"end": F.lit(0), "age": age}))
-    is_valid = F.col("end") == 0
+    is_valid = end == 0
     counted = with_running(
         timeline,
         ["transaction_id"],
@@ -44,7 +45,7 @@ def match_valid_messages(alerts: DataFrame, valid: DataFrame, reach: int) -> Dat
     return (
         counted.where(~is_valid)
         .groupBy("message_id", "transaction_id", "fraud_type", F.col("arrived_at").alias("alert_arrived_at"))
-        .agg(F.min("oldest").alias("first_valid_arrived_at"), F.sum(F.col("end") * F.col("passed")).alias("match_count"))
+        .agg(F.min("oldest").alias("first_valid_arrived_at"), F.sum(end * F.col("passed")).alias("match_count"))
         .where("match_count > 0")
     )
 
@@ -72,7 +73,8 @@ def start_recalls(
             is_alert, arrived_at = F.col("is_alert"), F.col("arrived_at")
             done = arrived_at < F.when(is_alert, instant(clock - reach)).otherwise(instant(clock - 2 * reach))
             usable = known.where(has("transaction_id"))
-            recalls.write(batch.number, match_valid_messages(usable.where(is_alert & done), usable.where(~is_alert), reach))
+            matched = match_valid_messages(usable.where(is_alert & done), usable.where(~is_alert), reach)
+            recalls.write(batch.number, matched)
             memory.keep(batch, known.where(~done))
 
     return run.each_batch(messages(alert_records, True).unionByName(messages(valid_records, False)), match)

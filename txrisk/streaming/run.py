@@ -2,7 +2,8 @@
 
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,16 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txrisk.session import PARQUET_DEFAULTS, cached, session_defaults
-from txrisk.sinks.batches import BatchFolders, KeyedTable
-from txrisk.storage import OwnFolder, scratch_folder
+from txrisk.sinks.batches import BatchFolders
+from txrisk.storage import scratch_folder
 
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Lets a small cached batch shrink to few partitions, and so to few output files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     **PARQUET_DEFAULTS,
 }
 
@@ -26,23 +29,27 @@ CONSOLE_ROWS = 1000
 _BEFORE_ALL_TIME = -(2**60)
 
 
-@dataclass(frozen=True)
+@dataclass
 class MicroBatch:
-    """One batch of a stream in arrival order.
+    """One batch of a stream.
 
     Attributes:
         number: counts up from 0. A batch that is run again has the same number and the same rows.
         rows: cached while the batch is handled, so the source is read and parsed once.
-        size: the number of rows.
-        clock: no later batch has an earlier `arrived_at` than this, in microseconds.
+        disorder: that of the `StreamRun`.
         read_at: when reading began, by `time.monotonic`.
     """
 
     number: int
     rows: DataFrame
-    size: int
-    clock: int
-    read_at: float
+    disorder: int
+    read_at: float = field(default_factory=time.monotonic)
+
+    @cached_property
+    def clock(self) -> int:
+        """In a stream in arrival order, no later batch has an earlier `arrived_at` than this, in microseconds."""
+        latest = self.rows.agg(F.unix_micros(F.max("arrived_at"))).first()[0]
+        return _BEFORE_ALL_TIME if latest is None else latest - self.disorder
 
 
 class Memory:
@@ -56,7 +63,6 @@ class Memory:
     def __init__(self, spark: SparkSession, path: str, columns: T.StructType):
         self._folders = BatchFolders(spark, path, columns)
         self._names = columns.names
-        self._written: dict[int, OwnFolder | None] = {}
 
     def recall(self, batch: MicroBatch) -> DataFrame:
         """What the batch before this one kept."""
@@ -64,9 +70,8 @@ class Memory:
 
     def keep(self, batch: MicroBatch, rows: DataFrame) -> None:
         """Hand `rows` to the next batch, and drop what this run wrote that no restart can need."""
-        self._written[batch.number] = self._folders.write(batch.number, rows.select(*self._names))
-        if outdated := self._written.pop(batch.number - 2, None):
-            outdated.remove()
+        self._folders.write(batch.number, rows.select(*self._names))
+        self._folders.drop_own(before=batch.number - 1)
 
 
 @dataclass(frozen=True)
@@ -110,27 +115,24 @@ class StreamRun:
         """Append to a Parquet folder through Spark's exactly-once file sink."""
         return self._start(stream, stream.writeStream.format("parquet").option("path", path))
 
-    def to_table(self, aggregate: DataFrame, table: KeyedTable) -> StreamingQuery:
-        """After each batch, upsert the groups of a streaming aggregate that changed."""
+    def each_update(self, aggregate: DataFrame, write: Callable[[int, DataFrame], bool]) -> StreamingQuery:
+        """Pass the changed groups of a streaming aggregate to `write`, which says if it took the batch."""
 
-        def upsert(changed: DataFrame, number: int) -> None:
-            if not table.upsert(number, changed):
+        def write_changes(changed: DataFrame, number: int) -> None:
+            if not write(number, changed):
                 # The state store only moves on if the repeated batch is computed.
                 changed.write.format("noop").mode("append").save()
 
-        return self._for_each(aggregate, upsert, "update")
+        return self._for_each(aggregate, write_changes, "update")
 
     def each_batch(self, stream: DataFrame, handle: Callable[[MicroBatch], None]) -> StreamingQuery:
-        """Call `handle` for every batch of a stream that has an `arrived_at`."""
+        """Call `handle` for every batch of a stream without state of its own."""
 
-        def measure_and_handle(rows: DataFrame, number: int) -> None:
-            read_at = time.monotonic()
+        def handle_cached(rows: DataFrame, number: int) -> None:
             with cached(rows):
-                size, latest = rows.agg(F.count("*"), F.unix_micros(F.max("arrived_at"))).collect()[0]
-                clock = _BEFORE_ALL_TIME if latest is None else latest - self.disorder
-                handle(MicroBatch(number, rows, size, clock, read_at))
+                handle(MicroBatch(number, rows, self.disorder))
 
-        return self._for_each(stream, measure_and_handle, "append")
+        return self._for_each(stream, handle_cached, "append")
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -32,4 +32,4 @@ def start_user_counting(
         before = counters.read([batch.number - 1] if batch.number else [])
         counters.write(batch.number, update_user_counters(before, batch.rows, capacity))
 
-    return run.each_batch(deliveries.select("user_id", "arrived_at"), count)
+    return run.each_batch(deliveries.select("user_id"), count)

@@ -5,21 +5,24 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.predicates import has, is_late
 from txrisk.policy import DEFAULT_POLICY, Policy
-from txrisk.sources.replay import is_end_mark
 
 
 def _on_time(deliveries: DataFrame, usable: Column, policy: Policy, disorder: int) -> DataFrame:
     """The usable rows that are not late, under a watermark that can never drop one of them.
 
     One payment stamped in the future would drag a plain event-time watermark past windows that are still
-    open. Spark goes by the lowest watermark of a query, so a second one, which follows `arrived_at` and
-    passes no rows, holds it back. An end mark moves both, and its own window never closes.
+    open. Spark goes by the lowest watermark of a query, so a second one, which follows `arrived_at`, holds
+    it back. Rows that do not count, such as an end mark, move both by their arrival.
     """
     delay = f"{(policy.late_span + disorder + 999) // 1000} milliseconds"
-    rows = deliveries.where((usable & ~is_late(policy)) | is_end_mark())
-    rows = rows.withColumn("event_time", F.coalesce("event_time", "arrived_at")).withWatermark("event_time", delay)
-    arrivals = deliveries.select(F.col("arrived_at").alias("event_time")).withWatermark("event_time", delay)
-    return rows.unionByName(arrivals.where(~has("event_time")), allowMissingColumns=True)
+    by_payment = deliveries.withColumn("counts", usable & ~is_late(policy))
+    by_payment = by_payment.withColumn("event_time", F.expr("if(counts, event_time, arrived_at)"))
+    by_arrival = deliveries.selectExpr("arrived_at AS event_time")
+    both = by_payment.withWatermark("event_time", delay).unionByName(
+        by_arrival.withWatermark("event_time", delay), allowMissingColumns=True
+    )
+    # Naming the event time keeps the optimizer from moving this filter ahead of the watermarks.
+    return both.where("counts OR event_time IS NULL")
 
 
 def _bounds() -> list[Column]:
