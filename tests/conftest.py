@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 
 from tests import awkward
 from tests.builders import settings, write_tables
-from txrisk.operators.skew import MIN_BYTES_SETTING, SAMPLE_SETTING
 from txrisk.session import build_session
 from txrisk.sources.replay import BATCH_BYTES_SETTING
 
@@ -45,8 +44,6 @@ def far_from_utc(spark) -> Iterator[None]:
 def as_if_large(spark) -> Iterator[None]:
     """Send small tables down the paths that large ones take: split keys, shuffled joins, several batches."""
     large = {
-        MIN_BYTES_SETTING: "0",
-        SAMPLE_SETTING: "1",
         BATCH_BYTES_SETTING: str(awkward.BATCH_BYTES),
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

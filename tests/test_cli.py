@@ -43,6 +43,15 @@ def test_detect_land_and_reconcile(spark, txrisk, tmp_path):
     assert column(spark.read.parquet(str(tmp_path / "compacted")), "transaction_id") == ["b"]
 
 
+@pytest.mark.parametrize("monitor", ["pair-alerts --travel-minutes 60", "last-seen"])
+def test_a_monitor_resumes_where_it_stopped(spark, txrisk, tmp_path, monitor):
+    feed, line = Feed(spark, tmp_path / "in", RECORD), f"watch {monitor} --source @in --checkpoint @c --output @out"
+    feed.send(record("a", 0))
+    assert "Peru" not in txrisk(f"{line} --start earliest")
+    feed.send(record("b", 50, "Peru"))
+    assert "Peru" in txrisk(line)
+
+
 def test_batch_jobs_on_a_database(spark, txrisk, tmp_path):
     landed = {"valid_transactions": [stored("a", 0), stored("b", 400)], "fraud_transactions": [stored("b", 400)]}
     write_tables(tmp_path / "data", tx_history=[delivery("lost")], **landed)

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import at, micros
 from txrisk.operators.reconcile import landed_between
@@ -26,7 +27,16 @@ _PAIRING = [
 
 
 @pytest.fixture
-def plan_of(spark, awkward_dir, as_if_large, capsys):
+def plan_of(spark, awkward_dir, as_if_large, capsys, monkeypatch):
+    """The plan of a frame or named query, after those of the intermediate tables that it writes."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer: DataFrameWriter, *args, **options) -> None:
+        writer._df.explain("formatted")
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+
     def explain(query) -> str:
         (QUERIES[query](spark, awkward_dir) if isinstance(query, str) else query).explain("formatted")
         return capsys.readouterr().out
@@ -58,7 +68,7 @@ def test_top_rows_are_picked_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
 
 
-@pytest.mark.parametrize("name", ["reconcile_backfill", "transaction_audit_trail", "fraud_rate_rollup"])
+@pytest.mark.parametrize("name", ["reconcile_backfill", "run_coverage", "transaction_audit_trail", "fraud_rate_rollup"])
 def test_stored_messages_are_not_read_where_they_are_not_needed(plan_of, name):
     assert "raw_json" not in plan_of(name)
 

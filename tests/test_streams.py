@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import TICK, Feed, at, delivery, frame, record, remembered
+from tests.builders import TICK, Feed, at, delivery, frame, record, remembered, settings
 from tests.compare import assert_rows, column, tuples
 from txrisk.functions.clock import MINUTE
 from txrisk.schemas import DELIVERY, HISTORY, RECORD
@@ -35,7 +35,8 @@ def latest(output: BatchFolders) -> list[str]:
 def test_a_payment_from_the_future_closes_no_window(spark, feed, run, tmp_path):
     def step(*rows: dict) -> tuple[list, int]:
         feed.send(*rows)
-        query = run.to_parquet(windows.closed_travel_windows(feed.stream), str(tmp_path / "out"))
+        with settings(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
+            query = run.to_parquet(windows.closed_travel_windows(feed.stream), str(tmp_path / "out"))
         wait_for(query)
         kept = sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
         return tuples(spark.read.parquet(str(tmp_path / "out"))), kept

@@ -5,7 +5,7 @@ import inspect
 import os
 import sys
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from txrisk.jobs.chain import run_chain
 from txrisk.jobs.compaction import compact_lake
 from txrisk.jobs.reconciliation import reconcile_all, reconcile_window
 from txrisk.jobs.repair import Repair
-from txrisk.operators.messages import raw_text
+from txrisk.operators.messages import decode_payments, raw_text
 from txrisk.plans.catalog import QUERIES
 from txrisk.policy import DEFAULT_POLICY, Policy
 from txrisk.schemas import HISTORY, RECORD
@@ -27,6 +27,7 @@ from txrisk.sinks.reports import render_reports
 from txrisk.sources.replay import replay
 from txrisk.sources.tables import read_table
 from txrisk.sources.topics import START_POSITIONS, FolderTopic, open_topic
+from txrisk.streaming import monitors
 from txrisk.streaming.detector import start_detector
 from txrisk.streaming.health import DetectorLog
 from txrisk.streaming.landing import reject_table, start_landing
@@ -37,6 +38,18 @@ from txrisk.streaming.run import CONSOLE_ROWS, StreamRun, wait_for
 PASSWORD_VARIABLE = "TXRISK_DB_PASSWORD"
 
 _ROUTES = {"alerts": ALERTS, "valid": VALID}
+_RULE_MONITORS = {
+    "travel-windows": monitors.travel_windows,
+    "bursts": monitors.bursts,
+    "pair-alerts": monitors.pair_alerts,
+    "strict-release": monitors.strict_release,
+}
+_MONITORS = {
+    **_RULE_MONITORS,
+    "retry-filter": monitors.retry_filter,
+    "last-seen": monitors.last_seen,
+    "heavy-users": monitors.heavy_users,
+}
 
 
 def _epoch_micros(text: str) -> int:
@@ -49,6 +62,10 @@ def _policy(args: Namespace) -> Policy:
     return Policy(args.amount_limit, args.travel_minutes, args.late_minutes)
 
 
+def _ordered_run(args: Namespace) -> StreamRun:
+    return StreamRun(args.checkpoint, args.every, args.disorder_seconds * SECOND)
+
+
 def _subscribe(spark: SparkSession, args: Namespace) -> DataFrame:
     return open_topic(spark, args.source).subscribe(args.start, args.checkpoint)
 
@@ -67,10 +84,10 @@ def _show(rows: DataFrame) -> None:
 
 def _detect(spark: SparkSession, args: Namespace) -> None:
     """Apply both fraud rules to the payment topic; publish alerts and valid transactions."""
-    run = StreamRun(args.checkpoint, args.every, args.disorder_seconds * SECOND)
+    records, run = _subscribe(spark, args), _ordered_run(args)
     outputs = open_topic(spark, args.alerts), open_topic(spark, args.valid)
     on_alerts = DetectorLog(spark, args.log).record if args.log else None
-    wait_for(start_detector(_subscribe(spark, args), *outputs, run, _policy(args), args.console, on_alerts))
+    wait_for(start_detector(records, *outputs, run, _policy(args), args.console, on_alerts))
 
 
 def _health(spark: SparkSession, args: Namespace) -> None:
@@ -79,6 +96,13 @@ def _health(spark: SparkSession, args: Namespace) -> None:
     _show(report.orderBy("batch", ascending=False))
 
 
+def _watch(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the streaming jobs that go beyond the detector's rules on the payment topic."""
+    deliveries = decode_payments(_subscribe(spark, args)).select(*HISTORY.names)
+    limits = {"policy": _policy(args)} if args.monitor in _RULE_MONITORS else {}
+    _show(_MONITORS[args.monitor](deliveries, args.output, _ordered_run(args), **limits).result())
+
+
 def _tail(spark: SparkSession, args: Namespace) -> None:
     """Show the messages of a topic as unparsed text."""
     run, texts = StreamRun(args.checkpoint, args.every), raw_text(_subscribe(spark, args))
@@ -171,6 +195,17 @@ def _stream_options(command: argparse.ArgumentParser, required: bool = True) ->
     option("--every", metavar="INTERVAL", help='keep running, e.g. every "5 seconds"; else read what is there and end')
 
 
+def _order_options(command: argparse.ArgumentParser) -> None:
+    explanation = "by how much one partition of the topic may lag behind the others (%(default)s)"
+    command.add_argument("--disorder-seconds", type=int, default=60, help=explanation)
+
+
+def _choice_of(command: argparse.ArgumentParser, name: str, choices: Mapping[str, Callable]) -> None:
+    command.add_argument(name, choices=choices, metavar=name.upper())
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{choice:30}{_summary(function)}" for choice, function in choices.items())
+
+
 def _policy_options(command: argparse.ArgumentParser) -> None:
     option = command.add_argument_group("rules").add_argument
     option("--amount-limit", type=float, default=DEFAULT_POLICY.amount_limit, help="high-value above it (%(default)s)")
@@ -202,10 +237,9 @@ def _parser() -> argparse.ArgumentParser:
             add_options(command)
         return command
 
-    option = add("detect", _detect, _stream_options, _policy_options).add_argument
+    option = add("detect", _detect, _stream_options, _order_options, _policy_options).add_argument
     option("--alerts", required=True, metavar="TOPIC")
     option("--valid", required=True, metavar="TOPIC")
-    option("--disorder-seconds", type=int, default=60, help="by how much one partition may lag (%(default)s)")
     option("--console", action="store_true", help="also print the alerts")
     option("--log", metavar="DIR", help="store each batch's size and time to alert")
 
@@ -213,6 +247,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--log", required=True, metavar="DIR", help="as given to detect")
     option("--source", required=True, metavar="DIR", help="the folder topic that it reads from the earliest record")
 
+    watch = add("watch", _watch, _stream_options, _order_options, _policy_options)
+    _choice_of(watch, "monitor", _MONITORS)
+    watch.add_argument("--output", required=True, metavar="DIR")
+
     add("tail", _tail, _stream_options).add_argument("--output", metavar="DIR", help="append to Parquet instead")
     add("init", _init, _warehouse_options).add_argument("--data", metavar="DIR", help="insert this folder's rows")
 
@@ -243,9 +281,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--output", required=True, metavar="DIR", help="a new folder")
 
     query = add("query", _query)
-    query.formatter_class = argparse.RawDescriptionHelpFormatter
-    query.epilog = "queries:\n" + "\n".join(f"  {name:28}{_summary(run)}" for name, run in QUERIES.items())
-    query.add_argument("name", choices=QUERIES, metavar="NAME")
+    _choice_of(query, "name", QUERIES)
     query.add_argument("--data", required=True, metavar="DIR", help="holds each table as NAME.parquet")
     query.add_argument("--output", metavar="DIR", help="write all rows to a new folder instead of showing the first")
     return parser

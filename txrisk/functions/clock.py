@@ -13,7 +13,6 @@ REPORT_PERIOD = 6 * HOUR
 
 _ZONE = r"Z|[+-](?:[01]\d|2[0-3]):[0-5]\d"
 _ISO_8601 = rf"\A(?!0000)\d{{4}}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?(?:{_ZONE})?)?)?\z"
-_EPOCH_CLOCK = "TIMESTAMP_NTZ '1970-01-01'"
 
 
 def instant(micros: int) -> Column:
@@ -44,7 +43,7 @@ def window_starts(first: Column | str, last: Column | str, length: int) -> Colum
 
 def utc_clock(time: Column | str) -> Column:
     """What a clock in UTC shows at `time`, as a timestamp without zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(time), F.expr(_EPOCH_CLOCK))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(time), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
 
 
 def utc_date(time: Column | str) -> Column:
@@ -72,9 +71,14 @@ def parse_instant(text: Column) -> Column:
     The pattern keeps out spellings that a bare cast would guess at, such as a time without a date.
     """
     offset = F.substring(text, -len("+HH:MM"), len("+HH:MM"))
-    has_offset = (offset.startswith("+") | offset.startswith("-")) & offset.contains(":")
-    clock = F.when(has_offset, F.replace(text, offset)).otherwise(F.btrim(text, F.lit("Z"))).try_cast("timestamp_ntz")
-    minutes = 60 * offset.substr(2, 2).cast("long") + offset.substr(5, 2).cast("long")
-    ahead = F.when(~has_offset, 0).when(offset.startswith("+"), minutes).otherwise(-minutes)
-    read_as_utc = F.timestamp_seconds((clock - F.expr(_EPOCH_CLOCK)).cast("decimal(18,6)"))
-    return F.when(text.rlike(_ISO_8601), shift(read_as_utc, -ahead * MINUTE))
+    has_offset = offset.substr(1, 1).isin("+", "-") & text.contains(":")
+    completion = (
+        F.when(text.endswith("Z") | has_offset, "")
+        .when(F.length(text) == len("YYYY-MM-DD"), "T00:00:00Z")
+        .when(F.length(text) == len("YYYY-MM-DDTHH:MM"), ":00Z")
+        .otherwise("Z")
+    )
+    # The cast refuses offsets of more than 18 hours, so those are taken off separately.
+    far_off = F.replace(text, offset, F.lit("Z")).try_cast("timestamp") - offset.try_cast("interval hour to minute")
+    parsed = F.coalesce(F.concat(text, completion).try_cast("timestamp"), F.when(has_offset, far_off))
+    return F.when(text.rlike(_ISO_8601), parsed)

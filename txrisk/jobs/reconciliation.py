@@ -62,7 +62,7 @@ def reconcile_window(
 def reconcile_all(valid: DataFrame, fraud: DataFrame, output_dir: str, period: int = REPORT_PERIOD) -> DataFrame:
     """Write extracts and reports for every aligned window from the first landing to the last."""
     spark = valid.sparkSession
-    totals = materialize(aligned_totals(landed_rows(valid, fraud), period))
+    totals = aligned_totals(landed_rows(valid, fraud), period)
     lake = Lake(spark, output_dir)
     extract_aligned(valid, lake, period)
     lake.write_empty(totals.where("valid_count = 0"))

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -23,10 +24,9 @@ def _band(value: Column | str) -> Column:
     return F.coalesce(F.floor(value).cast("string"), F.lit("none"))
 
 
-def _with_features(payments: DataFrame, signals: Sequence[str]) -> DataFrame:
-    """Hashing needs no vocabulary, so null and unseen values are simply features without weight."""
+def _traits(signals: Sequence[str]) -> dict[str, Column]:
     size = log_amount()
-    traits = {
+    return {
         "_size": _band(size),
         "_category": F.col("merchant_category"),
         "_size_in_category": F.concat_ws("/", _band(size / 2), "merchant_category"),
@@ -35,15 +35,16 @@ def _with_features(payments: DataFrame, signals: Sequence[str]) -> DataFrame:
         **{f"_{name}_band": _band(name) for name in signals},
         **{f"_{name}_strength": F.least(F.abs(name), F.lit(5.0)) for name in signals},
     }
-    hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=_HASH_BUCKETS)
-    return hasher.transform(payments.withColumns(traits)).drop(*traits)
 
 
 class FraudModel:
-    """Scores payments by amount, category, country and time of day, and by `signals` if it has any."""
+    """Scores payments by amount, category, country and time of day, and by the signals it was trained on.
 
-    def __init__(self, regression: LogisticRegressionModel, signals: Sequence[str] = ()):
-        self._regression, self._signals = regression, signals
+    Hashing needs no vocabulary, so null and unseen values are simply features without weight.
+    """
+
+    def __init__(self, stages: PipelineModel):
+        self._stages = stages
 
     @classmethod
     def train(cls, reviewed: DataFrame, signals: Sequence[str] = ()) -> "FraudModel":
@@ -52,20 +53,23 @@ class FraudModel:
         # model be trained before both verdicts have been seen.
         prior = reviewed.sparkSession.range(0, 2, 1, 1).select(F.col("id").cast("boolean").alias("is_fraud"))
         examples = materialize(reviewed.unionByName(prior, allowMissingColumns=True))
+        traits = _traits(signals)
+        hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=_HASH_BUCKETS)
         learner = LogisticRegression(regParam=2 / examples.count(), standardization=False, tol=1e-4)
-        labelled = _with_features(examples, signals).withColumn("label", F.col("is_fraud").cast("double"))
-        return cls(learner.fit(labelled), signals)
+        labelled = examples.withColumns({**traits, "label": F.col("is_fraud").cast("double")})
+        return cls(Pipeline(stages=[hasher, learner]).fit(labelled))
 
     @classmethod
-    def load(cls, path: str, signals: Sequence[str] = ()) -> "FraudModel":
-        return cls(LogisticRegressionModel.load(path), signals)
+    def load(cls, path: str) -> "FraudModel":
+        return cls(PipelineModel.load(path))
 
     def save(self, path: str) -> None:
-        self._regression.save(path)
+        self._stages.save(path)
 
     def score(self, payments: DataFrame) -> DataFrame:
         """Add `score`, the probability of fraud. Works on streams."""
-        predicted = self._regression.transform(_with_features(payments, self._signals))
+        known, used = _traits(SIGNALS), self._stages.stages[0].getInputCols()
+        predicted = self._stages.transform(payments.withColumns({name: known[name] for name in used}))
         return predicted.select(*payments.columns, F.round(vector_to_array("probability")[1], 6).alias("score"))
 
 

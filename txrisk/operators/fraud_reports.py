@@ -8,6 +8,7 @@ from txrisk.functions.money import exact_sum
 from txrisk.functions.predicates import has
 from txrisk.operators.keys import join_with_null_keys
 from txrisk.operators.reconcile import ROUTE_TOTALS, amounts_as_doubles, landed_rows, route_totals, with_rates
+from txrisk.storage import materialize
 
 
 def by_merchant(fraud: DataFrame) -> DataFrame:
@@ -50,8 +51,10 @@ def trend(fraud: DataFrame, baseline_periods: int = 8, spike_factor: int = 3, sp
     """
     keys = ["merchant_category", "window_start"]
     dated = fraud.where(has("created_at")).withColumn("window_start", window_start("created_at", REPORT_PERIOD))
-    counts = dated.groupBy(*keys).agg(F.count("*").alias("alerts"), exact_sum("amount").cast("double").alias("amount"))
-    periods = dated.select(window_starts(F.min("created_at"), F.max("created_at"), REPORT_PERIOD)).scalar()
+    counts = materialize(
+        dated.groupBy(*keys).agg(F.count("*").alias("alerts"), exact_sum("amount").cast("double").alias("amount"))
+    )
+    periods = counts.select(window_starts(F.min("window_start"), F.max("window_start"), REPORT_PERIOD)).scalar()
     categories = counts.select("merchant_category").distinct().withColumn("periods", periods)
     calendar = categories.select("merchant_category", F.explode("periods").alias("window_start"))
 

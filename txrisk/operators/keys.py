@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.operators.skew import is_small
+from txrisk.operators.skew import will_be_broadcast
 
 # Eight-byte hashes of this many keys make a broadcast of some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
@@ -31,7 +31,7 @@ def narrow_to_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     A batch that is counted to be small is broadcast as hashes, so the stored table is scanned but not
     shuffled. Beyond `MAX_BROADCAST_KEYS` rows nothing is left out, and the join that follows does the work.
     """
-    if is_small(stored) or batch.count() > MAX_BROADCAST_KEYS:
+    if will_be_broadcast(stored) or batch.count() > MAX_BROADCAST_KEYS:
         return stored
     hashes = F.broadcast(batch.select(F.xxhash64(key).alias("_hash")))
     return stored.join(hashes, F.xxhash64(key) == F.col("_hash"), "left_semi")

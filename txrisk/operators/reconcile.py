@@ -10,8 +10,10 @@ from txrisk.functions.clock import REPORT_PERIOD, instant, shift, window_start,
 from txrisk.functions.money import exact_sum, percentage
 from txrisk.functions.predicates import has
 from txrisk.operators.running import max_before, sum_before, with_running
+from txrisk.operators.skew import Salted
 from txrisk.policy import HIGH_VALUE
 from txrisk.schemas import EXTRACT
+from txrisk.storage import materialize
 
 VALID_SOURCE = "valid_transactions"
 FRAUD_SOURCE = "fraud_transactions"
@@ -72,11 +74,12 @@ def in_windows(rows: DataFrame, windows: DataFrame) -> DataFrame:
     """Each row once for every distinct window that holds its `created_at`, with that window's bounds.
 
     Windows may overlap and start anywhere. Listing each under the aligned periods it touches turns the
-    range condition into an equi-join, whose small side Spark broadcasts after checking its size.
+    range condition into an equi-join, which is salted if the list is ever too long to be broadcast.
     """
     periods = F.explode(window_starts("window_start", "window_end", REPORT_PERIOD)).alias("period")
     listed = windows.select("window_start", "window_end").distinct().select("*", periods)
-    joined = rows.withColumn("period", window_start("created_at", REPORT_PERIOD)).join(listed, "period")
+    dated = rows.withColumn("period", window_start("created_at", REPORT_PERIOD))
+    joined = Salted(dated, ["period"], "transaction_id").join(listed)
     return joined.where("created_at >= window_start AND created_at < window_end").drop("period")
 
 
@@ -89,7 +92,7 @@ def window_totals(landed: DataFrame, windows: DataFrame) -> DataFrame:
 
 def aligned_totals(landed: DataFrame, period: int = REPORT_PERIOD) -> DataFrame:
     """`FIGURES` and `high_value_count` for every aligned window from the first landing to the last."""
-    totals = (
+    totals = materialize(
         landed.where(has("created_at"))
         .groupBy(window_start("created_at", period).alias("window_start"))
         .agg(*route_totals(), F.count_if(F.col("fraud_type") == HIGH_VALUE).alias("high_value_count"))

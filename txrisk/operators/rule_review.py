@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.clock import MINUTE
-from txrisk.functions.predicates import is_high_value
+from txrisk.functions.predicates import has, is_high_value
 from txrisk.operators.deliveries import first_deliveries, verdicts
-from txrisk.operators.travel_pairs import mark_travel_pairs, with_other_countries
+from txrisk.operators.travel_pairs import with_other_countries
 from txrisk.operators.travel_windows import mark_travel_windows
 from txrisk.policy import DEFAULT_POLICY, Policy
 from txrisk.storage import materialize
@@ -18,10 +18,24 @@ LIMIT_MINUTES = (1, 2, 5, 10, 15, 30, 60)
 _JUDGED = ("message_id", "user_id", "event_time", "amount", "location")
 
 
+def _travel_tests(limit: int) -> dict[str, Column]:
+    """Both readings of the travel rule, on rows of `with_other_countries`.
+
+    A window holds another country exactly if it holds the nearest one on either side.
+    """
+    into_window = f"pmod(unix_micros(event_time), {limit})"
+    return {
+        "tumbling": F.expr(f"(earlier_gap <= {into_window} OR {into_window} + later_gap < {limit}) IS TRUE"),
+        "pairwise": F.expr(f"(gap <= {limit}) IS TRUE"),
+    }
+
+
 def with_rule_flags(payments: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Add `high_value`, `tumbling` and `pairwise`, none of them ever null."""
-    marked = mark_travel_pairs(materialize(mark_travel_windows(payments, policy)), policy)
-    return marked.withColumn("high_value", is_high_value(policy))
+    located = with_other_countries(payments).withColumns(_travel_tests(policy.travel_span))
+    others = mark_travel_windows(payments.where(~has("user_id", "location")), policy, evidence=payments)
+    others = others.withColumn("pairwise", F.lit(False))
+    return located.select(*others.columns).union(others).withColumn("high_value", is_high_value(policy))
 
 
 def overlap(history: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -66,15 +80,6 @@ def accuracy(history: DataFrame, labels: DataFrame, policy: Policy = DEFAULT_POL
     )
 
 
-def _travel_tests(limit: int) -> dict[str, Column]:
-    """A window holds another country exactly if it holds the nearest one on either side."""
-    into_window = f"pmod(unix_micros(event_time), {limit})"
-    return {
-        "tumbling": F.expr(f"earlier_gap <= {into_window} OR {into_window} + later_gap < {limit}"),
-        "pairwise": F.col("gap") <= limit,
-    }
-
-
 def travel_limit_sweep(history: DataFrame, limits: Sequence[int] = LIMIT_MINUTES) -> DataFrame:
     """Rows and cardholders that both readings of the travel rule flag at each limit, in one pass."""
     neighbours = with_other_countries(history.select("message_id", "user_id", "event_time", "location"))

@@ -8,21 +8,22 @@ busy keys in a small sample. The sample only decides how work is divided: result
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SAMPLE_SETTING = "spark.txrisk.skew.sampleOneIn"
-MIN_BYTES_SETTING = "spark.txrisk.skew.minBytes"
 SLICE = "_slice"
 
-# Spark merges shuffle partitions below this size, so dividing a smaller input would gain nothing.
-_MIN_BYTES = 2**20
-_SAMPLE_ONE_IN = 2048
+# A key is busy if it would fill about a third of a shuffle partition by itself.
 _SAMPLES_PER_PARTITION = 16
-_MAX_SAMPLES = 65_536
 _SAMPLES_OF_BUSY_KEY = 6
+_MAX_SAMPLES = 65_536
+# Samples are picked from a generous first draw, as the planner's estimates take no account of filters.
+_ASSUMED_ROW_BYTES = 1024
+_THINNEST_DRAW = 1 / 2048
+_MIN_PARTITION_BYTES = 2**20
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -30,10 +31,13 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the planner expects so little data that an extra job to divide or narrow it would not pay."""
-    expected = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return expected < int(rows.sparkSession.conf.get(MIN_BYTES_SETTING, str(_MIN_BYTES)))
+def _expected_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own size check lets it broadcast `rows` as the right side of a join."""
+    return _expected_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _sample_busy_keys(rows: DataFrame, position: Column) -> list[Row]:
@@ -41,11 +45,12 @@ def _sample_busy_keys(rows: DataFrame, position: Column) -> list[Row]:
 
     Never more than `_MAX_SAMPLES` rows, whatever the size of the input.
     """
-    if is_small(rows):
+    conf, expected_bytes = rows.sparkSession.conf, _expected_bytes(rows)
+    if expected_bytes < _MIN_PARTITION_BYTES and conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true":
+        # Spark would merge the pieces of so small an input again.
         return []
-    conf = rows.sparkSession.conf
-    fraction = 1 / int(conf.get(SAMPLE_SETTING, str(_SAMPLE_ONE_IN)))
     size = min(_SAMPLES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), _MAX_SAMPLES)
+    fraction = min(1.0, max(_THINNEST_DRAW, size * _ASSUMED_ROW_BYTES / (expected_bytes + 1)))
     drawn = rows.sample(fraction, seed=1).select(position.alias("_position"), F.rand(2).alias("draw"))
     # Rebalancing first leaves the final merge a few full partitions instead of one per input file.
     sample = drawn.hint("rebalance").orderBy("draw").limit(size).orderBy("_position")
@@ -64,12 +69,16 @@ class Salted:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: str, like: DataFrame | None = None):
         self._rows, self._keys, self._spread_by = rows, list(keys), spread_by
-        sample = _sample_busy_keys(rows if like is None else like, F.struct(_key_hash(keys).alias("key")))
-        self._busy = Counter(row.key for row in sample)
+        self._like = rows if like is None else like
+
+    @cached_property
+    def _busy(self) -> Counter[int]:
+        sample = _sample_busy_keys(self._like, F.struct(_key_hash(self._keys).alias("key")))
+        return Counter(row.key for row in sample)
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join with `lookup`, whose rows for busy keys are copied to every salt. Not for right joins."""
-        if not self._busy:
+        if will_be_broadcast(lookup) or not self._busy:
             return self._rows.join(lookup, self._keys, how)
         salts = F.when(_key_hash(self._keys).isin(list(self._busy)), max(self._busy.values())).otherwise(1)
         rows = self._rows.withColumn("_salt", F.pmod(F.hash(self._spread_by), salts))

@@ -34,20 +34,23 @@ def travel_windows(payments: DataFrame, policy: Policy = DEFAULT_POLICY, exact:
     )
 
 
-def _join_travel_windows(payments: DataFrame, policy: Policy, how: str) -> DataFrame:
-    windowed = _with_window(payments, policy)
-    windows = windowed.where(has("user_id")).groupBy(*_WINDOW).agg(varies("location").alias("tumbling"))
-    return Salted(windowed, _WINDOW, "message_id").join(windows.where("tumbling"), how)
+def _join_travel_windows(payments: DataFrame, evidence: DataFrame, policy: Policy, how: str) -> DataFrame:
+    located = _with_window(evidence.where(has("user_id", "location")), policy)
+    windows = located.groupBy(*_WINDOW).agg(varies("location").alias("tumbling"))
+    return Salted(_with_window(payments, policy), _WINDOW, "message_id").join(windows.where("tumbling"), how)
 
 
 def in_travel_windows(payments: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every payment of a window with several countries, also those that name no country themselves."""
-    return _join_travel_windows(payments.where(has("user_id")), policy, "left_semi").select(*payments.columns)
+    return _join_travel_windows(payments.where(has("user_id")), payments, policy, "left_semi").select(*payments.columns)
 
 
-def mark_travel_windows(payments: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """All payments, with `tumbling` true for those of `in_travel_windows` and false for the rest."""
-    return _join_travel_windows(payments, policy, "left").select(*payments.columns, has("tumbling").alias("tumbling"))
+def mark_travel_windows(
+    payments: DataFrame, policy: Policy = DEFAULT_POLICY, evidence: DataFrame | None = None
+) -> DataFrame:
+    """All payments, with `tumbling` true where they, or the `evidence` if given, have several countries."""
+    marked = _join_travel_windows(payments, payments if evidence is None else evidence, policy, "left")
+    return marked.select(*payments.columns, has("tumbling").alias("tumbling"))
 
 
 def missed_for_lateness(deliveries: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

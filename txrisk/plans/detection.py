@@ -16,7 +16,8 @@ from txrisk.sources.topics import FolderTopic
 from txrisk.storage import scratch_folder
 from txrisk.streaming.detector import start_detector, start_high_value_alerts
 from txrisk.streaming.health import DetectorLog
-from txrisk.streaming.run import StreamRun, drain, wait_for
+from txrisk.streaming.monitors import appended, run_once
+from txrisk.streaming.run import StreamRun, wait_for
 
 
 def _output_topics(spark: SparkSession, folder: str) -> tuple[FolderTopic, FolderTopic]:
@@ -124,7 +125,7 @@ STREAM_VALID_SQL = f"SELECT message_id, {sql.MESSAGE}, event_time FROM {sql.DECO
 def stream_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the valid route alone: pass on every payment within the amount limit, keeping no state."""
     payments = decode_payments(stream_table(spark, data_dir, "tx_messages"))
-    return drain(within_limit(payments).select("message_id", *DECODED.names), "valid-route")
+    return run_once(appended, within_limit(payments).select("message_id", *DECODED.names))
 
 
 TAIL_RAW_TOPIC_SQL = """
@@ -134,4 +135,4 @@ SELECT message_id, try(decode(payload)) AS json, octet_length(payload) AS payloa
 
 def tail_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the payment topic and keep each message as unparsed text, to see what really arrives."""
-    return drain(raw_text(stream_table(spark, data_dir, "tx_messages")), "tail")
+    return run_once(appended, raw_text(stream_table(spark, data_dir, "tx_messages")))

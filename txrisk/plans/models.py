@@ -10,7 +10,7 @@ from txrisk.operators.messages import decode_payments
 from txrisk.policy import DEFAULT_POLICY
 from txrisk.sources.tables import read_table, stream_table
 from txrisk.storage import materialize, scratch_folder
-from txrisk.streaming.run import drain
+from txrisk.streaming.monitors import appended, run_once
 
 
 def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
     scored = classifier.FraudModel.load(saved).score(decode_payments(stream_table(spark, data_dir, "tx_messages")))
     high_value = is_high_value(DEFAULT_POLICY).alias("high_value")
-    return drain(scored.select("message_id", "transaction_id", high_value, "score"), "scores")
+    return run_once(appended, scored.select("message_id", "transaction_id", high_value, "score"))
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.operators import casework, sketches
+from txrisk.operators import casework
 from txrisk.operators.messages import decode_payments
 from txrisk.operators.reconcile import landed_rows
 from txrisk.plans import sql_parts as sql
-from txrisk.schemas import COUNT, DELIVERY, HISTORY, INSTANT, schema
-from txrisk.sinks.batches import BatchFolders, KeyedTable
+from txrisk.schemas import COUNT, INSTANT, schema
+from txrisk.sinks.batches import BatchFolders
 from txrisk.sources.replay import batches_needed
 from txrisk.sources.tables import read_table, replay_table, stream_table, table_path
 from txrisk.storage import scratch_folder
-from txrisk.streaming import live_tables, recalls, retries, travel_pairs, users, windows
-from txrisk.streaming.run import StreamRun, drain, wait_for
+from txrisk.streaming import live_tables, monitors, recalls, users
+from txrisk.streaming.monitors import run_once
+from txrisk.streaming.run import StreamRun, wait_for
 
 STREAM_TRAVEL_WINDOWS_SQL = f"""
 SELECT user_id, {sql.TRAVEL_WINDOW} AS window_start, window_start + INTERVAL 10 MINUTE AS window_end,
@@ -23,8 +24,7 @@ FROM {sql.ON_TIME_HISTORY} WHERE user_id IS NOT NULL GROUP BY 1, 2 HAVING distin
 
 def stream_travel_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each ten-minute window with several countries once it has closed."""
-    deliveries = replay_table(spark, data_dir, "tx_history", end_mark=True)
-    return drain(windows.closed_travel_windows(deliveries), "travel-windows")
+    return run_once(monitors.travel_windows, replay_table(spark, data_dir, "tx_history", end_mark=True))
 
 
 STREAM_VELOCITY_WINDOWS_SQL = f"""
@@ -38,7 +38,7 @@ WHERE user_id IS NOT NULL AND transaction_id IS NOT NULL GROUP BY 1, 2 HAVING tr
 
 def stream_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot card testing: five or more transactions of one cardholder within a sliding ten minutes."""
-    return drain(windows.closed_bursts(replay_table(spark, data_dir, "tx_history", end_mark=True)), "bursts")
+    return run_once(monitors.bursts, replay_table(spark, data_dir, "tx_history", end_mark=True))
 
 
 STREAM_TRAVEL_PAIRWISE_SQL = f"""
@@ -48,11 +48,7 @@ SELECT {sql.DELIVERY} FROM {sql.ON_TIME_HISTORY} a SEMI JOIN {sql.ON_TIME_HISTOR
 
 def stream_travel_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on impossible travel, by true time distance, as soon as the second country shows up."""
-    folder = scratch_folder(spark, "travel-pairs")
-    alerts = BatchFolders(spark, f"{folder}/alerts", DELIVERY)
-    deliveries = replay_table(spark, data_dir, "tx_history")
-    wait_for(travel_pairs.start_travel_pair_alerts(deliveries, alerts, StreamRun(f"{folder}/checkpoint")))
-    return alerts.read()
+    return run_once(monitors.pair_alerts, replay_table(spark, data_dir, "tx_history"))
 
 
 STREAM_VALID_STRICT_SQL = f"""
@@ -63,11 +59,7 @@ WHERE amount <= 5000 AND NOT isnan(amount)
 
 def stream_valid_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release a payment as valid only when the stream can no longer bring a conflicting country."""
-    folder = scratch_folder(spark, "strict-release")
-    released, late = BatchFolders(spark, f"{folder}/released", DELIVERY), BatchFolders(spark, f"{folder}/late", HISTORY)
-    deliveries = replay_table(spark, data_dir, "tx_history", end_mark=True)
-    wait_for(travel_pairs.start_strict_release(deliveries, released, late, StreamRun(f"{folder}/checkpoint")))
-    return released.read()
+    return run_once(monitors.strict_release, replay_table(spark, data_dir, "tx_history", end_mark=True))
 
 
 STREAM_DEDUPE_SQL = """
@@ -78,11 +70,7 @@ QUALIFY transaction_id IS NULL OR coalesce(arrived_at > lag(arrived_at) OVER w +
 
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppress senders' retries while remembering each id for only thirty minutes."""
-    folder = scratch_folder(spark, "retry-filter")
-    forwarded = BatchFolders(spark, f"{folder}/forwarded", HISTORY)
-    deliveries = replay_table(spark, data_dir, "tx_history")
-    wait_for(retries.start_retry_filter(deliveries, forwarded, StreamRun(f"{folder}/checkpoint")))
-    return forwarded.read()
+    return run_once(monitors.retry_filter, replay_table(spark, data_dir, "tx_history"))
 
 
 STREAM_ROUTE_OVERLAP_SQL = f"""
@@ -105,13 +93,6 @@ def stream_route_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.read()
 
 
-def _kept_current(aggregate: DataFrame, keys: tuple[str, ...], label: str) -> DataFrame:
-    folder = scratch_folder(aggregate.sparkSession, label)
-    table = KeyedTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema, keys)
-    wait_for(StreamRun(f"{folder}/checkpoint").each_update(aggregate, table.upsert))
-    return table.read()
-
-
 STREAM_RUNNING_TOTALS_SQL = f"""
 SELECT {sql.bucket("event_time")} AS window_start, merchant_category, {sql.ROUTE_TOTALS}, {sql.FRAUD_RATE} AS fraud_rate
 FROM {sql.LANDED} GROUP BY 1, 2
@@ -121,7 +102,8 @@ FROM {sql.LANDED} GROUP BY 1, 2
 def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep valid and fraud totals per six hours of payment time and category, corrected as rows land."""
     valid, fraud = (stream_table(spark, data_dir, name) for name in ("valid_transactions", "fraud_transactions"))
-    return _kept_current(live_tables.category_totals(landed_rows(valid, fraud)), live_tables.TOTALS_KEY, "totals")
+    totals = live_tables.category_totals(landed_rows(valid, fraud))
+    return run_once(monitors.kept_current, totals, live_tables.TOTALS_KEY)
 
 
 STREAM_USER_LAST_SEEN_SQL = f"""
@@ -134,8 +116,7 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY event_time DESC, messag
 
 def stream_user_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each cardholder's last known country, safe against messages out of order."""
-    payments = decode_payments(stream_table(spark, data_dir, "tx_messages"))
-    return _kept_current(live_tables.last_seen(payments), ("user_id",), "last-seen")
+    return run_once(monitors.last_seen, decode_payments(stream_table(spark, data_dir, "tx_messages")))
 
 
 STREAM_WATCHLIST_HITS_SQL = f"""
@@ -161,8 +142,4 @@ def stream_watchlist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the accounts that dominate the stream, with 2,000 counters however many cardholders there are."""
-    folder = scratch_folder(spark, "heavy-users")
-    counters = BatchFolders(spark, f"{folder}/counters", sketches.USER_COUNTERS)
-    deliveries = stream_table(spark, data_dir, "tx_history")
-    wait_for(users.start_user_counting(deliveries, counters, StreamRun(f"{folder}/checkpoint")))
-    return sketches.heavy_users(counters.read(counters.numbers()[-1:]))
+    return run_once(monitors.heavy_users, stream_table(spark, data_dir, "tx_history"))

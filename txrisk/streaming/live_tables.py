@@ -1,4 +1,4 @@
-"""Aggregates that no row is too late for. `StreamRun.each_update` keeps them current in a `KeyedTable`."""
+"""Aggregates that no row is too late for. `monitors.kept_current` keeps them in a stored table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -12,13 +12,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txrisk.session import PARQUET_DEFAULTS, cached, session_defaults
 from txrisk.sinks.batches import BatchFolders
-from txrisk.storage import scratch_folder
 
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Lets a small cached batch shrink to few partitions, and so to few output files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     **PARQUET_DEFAULTS,
@@ -144,11 +145,3 @@ def wait_for(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-def drain(stream: DataFrame, label: str) -> DataFrame:
-    """Run a finite stream to its end, into a table in a new scratch folder, and return that table."""
-    spark = stream.sparkSession
-    folder = scratch_folder(spark, label)
-    wait_for(StreamRun(f"{folder}/checkpoint").to_parquet(stream, f"{folder}/output"))
-    return spark.read.schema(stream.schema).parquet(f"{folder}/output")

@@ -31,5 +31,6 @@ def start_user_counting(
     def count(batch: MicroBatch) -> None:
         before = counters.read([batch.number - 1] if batch.number else [])
         counters.write(batch.number, update_user_counters(before, batch.rows, capacity))
+        counters.drop_own(before=batch.number - 1)
 
     return run.each_batch(deliveries.select("user_id"), count)
