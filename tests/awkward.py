@@ -11,9 +11,14 @@ from datetime import datetime, timedelta, timezone
 
 from tests.builders import TICK, at
 from tests.by_hand import cents
-
-# Cuts the archive and each of the topics into two or three micro-batches.
-BATCH_BYTES = 14_000
+from txrisk.sources.replay import BATCH_BYTES_SETTING
+
+# Settings that send these tables down the paths that large ones take: split keys, shuffled joins, several batches.
+AS_IF_LARGE = {
+    BATCH_BYTES_SETTING: "14000",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 # The last two sort one way by code point and the other way in UTF-16.
 _ODD_TEXTS = [None, "", " ", "x" * 255, "x" * 256, "\U0001f600" * 255, "～"]

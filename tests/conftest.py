@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 from tests import awkward
 from tests.builders import settings, write_tables
 from txrisk.session import build_session
-from txrisk.sources.replay import BATCH_BYTES_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -33,7 +32,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture(autouse=True)
+@pytest.fixture(scope="module", autouse=True)
 def far_from_utc(spark) -> Iterator[None]:
     """No result may depend on the session's time zone, so all tests run in one with an odd offset."""
     with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
@@ -42,13 +41,7 @@ def far_from_utc(spark) -> Iterator[None]:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Send small tables down the paths that large ones take: split keys, shuffled joins, several batches."""
-    large = {
-        BATCH_BYTES_SETTING: str(awkward.BATCH_BYTES),
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
+    with settings(spark, awkward.AS_IF_LARGE):
         yield
 
 

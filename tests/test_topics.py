@@ -25,6 +25,7 @@ def test_a_kafka_address_becomes_connector_options(spark):
         "subscribe": "payments",
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
         "maxOffsetsPerTrigger": "500",
     }
     assert topic.writer_options()["topic"] == "payments"

@@ -11,7 +11,8 @@ from txrisk.functions.predicates import has
 from txrisk.models.behaviour import is_night
 from txrisk.storage import materialize
 
-_USERS_PER_TASK = 25_000
+_USERS_PER_TASK = 250_000
+_MIN_TASKS = 8
 # Coordinates are rounded, so the order in which tasks added up a mean cannot change the clusters.
 _DIGITS = 9
 
@@ -45,6 +46,7 @@ def with_segments(profiles: DataFrame, segments: int = 4, seed: int = 1) -> Data
     point = array_to_vector(F.array(*(_standardised(axis, *moment) for axis, moment in zip(axes, moments))))
     points = profiles.withColumn("features", point)
     # The seeding samples per partition, so a rerun needs the same rows in the same places.
-    arranged = points.repartition(math.ceil(users / _USERS_PER_TASK), "user_id").sortWithinPartitions("user_id")
+    tasks = max(_MIN_TASKS, math.ceil(users / _USERS_PER_TASK))
+    arranged = points.repartition(tasks, "user_id").sortWithinPartitions("user_id")
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, predictionCol="segment").fit(arranged)
     return model.transform(points).drop("features")

@@ -99,8 +99,8 @@ def aligned_totals(landed: DataFrame, period: int = REPORT_PERIOD) -> DataFrame:
     )
     span = totals.agg(F.min("window_start").alias("first"), F.max("window_start").alias("last"))
     calendar = span.select(F.explode(window_starts("first", "last", period)).alias("window_start"))
-    filled = calendar.join(totals, "window_start", "left").fillna(0)
-    return with_rates(filled.withColumn("window_end", shift("window_start", period)))
+    windows = calendar.withColumn("window_end", shift("window_start", period))
+    return with_rates(windows.join(totals, "window_start", "left").fillna(0))
 
 
 def landed_between(rows: DataFrame, start: int, end: int) -> DataFrame:

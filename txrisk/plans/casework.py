@@ -21,7 +21,10 @@ FROM numbered GROUP BY user_id, case_number
 
 
 def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bundle each cardholder's alerts that follow one another within half an hour into cases."""
+    """Group each cardholder's alerts into cases, so that one incident is investigated once.
+
+    A pause of more than half an hour starts a new case.
+    """
     return casework.cases(read_table(spark, data_dir, "fraud_transactions"))
 
 
@@ -37,7 +40,10 @@ QUALIFY row_number() OVER (PARTITION BY a.transaction_id ORDER BY b.event_time D
 
 
 def alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show beside each alert the cardholder's last clean payment before it."""
+    """Put the cardholder's last earlier payment that was never alerted beside each alert.
+
+    It tells an investigator where the owner probably was. Alerts without such a payment stay, with nulls.
+    """
     return casework.with_last_clean_payment(*read_landed(spark, data_dir))
 
 
@@ -54,7 +60,10 @@ FROM measured WHERE spread > 0 AND cents - centre > 10 * spread
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find payments that passed the fixed limit but are far above what their cardholder usually spends."""
+    """Find valid payments that exceed their cardholder's median by over ten median absolute deviations.
+
+    The fixed limit misses these. Cardholders with fewer than five charges, or with no spread, are not judged.
+    """
     return casework.unusual_amounts(read_table(spark, data_dir, "valid_transactions"))
 
 
@@ -79,26 +88,44 @@ FROM numbered GROUP BY user_id, merchant_category, run HAVING payments > 1 AND s
 
 
 def split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find purchases that seem to be split into several charges in order to stay within the amount limit."""
+    """Find purchases that seem to be split into several charges in order to stay within the amount limit.
+
+    Each row is a run of charges on one card in one merchant category, at most half an hour apart, whose sum is
+    above the limit.
+    """
     return amounts_as_doubles(patterns.split_purchases(read_table(spark, data_dir, "tx_history")))
 
 
 def excess_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find refunds that pay back more than the card had spent in that merchant category."""
+    """Find refunds that pay back more than the card had spent in that merchant category.
+
+    No rule looks at negative amounts. Charges from before the archive begins are unknown, so its first days
+    overstate `uncovered_amount`.
+    """
     return amounts_as_doubles(patterns.uncovered_refunds(read_table(spark, data_dir, "tx_history")))
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw twenty passed transactions per day and merchant category, to be checked for missed fraud."""
+    """Draw twenty valid transactions per landing day and merchant category, to be checked for missed fraud.
+
+    A rerun draws the same rows. Multiply findings by `weight` to estimate them for the whole table.
+    """
     return casework.spot_checks(read_table(spark, data_dir, "valid_transactions"))
 
 
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group cardholders into rings, linked by identical high-value charges in the same place and time."""
+    """Find groups of cards that were charged the same high amount in the same category, country and window.
+
+    Such charges suggest one hand behind many stolen cards. Links chain, and a ring is named after its smallest
+    cardholder.
+    """
     return rings.rings(rings.shared_charges(read_table(spark, data_dir, "tx_history")))
 
 
 def ring_distance_to_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the links between each ring member and the nearest cardholder with repeated confirmed fraud."""
+    """Count the links from each ring member to the nearest cardholder with two or more confirmed frauds.
+
+    Investigate the fewest `hops` first. They are null in rings without such a cardholder.
+    """
     history, labels = read_table(spark, data_dir, "tx_history"), read_table(spark, data_dir, "fraud_labels")
     return rings.distances(rings.shared_charges(history), rings.confirmed_users(history, labels))

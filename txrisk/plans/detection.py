@@ -51,7 +51,11 @@ DETECT_FRAUD_JOB_SQL = f"SELECT route, {sql.MESSAGE}, fraud_type, fraud_reason F
 
 
 def detect_fraud_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the detector over the payment topic and return every message that it published."""
+    """Run the detector over the payment topic and return every message that it published.
+
+    The rows are read back from both output topics. `route` 'valid' has every decodable message within the
+    amount limit, repeats and travel hits included. `route` 'alert' has each transaction once per fraud type.
+    """
     folder = scratch_folder(spark, "detector")
     alerts, valid = _output_topics(spark, folder)
     wait_for(start_detector(_payment_topic(spark, data_dir), alerts, valid, StreamRun(f"{folder}/checkpoint")))
@@ -66,7 +70,11 @@ FROM {PUBLISHED_MESSAGES_SQL} GROUP BY ALL
 
 
 def detection_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crash the detector in its second batch, resume it, and tally what it published per day and kind."""
+    """Crash the detector in its second batch, resume it, and tally what it published per day and kind.
+
+    The crash falls between writing output and saving progress, the one moment at which a restart could repeat
+    messages. The tally must equal that of an undisturbed run.
+    """
     folder = scratch_folder(spark, "detector-drill")
     alerts, valid = _output_topics(spark, folder)
     records = _payment_topic(spark, data_dir, min_batches=3)
@@ -83,7 +91,11 @@ def detection_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_detection_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the detector batch by batch: its backlog, and the seconds from reading to alerting."""
+    """Measure the detector batch by batch: its backlog, and the seconds from reading to alerting.
+
+    `within_goal` says whether the batch's alerts were out within a second. The times are measured, so they
+    differ from run to run.
+    """
     folder = scratch_folder(spark, "detector-health")
     log = DetectorLog(spark, f"{folder}/log")
     records = _payment_topic(spark, data_dir, min_batches=3)
@@ -98,7 +110,10 @@ SELECT {sql.MESSAGE}, {sql.HIGH_VALUE_TAG} FROM {sql.DECODED} WHERE amount > 500
 
 
 def stream_high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise each transaction's high-value alert once, in the batch that reads its first such message."""
+    """Run the amount rule alone: alert on a transaction in the batch that reads its first high message.
+
+    It waits for no window and takes messages however late they are. All null ids count as one transaction.
+    """
     folder = scratch_folder(spark, "high-value")
     alerts = FolderTopic(spark, f"{folder}/alerts")
     records = replay_table(spark, data_dir, "tx_messages")
@@ -112,7 +127,10 @@ SELECT {sql.MESSAGE}, fraud_type, fraud_reason FROM {PUBLISHED_MESSAGES_SQL} WHE
 
 
 def stream_travel_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the travel rule alone: alert on a window's transactions as soon as it has a second country."""
+    """Run the travel rule alone: alert on a window's transactions as soon as it has a second country.
+
+    Late messages neither raise an alert nor serve as evidence; `late_travel_repair` recovers what that loses.
+    """
     folder = scratch_folder(spark, "travel-alerts")
     alerts, run = FolderTopic(spark, f"{folder}/alerts"), StreamRun(f"{folder}/checkpoint")
     wait_for(start_detector(_payment_topic(spark, data_dir), alerts, None, run, fraud_types=[IMPOSSIBLE_TRAVEL]))
@@ -134,5 +152,8 @@ SELECT message_id, try(decode(payload)) AS json, octet_length(payload) AS payloa
 
 
 def tail_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the payment topic and keep each message as unparsed text, to see what really arrives."""
+    """Keep every record of the payment topic as unparsed text, for debugging a sender.
+
+    `json` is null where the payload is missing or not UTF-8; `payload_bytes` tells the two apart.
+    """
     return run_once(appended, raw_text(stream_table(spark, data_dir, "tx_messages")))

@@ -17,7 +17,7 @@ FROM fraud_transactions GROUP BY 1, 2
 
 
 def fraud_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Analyse stored fraud by merchant category and fraud type."""
+    """Break the fraud table down by merchant category and fraud type: alerts, cardholders and amounts."""
     return fraud_reports.by_merchant(read_table(spark, data_dir, "fraud_transactions"))
 
 
@@ -31,7 +31,10 @@ GROUP BY CUBE (merchant_category, location) HAVING count(*) > 0
 
 
 def fraud_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give fraud rates by merchant category, by country, by both and overall."""
+    """Give the share of money that is fraud at four levels: category and country, each alone, and overall.
+
+    A transaction in both tables counts once, as fraud. `grouped_by` tells a level's nulls from missing values.
+    """
     return fraud_reports.rate_rollup(*read_landed(spark, data_dir))
 
 
@@ -52,7 +55,10 @@ FROM counts WINDOW w AS (PARTITION BY merchant_category ORDER BY window_start)
 
 
 def fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow alerts per merchant category from one six-hour window to the next, and mark spikes."""
+    """Give each merchant category's alerts per six hours, beside the day before and a two-day baseline.
+
+    A `spike` is five or more alerts and over three times the baseline.
+    """
     return fraud_reports.trend(read_table(spark, data_dir, "fraud_transactions"))
 
 
@@ -66,7 +72,7 @@ GROUP BY landing_date, user_id QUALIFY user_rank <= 10
 
 
 def top_alerted_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each day's ten cardholders with the most blocked money."""
+    """Rank cardholders by blocked money for each landing day, and keep the first ten. Ties go by id."""
     return fraud_reports.top_users(read_table(spark, data_dir, "fraud_transactions"))
 
 
@@ -84,7 +90,10 @@ FROM steps WHERE from_location <> to_location GROUP BY 1, 2
 
 
 def travel_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show between which countries cardholders move, and which of these moves are impossibly fast."""
+    """Count cardholders' hops from one country to the next, and those made within the travel limit.
+
+    A direction in which most hops are impossible points to where stolen cards are used.
+    """
     return journeys.corridors(read_table(spark, data_dir, "tx_history"))
 
 
@@ -107,16 +116,25 @@ FROM pasts GROUP BY transaction_id, user_id, event_time, location
 
 
 def velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each transaction by its cardholder's recent activity, as it was known at that moment."""
+    """Give each transaction its card's counts, countries and spending of the last ten minutes and 24 hours.
+
+    Only strictly earlier payments count, so a rule or model built on these features cannot see the future.
+    """
     return velocity.recent_activity(read_table(spark, data_dir, "tx_history"))
 
 
 def distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small sketch per table and six hours; estimate cardholders per window, day and overall."""
+    """Store a small sketch per table and six hours; estimate cardholders per window, day and overall.
+
+    Distinct counts cannot be added up, but sketches can, so longer periods need no new pass over the tables.
+    """
     summaries = store(sketches.user_sketches(landed_rows(*read_landed(spark, data_dir))), "user-sketches")
     return sketches.users_per_period(summaries)
 
 
 def amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate amount percentiles per merchant category, to see where the flat limit falls in each."""
+    """Estimate the median and the upper percentiles of each merchant category's finite amounts.
+
+    Beside `above_limit`, they show where the one limit for all is too tight or too loose.
+    """
     return sketches.amount_quantiles(read_table(spark, data_dir, "tx_history"))

@@ -13,7 +13,11 @@ DECODE_TRANSACTIONS_SQL = f"SELECT message_id, {sql.MESSAGE}, event_time FROM {s
 
 
 def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed payments from the raw topic; messages without a readable time are dropped."""
+    """Read the payment topic's JSON into typed columns, with `event_time` parsed from `timestamp`.
+
+    A message needs only to be an object with a readable time. Any other field that is absent or of no use
+    becomes null, and repeats stay. `decode_rejects` has the rest.
+    """
     return messages.decode_payments(read_table(spark, data_dir, "tx_messages")).select("message_id", *DECODED.names)
 
 
@@ -24,13 +28,20 @@ FROM {sql.parsed("tx_messages")} WHERE event_time IS NULL
 
 
 def decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine, with their bytes and a reason, the messages that decoding drops."""
+    """Store the messages that decoding drops, with their bytes, so that they can be mended and sent again.
+
+    `reject_reason` is 'bad_json' or 'bad_timestamp'.
+    """
     dropped = messages.undecodable_records(read_table(spark, data_dir, "tx_messages"))
     return store(dropped, "quarantine").drop("payload")
 
 
 def encode_route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Republish the archive as alert and valid messages, and show what a reader finds in each."""
+    """Write the archive out as alert and valid messages, routed by amount, and read each one back.
+
+    It serves to refill the output topics. `timestamp` keeps microseconds while `event_time` is cut to
+    milliseconds, and null fields are left out.
+    """
     payments = messages.with_wire_timestamp(read_table(spark, data_dir, "tx_history"))
     alerts = rules.high_value_alerts(payments).withColumn("route", F.lit("alert"))
     valid = rules.within_limit(payments).withColumn("route", F.lit("valid"))
@@ -74,7 +85,11 @@ FROM checked GROUP BY 1
 
 
 def quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each kind of defect on the payment topic per six hours of arrival."""
+    """Count each kind of defect on the payment topic per six hours of arrival, to spot a sender going wrong.
+
+    Each message is `bad_json`, `bad_timestamp` or `decoded`. The further counts are of decoded messages and can
+    overlap.
+    """
     return quality.defect_counts(read_table(spark, data_dir, "tx_messages"))
 
 
@@ -95,7 +110,11 @@ FROM fields GROUP BY field_name, json_type
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the field names and types on the payment topic, to find those that the schema loses."""
+    """Take a census of the top-level field names and JSON types on the payment topic.
+
+    Rows that are not `declared` are data that decoding loses or converts without a word; `first_seen` dates the
+    change.
+    """
     return quality.field_census(read_table(spark, data_dir, "tx_messages"))
 
 
@@ -115,7 +134,10 @@ QUALIFY missing_count > 0
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the records that the three topics have lost, which readers skip without complaint."""
+    """List the runs of offsets that are absent from each partition of the three topics.
+
+    The jobs read on past lost records, so this is the only place where a loss shows.
+    """
     return quality.offset_gaps({topic: read_table(spark, data_dir, topic) for topic in _TOPICS})
 
 
@@ -130,7 +152,10 @@ FROM {sql.FIRST_DELIVERIES} JOIN (
 
 
 def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the archive to first deliveries, and count how often and in how many versions each came."""
+    """Reduce the archive to first deliveries, and count how often and in how many versions each came.
+
+    More than one version means that a sender reused the id for other contents.
+    """
     return deliveries.delivery_summary(read_table(spark, data_dir, "tx_history"))
 
 
@@ -150,5 +175,8 @@ GROUP BY 1
 
 
 def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far deliveries arrive out of order, to judge the allowance for late data."""
+    """Count the deliveries that each of several allowances for late data would leave out.
+
+    A longer allowance finds more travel but makes streams remember more; this gives the figures to choose by.
+    """
     return quality.lateness_by_allowance(read_table(spark, data_dir, "tx_history"))

@@ -14,13 +14,20 @@ from txrisk.streaming.monitors import appended, run_once
 
 
 def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn fraud probability from the verdicts and score the latest week, which the model has not seen."""
+    """Train a fraud model on the verdicts and score the latest week, whose verdicts it has not seen.
+
+    The model and its quality on that week are saved. `is_fraud` is shown for comparison where there is a
+    verdict.
+    """
     history, labels = read_table(spark, data_dir, "tx_history"), read_table(spark, data_dir, "fraud_labels")
     return classifier.score_latest_week(history, labels, scratch_folder(spark, "classifier"))
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a model, then load it to score the payment topic beside the high-value rule."""
+    """Train and save a model, then load it to score the payment topic beside the amount rule.
+
+    It uses nothing but the message itself, so scoring needs no state.
+    """
     history, labels = read_table(spark, data_dir, "tx_history"), read_table(spark, data_dir, "fraud_labels")
     saved = scratch_folder(spark, "message-model")
     classifier.train_message_model(history, labels).save(saved)
@@ -31,7 +38,11 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how unusual each transaction is for its cardholder. Verdicts are shown but never used."""
+    """Score how far each transaction departs from its cardholder's habits of place, amount, pace and hour.
+
+    Higher is more unusual. Verdicts are shown but never used, so it can find kinds of fraud that nobody has
+    labelled.
+    """
     transactions = materialize(first_deliveries(read_table(spark, data_dir, "tx_history"), *CONTENTS))
     scored = behaviour.with_signals(transactions).withColumn("score", behaviour.anomaly_score())
     reviewed = scored.join(verdicts(read_table(spark, data_dir, "fraud_labels")), "transaction_id", "left")
@@ -39,11 +50,17 @@ def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster cardholders into four peer groups by how often, how much and when they pay."""
+    """Sort cardholders into four peer groups by number of payments, typical amount and share paid at night.
+
+    Limits can then be set per group. Cardholders with fewer than three charges are left out.
+    """
     return segments.with_segments(segments.spending_profiles(read_table(spark, data_dir, "valid_transactions")))
 
 
 def window_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the latest week's transactions per merchant category and six hours, from the weeks before."""
+    """Predict the latest week's transactions per merchant category and six hours from the weeks before.
+
+    An `actual` far below its `forecast` suggests lost data, and one far above it an attack.
+    """
     history = read_table(spark, data_dir, "tx_history")
     return forecast.forecast_volumes(forecast.volumes(history), *latest_days(history))

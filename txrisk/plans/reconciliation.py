@@ -34,14 +34,22 @@ FROM {_RUNS_SQL} LEFT JOIN {sql.LANDED} ON {_IN_WINDOW_SQL} GROUP BY 1, 2, 3
 
 
 def reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Do every logged run of the batch job (extract, totals, report) and return each run's figures."""
+    """Do every logged run of the batch job (extract, totals, report) and return each run's figures.
+
+    A run covers what landed in the six hours before its `window_end`, so windows of different runs may overlap.
+    The rates are each table's percentage of the money in both.
+    """
     runs = read_table(spark, data_dir, "reconciliation_runs")
     totals = reconcile_runs(*read_landed(spark, data_dir), runs, scratch_folder(spark, "reconciliation"))
     return amounts_as_doubles(totals).select("run_id", "window_start", "window_end", *FIGURES)
 
 
 def reconciliation_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the text report of every logged run; return each file's figures and its text as stored."""
+    """Write the text report of every logged run; return each file's figures and its text as stored.
+
+    Files are named after the second in which their window ends. The report's total is the sum of its parts, so
+    it always says 'Balanced'; `reconcile_check` is the real test.
+    """
     windows = reconcile.run_windows(read_table(spark, data_dir, "reconciliation_runs"))
     reports = materialize(render_reports(reconcile.window_totals(landed_rows(*read_landed(spark, data_dir)), windows)))
     files = ReportFiles(spark, scratch_folder(spark, "reports"))
@@ -56,7 +64,10 @@ FROM {sql.every_period(sql.LANDED)} LEFT JOIN {sql.LANDED} ON {_IN_WINDOW_SQL} G
 
 
 def reconcile_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile both landed tables in aligned six-hour windows, which leave no gaps and never overlap."""
+    """Total both landed tables per aligned six hours of landing time, empty windows included.
+
+    Runs that go by the clock leave gaps and overlaps. Here every row with a landing time counts exactly once.
+    """
     totals = reconcile.aligned_totals(landed_rows(*read_landed(spark, data_dir)))
     return amounts_as_doubles(totals).select("window_start", "window_end", *FIGURES)
 
@@ -75,7 +86,11 @@ FROM {sql.every_period("landed")} LEFT JOIN landed ON {_IN_WINDOW_SQL} GROUP BY
 
 
 def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the payment topic through detection and landing to the lake and the six-hourly reports."""
+    """Take the payment topic through detection and landing to the lake and the six-hourly reports.
+
+    It starts from empty tables and returns the figures per window, as if each row had landed when its message
+    arrived.
+    """
     totals = run_chain(replay_table(spark, data_dir, "tx_messages", end_mark=True), scratch_folder(spark, "chain"))
     return amounts_as_doubles(totals).select("window_start", "window_end", "high_value_count", *FIGURES)
 
@@ -87,7 +102,10 @@ FROM valid_transactions JOIN (SELECT * FROM {_RUNS_SQL} ORDER BY window_end DESC
 
 
 def extract_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the valid transactions of the latest run's six hours, numbered in event order."""
+    """List the valid transactions that landed in the latest run's window, numbered in event order.
+
+    Rows without an event time come last, and ties go by id.
+    """
     window_end = _latest(read_table(spark, data_dir, "reconciliation_runs"), "window_end")
     return reconcile.ordered_extract(read_table(spark, data_dir, "valid_transactions"), window_end)
 
@@ -107,7 +125,11 @@ WHERE runs <> 1 AND stretch_end IS NOT NULL GROUP BY 1, 2, 3
 
 
 def run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches of time, and the money in them, that the runs reported never or more than once."""
+    """Show where missed, late and repeated runs left money unreported or reported it several times.
+
+    Time is cut at every window's start and end. Each piece that not exactly one run covers is listed with the
+    number of `runs` that do and with what landed in it.
+    """
     runs = read_table(spark, data_dir, "reconciliation_runs")
     return reconcile.coverage_faults(landed_rows(*read_landed(spark, data_dir)), runs)
 
@@ -129,7 +151,11 @@ FROM valid_transactions JOIN (
 
 
 def lake_extract_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the lake as the logged runs leave it, with their gaps and overlaps, and read it back."""
+    """Build the lake as the logged runs leave it, and read it back.
+
+    A run writes to the folder of the hour in which it ends and replaces what is there. So a transaction can be
+    in several folders, or in none.
+    """
     return _lake_of_runs(spark, data_dir).read()
 
 
@@ -142,7 +168,10 @@ FROM once GROUP BY 1
 
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consolidate the runs' overlapping extracts into one table by payment date."""
+    """Rewrite the runs' overlapping extracts as one table by payment date, for readers who must not count twice.
+
+    Returns per date how many copies that removed. What no run extracted stays missing.
+    """
     return compact_lake(_lake_of_runs(spark, data_dir), scratch_folder(spark, "compacted"))
 
 
@@ -155,7 +184,10 @@ WHERE created_at IS NOT NULL GROUP BY 1, 2, 3, 4
 
 
 def lake_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the valid table to the lake in aligned windows, redo the latest, and summarise each folder."""
+    """Write the valid table to the lake in aligned windows, redo the latest, and summarise each folder.
+
+    The latest window may still have been filling, so it is the one to write again; that repeats no row.
+    """
     valid = read_table(spark, data_dir, "valid_transactions")
     lake = Lake(spark, scratch_folder(spark, "lake"))
     extract_aligned(valid, lake)

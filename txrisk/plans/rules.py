@@ -13,7 +13,7 @@ SELECT {sql.DELIVERY}, {sql.HIGH_VALUE_TAG} FROM tx_history WHERE amount > 5000
 
 
 def flag_high_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag every delivery above the amount limit."""
+    """Tag every delivery whose amount is strictly above the limit, or NaN. Repeats are tagged again."""
     return rules.high_value_alerts(read_table(spark, data_dir, "tx_history")).drop("arrived_at")
 
 
@@ -21,7 +21,10 @@ VALID_BY_AMOUNT_SQL = f"SELECT {sql.DELIVERY} FROM tx_history WHERE amount <= 50
 
 
 def valid_by_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the deliveries within the amount limit, as the detector routes them."""
+    """Select the deliveries within the amount limit, as the detector routes them.
+
+    Refunds, repeats and travel hits all pass. A delivery without an amount is neither valid nor high-value.
+    """
     return rules.within_limit(read_table(spark, data_dir, "tx_history")).drop("arrived_at")
 
 
@@ -33,12 +36,12 @@ FROM tx_history WHERE user_id IS NOT NULL GROUP BY 1, 2 HAVING distinct_location
 
 
 def travel_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the aligned ten-minute windows in which a cardholder paid in several countries."""
+    """List the aligned ten-minute windows in which a card was used in several countries, with exact counts."""
     return windows.travel_windows(read_table(spark, data_dir, "tx_history"))
 
 
 def travel_windows_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the same windows as `travel_windows`, with an estimated number of countries."""
+    """List the same windows as `travel_windows`, with an estimated number of countries and one shuffle less."""
     return windows.travel_windows(read_table(spark, data_dir, "tx_history"), exact=False)
 
 
@@ -46,7 +49,10 @@ FLAG_TRAVEL_TUMBLING_SQL = f"SELECT {sql.DELIVERY}, {sql.TRAVEL_TAG} FROM tx_his
 
 
 def flag_travel_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag every delivery of an aligned window with several countries."""
+    """Tag every delivery of an aligned window with several countries, however late it arrived.
+
+    Payments at 10:09 and 10:11 lie in different windows; `flag_travel_pairwise` catches those.
+    """
     return rules.travel_alerts(read_table(spark, data_dir, "tx_history").drop("arrived_at"))
 
 
@@ -59,7 +65,10 @@ QUALIFY row_number() OVER (PARTITION BY a.message_id ORDER BY gap_seconds, other
 
 
 def flag_travel_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag deliveries with another country within ten minutes, also across the edge of a window."""
+    """Flag deliveries whose card was in another country at most ten minutes before or after.
+
+    Each comes once, with the country and distance of the nearest such payment.
+    """
     return travel_pairs.travel_pairs(read_table(spark, data_dir, "tx_history").drop("arrived_at"))
 
 
@@ -71,7 +80,10 @@ QUALIFY row_number() OVER (PARTITION BY transaction_id, fraud_type ORDER BY arri
 
 
 def union_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the archive's alerts: both rules, one alert per transaction and fraud type."""
+    """Raise the alerts of both rules over the archive, once per transaction and fraud type.
+
+    An alert stems from the first delivery that breaks the rule. Unlike in the detector, late rows count.
+    """
     return rules.all_alerts(read_table(spark, data_dir, "tx_history")).drop("arrived_at")
 
 
@@ -82,7 +94,10 @@ SELECT * FROM ({VALID_BY_AMOUNT_SQL}) ANTI JOIN flagged a USING (message_id) ANT
 
 
 def valid_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the deliveries of transactions that no rule flags, so that none is both valid and alerted."""
+    """Select the deliveries within the limit whose transaction has no alert in any of its deliveries.
+
+    Use it instead of `valid_by_amount` where valid and alerted must not overlap.
+    """
     return rules.never_flagged(read_table(spark, data_dir, "tx_history").drop("arrived_at"))
 
 
@@ -94,7 +109,10 @@ ANTI JOIN (SELECT * FROM {sql.ON_TIME_HISTORY} QUALIFY {sql.TUMBLING}) USING (me
 
 
 def late_travel_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the travel alerts that the stream misses because data came too late."""
+    """List the travel hits that only show once late deliveries are counted, to top up the stream's alerts.
+
+    `cause` says whether the row itself was late, or the evidence against it.
+    """
     return windows.missed_for_lateness(read_table(spark, data_dir, "tx_history"))
 
 
@@ -106,10 +124,17 @@ FROM tx_history WHERE user_id IS NOT NULL GROUP BY 1, 2 HAVING raw_locations > 1
 
 
 def travel_spelling_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the travel windows that arise only from different spellings of one country."""
+    """List the travel windows that are false alarms, as their countries are one name spelled differently.
+
+    Case, outer spaces and Unicode form are ignored; accents are not.
+    """
     return windows.spelling_only_windows(read_table(spark, data_dir, "tx_history"))
 
 
 def travel_decline_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the travel rule as a blocking rule, under which a declined payment moves nobody."""
+    """Show which payments would be declined if the travel rule blocked instead of alerting.
+
+    A payment is held against its cardholder's last accepted one, which the result names. A declined payment
+    moves nobody, so a thief abroad does not lock the owner out at home.
+    """
     return journeys.declined_payments(read_table(spark, data_dir, "tx_history"))

@@ -23,7 +23,10 @@ FROM {sql.ON_TIME_HISTORY} WHERE user_id IS NOT NULL GROUP BY 1, 2 HAVING distin
 
 
 def stream_travel_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each ten-minute window with several countries once it has closed."""
+    """Stream the archive and report each aligned window with several countries once it has closed.
+
+    A window closes 30 minutes after its end. Deliveries that took longer than that to arrive are ignored.
+    """
     return run_once(monitors.travel_windows, replay_table(spark, data_dir, "tx_history", end_mark=True))
 
 
@@ -37,7 +40,10 @@ WHERE user_id IS NOT NULL AND transaction_id IS NOT NULL GROUP BY 1, 2 HAVING tr
 
 
 def stream_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot card testing: five or more transactions of one cardholder within a sliding ten minutes."""
+    """Stream the archive and report bursts of five or more transactions on one card, a sign of card testing.
+
+    Windows are ten minutes long and start every five. Retries of one transaction count once.
+    """
     return run_once(monitors.bursts, replay_table(spark, data_dir, "tx_history", end_mark=True))
 
 
@@ -47,7 +53,10 @@ SELECT {sql.DELIVERY} FROM {sql.ON_TIME_HISTORY} a SEMI JOIN {sql.ON_TIME_HISTOR
 
 
 def stream_travel_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on impossible travel, by true time distance, as soon as the second country shows up."""
+    """Stream the archive and flag both payments of an impossible pair in the batch that completes it.
+
+    It is `flag_travel_pairwise` without the deliveries that arrive late.
+    """
     return run_once(monitors.pair_alerts, replay_table(spark, data_dir, "tx_history"))
 
 
@@ -58,7 +67,10 @@ WHERE amount <= 5000 AND NOT isnan(amount)
 
 
 def stream_valid_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Release a payment as valid only when the stream can no longer bring a conflicting country."""
+    """Stream the archive and release a payment only when no conflicting country can arrive any more.
+
+    That holds payments back for 40 minutes, but nothing released ever has to be recalled.
+    """
     return run_once(monitors.strict_release, replay_table(spark, data_dir, "tx_history", end_mark=True))
 
 
@@ -69,7 +81,10 @@ QUALIFY transaction_id IS NULL OR coalesce(arrived_at > lag(arrived_at) OVER w +
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suppress senders' retries while remembering each id for only thirty minutes."""
+    """Stream the archive and drop each delivery whose id was seen in the 30 minutes before it.
+
+    That keeps the state small. The price is that an id which returns after a longer silence passes again.
+    """
     return run_once(monitors.retry_filter, replay_table(spark, data_dir, "tx_history"))
 
 
@@ -82,7 +97,10 @@ WHERE abs({sql.seconds("a.arrived_at", "v.arrived_at")}) <= 3600 GROUP BY ALL
 
 
 def stream_route_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the alert and valid topics as they flow, to recall what was passed and also alerted."""
+    """Stream both output topics and list the alerts whose transaction was also passed as valid within an hour.
+
+    Whoever acted on the valid message has to be told.
+    """
     folder = scratch_folder(spark, "recalls")
     matched = BatchFolders(spark, f"{folder}/recalls", recalls.RECALL)
     topics = ("alert_messages", "valid_messages")
@@ -100,7 +118,10 @@ FROM {sql.LANDED} GROUP BY 1, 2
 
 
 def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep valid and fraud totals per six hours of payment time and category, corrected as rows land."""
+    """Stream both landed tables into stored totals per six hours of payment time and merchant category.
+
+    No row is too late: it corrects the period in which it was paid.
+    """
     valid, fraud = (stream_table(spark, data_dir, name) for name in ("valid_transactions", "fraud_transactions"))
     totals = live_tables.category_totals(landed_rows(valid, fraud))
     return run_once(monitors.kept_current, totals, live_tables.TOTALS_KEY)
@@ -115,7 +136,10 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY event_time DESC, messag
 
 
 def stream_user_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each cardholder's last known country, safe against messages out of order."""
+    """Stream the payment topic into a table of where and when each cardholder last paid.
+
+    Event time decides, so a message that arrives late does not move a cardholder back.
+    """
     return run_once(monitors.last_seen, decode_payments(stream_table(spark, data_dir, "tx_messages")))
 
 
@@ -129,7 +153,10 @@ FROM {sql.DECODED} JOIN (
 
 
 def stream_watchlist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark incoming payments of cardholders who already have three or more stored alerts."""
+    """Stream the payment topic and pick out the payments of cardholders with three or more stored alerts.
+
+    The list is drawn up once, when the job starts.
+    """
     folder = scratch_folder(spark, "watchlist")
     payments = decode_payments(stream_table(spark, data_dir, "tx_messages")).select(
         "message_id", "transaction_id", "user_id", "event_time", "amount"
@@ -141,5 +168,8 @@ def stream_watchlist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the accounts that dominate the stream, with 2,000 counters however many cardholders there are."""
+    """Stream the archive and name the accounts with an outsized share of it, using only 2,000 counters.
+
+    Everyone with 0.4% of the rows is named and nobody below 0.3%. These are the keys that skew other jobs.
+    """
     return run_once(monitors.heavy_users, stream_table(spark, data_dir, "tx_history"))

@@ -23,7 +23,10 @@ FROM {_flags_sql("tx_history")} GROUP BY ALL
 
 
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what the amount rule and the two readings of the travel rule find together and alone."""
+    """Count deliveries, transactions and cardholders for each combination of rules that flags them.
+
+    It shows what would be gained or lost by judging travel by true distance instead of by aligned windows.
+    """
     return rule_review.overlap(read_table(spark, data_dir, "tx_history"))
 
 
@@ -50,7 +53,10 @@ FROM judged GROUP BY 1
 
 
 def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each rule against the reviewed verdicts."""
+    """Give each rule's confusion matrix, precision and recall on the transactions that have a verdict.
+
+    'deployed' is what the detector does: the amount rule together with travel by aligned windows.
+    """
     return rule_review.accuracy(read_table(spark, data_dir, "tx_history"), read_table(spark, data_dir, "fraud_labels"))
 
 
@@ -70,7 +76,7 @@ FROM limits LEFT JOIN flagged USING (limit_minutes) GROUP BY 1
 
 
 def travel_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the travel rule's alert volume at other time limits, by aligned windows and by distance."""
+    """Count what both readings of the travel rule would flag at limits from one minute to an hour."""
     return rule_review.travel_limit_sweep(read_table(spark, data_dir, "tx_history"))
 
 
@@ -84,7 +90,10 @@ FROM range(500, 12001, 500) steps(threshold) LEFT JOIN {sql.FIRST_DELIVERIES} ON
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many alerts other amount limits would raise, and what 'or more' would add."""
+    """Count what the amount rule would flag at limits from 500 to 12000.
+
+    `at_threshold` is what changing 'above' to 'at least' would add.
+    """
     return amount_limits.limit_sweep(read_table(spark, data_dir, "tx_history"))
 
 
@@ -103,11 +112,18 @@ QUALIFY row_number() OVER (PARTITION BY merchant_category ORDER BY f1 DESC, thre
 
 
 def learned_category_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the verdicts which amount limit best separates fraud in each merchant category."""
+    """Pick, per merchant category, the amount limit with the best F1 on the transactions that have a verdict.
+
+    Limits are tried in steps of 50. `f1_at_5000` is today's figure, for comparison.
+    """
     history, labels = read_table(spark, data_dir, "tx_history"), read_table(spark, data_dir, "fraud_labels")
     return amount_limits.best_thresholds(history, labels).withColumnRenamed("f1_at_limit", "f1_at_5000")
 
 
 def category_amount_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive an amount limit per merchant category from normal spending, by trimming outliers."""
+    """Propose an amount limit per merchant category from what is usual there, without any verdicts.
+
+    Log amounts beyond three standard deviations are trimmed until none is left. The limit lies three deviations
+    above the mean of the rest.
+    """
     return amount_limits.trimmed_limits(read_table(spark, data_dir, "tx_history"))

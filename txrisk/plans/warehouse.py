@@ -33,7 +33,11 @@ GROUP BY 1
 
 
 def reconcile_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether the books really balance: count missing, unsourced and double-counted transactions."""
+    """Hold the archive against the landed tables per six hours, in transactions and in money.
+
+    A transaction is missing if it came in but never landed, unsourced if it landed but never came in, and an
+    overlap if both tables hold it. A period is `balanced` if it has none of these and the sums agree.
+    """
     return audit.balance_check(read_table(spark, data_dir, "tx_history"), *read_landed(spark, data_dir))
 
 
@@ -52,7 +56,10 @@ FROM sightings WHERE transaction_id IS NOT NULL GROUP BY 1
 
 
 def transaction_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every transaction one audit record: how often it came in, and where and when it landed."""
+    """Trace each transaction from its deliveries to the tables that hold it, to answer 'where did it go?'.
+
+    `status` is 'valid', 'fraud', 'both' or 'not_landed'. With 'both', the amount is the fraud table's.
+    """
     return audit.audit_trail(read_table(spark, data_dir, "tx_history"), *read_landed(spark, data_dir))
 
 
@@ -73,7 +80,11 @@ WHERE finding IS NOT NULL
 
 
 def misrouted_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List landed transactions whose table or fraud type is not what today's rules make of the archive."""
+    """List landed transactions whose table or fraud type is not what today's rules make of the archive.
+
+    `high_value` and `impossible_travel` say what the rules raise, and `stored_type` what the fraud table has.
+    Run it after changing a rule, or to check a warehouse that another deployment filled.
+    """
     return audit.disagreements_with_rules(read_table(spark, data_dir, "tx_history"), *read_landed(spark, data_dir))
 
 
@@ -92,7 +103,10 @@ SELECT * FROM (
 
 
 def raw_json_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find landed values that no longer agree with the message stored beside them."""
+    """Detect edits to landed rows, by decoding each row's `raw_json` again and comparing.
+
+    There is one finding per differing column, or a single one for 'raw_json' if that is no JSON object.
+    """
     return audit.edited_columns(landed_rows(*read_landed(spark, data_dir)))
 
 
@@ -105,7 +119,11 @@ FROM {sql.LANDED} GROUP BY 1, 2, 3
 
 
 def late_landing_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restate totals from landing time to payment time, to show which reports carry other periods' money."""
+    """Cross the period in which money was paid with the period in which it landed, per table.
+
+    Reports go by landing time. Rows whose `windows_late` is not 0 were reported in another period than their
+    own.
+    """
     return audit.restate_by_event_time(landed_rows(*read_landed(spark, data_dir)))
 
 
@@ -124,7 +142,10 @@ FROM ranked GROUP BY 1, 2
 
 
 def landing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the time from payment to stored row per table and fraud type, against the one-second goal."""
+    """Give exact percentiles of the seconds from payment to stored row, per table and fraud type.
+
+    `under_one_second` counts the rows that met the goal. Payments stamped ahead of time give negative values.
+    """
     return audit.latency_percentiles(landed_rows(*read_landed(spark, data_dir)))
 
 
@@ -139,7 +160,11 @@ WHERE amount <= 5000 AND {sql.CENTS} IS NOT NULL AND NOT {sql.TOO_LONG}
 
 
 def warehouse_repair_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a repaired copy of the valid table, and say of each row if it was kept, inserted or deleted."""
+    """Write a repaired copy of the valid table, and say of each row if it was kept, inserted or deleted.
+
+    Archived transactions within the amount limit that neither table holds are inserted. Rows that the fraud
+    table holds too are deleted, so that nothing is counted twice any more.
+    """
     repair = Repair(spark, scratch_folder(spark, "repair"))
     repair.merge(read_table(spark, data_dir, "tx_history"), *read_landed(spark, data_dir))
     return repair.outcome()
@@ -152,7 +177,10 @@ FROM {sql.LANDED} WHERE user_id IS NOT NULL GROUP BY 1
 
 
 def user_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the per-cardholder summary from three loads, the second of which is delivered twice."""
+    """Build the stored totals per cardholder from three loads, the second of which is delivered twice.
+
+    The result equals a summary made in one go, though no load is read again once it is merged.
+    """
     summary = UserSummary(spark, scratch_folder(spark, "user-summary"))
     loads = loads_by_landing_time(landed_rows(*read_landed(spark, data_dir)), 3)
     for number in (0, 1, 1, 2):

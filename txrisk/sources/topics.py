@@ -82,7 +82,14 @@ class KafkaTopic:
         self._options = {"kafka.bootstrap.servers": brokers, **(options or {})}
 
     def reader_options(self, start: str) -> dict[str, str]:
-        return {"subscribe": self._name, "startingOffsets": start, "failOnDataLoss": "false", **self._options}
+        return {
+            "subscribe": self._name,
+            "startingOffsets": start,
+            "failOnDataLoss": "false",
+            # Splits a partition that holds more than its share over several tasks.
+            "minPartitions": str(self._spark.sparkContext.defaultParallelism),
+            **self._options,
+        }
 
     def writer_options(self) -> dict[str, str]:
         return {"topic": self._name, **self._options}
