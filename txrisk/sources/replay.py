@@ -14,6 +14,9 @@ from txrisk.storage import SharedPath, all_or_nothing
 BATCH_BYTES_SETTING = "spark.txrisk.replay.batchBytes"
 
 _BATCH_BYTES_PER_CORE = 64 * 2**20
+# Landing and the detector look up all earlier ids once per batch. Beyond this number, batches grow
+# instead of multiplying, which keeps the cost of a replay linear in its size.
+_MAX_BATCHES = 16
 # Later than any date that a message can name.
 _END_OF_TIME = 10_000 * 366 * DAY
 
@@ -36,11 +39,13 @@ def _batch_bytes(spark: SparkSession) -> int:
 
 
 def batches_needed(spark: SparkSession, *paths: str) -> int:
-    """Into how many micro-batches these tables must be cut, together, to respect the batch size."""
-    return max(1, math.ceil(sum(SharedPath(spark, path).size() for path in paths) / _batch_bytes(spark)))
+    """Into how many micro-batches to cut these tables if they are replayed together."""
+    size = sum(SharedPath(spark, path).size() for path in paths)
+    return min(max(1, math.ceil(size / _batch_bytes(spark))), _MAX_BATCHES)
 
 
-def _read_in_place(spark: SparkSession, path: str, schema: T.StructType, **options: int) -> DataFrame:
+def read_in_place(spark: SparkSession, path: str, schema: T.StructType, **options: int | bool) -> DataFrame:
+    """A Parquet file or folder as a stream, with `options` of Spark's file source."""
     # The file source takes a plain path for a folder. As a pattern it may also name a single file.
     table = SharedPath(spark, path)
     return spark.readStream.schema(schema).options(**options).parquet((table.parent / f"{{{table.name}}}").path)
@@ -48,7 +53,7 @@ def _read_in_place(spark: SparkSession, path: str, schema: T.StructType, **optio
 
 def stream_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table as a stream of bounded batches in no particular order, read where it lies."""
-    return _read_in_place(spark, path, schema, maxBytesPerTrigger=_batch_bytes(spark))
+    return read_in_place(spark, path, schema, maxBytesPerTrigger=_batch_bytes(spark))
 
 
 def _write_in_arrival_order(rows: DataFrame, files: int, folder: SharedPath) -> None:
@@ -90,5 +95,5 @@ def replay(
     if files := len(prepared.glob("ordered/part-*")):
         reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", math.ceil(files / batches))
         return reader.parquet((prepared / "ordered").path)
-    stream = _read_in_place(spark, path, schema)
-    return stream.unionByName(_read_in_place(spark, (prepared / "end").path, schema)) if end_mark else stream
+    stream = read_in_place(spark, path, schema)
+    return stream.unionByName(read_in_place(spark, (prepared / "end").path, schema)) if end_mark else stream

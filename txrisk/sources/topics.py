@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from txrisk.schemas import RECORD
 from txrisk.sinks.batches import BatchFolders
+from txrisk.sources.replay import read_in_place
 from txrisk.storage import SharedPath, all_or_nothing
 
 START_POSITIONS = ("earliest", "latest")
@@ -29,17 +30,22 @@ def _written_at() -> Column:
 
 
 class FolderTopic:
-    """A topic kept as Parquet files below a folder. Publishing the same batch again adds nothing."""
+    """A topic kept as Parquet files below a folder, or read from one file. Publishing a batch again adds nothing."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = SharedPath(spark, path)
         self._batches = BatchFolders(spark, path, RECORD)
 
+    def _readable_path(self) -> str:
+        """A reader may come before the first writer."""
+        if not self._folder.exists():
+            self._folder.make_folder()
+        return self._folder.path
+
     def read(self) -> DataFrame:
         """Everything published so far."""
-        self._folder.make_folder()
-        return self._spark.read.schema(RECORD).parquet(self._folder.path, recursiveFileLookup=True)
+        return self._spark.read.schema(RECORD).parquet(self._readable_path(), recursiveFileLookup=True)
 
     def _skipped_until(self, start: str, checkpoint: str) -> int:
         """When the newest file that a subscription passes over was written. Saved at its first start."""
@@ -51,8 +57,7 @@ class FolderTopic:
         return int(saved.glob("*")[0].name)
 
     def subscribe(self, start: str, checkpoint: str) -> DataFrame:
-        self._folder.make_folder()
-        stream = self._spark.readStream.schema(RECORD).parquet(self._folder.path, recursiveFileLookup=True)
+        stream = read_in_place(self._spark, self._readable_path(), RECORD, recursiveFileLookup=True)
         return stream.where(_written_at() > self._skipped_until(start, checkpoint))
 
     def publish(self, batch_number: int, records: DataFrame) -> bool:

@@ -97,7 +97,11 @@ class StreamRun:
 
     def _start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with session_defaults(stream.sparkSession, STREAM_DEFAULTS):
+        defaults, context = dict(STREAM_DEFAULTS), stream.sparkSession.sparkContext
+        if context.master.startswith("local"):
+            # State stores are never coalesced, and Spark's default of 200 swamps a single machine.
+            defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        with session_defaults(stream.sparkSession, defaults):
             return writer.option("checkpointLocation", f"{self.checkpoint}/progress").trigger(**trigger).start()
 
     def _for_each(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str) -> StreamingQuery:
