@@ -49,6 +49,8 @@ def test_a_keyed_table_keeps_the_newest_rows_and_few_folders(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), _COLUMNS, ["key"], fold_after=2)
     for version in range(7):
         assert table.upsert(version, rows(spark, (None, version), (f"k{version // 3}", version)))
+        seen_by_a_repeat = table.newest(table.written_rows(before=version)).where("key IS NULL")
+        assert column(seen_by_a_repeat, "value") == list(range(version))[-1:]
 
     reopened = KeyedTable(spark, str(tmp_path), _COLUMNS, ["key"], fold_after=2)
     assert not reopened.upsert(1, rows(spark, ("repeat", 1)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.clock import MINUTE
 from txrisk.functions.predicates import has, is_high_value
 from txrisk.operators.deliveries import first_deliveries, verdicts
-from txrisk.operators.travel_pairs import with_other_countries
+from txrisk.operators.travel_pairs import with_country_gaps
 from txrisk.operators.travel_windows import mark_travel_windows
 from txrisk.policy import DEFAULT_POLICY, Policy
 from txrisk.storage import materialize
@@ -19,7 +19,7 @@ _JUDGED = ("message_id", "user_id", "event_time", "amount", "location")
 
 
 def _travel_tests(limit: int) -> dict[str, Column]:
-    """Both readings of the travel rule, on rows of `with_other_countries`.
+    """Both readings of the travel rule, on rows of `with_country_gaps`.
 
     A window holds another country exactly if it holds the nearest one on either side.
     """
@@ -32,9 +32,9 @@ def _travel_tests(limit: int) -> dict[str, Column]:
 
 def with_rule_flags(payments: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Add `high_value`, `tumbling` and `pairwise`, none of them ever null."""
-    located = with_other_countries(payments).withColumns(_travel_tests(policy.travel_span))
+    located = with_country_gaps(payments).withColumns(_travel_tests(policy.travel_span))
     others = mark_travel_windows(payments.where(~has("user_id", "location")), policy, evidence=payments)
-    others = others.withColumn("pairwise", F.lit(False))
+    others = materialize(others).withColumn("pairwise", F.lit(False))
     return located.select(*others.columns).union(others).withColumn("high_value", is_high_value(policy))
 
 
@@ -82,7 +82,7 @@ def accuracy(history: DataFrame, labels: DataFrame, policy: Policy = DEFAULT_POL
 
 def travel_limit_sweep(history: DataFrame, limits: Sequence[int] = LIMIT_MINUTES) -> DataFrame:
     """Rows and cardholders that both readings of the travel rule flag at each limit, in one pass."""
-    neighbours = with_other_countries(history.select("message_id", "user_id", "event_time", "location"))
+    neighbours = with_country_gaps(history.select("message_id", "user_id", "event_time", "location"))
     per_user = neighbours.groupBy("user_id").agg(
         *(
             F.count_if(test).alias(f"{rule}_{minutes}")

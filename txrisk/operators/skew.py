@@ -16,14 +16,16 @@ from pyspark.sql import types as T
 
 SLICE = "_slice"
 
-# A key is busy if it would fill about a third of a shuffle partition by itself.
+# With these figures a key counts as busy once it would fill about a third of a shuffle partition by itself.
 _SAMPLES_PER_PARTITION = 16
 _SAMPLES_OF_BUSY_KEY = 6
 _MAX_SAMPLES = 65_536
-# Samples are picked from a generous first draw, as the planner's estimates take no account of filters.
+# The sample is picked from a first draw, whose rate follows from the input's expected size. Assuming wide rows
+# makes that draw generous, which it has to be, as the planner's estimates take no account of filters.
 _ASSUMED_ROW_BYTES = 1024
 _THINNEST_DRAW = 1 / 2048
 _MIN_PARTITION_BYTES = 2**20
+# Sampled values travel as JSON, so that thousands of them return to Spark as one literal, exact and typed.
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -119,7 +121,8 @@ def slice_busy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
 def _count_cuts_passed(rows: DataFrame, position: Column, cuts: Sequence[str]) -> DataFrame:
     """Add `SLICE`: how many of the ascending JSON `cuts` are at most the row's `position`.
 
-    A binary search that finds one bit per projection, and so stays inside generated code.
+    A binary search that finds one bit of the answer per projection, and so stays inside generated code.
+    The bits found so far pick the cut to compare with next.
     """
     rows = rows.withColumns({"_position": position, SLICE: F.lit(0)})
     kind = T.ArrayType(rows.schema["_position"].dataType)

@@ -55,61 +55,70 @@ def _beyond_slices(busy: DataFrame) -> DataFrame:
     )
 
 
-def with_other_countries(payments: DataFrame) -> DataFrame:
-    """Payments that have a user and a country, with how near in time that user was in another country.
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("user_id", SLICE).orderBy("_at", "location")
 
-    Adds `earlier_gap` and `later_gap` in microseconds, the smaller of them as `gap`, and the
-    `other_location` at that distance; each is null if there is none. Another country at the very same
-    instant shows up on at least one side, with a gap of 0.
-    """
+
+def _so_far() -> WindowSpec:
+    return _in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _partner(sighting: str, side: str) -> Column:
+    """The sighting as a struct of `gap` and `location`; null if it is in the row's own country."""
+    gap, location = F.col(f"{sighting}.at") - _DIRECTIONS[side] * F.col("_at"), F.col(f"{sighting}.location")
+    return F.when(location != F.col("location"), F.struct(gap.alias("gap"), location.alias("location")))
+
+
+def _measure(payments: DataFrame) -> DataFrame:
+    """`with_country_gaps`, with the working columns and the `_candidate` for the nearest partner found so far."""
     at = F.col("_at")
     located = payments.where(has("user_id", "location")).withColumn("_at", F.unix_micros("event_time"))
     sliced = slice_busy_keys(located, ["user_id"], ["_at", "message_id"])
-    in_order = Window.partitionBy("user_id", SLICE).orderBy("_at", "location")
-    before, so_far = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
-
-    rows = sliced.rows.withColumns(
-        {"_previous_at": F.lag(at).over(in_order), "_nearest_before": F.min(_sighting(-at)).over(before)}
-    )
-    # At the instant before a run, the smallest country may be the run's own; then the second is the partner.
-    moved = F.col("_moved")
-    rows = _with_next_run(rows, in_order).withColumns(
-        {
-            "_left_at": F.max(F.when(moved, F.col("_previous_at"))).over(so_far),
-            "_smallest": F.min(F.when(moved, F.col("_nearest_before"))).over(so_far),
-            "_second": F.min(F.when(moved & (at == F.col("_previous_at")), _sighting(-at))).over(so_far),
-        }
-    )
-
-    def partner(name: str, side: str) -> Column:
-        gap = F.col(f"{name}.at") - _DIRECTIONS[side] * at
-        return F.when(F.col(f"{name}.location") != F.col("location"), F.struct(gap.alias("gap"), f"{name}.location"))
+    rows = _with_next_run(sliced.rows.withColumn("_previous_at", F.lag(at).over(_in_order())), _in_order())
+    rows = rows.withColumn("_left_at", F.max(F.when(F.col("_moved"), F.col("_previous_at"))).over(_so_far()))
 
     gaps = {"earlier": at - F.col("_left_at"), "later": F.col("_next_run.at") - at}
-    partners = [partner("_smallest", "earlier"), partner("_second", "earlier"), partner("_next_run", "later")]
+    candidate = _partner("_next_run", "later")
     if sliced.busy is not None:
         rows = rows.join(F.broadcast(_beyond_slices(sliced.busy)), ["user_id", SLICE], "left")
         for side in _DIRECTIONS:
-            beyond = [partner(f"_{side}_beyond.{rank}", side) for rank in ("nearest", "runner_up")]
-            gaps[side] = F.least(gaps[side], *(other["gap"] for other in beyond))
-            partners += beyond
-
-    return rows.select(
-        *payments.columns,
-        *(gap.alias(f"{side}_gap") for side, gap in gaps.items()),
-        F.least(*gaps.values()).alias("gap"),
-        F.least(*partners)["location"].alias("other_location"),
-    )
+            beyond = F.coalesce(*(_partner(f"_{side}_beyond.{rank}", side) for rank in ("nearest", "runner_up")))
+            gaps[side], candidate = F.least(gaps[side], beyond["gap"]), F.least(candidate, beyond)
+    by_side = {f"{side}_gap": gap for side, gap in gaps.items()}
+    return rows.withColumns({**by_side, "gap": F.least(*gaps.values()), "_candidate": candidate})
+
+
+def with_country_gaps(payments: DataFrame) -> DataFrame:
+    """Payments that have a user and a country, with how near in time that user was in another country.
+
+    Adds `earlier_gap` and `later_gap` in microseconds, and the smaller of them as `gap`; each is null if
+    there is none. Another country at the very same instant shows up on at least one side, with a gap of 0.
+    """
+    return _measure(payments).select(*payments.columns, "earlier_gap", "later_gap", "gap")
 
 
 def travel_pairs(payments: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Payments with another country within the travel limit, with `other_location` and `gap_seconds`."""
-    near = with_other_countries(payments).where(F.col("gap") <= policy.travel_span)
-    return near.select(*payments.columns, "other_location", (F.col("gap") / SECOND).alias("gap_seconds"))
+    """Payments with another country within the travel limit, with `other_location` and `gap_seconds`.
+
+    The instant before a run can have several countries. Its smallest is the partner, or its second if the
+    smallest is the run's own. Partners are flagged themselves, so only flagged rows are searched for them.
+    """
+    backwards, moved = _sighting(-F.col("_at")), F.col("_moved")
+    flagged = _measure(payments).where(F.col("gap") <= policy.travel_span)
+    flagged = flagged.withColumns(
+        {
+            "_before": F.min(backwards).over(_in_order().rowsBetween(Window.unboundedPreceding, -1)),
+            "_second": F.min(F.when(moved & F.expr("_at = _previous_at"), backwards)).over(_so_far()),
+        }
+    ).withColumn("_smallest", F.min(F.when(moved, F.col("_before"))).over(_so_far()))
+    nearest = F.least("_candidate", _partner("_smallest", "earlier"), _partner("_second", "earlier"))
+    return flagged.select(
+        *payments.columns, nearest["location"].alias("other_location"), (F.col("gap") / SECOND).alias("gap_seconds")
+    )
 
 
 def mark_travel_pairs(payments: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """All payments, with `pairwise` true for those of `travel_pairs` and false for the rest."""
     paired = F.coalesce(F.col("gap") <= policy.travel_span, F.lit(False))
-    judged = with_other_countries(payments).select(*payments.columns, paired.alias("pairwise"))
+    judged = with_country_gaps(payments).select(*payments.columns, paired.alias("pairwise"))
     return judged.unionByName(payments.where(~has("user_id", "location")).withColumn("pairwise", F.lit(False)))

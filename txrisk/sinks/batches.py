@@ -1,5 +1,6 @@
 """Outputs of jobs that work batch by batch, and may do a batch again after a crash."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,11 +81,12 @@ class KeyedTable:
         self._keys, self._fold_after = keys, fold_after
         self._versions, self._folded = self._changes.numbers(), self._snapshots.numbers()
 
-    def _parts(self, before: float) -> tuple[list[int], list[int]]:
+    def _parts(self, before: float = math.inf) -> tuple[list[int], list[int]]:
+        """The latest snapshot before a version, if there is one, and the changes since."""
         snapshot = [number for number in self._folded if number < before][-1:]
         return snapshot, [number for number in self._versions if max(snapshot, default=-1) < number < before]
 
-    def written_rows(self, before: float = float("inf")) -> DataFrame:
+    def written_rows(self, before: float = math.inf) -> DataFrame:
         """The rows up to a version, with their `version`, superseded ones included. Needs no shuffle."""
         snapshot, changes = self._parts(before)
         return self._snapshots.read(snapshot).unionByName(self._changes.read(changes))
@@ -94,7 +96,7 @@ class KeyedTable:
         return first_per_key(written, self._keys, [-F.col("version")]).drop("version")
 
     def read(self) -> DataFrame:
-        snapshot, changes = self._parts(float("inf"))
+        snapshot, changes = self._parts()
         written = self.written_rows()
         return self.newest(written) if len(snapshot) + len(changes) > 1 else written.drop("version")
 
@@ -111,11 +113,15 @@ class KeyedTable:
             return False
         self._changes.write(version, rows.withColumn("version", F.lit(version).cast(COUNT)))
         self._versions.append(version)
-        if len(self._parts(float("inf"))[1]) >= self._fold_after:
-            self._snapshots.write(version, self.read().withColumn("version", F.lit(version).cast(COUNT)))
-            if self._folded:
-                # The previous snapshot and its changes stay, for running readers and for a repeat of this batch.
-                self._snapshots.drop_own(before=self._folded[-1])
-                self._changes.drop_own(before=self._folded[-1])
-            self._folded.append(version)
+        if len(self._parts()[1]) >= self._fold_after:
+            self._fold(version)
         return True
+
+    def _fold(self, version: int) -> None:
+        self._snapshots.write(version, self.read().withColumn("version", F.lit(version).cast(COUNT)))
+        # The previous snapshot and its changes stay, for running readers and for a repeat of this batch.
+        self._folded = [*self._folded[-1:], version]
+        needed_from = self._folded[0] if len(self._folded) > 1 else 0
+        self._versions = [number for number in self._versions if number >= needed_from]
+        self._snapshots.drop_own(before=needed_from)
+        self._changes.drop_own(before=needed_from)
