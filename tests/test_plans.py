@@ -5,10 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.builders import at, micros
-from txrisk.operators.reconcile import landed_between
 from txrisk.plans.catalog import QUERIES
-from txrisk.sources.tables import read_table
 
 # Queries whose definition pairs up rows by an inequality, or with every value of a list.
 _PAIRING = [
@@ -28,7 +25,7 @@ _PAIRING = [
 
 @pytest.fixture
 def plan_of(spark, awkward_dir, as_if_large, capsys, monkeypatch):
-    """The plan of a frame or named query, after those of the intermediate tables that it writes."""
+    """The plan of a named query, after those of the intermediate tables that it writes."""
     write = DataFrameWriter.parquet
 
     def explain_and_write(writer: DataFrameWriter, *args, **options) -> None:
@@ -37,8 +34,8 @@ def plan_of(spark, awkward_dir, as_if_large, capsys, monkeypatch):
 
     monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
 
-    def explain(query) -> str:
-        (QUERIES[query](spark, awkward_dir) if isinstance(query, str) else query).explain("formatted")
+    def explain(name: str) -> str:
+        QUERIES[name](spark, awkward_dir).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -73,7 +70,13 @@ def test_stored_messages_are_not_read_where_they_are_not_needed(plan_of, name):
     assert "raw_json" not in plan_of(name)
 
 
-def test_filters_reach_the_scan(spark, awkward_dir, plan_of):
-    assert "LessThanOrEqual(amount,5000.0)" in plan_of("valid_by_amount")
-    window = landed_between(read_table(spark, awkward_dir, "valid_transactions"), micros(at(0)), micros(at(360)))
-    assert "GreaterThanOrEqual(created_at," in plan_of(window)
+@pytest.mark.parametrize(
+    ("name", "pushed"),
+    [
+        ("valid_by_amount", "LessThanOrEqual(amount,5000.0)"),
+        ("extract_window", "GreaterThanOrEqual(created_at,"),
+        ("reconciliation_reports", "GreaterThanOrEqual(created_at,"),
+    ],
+)
+def test_filters_reach_the_scan(plan_of, name, pushed):
+    assert pushed in plan_of(name)

@@ -9,7 +9,7 @@ from txrisk.jobs.chain import run_chain
 from txrisk.jobs.compaction import compact_lake
 from txrisk.jobs.reconciliation import extract_aligned, extract_runs, reconcile_runs
 from txrisk.operators import reconcile
-from txrisk.operators.reconcile import FIGURES, amounts_as_doubles, landed_rows
+from txrisk.operators.reconcile import FIGURES, amounts_as_doubles, landed_between, landed_rows
 from txrisk.plans import sql_parts as sql
 from txrisk.plans.detection import PUBLISHED_MESSAGES_SQL
 from txrisk.sinks.lake import FOLDER_LEVELS, Lake
@@ -22,9 +22,17 @@ _IN_WINDOW_SQL = "created_at >= window_start AND created_at < window_end"
 _FOLDER_SQL = ", ".join(f"{level}(timezone('UTC', window_end))::INT AS {level}" for level in FOLDER_LEVELS)
 
 
-def _latest(rows: DataFrame, time: str) -> int:
-    """The greatest value of a timestamp column in microseconds; 0 if it has none."""
-    return rows.agg(F.zeroifnull(F.unix_micros(F.max(time)))).first()[0]
+def _extremes(rows: DataFrame, time: str) -> tuple[int, int]:
+    """The least and the greatest value of a timestamp column in microseconds; 0 if it has none."""
+    return tuple(rows.agg(*(F.zeroifnull(F.unix_micros(pick(time))) for pick in (F.min, F.max))).first())
+
+
+def _landed_and_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The valid table, the fraud table and the logged runs. Scans skip what landed before or after all runs."""
+    runs = read_table(spark, data_dir, "reconciliation_runs")
+    first, last = _extremes(runs, "window_end")
+    valid, fraud = (landed_between(table, first - REPORT_PERIOD, last) for table in read_landed(spark, data_dir))
+    return valid, fraud, runs
 
 
 RECONCILIATION_JOB_SQL = f"""
@@ -39,8 +47,7 @@ def reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     A run covers what landed in the six hours before its `window_end`, so windows of different runs may overlap.
     The rates are each table's percentage of the money in both.
     """
-    runs = read_table(spark, data_dir, "reconciliation_runs")
-    totals = reconcile_runs(*read_landed(spark, data_dir), runs, scratch_folder(spark, "reconciliation"))
+    totals = reconcile_runs(*_landed_and_runs(spark, data_dir), scratch_folder(spark, "reconciliation"))
     return amounts_as_doubles(totals).select("run_id", "window_start", "window_end", *FIGURES)
 
 
@@ -50,8 +57,9 @@ def reconciliation_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     Files are named after the second in which their window ends. The report's total is the sum of its parts, so
     it always says 'Balanced'; `reconcile_check` is the real test.
     """
-    windows = reconcile.run_windows(read_table(spark, data_dir, "reconciliation_runs"))
-    reports = materialize(render_reports(reconcile.window_totals(landed_rows(*read_landed(spark, data_dir)), windows)))
+    valid, fraud, runs = _landed_and_runs(spark, data_dir)
+    totals = reconcile.window_totals(landed_rows(valid, fraud), reconcile.run_windows(runs))
+    reports = materialize(render_reports(totals))
     files = ReportFiles(spark, scratch_folder(spark, "reports"))
     files.write(reports)
     return reports.drop("report").join(files.read(), "file_name")
@@ -106,7 +114,7 @@ def extract_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows without an event time come last, and ties go by id.
     """
-    window_end = _latest(read_table(spark, data_dir, "reconciliation_runs"), "window_end")
+    _, window_end = _extremes(read_table(spark, data_dir, "reconciliation_runs"), "window_end")
     return reconcile.ordered_extract(read_table(spark, data_dir, "valid_transactions"), window_end)
 
 
@@ -130,13 +138,13 @@ def run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     Time is cut at every window's start and end. Each piece that not exactly one run covers is listed with the
     number of `runs` that do and with what landed in it.
     """
-    runs = read_table(spark, data_dir, "reconciliation_runs")
-    return reconcile.coverage_faults(landed_rows(*read_landed(spark, data_dir)), runs)
+    valid, fraud, runs = _landed_and_runs(spark, data_dir)
+    return reconcile.coverage_faults(landed_rows(valid, fraud), runs)
 
 
 def _lake_of_runs(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake(spark, scratch_folder(spark, "lake"))
-    valid, runs = (read_table(spark, data_dir, name) for name in ("valid_transactions", "reconciliation_runs"))
+    valid, _, runs = _landed_and_runs(spark, data_dir)
     extract_runs(valid, runs, lake)
     return lake
 
@@ -191,8 +199,8 @@ def lake_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = read_table(spark, data_dir, "valid_transactions")
     lake = Lake(spark, scratch_folder(spark, "lake"))
     extract_aligned(valid, lake)
-    latest_start = _latest(valid, "created_at") // REPORT_PERIOD * REPORT_PERIOD
-    extract_aligned(reconcile.landed_between(valid, latest_start, latest_start + REPORT_PERIOD), lake)
+    latest_start = _extremes(valid, "created_at")[1] // REPORT_PERIOD * REPORT_PERIOD
+    extract_aligned(landed_between(valid, latest_start, latest_start + REPORT_PERIOD), lake)
     return lake.read().groupBy(*FOLDER_LEVELS).agg(
         F.count("*").alias("row_count"),
         exact_sum("amount").cast("double").alias("amount"),
