@@ -1,6 +1,6 @@
 """Expected transactions per merchant category and report period."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.clock import DAY, REPORT_PERIOD, instant, utc_date, utc_hour, window_start, window_starts
@@ -30,25 +30,17 @@ def _periods(first: Column, end: int) -> Column:
     return F.explode(window_starts(first, instant(end - 1), REPORT_PERIOD)).alias("window_start")
 
 
-def _weekly_rhythm(past: DataFrame, end: int) -> DataFrame:
-    """At most 28 rows: for each weekday and hour, its number of past `periods` and the overall factors."""
+def _overall_volumes(past: DataFrame, end: int) -> DataFrame:
+    """The transactions of all categories in every period from the first to `end`, empty ones included."""
     calendar = past.agg(F.min("window_start").alias("first")).select(_periods(F.col("first"), end))
-    totals = past.groupBy("window_start").agg(F.sum("actual").alias("actual"))
-    seasons = (
-        _with_seasons(calendar.join(totals, "window_start", "left"))
-        .groupBy("weekday", "hour")
-        .agg(F.zeroifnull(F.sum("actual")).alias("actual"), F.count("*").alias("periods"))
-    )
+    periods = calendar.unionByName(past, allowMissingColumns=True).groupBy("window_start")
+    return _with_seasons(periods.agg(F.zeroifnull(F.sum("actual")).alias("actual")))
 
-    def mean_per_period(*by: str) -> Column:
-        return F.sum("actual").over(Window.partitionBy(*by)) / F.sum("periods").over(Window.partitionBy(*by))
 
-    return seasons.select(
-        "weekday",
-        "hour",
-        "periods",
-        *((mean_per_period(season) / mean_per_period()).alias(f"{season}_factor") for season in ("weekday", "hour")),
-    )
+def _rhythm(overall: DataFrame, season: str) -> DataFrame:
+    """For each weekday or each hour, its number of past periods and their volume relative to the mean."""
+    seasons = overall.groupBy(season).agg(F.count("*").alias(f"{season}_periods"), F.avg("actual").alias("mean"))
+    return seasons.withColumn(f"{season}_factor", F.col("mean") / overall.select(F.avg("actual")).scalar()).drop("mean")
 
 
 def forecast_volumes(actuals: DataFrame, start: int, end: int, learn_days: int = 56) -> DataFrame:
@@ -61,28 +53,21 @@ def forecast_volumes(actuals: DataFrame, start: int, end: int, learn_days: int =
     earlier = actuals.where(F.col("window_start") < instant(start))
     past = earlier.where(F.col("window_start") >= instant(start - learn_days * DAY))
 
-    rhythm = _weekly_rhythm(past, start).collect()
-    periods = sum(season.periods for season in rhythm)
-
-    def lookup(season: str, values: dict[int, float], size: int, default: float) -> Column:
-        return F.lit([float(values.get(index, default)) for index in range(size)])[F.col(season)]
-
-    weekday_factor = lookup("weekday", {row.weekday: row.weekday_factor for row in rhythm}, 7, 1)
-    hour_factor = lookup("hour", {row.hour: row.hour_factor for row in rhythm}, 24, 1)
-    hour_periods = {row.hour: sum(other.periods for other in rhythm if other.hour == row.hour) for row in rhythm}
-
+    overall = materialize(_overall_volumes(past, start))
     by_hour = _with_seasons(past).groupBy("merchant_category", "hour").agg(F.sum("actual").alias("at_hour"))
-    by_category = past.groupBy("merchant_category").agg(F.sum("actual").alias("overall"))
+    by_category = past.groupBy("merchant_category").agg(F.sum("actual").alias("in_all"))
     grid = earlier.select("merchant_category").distinct().select("*", _periods(instant(start), end))
     known = (
         _with_seasons(grid)
         .join(by_category, "merchant_category", "left")
         .join(by_hour, ["merchant_category", "hour"], "left")
         .join(actuals, ["merchant_category", "window_start"], "left")
-        .fillna(0)
+        .join(_rhythm(overall, "weekday"), "weekday", "left")
+        .join(_rhythm(overall, "hour"), "hour", "left")
+        .fillna({"in_all": 0, "at_hour": 0, "actual": 0, "weekday_factor": 1, "hour_factor": 1})
     )
-    trust = F.col("overall") / (F.col("overall") + _PRIOR_TRANSACTIONS)
-    shared = F.col("overall") / max(periods, 1) * hour_factor
-    own = F.coalesce(F.try_divide("at_hour", lookup("hour", hour_periods, 24, 0)), shared)
-    forecast = (trust * own + (1 - trust) * shared) * weekday_factor
+    trust = F.col("in_all") / (F.col("in_all") + _PRIOR_TRANSACTIONS)
+    shared = F.col("in_all") / max(overall.count(), 1) * F.col("hour_factor")
+    own = F.coalesce(F.col("at_hour") / F.col("hour_periods"), shared)
+    forecast = (trust * own + (1 - trust) * shared) * F.col("weekday_factor")
     return known.select("merchant_category", "window_start", "actual", forecast.alias("forecast"))

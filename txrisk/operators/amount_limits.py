@@ -24,33 +24,40 @@ def _highest_step_exceeded(step: int, highest: int) -> Column:
 
 
 def limit_sweep(history: DataFrame, step: int = 500, highest: int = 12_000) -> DataFrame:
-    """Transactions and cardholders above each threshold, and the transactions exactly on it."""
+    """Transactions and cardholders above each threshold, and the transactions exactly on it.
+
+    Each transaction is counted once, in the `band` of the highest threshold that flags it.
+    """
     amounts = first_deliveries(history, "user_id", "amount").where(has("amount"))
     banded = amounts.withColumn("band", F.greatest(_highest_step_exceeded(step, highest), F.lit(0)))
     per_user = banded.groupBy("user_id", "band").agg(
         F.count("*").alias("payments"), F.count_if(F.col("amount") == F.col("band") + step).alias("on_next")
     )
-    # Both windows hold one row per threshold at most. A cardholder counts in their highest band only.
+    # A cardholder has at most one row per threshold here, and counts in their highest band only.
     is_top_band = has("user_id") & (F.col("band") == F.max("band").over(Window.partitionBy("user_id")))
     bands = (
         per_user.withColumn("is_top_band", is_top_band)
-        .groupBy(F.col("band").alias("threshold"))
+        .groupBy("band")
         .agg(*(F.sum(name).alias(name) for name in ("payments", "on_next")), F.count_if("is_top_band").alias("users"))
     )
-    thresholds = history.sparkSession.range(0, highest + 1, step, 1).selectExpr("int(id) AS threshold")
-    downwards = Window.orderBy(F.desc("threshold"))
-    flagged = F.sum("payments").over(downwards)
-    return (
-        thresholds.join(bands, "threshold", "left")
-        .fillna(0)
-        .select(
-            "threshold",
-            flagged.alias("flagged"),
-            F.lead("on_next").over(downwards).alias("at_threshold"),
-            F.sum("users").over(downwards).alias("flagged_users"),
-            F.zeroifnull(F.try_divide(flagged, F.sum("payments").over(Window.partitionBy()))).alias("flagged_share"),
+
+    def total(column: str, condition: str) -> Column:
+        return F.expr(f"zeroifnull(sum({column}) FILTER (WHERE {condition}))")
+
+    lines = [
+        F.struct(
+            F.lit(threshold).alias("threshold"),
+            total("payments", f"band >= {threshold}").alias("flagged"),
+            total("on_next", f"band = {threshold - step}").alias("at_threshold"),
+            total("users", f"band >= {threshold}").alias("flagged_users"),
         )
-        .where("threshold > 0")
+        for threshold in range(step, highest + 1, step)
+    ]
+    return (
+        bands.agg(F.array(*lines).alias("lines"), F.sum("payments").alias("payments"))
+        .select(F.inline("lines"), "payments")
+        .withColumn("flagged_share", F.zeroifnull(F.col("flagged") / F.col("payments")))
+        .drop("payments")
     )
 
 
