@@ -11,6 +11,7 @@ from txrisk.plans.detection import stream_detection_latency
 from txrisk.policy import HIGH_VALUE, IMPOSSIBLE_TRAVEL
 from txrisk.schemas import ALERT_FIELDS, RECORD
 from txrisk.sources.topics import FolderTopic
+from txrisk.storage import SharedPath
 from txrisk.streaming.detector import start_detector, start_high_value_alerts
 from txrisk.streaming.run import StreamRun, wait_for
 
@@ -58,6 +59,24 @@ def test_an_alert_waits_for_an_earlier_copy_whose_window_is_undecided(job):
     assert job.detect(raw_record("no message, but time passes", 700)) == [travel("a", 1), travel("b", 2), travel("c")]
 
 
+@pytest.mark.parametrize("output", ["alerts", "valid", "raised", "memory"])
+def test_a_batch_that_wrote_only_some_of_its_outputs_is_completed(job, monkeypatch, output):
+    move_to = SharedPath.move_to
+
+    def fail_for_output(source: SharedPath, target: SharedPath) -> None:
+        if f"/{output}/" in target.path:
+            raise OSError("a disk failure made up for the test")
+        move_to(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk failure"):
+        patch.setattr(SharedPath, "move_to", fail_for_output)
+        job.detect(record("a", 1, amount=6000), record("b", 2))
+
+    alerts = job.detect(record("a", 3, "Peru", amount=7000))
+    assert alerts == [("a", HIGH_VALUE, 6000), travel("a", 6000), travel("b")]
+    assert column(decode_payments(job.valid.read()), "transaction_id") == ["b"]
+
+
 def test_a_new_checkpoint_cannot_write_into_old_outputs(job, tmp_path):
     job.detect(record("a", amount=6000))
     job.run = StreamRun(str(tmp_path / "new"))

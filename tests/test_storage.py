@@ -37,6 +37,11 @@ def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
+def test_an_existing_folder_is_refused_before_any_work(spark, tmp_path):
+    with pytest.raises(FileExistsError), all_or_nothing(SharedPath(spark, str(tmp_path))):
+        pytest.fail("the block must not run")
+
+
 def test_batches_are_written_once_and_only_their_writer_removes_them(spark, tmp_path):
     earlier, later = (BatchFolders(spark, str(tmp_path), _COLUMNS) for _ in range(2))
     assert earlier.write(0, rows(spark, ("first", 0)))

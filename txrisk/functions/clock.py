@@ -21,6 +21,7 @@ def instant(micros: int) -> Column:
 
 
 def shift(time: Column | str, duration: Column | int) -> Column:
+    """The instant `duration` after `time`."""
     return F.timestamp_micros(F.unix_micros(time) + duration)
 
 

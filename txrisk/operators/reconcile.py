@@ -62,6 +62,7 @@ def with_rates(totals: DataFrame) -> DataFrame:
 
 
 def amounts_as_doubles(totals: DataFrame) -> DataFrame:
+    """Cast every column whose name ends in `amount` to double."""
     return totals.withColumns({name: F.col(name).cast("double") for name in totals.columns if name.endswith("amount")})
 
 

@@ -23,6 +23,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table with its declared schema, whether it is one file or a folder of them."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 

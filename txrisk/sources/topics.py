@@ -18,6 +18,8 @@ _PARTITION_BITS = 16
 
 
 class Topic(Protocol):
+    """What the streaming jobs need of a topic, wherever it is kept."""
+
     def subscribe(self, start: str, checkpoint: str) -> DataFrame:
         """The records as a stream. `start` matters only the first time that `checkpoint` is used."""
 

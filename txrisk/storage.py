@@ -106,6 +106,8 @@ def staging_folder(parent: SharedPath) -> Iterator[OwnFolder]:
 @contextmanager
 def all_or_nothing(target: SharedPath) -> Iterator[OwnFolder]:
     """A folder to fill, which becomes the new folder `target` in one rename if the block succeeds."""
+    if target.exists():
+        raise FileExistsError(target.path)
     with staging_folder(target.parent) as staging:
         yield staging
         staging.move_to(target)

@@ -36,6 +36,7 @@ class AlertLedger:
         return join_with_null_keys(alerts, narrow_to_batch(raised, alerts, "transaction_id"), ALERT_KEY, "left_anti")
 
     def record(self, batch: MicroBatch, alerts: DataFrame) -> None:
+        """Note that this batch raised `alerts`. Doing so again changes nothing."""
         self._table.upsert(batch.number, alerts.select(*ALERT_KEY))
 
 
@@ -102,6 +103,7 @@ def start_detector(
         ):
             alerts.publish(batch.number, encode_payments(new))
 
+            # Only the alerts are urgent. Each other write is repeatable, so their order does not matter.
             undecided = watched.where("open").union(hits.where("waits AND NOT open").select(*watched.columns))
             steps = [lambda: ledger.record(batch, new), lambda: memory.keep(batch, undecided)]
             if valid:

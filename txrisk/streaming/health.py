@@ -24,6 +24,7 @@ class DetectorLog:
         self._measurements = BatchFolders(spark, path, _MEASUREMENT)
 
     def record(self, batch: MicroBatch, alerts: DataFrame) -> None:
+        """Store the size of a batch and how long after reading began its alerts were out."""
         seconds = time.monotonic() - batch.read_at
         measurement = batch.rows.where(~is_end_mark()).agg(
             F.lit(batch.number).cast(COUNT).alias("batch"),

@@ -93,6 +93,7 @@ class StreamRun:
     after_batch: Callable[[int], None] | None = None
 
     def memory(self, spark: SparkSession, columns: T.StructType) -> Memory:
+        """The `Memory` of this job, for rows of the given shape."""
         return Memory(spark, f"{self.checkpoint}/memory", columns)
 
     def _start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
