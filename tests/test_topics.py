@@ -1,11 +1,15 @@
 """Topics. No broker is involved: for Kafka, only the options and the mapping of its rows are tested."""
 
+import os
+
 import pytest
 
-from tests.builders import frame, raw_record
+from tests.builders import frame, raw_record, write_tables
 from tests.compare import column
 from txrisk.schemas import RECORD
+from txrisk.sources.tables import table_path
 from txrisk.sources.topics import from_kafka_rows, open_topic
+from txrisk.streaming.monitors import appended
 from txrisk.streaming.run import StreamRun, wait_for
 
 
@@ -18,6 +22,14 @@ def test_the_start_position_holds_across_restarts(spark, tmp_path, start, expect
     assert column(spark.read.parquet(str(tmp_path / "read")), "payload") == expected
 
 
+def test_starting_at_the_latest_record_also_skips_files_dated_at_the_epoch(spark, tmp_path):
+    file = table_path(write_tables(tmp_path / "data", tx_messages=[raw_record("old")]), "tx_messages")
+    os.utime(file, (0, 0))
+    run = StreamRun(str(tmp_path / "checkpoint"))
+    records = open_topic(spark, file).subscribe("latest", run.checkpoint)
+    assert appended(records, str(tmp_path / "read"), run).result().isEmpty()
+
+
 def test_a_kafka_address_becomes_connector_options(spark):
     topic = open_topic(spark, "kafka://a.example:9092,b.example:9092/payments?maxOffsetsPerTrigger=500")
     assert topic.reader_options("latest") == {

@@ -53,11 +53,10 @@ def defect_counts(records: DataFrame, policy: Policy = DEFAULT_POLICY, period: i
 
 
 def _json_type(variant_type: Column) -> Column:
-    return (
-        F.when(variant_type.isNull() | (variant_type == "VOID"), "null")
-        .when(variant_type.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(variant_type))
-        .otherwise("number")
-    )
+    json_type = F.when(variant_type.isNull() | (variant_type == "VOID"), "null")
+    for name in ("string", "boolean", "object", "array"):
+        json_type = json_type.when(variant_type == name.upper(), name)
+    return json_type.otherwise("number")
 
 
 def field_census(records: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ class FolderTopic:
         if not saved.exists():
             newest = self.read().agg(F.max(_written_at())).first()[0] if start == "latest" else None
             with all_or_nothing(saved) as staging:
-                (staging / str(newest or -1)).make_folder()
+                (staging / str(-1 if newest is None else newest)).make_folder()
         return int(saved.glob("*")[0].name)
 
     def subscribe(self, start: str, checkpoint: str) -> DataFrame:
