@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.clock import window_start
 from txrisk.functions.money import is_finite
 from txrisk.functions.predicates import has, is_high_value, varies
+from txrisk.operators.components import connected_components
 from txrisk.operators.deliveries import CONTENTS, first_deliveries, verdicts
 from txrisk.operators.skew import Salted
 from txrisk.policy import DEFAULT_POLICY, Policy
@@ -30,46 +31,9 @@ def shared_charges(history: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
     return materialize(Salted(charges, ["charge"], "user_id").join(shared.where(has("hub"))))
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, user_id, hub, hub, user_id) AS (node, neighbour)")
-
-
-def _relink(neighbours: DataFrame) -> DataFrame:
-    """Add `hub`: the smallest among each node and its neighbours."""
-    hubs = neighbours.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("hub"))
-    return Salted(neighbours, ["node"], "neighbour").join(hubs)
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Every cardholder hands their larger neighbours to the smallest one they know."""
-    handed = _relink(_both_ways(links)).where("neighbour > node")
-    return handed.selectExpr("neighbour AS user_id", "hub").distinct()
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Every cardholder links themselves and their smaller neighbours to the smallest of them."""
-    handed = _relink(links.selectExpr("user_id AS node", "hub AS neighbour"))
-    return handed.selectExpr("if(neighbour = hub, node, neighbour) AS user_id", "hub").distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether everyone who has a smaller neighbour has no other neighbour."""
-    nodes = _both_ways(links).groupBy("node").agg(F.count("*").alias("degree"), F.min("neighbour").alias("smallest"))
-    return nodes.where("degree > 1 AND smallest < node").isEmpty()
-
-
 def rings(charges: DataFrame) -> DataFrame:
-    """The connected groups of `shared_charges`, each named after its smallest cardholder.
-
-    Uses alternating star contraction (Kiveris et al., "Connected Components in MapReduce and Beyond"),
-    whose number of steps grows with the logarithm of a chain's length.
-    """
-    links = charges.where("user_id != hub").select("user_id", "hub")
-    while True:
-        links = materialize(_small_star(materialize(_large_star(links))))
-        if _are_stars(links):
-            break
-    members = links.withColumnRenamed("hub", "ring_id")
+    """The connected groups of `shared_charges`, each named after its smallest cardholder."""
+    members = connected_components(charges.select("user_id", "hub")).toDF("user_id", "ring_id")
     sizes = members.groupBy("ring_id").agg((F.count("*") + 1).alias("ring_size"))
     founders = sizes.select(F.col("ring_id").alias("user_id"), "ring_id", "ring_size")
     return founders.unionByName(Salted(members, ["ring_id"], "user_id").join(sizes))

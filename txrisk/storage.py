@@ -3,12 +3,17 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txrisk.session import session_defaults
+
+# Once a table is written, nothing reads the shuffles that led to it.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class SharedPath:
@@ -57,6 +62,16 @@ class SharedPath:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._handle)
 
+    def read_bytes(self) -> bytes:
+        """The contents of a small file."""
+        with closing(self._file_system.open(self._handle)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write_bytes(self, contents: bytes) -> None:
+        """Write a small file, which must not exist yet."""
+        with closing(self._file_system.create(self._handle, False)) as stream:
+            stream.write(contents)
+
     def set_modified(self, epoch_millis: int) -> None:
         """Set the modification time, and fail on file systems that silently ignore the request."""
         self._file_system.setTimes(self._handle, epoch_millis, -1)
@@ -125,16 +140,40 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return OwnFolder.inside(SharedPath(spark, root), f"txrisk-{label}").path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into a scratch table that lasts as long as the application.
+class ScratchTable:
+    """Rows computed once into a shared folder, which lasts until it is removed or the application ends.
 
     The table outlives lost executors, lets each reader prune columns, and tells the planner its real size.
+    As a context manager it gives its rows, and is removed when the block ends.
     """
-    spark = rows.sparkSession
-    folder = OwnFolder(spark, scratch_folder(spark, "step"))
-    rows.write.parquet(folder.path)
-    folder.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+
+    def __init__(self, rows: DataFrame, compression: str | None = None):
+        spark = rows.sparkSession
+        self._folder = OwnFolder(spark, scratch_folder(spark, "step"))
+        with session_defaults(spark, _FREE_SHUFFLES):
+            rows.write.parquet(self._folder.path, compression=compression)
+        self._folder.remove_at_exit()
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
+
+    def remove(self) -> None:
+        self._folder.remove()
+
+    def replaced_by(self, rows: DataFrame) -> "ScratchTable":
+        """The next step of a loop. `rows` may read this table, which is removed once they are written."""
+        following = ScratchTable(rows)
+        self.remove()
+        return following
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *_) -> None:
+        self.remove()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, into a `ScratchTable` that lasts as long as the application."""
+    return ScratchTable(rows).rows
 
 
 def store(rows: DataFrame, label: str, divided_by: str | None = None) -> DataFrame:
