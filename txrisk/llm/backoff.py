@@ -21,7 +21,9 @@ from txrisk.llm.word_blocks import Block, Layout, WordBlocks, distinct_keys
 _BEGIN, _END = 1, 2
 _ROOT = 0
 _LANE_TOKENS = 128
-_SCORES = "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = (
+    "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 
 @dataclass(frozen=True)
@@ -152,7 +154,9 @@ def _score_block(rule: Smoothing, train_tokens: int, mass: int, block: Block, co
     )
 
 
-def score_texts(docs: DataFrame, train: Column, smoothing: Smoothing = Smoothing(), layout: Layout = Layout()) -> DataFrame:
+def score_texts(
+    docs: DataFrame, train: Column, smoothing: Smoothing = Smoothing(), layout: Layout = Layout()
+) -> DataFrame:
     """Learn from all rows for which `train` is true, and score every row.
 
     A text's tokens are its words, with A to Z in lower case, and one end. Returns `doc_id`, `trained`,

@@ -72,8 +72,8 @@ def final_messages(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
     tie in `seq` go in the order of `KINDS`, then by text; a null `seq` comes first. Null texts and roles are
     empty. Null ids and turns are values like any other.
     """
-    known = events.where(F.col("kind").isin(*KINDS)).select("conv_id", "turn", "message_id", "seq", "kind", "role", "text")
-    dealt = known.withColumn("part", F.floor(F.col("turn") / turns_per_part)).repartition(*_PART)
+    known = events.where(F.col("kind").isin(*KINDS)).withColumn("part", F.floor(F.col("turn") / turns_per_part))
+    dealt = known.select(*_MESSAGE, "seq", "kind", "role", "text").repartition(*_PART)
     messages = _fold(_fold(dealt, F.floor(F.col("seq") / _EVENTS_AT_ONCE))).where(F.col("kind") != "delete")
     return messages.select(*_MESSAGE, F.coalesce("role", F.lit("")).alias("role"), "text")
 

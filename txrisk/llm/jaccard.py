@@ -107,7 +107,7 @@ def _buckets(index: DataFrame) -> DataFrame:
     reaches farthest for its size, as it has the fewest rarer shingles; a hash breaks ties.
     """
     members = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "doc_id")).alias(f"hash_{seed}") for seed in range(2)))
-    typical = F.shiftleft(F.expr("reach * 1024 div (reach + size)"), 48) + F.shiftrightunsigned(F.xxhash64("doc_id"), 16)
+    typical = F.expr("shiftleft(reach * 1024 div (reach + size), 48) + shiftrightunsigned(xxhash64(doc_id), 16)")
     summaries = index.groupBy("signature").agg(
         members.alias("bucket"),
         F.count("*").alias("members"),
@@ -160,7 +160,8 @@ def _linked_groups(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
             return steps.enter_context(ScratchTable(rows))
 
         copies, identity = step(_representatives(sets)), ["doc_id", "fingerprint"]
-        different = step(sets.join(copies.where("doc_id = representative"), identity, "left_semi").dropDuplicates(identity))
+        firsts = sets.join(copies.where("doc_id = representative"), identity, "left_semi")
+        different = step(firsts.dropDuplicates(identity))
         with ScratchTable(_index(different, scheme)) as index:
             followers = step(_buckets(index).where("doc_id != pivot"))
         to_pivots = step(followers.selectExpr("doc_id", "pivot AS other").distinct())

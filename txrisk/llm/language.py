@@ -62,8 +62,8 @@ class Encoder:
         for first in range(0, len(bound), _NGRAMS_AT_ONCE):
             bits = np.unpackbits(bound[first : first + _NGRAMS_AT_ONCE], axis=1).astype(np.float32)
             part = slice(*np.searchsorted(trigram, [first, first + len(bits)]))
-            weights = np.bincount(groups[text[part]] * len(bits) + trigram[part] - first, weight[part], size * len(bits))
-            minuses += weights.reshape(size, -1).astype(np.float32) @ bits
+            places = groups[text[part]] * len(bits) + trigram[part] - first
+            minuses += np.bincount(places, weight[part], size * len(bits)).reshape(size, -1).astype(np.float32) @ bits
         return np.bincount(groups[text], weight, size)[:, None] - 2 * minuses
 
 

@@ -126,7 +126,9 @@ class LineField:
         return over_texts(spark, self._judge, "score double, line_scores array<double>")
 
 
-def fit_field(docs: DataFrame, labels: DataFrame, bound: SampleBound = DEFAULT_SAMPLE, penalty: float = 0.05) -> LineField:
+def fit_field(
+    docs: DataFrame, labels: DataFrame, bound: SampleBound = DEFAULT_SAMPLE, penalty: float = 0.05
+) -> LineField:
     """Maximise the penalised likelihood of a `labelled_sample`, whose lines take their document's `label`.
 
     Within one document that label never changes, so the field would learn that it cannot. Documents are

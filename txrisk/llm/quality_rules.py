@@ -16,7 +16,7 @@ from txrisk.llm.training import SampleBound, labelled_sample, minimise, sigmoid
 WORD_ORDERS = (1, 2)
 CHARACTER_ORDERS = (2, 3)
 SLOT_BITS = 18
-DEFAULT_SAMPLE = SampleBound(rows=3_000, text_bytes=12 * 2**20)
+DEFAULT_SAMPLE = SampleBound(rows=2_000, text_bytes=8 * 2**20)
 
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -98,7 +98,8 @@ class _Examples:
 
     def __init__(self, features: pa.ListArray):
         self._lengths = features.value_lengths().to_numpy()
-        self._slots, self._shares = (field.to_numpy() for field in features.flatten().flatten())
+        slots, shares = features.flatten().flatten()
+        self._slots, self._shares = slots.to_numpy().astype(np.intp), shares.to_numpy()
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         return group_sums(weights.take(self._slots) * self._shares, self._lengths) + weights[-1]

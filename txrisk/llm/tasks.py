@@ -64,6 +64,7 @@ def over_texts(
 
     @F.arrow_udf(returns)
     def of_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in pieces(pc.binary_length(texts), max_bytes, max_rows)])
+        parts = pieces(pc.binary_length(texts), max_bytes, max_rows)
+        return pa.concat_arrays([function(texts[rows]) for rows in parts])
 
     return of_texts(whole_text())

@@ -18,35 +18,43 @@ from txrisk.llm.training import SampleBound, labelled_sample
 from txrisk.storage import ScratchTable
 
 DEFAULT_SAMPLE = SampleBound(rows=12_000, text_bytes=48 * 2**20)
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = range(3, 9)
 
 _LISTED_STRENGTH = 0.9
 _MARKS = [ord(mark) for words in WORDS.values() for mark in words if len(mark) == 1 and not mark.isalpha()]
-# A term is considered if this share of the texts with it are toxic, and taken if it explains so many more.
-_MIN_TOXIC_SHARE, _MIN_EXPLAINED = 0.9, 2
-_MAX_CONSIDERED = 100_000
+_MIN_GAIN = 2
+_MAX_CONSIDERED = 50_000
 
 
-def _tokens(batch: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Words in lower case and the marks that the grammar knows, and how many of them each text has."""
+def _among(code_points: np.ndarray, wanted: list[int]) -> np.ndarray:
+    table = np.zeros(max(wanted) + 2, bool)
+    table[wanted] = True
+    return table.take(code_points, mode="clip")
+
+
+def _tokens(batch: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct tokens, each token's place among them, and how many tokens each text has.
+
+    Tokens are words in lower case, with their inner apostrophes, and the marks that the grammar knows.
+    """
     texts = Texts(pc.utf8_lower(batch))
-    in_word = texts.kinds <= Kind.NUMBER
-    apostrophes = np.flatnonzero(np.isin(texts.code_points[1:-1], [ord("'"), ord("’")])) + 1
-    at_edge = np.isin(apostrophes, texts.character_offsets) | np.isin(apostrophes + 1, texts.character_offsets)
-    in_word[apostrophes] = in_word[apostrophes - 1] & in_word[apostrophes + 1] & ~at_edge
-    marks = np.isin(texts.code_points, _MARKS, kind="sort")
+    in_word, marks = texts.kinds <= Kind.NUMBER, _among(texts.code_points, _MARKS)
+    apostrophes = np.flatnonzero((texts.code_points == ord("'")) | (texts.code_points == ord("’")))
+    inner = np.setdiff1d(apostrophes, np.append(texts.character_offsets, texts.character_offsets - 1))
+    in_word[inner] = in_word[inner - 1] & in_word[inner + 1]
     found = runs(in_word | marks, texts.character_offsets, alone=marks)
-    tokens = texts.strings(Spans(*texts.character_starts[[found.starts, found.ends]], found.counts)).dictionary_encode()
-    return pa.DictionaryArray.from_arrays(tokens.indices, pc.replace_substring(tokens.dictionary, "’", "'")), found.counts
+    in_bytes = Spans(texts.character_starts[found.starts], texts.character_starts[found.ends], found.counts)
+    tokens = texts.strings(in_bytes).dictionary_encode()
+    return pc.replace_substring(tokens.dictionary, "’", "'"), tokens.indices.to_numpy(), found.counts
 
 
-def _terms(words: pa.Array) -> list[pa.Array]:
-    """The names that a lexicon can list `words` under: their stems, shortest first, and themselves."""
-    stems = [
-        pc.if_else(pc.greater_equal(pc.utf8_length(words), length), pc.utf8_replace_slice(words, length, 2**31, "*"), None)
-        for length in STEM_LENGTHS
-    ]
-    return [*stems, words]
+def _terms(words: pa.Array) -> Iterator[pa.Array]:
+    """The names that a lexicon can list `words` under, longest first; null where a word is too short."""
+    yield words
+    lengths = pc.utf8_length(words)
+    for length in reversed(STEM_LENGTHS):
+        long_enough = pc.if_else(pc.greater_equal(lengths, length), words, None)
+        yield pc.utf8_replace_slice(long_enough, length, 2**31, "*")
 
 
 @dataclass(frozen=True)
@@ -65,15 +73,16 @@ class Lexicon:
     def judge(self, batch: pa.Array) -> pa.StructArray:
         """For each text, `score` and `n_clauses`."""
         terms, roles, strengths = self._entries
-        tokens, counts = _tokens(batch)
-        listed = [pc.index_in(names, terms) for names in reversed(_terms(tokens.dictionary))]
-        entries = pc.fill_null(pc.coalesce(*listed), len(terms)).to_numpy()[tokens.indices.to_numpy()]
+        words, tokens, counts = _tokens(batch)
+        listed = pc.coalesce(*(pc.index_in(names, terms) for names in _terms(words)))
+        entries = pc.fill_null(listed, len(terms)).to_numpy()[tokens]
         role, offsets = roles[entries], offsets_of(counts)
 
         # The grammar starts afresh after every stop, and matches nothing without a slur or violence.
         borders = np.sort(np.concatenate([offsets, np.flatnonzero(role == Role.STOP)]))
-        suspect, _ = tally(np.searchsorted(borders, np.flatnonzero((role == Role.SLUR) | (role == Role.VIOLENCE)), "right"))
-        starts, ends = borders[suspect - 1], borders[suspect]
+        cues = np.flatnonzero((role == Role.SLUR) | (role == Role.VIOLENCE))
+        sentences, _ = tally(np.searchsorted(borders, cues, "right"))
+        starts, ends = borders[sentences - 1], borders[sentences]
         harmless, clauses = np.ones(len(batch)), np.zeros(len(batch), np.int64)
         for text, start, end in zip(np.searchsorted(offsets, starts, "right") - 1, starts, ends):
             for weight in clause_weights(role[start:end].tolist(), strengths[entries[start:end]].tolist()):
@@ -82,57 +91,70 @@ class Lexicon:
         return as_structs(score=1 - harmless, n_clauses=clauses)
 
 
-def _texts_per_term(sample: DataFrame) -> DataFrame:
-    """Partial sums for each `term`: the `draws` of the toxic texts with it, and the number of `clean` ones."""
+def _count_terms(examples: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Per `term`: the `draws` of the toxic texts with it, the `clean` ones, and those that have it just once."""
+    words, tokens, counts = _tokens(examples["text"])
+    labels, draws, owner = examples["label"].to_numpy(), examples["draw"].to_numpy(), owners(counts)
+    for names in _terms(words):
+        terms = names.cast(pa.string()).dictionary_encode("encode")
+        pairs, repeats = tally(terms.indices.to_numpy().astype(np.int64)[tokens] << 32 | owner)
+        term, text = pairs >> 32, pairs & 0xFFFFFFFF
+        toxic, once = labels[text] == 1, repeats == 1
+        counted = {"toxic": toxic, "clean": ~toxic, "once": once, "toxic_once": toxic & once}
+        sums = {name: np.bincount(term[which], minlength=len(terms.dictionary)) for name, which in counted.items()}
+        yield pa.record_batch({"term": terms.dictionary, "draws": as_lists(draws[text[toxic]], sums["toxic"]), **sums})
+
+
+def _considered_terms(sample: DataFrame) -> list[Row]:
+    """`_count_terms` over all of `sample`, for the built-in insults and the commonest mostly toxic terms."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in pieces(pc.binary_length(batch["text"]), 2**21):
-                tokens, counts = _tokens(batch["text"][rows])
-                labels, draws = batch["label"][rows].to_numpy(), batch["draw"][rows].to_numpy()
-                for names in _terms(tokens.dictionary):
-                    terms = names.dictionary_encode("encode")
-                    pairs, _ = tally(terms.indices.to_numpy()[tokens.indices].astype(np.int64) << 32 | owners(counts))
-                    term, text = pairs >> 32, pairs & 0xFFFFFFFF
-                    toxic, size = labels[text] == 1, len(terms.dictionary)
-                    found = as_lists(draws[text[toxic]], np.bincount(term[toxic], minlength=size))
-                    clean = np.bincount(term[~toxic], minlength=size)
-                    yield pa.record_batch({"term": terms.dictionary.cast(pa.string()), "draws": found, "clean": clean})
+            for rows in pieces(pc.binary_length(batch["text"]), 2**22):
+                yield from _count_terms(batch[rows])
 
     prepare(sample.sparkSession)
-    return sample.mapInArrow(count, "term string, draws array<long>, clean long").where(F.col("term").isNotNull())
+    sums, listed = ("toxic", "clean", "once", "toxic_once"), F.col("term").isin(WORDS[Role.SLUR])
+    returns = f"term string, draws array<long>, {', '.join(f'{name} long' for name in sums)}"
+    with ScratchTable(sample.mapInArrow(count, returns).where(F.col("term").isNotNull())) as parts:
+        totals = parts.groupBy("term").agg(*(F.sum(name).alias(name) for name in sums))
+        telling = totals.where(listed | (F.col("toxic") >= F.col("clean") + _MIN_GAIN))
+        considered = F.broadcast(telling.orderBy(listed.desc(), F.desc("toxic"), "term").limit(_MAX_CONSIDERED))
+        texts = parts.select("term", "draws").join(considered, "term").groupBy("term", *sums)
+        return texts.agg(F.flatten(F.collect_list("draws")).alias("draws")).collect()
+
+
+def _strength(term: Row) -> float:
+    """How likely one occurrence means abuse: the toxic share of texts with just one, leaning on that of all."""
+    overall = (term.toxic + _LISTED_STRENGTH) / (term.toxic + term.clean + 1)
+    return (term.toxic_once + 2 * overall) / (term.once + 2)
 
 
 def fit_lexicon(docs: DataFrame, labels: DataFrame, bound: SampleBound = DEFAULT_SAMPLE) -> Lexicon:
-    """The built-in insults, and those that a `labelled_sample` shows (`label` 1: toxic).
+    """The built-in insults, reweighed by a `labelled_sample` (`label` 1: toxic), and those that it shows.
 
-    A term's strength is the smoothed share of toxic texts among those with it. Terms that stand almost only
-    in toxic texts are taken one by one, each time the one in most toxic texts that have no known insult yet.
-    So a word is not blamed for the company it keeps. Without examples the built-in insults stay as they are.
+    Terms are taken one by one for their gain: the toxic texts with them that have no known insult yet, less
+    half the clean ones. So a word is not blamed for the company it keeps. Without examples nothing changes.
     """
-    listed = F.col("term").isin(WORDS[Role.SLUR])
-    with labelled_sample(docs, labels, bound) as sample, ScratchTable(_texts_per_term(sample)) as parts:
-        totals = parts.groupBy("term").agg(F.sum(F.size("draws")).alias("toxic"), F.sum("clean").alias("clean"))
-        telling = (totals.toxic >= _MIN_EXPLAINED) & (totals.toxic >= _MIN_TOXIC_SHARE * (totals.toxic + totals.clean))
-        considered = totals.where(listed | telling).orderBy(listed.desc(), F.desc("toxic"), "term").limit(_MAX_CONSIDERED)
-        texts = parts.drop("clean").join(F.broadcast(considered), "term").groupBy("term", "toxic", "clean")
-        terms = texts.agg(F.flatten(F.collect_list("draws")).alias("draws")).collect()
-
-    def strength(term: Row) -> float:
-        return (term.toxic + _LISTED_STRENGTH) / (term.toxic + term.clean + 1)
-
-    insults = dict(Lexicon().insults)
-    taken = [term for term in terms if term.term in insults]
-    unexplained = {draw for term in terms for draw in term.draws}
-    while True:
-        insults |= {term.term: strength(term) for term in taken}
-        unexplained.difference_update(*(term.draws for term in taken if strength(term) > 0.5))
-        gains = [(len(unexplained.intersection(term.draws)), term) for term in terms]
-        gains = [(gain, term) for gain, term in gains if gain >= _MIN_EXPLAINED and term.term not in insults]
-        if not gains:
-            return Lexicon(insults)
-        terms = [term for _, term in gains]
-        taken = [max(gains, key=lambda entry: (entry[0], entry[1].toxic, entry[1].term))[1]]
+    with labelled_sample(docs, labels, bound) as sample:
+        terms = _considered_terms(sample)
+
+    insults, unexplained = dict(Lexicon().insults), {draw for term in terms for draw in term.draws}
+
+    def gain(term: Row) -> float:
+        return len(unexplained.intersection(term.draws)) - term.clean / 2
+
+    def take(term: Row) -> None:
+        insults[term.term] = _strength(term)
+        if term.toxic > term.clean:
+            unexplained.difference_update(term.draws)
+
+    for term in terms:
+        if term.term in insults:
+            take(term)
+    while terms := [term for term in terms if term.term not in insults and gain(term) >= _MIN_GAIN]:
+        take(max(terms, key=lambda term: (gain(term), term.toxic - term.toxic_once, len(term.term), term.term)))
+    return Lexicon(insults)
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
