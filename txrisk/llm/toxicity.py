@@ -1,5 +1,7 @@
 """Toxicity: a lexicon gives each word a role, and the `abuse_grammar` scores the clauses that they form."""
 
+import heapq
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -130,30 +132,52 @@ def _strength(term: Row) -> float:
     return (term.toxic_once + 2 * overall) / (term.once + 2)
 
 
+@dataclass(frozen=True)
+class _Evidence:
+    """A term's gain is its toxic texts that have fewer than `insults` known ones, less `cost` per clean text."""
+
+    insults: int
+    cost: float
+    min_gain: int
+
+
+# Little evidence is needed to explain texts that nothing else does, and more to add to known insults.
+_FIRST_INSULT, _FURTHER_INSULT = _Evidence(1, 0.5, _MIN_GAIN), _Evidence(8, 1.5, 2 * _MIN_GAIN)
+
+
 def fit_lexicon(docs: DataFrame, labels: DataFrame, bound: SampleBound = DEFAULT_SAMPLE) -> Lexicon:
     """The built-in insults, reweighed by a `labelled_sample` (`label` 1: toxic), and those that it shows.
 
-    Terms are taken one by one for their gain: the toxic texts with them that have no known insult yet, less
-    half the clean ones. So a word is not blamed for the company it keeps. Without examples nothing changes.
+    Terms are taken one by one for the toxic texts that they explain. A text vouches for only a few, so a word
+    is not blamed for the company it keeps, even in many near copies. Without examples nothing changes.
     """
     with labelled_sample(docs, labels, bound) as sample:
         terms = _considered_terms(sample)
-
-    insults, unexplained = dict(Lexicon().insults), {draw for term in terms for draw in term.draws}
-
-    def gain(term: Row) -> float:
-        return len(unexplained.intersection(term.draws)) - term.clean / 2
+    insults, known = dict(Lexicon().insults), Counter()
 
     def take(term: Row) -> None:
         insults[term.term] = _strength(term)
         if term.toxic > term.clean:
-            unexplained.difference_update(term.draws)
+            known.update(term.draws)
+
+    def take_best_first(candidates: list[Row], evidence: _Evidence) -> None:
+        def gain(term: Row) -> float:
+            return sum(known[draw] < evidence.insults for draw in term.draws) - evidence.cost * term.clean
+
+        # Gains only fall, so a term that still has the gain it was queued with is the best one left.
+        queue = sorted((-gain(term), term.toxic_once - term.toxic, -len(term.term), term) for term in candidates)
+        while queue and -queue[0][0] >= evidence.min_gain:
+            loss, *ties, term = heapq.heappop(queue)
+            if gain(term) < -loss:
+                heapq.heappush(queue, (-gain(term), *ties, term))
+            elif term.term not in insults:
+                take(term)
 
     for term in terms:
         if term.term in insults:
             take(term)
-    while terms := [term for term in terms if term.term not in insults and gain(term) >= _MIN_GAIN]:
-        take(max(terms, key=lambda term: (gain(term), term.toxic - term.toxic_once, len(term.term), term.term)))
+    take_best_first(terms, _FIRST_INSULT)
+    take_best_first([term for term in terms if not term.term.endswith("*")], _FURTHER_INSULT)
     return Lexicon(insults)
 
 
