@@ -87,15 +87,16 @@ def poisson_quantile(rate: Column, probability: Column) -> Column:
 
 
 def _with_counts(docs: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
-    """Each `row` of `docs` that is in the mix, with its own `seed` and its `count`."""
+    """The rows that are in the mix, with their own `seed` and their `count`. Their columns are numbered from `_0`."""
     # As a struct, a null source is a key like any other.
     origin = F.struct(F.col("source").cast("string").alias("source")).alias("origin")
     own_seed = F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), "text")).alias("seed")
-    rows = docs.select(F.struct("*").alias("row"), origin, own_seed)
+    numbered = [f"_{place}" for place in range(len(docs.columns))]
+    rows = docs.select("*", origin, own_seed).toDF(*numbered, "origin", "seed")
     rated = Salted(rows, ["origin"], "seed").join(rates.select(origin, "rate"))
     # As the output of a generator the count is computed once, and not again by the filter.
     count = F.explode(F.array(poisson_quantile(F.col("rate"), _uniform(F.col("seed")))))
-    return rated.select("row", "seed", count.alias("count")).where("count > 0")
+    return rated.select(*numbered, "seed", count.alias("count")).where("count > 0")
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), numbered: bool = True) -> DataFrame:
@@ -114,10 +115,10 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), numbered: bool =
     if not rates.where(F.col("rate") > _RUN).isEmpty():
         runs = runs.repartition(partitions, "seed", "first")
     copies = runs.withColumn("copy", F.explode(F.sequence("first", F.least(F.col("first") + _RUN, "count") - 1)))
-    keyed = copies.select("row", "copy", _uniform(F.xxhash64("seed", "copy")).alias("shuffle_key"))
+    keyed = copies.withColumn("shuffle_key", _uniform(F.xxhash64("seed", "copy")))
 
     # Keys are uniform, so equal ranges of them are equal partitions, and no pass has to look for the bounds.
     dealt = keyed.repartitionById(partitions, (F.col("shuffle_key") * partitions).cast("int"))
     added = ["copy", "shuffle_key"] if numbered else []
-    kept = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added)
+    kept = (F.col(f"_{place}").alias(name) for place, name in enumerate(docs.columns) if name.lower() not in added)
     return dealt.sortWithinPartitions("shuffle_key").select(*kept, *added)
