@@ -60,9 +60,13 @@ class PrefixScheme:
         return found[:, 0], self.reach(size, found[:, 1])
 
     def _groups(self, band: int) -> int:
-        """Groups per class: enough for a handful of tokens each, too few to use up a set before its prefix ends."""
+        """Groups per class: enough for a handful of tokens each, too few to use up a set before its prefix ends.
+
+        Zero where both cannot hold, in tiny sets and at low thresholds. All tokens are then indexed singly.
+        """
         idle_tokens = sum(range(len(self.class_limits) + 1))
-        return math.floor(2**band * min((1 - self.threshold) / 2, self.threshold / (idle_tokens + 1)))
+        wanted, affordable = (1 - self.threshold) / 2, self.threshold / (idle_tokens + 1)
+        return math.floor(2**band * min(wanted, affordable)) if 2 * affordable >= wanted else 0
 
     def _combine(self, tokens: list[tuple[int, int]], band: int, missed: int, size: int) -> Iterator[tuple[int, int]]:
         groups, earlier, allowed = self._groups(band), defaultdict(list), self.may_miss(size)
