@@ -1,6 +1,7 @@
 """Toxicity: a lexicon gives each word a role, and the `abuse_grammar` scores the clauses that they form."""
 
 import heapq
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
@@ -25,6 +26,7 @@ STEM_LENGTHS = range(3, 9)
 _LISTED_STRENGTH = 0.9
 _MARKS = [ord(mark) for words in WORDS.values() for mark in words if len(mark) == 1 and not mark.isalpha()]
 _MIN_GAIN = 2
+_MIN_SURPRISE = 8
 _MAX_CONSIDERED = 50_000
 
 
@@ -107,8 +109,8 @@ def _count_terms(examples: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": terms.dictionary, "draws": as_lists(draws[text[toxic]], sums["toxic"]), **sums})
 
 
-def _considered_terms(sample: DataFrame) -> list[Row]:
-    """`_count_terms` over all of `sample`, for the built-in insults and the commonest mostly toxic terms."""
+def _considered_terms(sample: DataFrame) -> tuple[list[Row], float]:
+    """`_count_terms` for the built-in insults and the commonest mostly toxic terms, and all terms' toxic share."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,7 +125,14 @@ def _considered_terms(sample: DataFrame) -> list[Row]:
         telling = totals.where(listed | (F.col("toxic") >= F.col("clean") + _MIN_GAIN))
         considered = F.broadcast(telling.orderBy(listed.desc(), F.desc("toxic"), "term").limit(_MAX_CONSIDERED))
         texts = parts.select("term", "draws").join(considered, "term").groupBy("term", *sums)
-        return texts.agg(F.flatten(F.collect_list("draws")).alias("draws")).collect()
+        (share,) = parts.agg(F.sum("toxic") / F.sum(F.col("toxic") + F.col("clean"))).first()
+        return texts.agg(F.flatten(F.collect_list("draws")).alias("draws")).collect(), share
+
+
+def _surprise(term: Row, usual_share: float) -> float:
+    """The log likelihood ratio between the term's own share of toxic texts and the usual one."""
+    texts, outcomes = term.toxic + term.clean, ((term.toxic, usual_share), (term.clean, 1 - usual_share))
+    return sum(count * math.log(count / texts / expected) for count, expected in outcomes if count)
 
 
 def _strength(term: Row) -> float:
@@ -152,7 +161,7 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, bound: SampleBound = DEFAULT
     is not blamed for the company it keeps, even in many near copies. Without examples nothing changes.
     """
     with labelled_sample(docs, labels, bound) as sample:
-        terms = _considered_terms(sample)
+        terms, usual_share = _considered_terms(sample)
     insults, known = dict(Lexicon().insults), Counter()
 
     def take(term: Row) -> None:
@@ -177,7 +186,8 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, bound: SampleBound = DEFAULT
         if term.term in insults:
             take(term)
     take_best_first(terms, _FIRST_INSULT)
-    take_best_first([term for term in terms if not term.term.endswith("*")], _FURTHER_INSULT)
+    words = [term for term in terms if not term.term.endswith("*") and _surprise(term, usual_share) >= _MIN_SURPRISE]
+    take_best_first(words, _FURTHER_INSULT)
     return Lexicon(insults)
 
 
