@@ -104,3 +104,22 @@ def unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> tuple[np.ndarray
     offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(kind)
     return values, np.diff(offsets) // values.itemsize
+
+
+def packed_small(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """`packed` for numbers from 0 up, most of them small: seven bits to a byte, the eighth marking the last."""
+    sizes = 1 + np.searchsorted(128 ** np.arange(1, 9), values, "right")
+    digits = (np.repeat(values, sizes) >> 7 * ranges(0, sizes)).astype(np.uint8) & 127
+    digits[np.cumsum(sizes) - 1] |= 128
+    return packed(digits, group_sums(sizes, lengths))
+
+
+def unpacked_small(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The numbers of all rows of `packed_small`."""
+    digits, _ = unpacked(column, np.uint8)
+    last = np.flatnonzero(digits >= 128)
+    values, sizes = (digits[last] & 127).astype(np.int64), np.diff(last, prepend=-1)
+    for back in range(1, sizes.max(initial=0)):
+        longer = np.flatnonzero(sizes > back)
+        values[longer] = values[longer] << 7 | digits[last[longer] - back]
+    return values

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.llm.arrays import as_lists, factorize, packed, tally, unpacked
+from txrisk.llm.arrays import as_lists, factorize, packed, packed_small, tally, unpacked, unpacked_small
 from txrisk.llm.tasks import pieces, prepare, whole_text
 from txrisk.llm.text import Texts
 from txrisk.storage import ScratchTable
@@ -51,7 +51,7 @@ class Block:
             stored["doc_ids"][row].values,
             stored["counted"][row].values.to_numpy(zero_copy_only=False),
             stored["lengths"][row].values.to_numpy(),
-            vocabulary[np.frombuffer(stored["words"][row].as_buffer(), np.int32)],
+            vocabulary[unpacked_small(stored["words"][row : row + 1])],
         )
 
 
@@ -64,7 +64,7 @@ def _stored_block(docs: pa.RecordBatch) -> pa.RecordBatch:
             "counted": as_lists(docs["counted"], whole),
             "lengths": as_lists(texts.words.counts, whole),
             "vocabulary": [encoded.dictionary.to_numpy().tobytes()],
-            "words": [encoded.indices.to_numpy().tobytes()],
+            "words": packed_small(encoded.indices.to_numpy(), np.array([len(encoded)])),
             "size": [len(encoded) + len(docs)],
         }
     )
@@ -73,12 +73,12 @@ def _stored_block(docs: pa.RecordBatch) -> pa.RecordBatch:
 def _add_up(asked: pa.Table) -> pa.Table:
     keys, lengths = unpacked(asked["keys"], np.uint64)
     _, places = factorize(keys)
-    totals = np.bincount(places, unpacked(asked["counts"], np.uint32)[0]).astype(np.int64)
+    totals = np.bincount(places, unpacked_small(asked["counts"])).astype(np.int64)
     return pa.table(
         {
             "block": asked["block"],
             "shard": asked["shard"],
-            "counts": packed(totals[places], lengths),
+            "counts": packed_small(totals[places], lengths),
             "keys_in_shard": np.full(len(asked), np.count_nonzero(totals)),
         }
     )
@@ -127,7 +127,7 @@ class WordBlocks:
                 for row, block in enumerate(batch["block"].to_pylist()):
                     keys, counts = own_counts(Block.read(batch, row))
                     shard, lengths = tally((((keys >> 32) * shards) >> 32).view(np.int64))
-                    message = {"keys": packed(keys, lengths), "counts": packed(counts.astype(np.uint32), lengths)}
+                    message = {"keys": packed(keys, lengths), "counts": packed_small(counts, lengths)}
                     yield pa.record_batch({"block": np.full(len(shard), block), "shard": shard, **message})
 
         asked = self._blocks.mapInArrow(ask, "block long, shard long, keys binary, counts binary").groupBy("shard")
@@ -142,10 +142,8 @@ class WordBlocks:
         kinds = range(len(answers))
 
         def with_totals(stored: pa.Table, received: pa.Table) -> pa.Table:
-            received = received.sort_by([("kind", "ascending"), ("shard", "ascending")])
-            totals, lengths = unpacked(received["counts"], np.int64)
-            sizes = np.bincount(received["kind"].to_numpy(), lengths, len(kinds)).astype(np.int64)
-            return function(Block.read(stored, 0), np.split(totals, np.cumsum(sizes)[:-1]))
+            of_kind = (received.filter(pc.equal(received["kind"], kind)).sort_by("shard") for kind in kinds)
+            return function(Block.read(stored, 0), [unpacked_small(answer["counts"]) for answer in of_kind])
 
         tagged = (answers[kind].select("block", F.lit(kind).alias("kind"), "shard", "counts") for kind in kinds)
         together = self._blocks.groupBy("block").cogroup(reduce(DataFrame.union, tagged).groupBy("block"))
