@@ -82,3 +82,8 @@ def test_any_ids_decode_as_in_the_library(codec, library):
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         bpe.BytePairCodec.from_file(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def test_texts_are_encoded_once_however_often_their_ids_are_used(spark, sample_dir, capsys):
+    queries.token_digests(spark, sample_dir).explain()
+    assert capsys.readouterr().out.count("of_texts(") == 1

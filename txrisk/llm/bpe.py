@@ -150,7 +150,9 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
     Every row is encoded by itself, without a shuffle. Null and empty texts give no ids.
     """
-    return docs.withColumn("token_ids", over_texts(docs.sparkSession, codec.encode, "array<int>", 2 * BATCH_BYTES))
+    ids = over_texts(docs.sparkSession, codec.encode, "array<int>", 2 * BATCH_BYTES)
+    # Without a generator the optimizer would encode anew for every further Python function that reads the ids.
+    return docs.withColumn("token_ids", F.explode(F.array(ids)))
 
 
 def decode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
