@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests import by_hand
-from tests.builders import table_rows, write_tables
+from tests.builders import TICK, at, delivery, stored, table_rows, write_tables
 from tests.compare import assert_rows, dicts, tuples
 from txrisk.models.classifier import score_latest_week
 from txrisk.plans import models
@@ -125,3 +125,27 @@ def test_forecasts_and_segments_cope_with_awkward_tables(spark, awkward_dir):
     forecasts = [row["forecast"] for row in dicts(models.window_volume_forecast(spark, awkward_dir))]
     assert forecasts and all(0 <= forecast < math.inf for forecast in forecasts)
     assert {row["segment"] for row in dicts(models.user_segments(spark, awkward_dir))} == {0, 1, 2, 3}
+
+
+def test_history_from_three_months_ago_still_counts_though_less(spark, tmp_path):
+    history = [
+        delivery(f"{category} {number}", 60 * number + 1440 * day, merchant_category=category)
+        for category, day in (("old", 0), ("recent", 80))
+        for number in range(240)
+    ]
+    data_dir = write_tables(tmp_path, tx_history=[*history, delivery("latest", 1440 * 100)])
+    weekly = dict(tuples(models.window_volume_forecast(spark, data_dir).groupBy("merchant_category").sum("forecast")))
+    assert weekly["old"] == pytest.approx(weekly["recent"] * 0.5 ** (80 / 56), rel=0.01) and weekly["old"] > 5
+
+
+def test_a_profile_has_the_mean_log_amount_and_the_share_before_six(spark, tmp_path):
+    charges = [stored("a", 0, "1"), stored("b", 0, "10", event_time=at(360) - TICK), stored("c", 360, "100")]
+    ignored = [stored("refund", 0, "-5"), stored("undated", 0, "7", event_time=None), stored("few", user_id="U2")]
+    profiles = models.user_segments(spark, write_tables(tmp_path, valid_transactions=charges + ignored))
+    assert_rows(profiles, [("U1", 3, math.log(10), 2 / 3, 0)])
+
+
+def test_fewer_cardholders_than_segments_get_one_each(spark, tmp_path):
+    charges = [stored(f"{amount}/{number}", amount=amount, user_id=amount) for amount in "19" for number in range(3)]
+    users = models.user_segments(spark, write_tables(tmp_path, valid_transactions=charges))
+    assert len({row["segment"] for row in dicts(users)}) == 2

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.clock import DAY, REPORT_PERIOD, instant, utc_date, utc_hour, window_start, window_starts
+from txrisk.functions.clock import DAY, REPORT_PERIOD, elapsed, instant, utc_date, utc_hour, window_start, window_starts
 from txrisk.functions.predicates import has
 from txrisk.operators.deliveries import first_deliveries
 from txrisk.storage import materialize
@@ -37,37 +37,42 @@ def _overall_volumes(past: DataFrame, end: int) -> DataFrame:
     return _with_seasons(periods.agg(F.zeroifnull(F.sum("actual")).alias("actual")))
 
 
+def _weighted() -> Column:
+    return F.sum(F.col("actual") * F.col("weight"))
+
+
 def _rhythm(overall: DataFrame, season: str) -> DataFrame:
-    """For each weekday or each hour, its number of past periods and their volume relative to the mean."""
-    seasons = overall.groupBy(season).agg(F.count("*").alias(f"{season}_periods"), F.avg("actual").alias("mean"))
-    return seasons.withColumn(f"{season}_factor", F.col("mean") / overall.select(F.avg("actual")).scalar()).drop("mean")
+    """For each weekday or each hour, the weight of its past periods and their volume relative to the mean."""
+    mean = _weighted() / F.sum("weight")
+    seasons = overall.groupBy(season).agg(F.sum("weight").alias(f"{season}_periods"), mean.alias("mean"))
+    return seasons.withColumn(f"{season}_factor", F.try_divide("mean", overall.select(mean).scalar())).drop("mean")
 
 
-def forecast_volumes(actuals: DataFrame, start: int, end: int, learn_days: int = 56) -> DataFrame:
+def forecast_volumes(actuals: DataFrame, start: int, end: int, half_life_days: float = 56) -> DataFrame:
     """A `forecast` beside the `actual` of every period from `start` to `end`, for categories seen before.
 
-    The forecast is the category's mean volume times a factor for the weekday and one for the time of day,
-    all learned from the `learn_days` before `start`. Small categories lean on the overall daily rhythm.
+    The forecast is the category's mean volume times a factor for the weekday and one for the time of day. All
+    are learned from the whole history before `start`, in which a period's weight halves every `half_life_days`.
+    Small categories lean on the overall daily rhythm.
     """
     actuals = materialize(actuals)
-    earlier = actuals.where(F.col("window_start") < instant(start))
-    past = earlier.where(F.col("window_start") >= instant(start - learn_days * DAY))
+    weight = F.pow(0.5, elapsed("window_start", instant(start)) / (half_life_days * DAY))
+    past = actuals.where(F.col("window_start") < instant(start)).withColumn("weight", weight)
 
-    overall = materialize(_overall_volumes(past, start))
-    by_hour = _with_seasons(past).groupBy("merchant_category", "hour").agg(F.sum("actual").alias("at_hour"))
-    by_category = past.groupBy("merchant_category").agg(F.sum("actual").alias("in_all"))
-    grid = earlier.select("merchant_category").distinct().select("*", _periods(instant(start), end))
+    overall = materialize(_overall_volumes(past, start).withColumn("weight", weight))
+    by_hour = _with_seasons(past).groupBy("merchant_category", "hour").agg(_weighted().alias("at_hour"))
+    by_category = past.groupBy("merchant_category").agg(_weighted().alias("in_all"))
+    grid = by_category.select("*", _periods(instant(start), end))
     known = (
         _with_seasons(grid)
-        .join(by_category, "merchant_category", "left")
         .join(by_hour, ["merchant_category", "hour"], "left")
         .join(actuals, ["merchant_category", "window_start"], "left")
         .join(_rhythm(overall, "weekday"), "weekday", "left")
         .join(_rhythm(overall, "hour"), "hour", "left")
-        .fillna({"in_all": 0, "at_hour": 0, "actual": 0, "weekday_factor": 1, "hour_factor": 1})
+        .fillna({"at_hour": 0, "actual": 0, "weekday_factor": 1, "hour_factor": 1})
     )
     trust = F.col("in_all") / (F.col("in_all") + _PRIOR_TRANSACTIONS)
-    shared = F.col("in_all") / max(overall.count(), 1) * F.col("hour_factor")
+    shared = F.col("in_all") / overall.select(F.sum("weight")).scalar() * F.col("hour_factor")
     own = F.coalesce(F.col("at_hour") / F.col("hour_periods"), shared)
     forecast = (trust * own + (1 - trust) * shared) * F.col("weekday_factor")
     return known.select("merchant_category", "window_start", "actual", forecast.alias("forecast"))

@@ -35,12 +35,16 @@ def _standardised(axis: Column, mean: float, spread: float) -> Column:
     return F.round((axis - mean) / spread, _DIGITS) if round(spread, _DIGITS) else F.lit(0.0)
 
 
-def with_segments(profiles: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
-    """Add `segment`: each profile's k-means cluster, with all three traits weighing the same."""
+def with_segments(profiles: DataFrame, segments: int = 4, seed: int = 1, max_steps: int = 100) -> DataFrame:
+    """Add `segment`: each profile's k-means cluster, with all three traits weighing the same.
+
+    The centres are moved until they settle, or for `max_steps`. Every profile gets its nearest either way.
+    """
     profiles = materialize(profiles)
     axes = [F.ln("transactions"), F.col("mean_log_amount"), F.col("night_share")]
     users, *moments = profiles.agg(F.count("*"), *(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
-    if not users:
+    if not users or not any(round(spread, _DIGITS) for _, spread in moments):
+        # Spark's k-means fails when all points are equal.
         return profiles.withColumn("segment", F.lit(0))
 
     point = array_to_vector(F.array(*(_standardised(axis, *moment) for axis, moment in zip(axes, moments))))
@@ -48,5 +52,5 @@ def with_segments(profiles: DataFrame, segments: int = 4, seed: int = 1) -> Data
     # The seeding samples per partition, so a rerun needs the same rows in the same places.
     tasks = max(_MIN_TASKS, math.ceil(users / _USERS_PER_TASK))
     arranged = points.repartition(tasks, "user_id").sortWithinPartitions("user_id")
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, predictionCol="segment").fit(arranged)
+    model = KMeans(k=segments, seed=seed, maxIter=max_steps, tol=5e-3, predictionCol="segment").fit(arranged)
     return model.transform(points).drop("features")
