@@ -5,6 +5,7 @@ because Spark combines rows before the shuffle; joins and ordered windows do not
 busy keys in a small sample. The sample only decides how work is divided: results never depend on it.
 """
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -39,7 +40,9 @@ def _expected_bytes(rows: DataFrame) -> int:
 
 def will_be_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size check lets it broadcast `rows` as the right side of a join."""
-    return _expected_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return _expected_bytes(rows) <= int(number) * 1024 ** "bkmgtp".index(unit)
 
 
 def _sample_busy_keys(rows: DataFrame, position: Column) -> list[Row]:
