@@ -1,7 +1,7 @@
 """Reading a finished Parquet table as a stream."""
 
+import json
 import math
-import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +12,11 @@ from txrisk.schemas import ARRIVAL_ORDER
 from txrisk.storage import SharedPath, all_or_nothing
 
 BATCH_BYTES_SETTING = "spark.txrisk.replay.batchBytes"
+# By default the file source passes over files that are a week older than the newest, such as restored ones.
+ANY_FILE_AGE = "365000d"
 
 _BATCH_BYTES_PER_CORE = 64 * 2**20
-# Landing and the detector look up all earlier ids once per batch. Beyond this number, batches grow
-# instead of multiplying, which keeps the cost of a replay linear in its size.
-_MAX_BATCHES = 16
+_LOG_ENTRY = {"action": "add", "isDir": False, "blockReplication": 1, "blockSize": 0}
 # Later than any date that a message can name.
 _END_OF_TIME = 10_000 * 366 * DAY
 
@@ -29,7 +29,7 @@ def is_end_mark() -> Column:
     return F.col("message_id").isNull()
 
 
-def _end_mark(spark: SparkSession) -> DataFrame:
+def end_mark_row(spark: SparkSession) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(instant(_END_OF_TIME).alias("arrived_at"))
 
 
@@ -41,14 +41,15 @@ def _batch_bytes(spark: SparkSession) -> int:
 def batches_needed(spark: SparkSession, *paths: str) -> int:
     """Into how many micro-batches to cut these tables if they are replayed together."""
     size = sum(SharedPath(spark, path).size() for path in paths)
-    return min(max(1, math.ceil(size / _batch_bytes(spark))), _MAX_BATCHES)
+    return max(1, math.ceil(size / _batch_bytes(spark)))
 
 
 def read_in_place(spark: SparkSession, path: str, schema: T.StructType, **options: int | bool) -> DataFrame:
     """A Parquet file or folder as a stream, with `options` of Spark's file source."""
     # The file source takes a plain path for a folder. As a pattern it may also name a single file.
     table = SharedPath(spark, path)
-    return spark.readStream.schema(schema).options(**options).parquet((table.parent / f"{{{table.name}}}").path)
+    reader = spark.readStream.schema(schema).options(maxFileAge=ANY_FILE_AGE, **options)
+    return reader.parquet((table.parent / f"{{{table.name}}}").path)
 
 
 def stream_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -57,11 +58,18 @@ def stream_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 
 def _write_in_arrival_order(rows: DataFrame, files: int, folder: SharedPath) -> None:
-    """The file source reads by modification time, so each range of arrivals gets a later one."""
-    rows.repartitionByRange(files, *ARRIVAL_ORDER, "_copy").drop("_copy").write.parquet(folder.path)
-    parts = sorted(folder.glob("part-*"), key=lambda part: int(part.name.split("-")[1]))
-    for second, part in enumerate(parts, start=int(time.time()) - len(parts)):
-        part.set_modified(second * 1000)
+    """Write consecutive ranges of arrivals, and list them in the log that Spark's file sink would keep.
+
+    The file source takes its order from such a log, so nothing depends on the files' own modification times.
+    """
+    with all_or_nothing(folder) as staging:
+        rows.repartitionByRange(files, *ARRIVAL_ORDER, "_copy").drop("_copy").write.parquet(staging.path)
+        parts, home = sorted(staging.glob("part-*"), key=lambda part: int(part.name.split("-")[1])), folder.uri
+        entries = (
+            json.dumps({"path": f"{home}/{part.name}", "size": part.size(), "modificationTime": place, **_LOG_ENTRY})
+            for place, part in enumerate(parts)
+        )
+        (staging / "_spark_metadata" / "0").write_bytes("\n".join(["v1", *entries]).encode())
 
 
 def replay(
@@ -72,28 +80,18 @@ def replay(
     batches: int | None = None,
     end_mark: bool = False,
 ) -> DataFrame:
-    """The table as a stream whose micro-batches follow one another in arrival order.
+    """The table as a stream of bounded micro-batches that follow one another in arrival order.
 
-    A table that fits into one batch is read in place. A larger one is first copied to `folder` as
-    consecutive ranges of arrivals, one file per core and batch. Pass the same `folder` to resume a job:
-    what it holds is used again. With `end_mark`, the last batch includes the row of `is_end_mark`.
+    It is first copied to `folder`, one file per core and batch. Pass the same `folder` to resume a job: what
+    it holds is used again. With `end_mark`, the last batch includes the row of `is_end_mark`.
     """
     prepared = SharedPath(spark, folder)
     batches = batches or batches_needed(spark, path)
     if not prepared.exists():
-        with all_or_nothing(prepared) as staging:
-            staging.make_folder()
-            if batches > 1:
-                # The position in the file lets copies of one record, which tie in arrival order, be split.
-                rows = spark.read.schema(schema).parquet(path).withColumn("_copy", F.col("_metadata.row_index"))
-                if end_mark:
-                    rows = rows.unionByName(_end_mark(spark), allowMissingColumns=True)
-                _write_in_arrival_order(rows, batches * spark.sparkContext.defaultParallelism, staging / "ordered")
-            elif end_mark:
-                _end_mark(spark).write.parquet((staging / "end").path)
-
-    if files := len(prepared.glob("ordered/part-*")):
-        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", math.ceil(files / batches))
-        return reader.parquet((prepared / "ordered").path)
-    stream = read_in_place(spark, path, schema)
-    return stream.unionByName(read_in_place(spark, (prepared / "end").path, schema)) if end_mark else stream
+        # The position in the file lets copies of one record, which tie in arrival order, be split.
+        rows = spark.read.schema(schema).parquet(path).withColumn("_copy", F.col("_metadata.row_index"))
+        if end_mark:
+            rows = rows.unionByName(end_mark_row(spark), allowMissingColumns=True)
+        _write_in_arrival_order(rows, batches * spark.sparkContext.defaultParallelism, prepared)
+    files_per_batch = max(1, math.ceil(len(prepared.glob("part-*")) / batches))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(prepared.path)

@@ -1,5 +1,6 @@
 """Folders on the cluster's shared file system: scratch space and all-or-nothing writes."""
 
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -7,6 +8,7 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.session import session_defaults
@@ -33,6 +35,10 @@ class SharedPath:
     def parent(self) -> "SharedPath":
         return SharedPath(self.spark, self._file_system.makeQualified(self._handle).getParent().toString())
 
+    @property
+    def uri(self) -> str:
+        return self._file_system.makeQualified(self._handle).toUri().toString()
+
     def _hadoop_class(self, name: str):
         return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
 
@@ -72,12 +78,6 @@ class SharedPath:
         with closing(self._file_system.create(self._handle, False)) as stream:
             stream.write(contents)
 
-    def set_modified(self, epoch_millis: int) -> None:
-        """Set the modification time, and fail on file systems that silently ignore the request."""
-        self._file_system.setTimes(self._handle, epoch_millis, -1)
-        if self._file_system.getFileStatus(self._handle).getModificationTime() != epoch_millis:
-            raise OSError(f"the file system of {self.path} does not keep modification times")
-
     def move_to(self, target: "SharedPath", replace: bool = False) -> None:
         """Rename to `target`, which must not exist unless it is a file and `replace` is given."""
         file_system = self._file_system
@@ -128,6 +128,28 @@ def all_or_nothing(target: SharedPath) -> Iterator[OwnFolder]:
         staging.move_to(target)
 
 
+@dataclass(frozen=True)
+class Note:
+    """A few values in a JSON file, which its one writer replaces as a whole."""
+
+    file: SharedPath
+
+    def read(self, attempts: int = 3) -> dict:
+        """The values; none if nothing was written yet."""
+        try:
+            return json.loads(self.file.read_bytes()) if self.file.exists() else {}
+        except Py4JJavaError:
+            # Some file systems replace a file in two steps, and a reader can come between them.
+            if attempts == 1:
+                raise
+            return self.read(attempts - 1)
+
+    def write(self, **values: object) -> None:
+        with staging_folder(self.file.parent) as staging:
+            (staging / "note").write_bytes(json.dumps(values).encode())
+            (staging / "note").move_to(self.file, replace=True)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder under `spark.checkpoint.dir`, which every executor can reach."""
     context = spark.sparkContext
@@ -155,6 +177,10 @@ class ScratchTable:
         self._folder.remove_at_exit()
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
 
+    def append(self, rows: DataFrame) -> None:
+        rows.write.parquet(self._folder.path, mode="append")
+        self.rows = rows.sparkSession.read.schema(self.rows.schema).parquet(self._folder.path)
+
     def remove(self) -> None:
         self._folder.remove()
 

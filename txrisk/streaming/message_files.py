@@ -10,6 +10,7 @@ from txrisk.operators.messages import parse_payloads, why_undecodable
 from txrisk.policy import DEFAULT_POLICY, Policy
 from txrisk.schemas import DECODED, TEXT, schema
 from txrisk.sinks.batches import BatchFolders
+from txrisk.sources.replay import ANY_FILE_AGE
 from txrisk.streaming.run import MicroBatch, StreamRun
 
 _LINE = schema(value=TEXT, arrival_date=T.DateType())
@@ -27,7 +28,8 @@ class MessageFileLoader:
 
     def start(self, run: StreamRun, files_per_batch: int = 10_000) -> StreamingQuery:
         """Take the files that no earlier run with the same checkpoint has taken, however old they are."""
-        reader = self._spark.readStream.schema(_LINE).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_FILE_AGE}
+        reader = self._spark.readStream.schema(_LINE).options(**options)
         lines = reader.text(self._dump_dir).selectExpr("arrival_date", "value AS payload", "_metadata.file_name")
 
         def load(batch: MicroBatch) -> None:
