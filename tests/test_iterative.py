@@ -5,9 +5,12 @@ import random
 import pytest
 
 from tests import by_hand
-from tests.builders import TICK, at, delivery, table_rows, write_tables
-from tests.compare import assert_rows
+from tests.builders import TICK, at, delivery, frame, table_rows, write_tables
+from tests.compare import assert_rows, column
+from txrisk.functions.clock import MINUTE
+from txrisk.operators.journeys import with_trips
 from txrisk.plans.catalog import QUERIES
+from txrisk.schemas import HISTORY
 
 _BY_HAND = {
     "travel_decline_replay": lambda history, _: by_hand.declined(history),
@@ -55,6 +58,13 @@ def test_declines_along_long_overlapping_stays(spark, as_if_large, tmp_path):
     assert len(check(spark, "travel_decline_replay", write_tables(tmp_path, tx_history=history))) > 200
 
 
+def test_a_cardholder_is_cut_into_trips_just_at_pauses_above_the_limit(spark):
+    times = [at(0), at(10), at(19), at(29), at(39) + TICK, at(40), at(900)]
+    payments = frame(spark, [delivery("t", event_time=time) for time in times], HISTORY)
+    trips = with_trips(payments.selectExpr("*", "unix_micros(event_time) AS at"), 10 * MINUTE)
+    assert column(trips.groupBy("trip").count(), "count") == [1, 2, 4]
+
+
 def _chain(users: list[str]) -> list[dict]:
     """Charges that link each of the users to the next."""
     return [

@@ -10,9 +10,10 @@ from txrisk.functions.clock import SECOND, elapsed, window_start
 from txrisk.functions.predicates import has
 from txrisk.operators.deliveries import first_deliveries
 from txrisk.operators.running import max_before, min_before, with_running
+from txrisk.operators.skew import Salted
 from txrisk.operators.travel_pairs import travel_pairs
 from txrisk.policy import DEFAULT_POLICY, Policy
-from txrisk.storage import materialize
+from txrisk.storage import ScratchTable, materialize
 
 _JOURNEY_ORDER = ["event_time", "message_id"]
 
@@ -43,35 +44,49 @@ def corridors(history: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     )
 
 
+def with_trips(payments: DataFrame, limit: int) -> DataFrame:
+    """Add `trip`, which names the cardholder's run of payments without a pause above `limit`.
+
+    No such pause fits into a slot of that length, so only one row per cardholder and slot is put in order.
+    """
+    slotted = payments.withColumn("slot", window_start("event_time", limit))
+    slots = slotted.groupBy("user_id", "slot").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    goes_on = F.col("first") - F.lag("last").over(in_order) <= limit
+    starts = slots.withColumn("start", F.when(goes_on, None).otherwise(F.col("first")))
+    trip = F.struct("user_id", F.max("start").over(in_order).alias("start")).alias("trip")
+    return Salted(slotted, ["user_id", "slot"], "message_id").join(starts.select("user_id", "slot", trip)).drop("slot")
+
+
 def _stay_ends(payments: DataFrame, limit: int) -> DataFrame:
-    """When each stay ends: a run of one cardholder's payments in one country, at most `limit` apart."""
-    slots = payments.groupBy("user_id", "location", window_start("event_time", limit)).agg(
+    """When each stay ends: a run of a trip's payments in one country, at most `limit` apart."""
+    slots = payments.groupBy("trip", "location", window_start("event_time", limit)).agg(
         F.min("at").alias("first"), F.max("at").alias("ended")
     )
-    resumed = F.lead("first").over(Window.partitionBy("user_id", "location").orderBy("first"))
+    resumed = F.lead("first").over(Window.partitionBy("trip", "location").orderBy("first"))
     ends = slots.withColumn("pause", resumed - F.col("ended")).where(~has("pause") | (F.col("pause") > limit))
-    return ends.select("user_id", "location", "ended")
+    return ends.select("trip", "location", "ended")
 
 
 def _handovers(payments: DataFrame, limit: int) -> DataFrame:
     """Each stay with its `heir`, the first payment that it no longer blocks.
 
-    A cardholder's very first payment is the heir in a row of its own, which has no stay.
+    A trip's very first payment is the heir in a row of its own, which has no stay.
     """
     payment = F.struct("at", "message_id", "location")
     releases = materialize(_stay_ends(payments, limit)).withColumn("at", F.col("ended") + limit)
-    timeline = payments.select("user_id", "at", "message_id", "location").unionByName(
+    timeline = payments.select("trip", "at", "message_id", "location").unionByName(
         releases, allowMissingColumns=True
     )
     backwards = [-F.col("at"), "message_id"]
-    stays = with_running(timeline, ["user_id"], backwards, heir=min_before(F.when(has("message_id"), payment)))
-    openings = payments.groupBy("user_id").agg(F.min(payment).alias("heir"))
-    handed_over = stays.where(has("ended", "heir")).select("user_id", "location", "ended", "heir")
+    stays = with_running(timeline, ["trip"], backwards, heir=min_before(F.when(has("message_id"), payment)))
+    openings = payments.groupBy("trip").agg(F.min(payment).alias("heir"))
+    handed_over = stays.where(has("ended", "heir")).select("trip", "location", "ended", "heir")
     return handed_over.unionByName(openings, allowMissingColumns=True)
 
 
 def _accepted_moves(handovers: DataFrame) -> DataFrame:
-    """Follow each cardholder from their first payment to its stay's heir, to that one's heir, and so on."""
+    """Follow each trip from its first payment to its stay's heir, to that one's heir, and so on."""
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         here = since = None
@@ -84,8 +99,8 @@ def _accepted_moves(handovers: DataFrame) -> DataFrame:
                     here, since = location, at
             yield batch.filter(pa.array(taken, pa.bool_()))
 
-    flat = handovers.select("user_id", F.col("location").alias("left"), "ended", "heir.*")
-    ordered = flat.repartition("user_id").sortWithinPartitions("user_id", "ended")
+    flat = handovers.select("trip", F.col("location").alias("left"), "ended", "heir.*")
+    ordered = flat.repartition("trip").sortWithinPartitions("trip", "ended")
     return ordered.mapInArrow(follow, flat.schema).drop("left", "ended")
 
 
@@ -95,19 +110,19 @@ def declined_payments(history: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
     Each decision rests on the one before, but little of that is truly sequential. A payment with no
     other country nearby is accepted and blocks nothing. And once one payment of a stay is accepted, so
     is the rest of that stay, while all others are declined until it has been over for the travel limit.
-    Only the step from stay to stay is walked in order, and a cardholder has at most one stay per country
-    and travel limit, however many payments they make.
+    Only the step from stay to stay is walked in order, and only within a trip: after a longer pause than the
+    limit every payment is accepted. So the trips of a busy cardholder spread over all tasks.
     """
     journeys = materialize(_journeys(history))
-    contested = materialize(
-        travel_pairs(journeys, policy).select(*journeys.columns, F.unix_micros("event_time").alias("at"))
-    )
+    timed = travel_pairs(journeys, policy).select(*journeys.columns, F.unix_micros("event_time").alias("at"))
+    with ScratchTable(timed) as near_others:
+        contested = materialize(with_trips(near_others, policy.travel_span))
     moves = materialize(_accepted_moves(_handovers(contested, policy.travel_span)))
 
     is_payment = has("transaction_id")
     positioned = with_running(
         contested.unionByName(moves, allowMissingColumns=True),
-        ["user_id"],
+        ["trip"],
         ["at", "message_id", is_payment],
         position=max_before(F.when(~is_payment, F.struct("at", "message_id", "location"))),
     )

@@ -1,6 +1,6 @@
 """Cardholders linked by identical high-value charges: same amount, shop type, country and window."""
 
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,8 @@ from txrisk.operators.components import connected_components
 from txrisk.operators.deliveries import CONTENTS, first_deliveries, verdicts
 from txrisk.operators.skew import Salted
 from txrisk.policy import DEFAULT_POLICY, Policy
-from txrisk.storage import materialize
+from txrisk.session import cached
+from txrisk.storage import ScratchTable, materialize
 
 
 def shared_charges(history: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -49,23 +50,24 @@ def confirmed_users(history: DataFrame, labels: DataFrame, min_frauds: int = 2)
 def distances(charges: DataFrame, origins: DataFrame) -> DataFrame:
     """For each cardholder of `shared_charges`, the `hops` to the nearest of `origins`, and who that is.
 
-    A breadth-first search from all origins at once, without a limit on its depth. Links go both ways, so
-    only the last two frontiers can be met again.
+    A breadth-first search from all origins at once, without a limit on its depth. A charge that was crossed
+    is dropped, so each hop reads only the links that lead further.
     """
-    by_user = Salted(charges, ["user_id"], "charge")
-    by_charge = Salted(charges, ["charge"], "user_id")
-    linked = charges.select("user_id").distinct()
     nearest = F.min("nearest_user_id").alias("nearest_user_id")
-
+    linked = charges.select("user_id").distinct()
     start = linked.join(origins, "user_id", "left_semi").withColumn("nearest_user_id", F.col("user_id"))
-    frontiers = [materialize(start)]
-    while not frontiers[-1].isEmpty():
-        touched = by_user.join(frontiers[-1]).groupBy("charge").agg(nearest)
-        reached = by_charge.join(touched).groupBy("user_id").agg(nearest)
-        known = reduce(DataFrame.unionByName, frontiers[-2:])
-        frontiers.append(materialize(reached.join(known, "user_id", "left_anti")))
+    found = ScratchTable(start.withColumn("hops", F.lit(0)))
+    links = ScratchTable(Salted(charges.drop("hub"), ["user_id"], "charge").join(found.rows.drop("hops"), "left"))
 
-    found = reduce(
-        DataFrame.unionByName, (frontier.withColumn("hops", F.lit(hops)) for hops, frontier in enumerate(frontiers))
-    )
-    return linked.join(found, "user_id", "left").select("user_id", "hops", "nearest_user_id")
+    for hops in count(1):
+        crossed = links.rows.where(has("nearest_user_id")).groupBy("charge").agg(nearest)
+        unreached = links.rows.where(~has("nearest_user_id")).drop("nearest_user_id")
+        by_charge = Salted(unreached, ["charge"], "user_id")
+        with cached(by_charge.join(crossed).groupBy("user_id").agg(nearest)) as frontier:
+            if not frontier.count():
+                break
+            found.append(frontier.withColumn("hops", F.lit(hops)))
+            ahead = Salted(by_charge.join(crossed, "left_anti"), ["user_id"], "charge", like=unreached)
+            links = links.replaced_by(ahead.join(frontier, "left"))
+    links.remove()
+    return linked.join(found.rows, "user_id", "left").select("user_id", "hops", "nearest_user_id")
