@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,7 +16,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from txrisk.sources.tables import TABLES, table_path
-from txrisk.streaming.run import StreamRun
+from txrisk.streaming.memory import Memory
+from txrisk.streaming.run import MicroBatch, StreamRun
 
 START = datetime(2026, 3, 8, 0, 0, tzinfo=UTC)
 TICK = timedelta(microseconds=1)
@@ -100,8 +102,25 @@ class Feed:
 
 def remembered(spark: SparkSession, run: StreamRun) -> list[str]:
     """The ids that a stopped job has kept for its next batch."""
-    newest = max(Path(run.checkpoint).glob("memory/batch-*"))
-    return sorted(row.transaction_id for row in spark.read.parquet(str(newest)).select("transaction_id").collect())
+    newest = max(int(folder.name.removeprefix("batch-")) for folder in Path(run.checkpoint).glob("memory/batch-*"))
+    kept = Memory(spark, run, T.StructType().add("transaction_id", "string")).recall(MicroBatch(newest + 1, None, 0))
+    return sorted(row.transaction_id for row in kept.dropna().collect())
+
+
+@contextmanager
+def spark_work(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """After the block: how many `jobs` Spark ran in it, and how many rows they `read` from and `wrote` to files."""
+    context, work = spark.sparkContext._jsc.sc(), SimpleNamespace(read=0, wrote=0)
+    scheduler = context.dagScheduler()
+    first_job = scheduler.numTotalJobs()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first_job, scheduler.numTotalJobs())
+    known = filter(None, map(spark.sparkContext.statusTracker().getJobInfo, jobs))
+    for stage in map(context.statusStore().lastStageAttempt, {stage for job in known for stage in job.stageIds}):
+        work.read += stage.inputRecords()
+        work.wrote += stage.outputRecords()
+    work.jobs = len(jobs)
 
 
 @contextmanager

@@ -25,6 +25,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(folder / "scratch"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            # Tests that count rows read and written look up past stages.
+            "spark.ui.retainedStages": "100000",
         },
     )
     session.sparkContext.setLogLevel("OFF")

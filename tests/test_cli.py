@@ -2,12 +2,14 @@
 
 import pytest
 
-from tests.builders import Feed, delivery, raw_record, record, stored, write_tables
-from tests.compare import assert_rows, column
+from tests.builders import Feed, at, delivery, raw_record, record, stored, write_tables
+from tests.compare import assert_rows, column, tuples
 from txrisk.cli import main
+from txrisk.operators.messages import decode_payments
 from txrisk.plans.catalog import QUERIES
-from txrisk.schemas import RECORD
+from txrisk.schemas import ALERT_FIELDS, RECORD
 from txrisk.sinks.database import trial_database
+from txrisk.sources.topics import FolderTopic
 
 _LONG_ID = "long-" * 40
 
@@ -29,7 +31,7 @@ def test_detect_land_and_reconcile(spark, txrisk, tmp_path):
     assert _LONG_ID in txrisk(f"tail {source} --checkpoint @c0")
     outputs = "--alerts @alerts --valid @valid --console --log @log"
     assert _LONG_ID in txrisk(f"detect {source} --checkpoint @c1 --amount-limit 250 {outputs}")
-    assert "|0    |3 " in txrisk("health --log @log --source @in")
+    assert "|0    |3 " in txrisk("health --log @log --source @in --checkpoint @c1")
 
     assert "create it first" in txrisk("land valid --warehouse @tables --check-only", status=1)
     txrisk("init --warehouse @tables")
@@ -52,6 +54,34 @@ def test_a_monitor_resumes_where_it_stopped(spark, txrisk, tmp_path, monitor):
     assert "Peru" in txrisk(line)
 
 
+def test_the_console_shows_every_message_unless_asked_for_fewer(spark, txrisk, tmp_path):
+    write_tables(tmp_path / "data", tx_messages=[raw_record(f"message {number}") for number in range(5000)])
+    assert txrisk("tail --source @data/tx_messages.parquet --start earliest --checkpoint @c").count("message ") == 5000
+    assert txrisk("query tail_raw_topic --data @data").count("message ") == 5000
+    assert txrisk("query tail_raw_topic --data @data --show 7").count("message ") == 7
+
+
+def test_finishing_the_detector_raises_the_alert_that_waited(spark, txrisk, tmp_path):
+    messages = [record("a", 600, user_id="U2", arrived_at=at(0)), record("a", 1), record("b", 2, "Peru")]
+    data_dir = write_tables(tmp_path / "data", tx_messages=messages)
+    line = "detect --source @data/tx_messages.parquet --start earliest --checkpoint @c --alerts @alerts --valid @valid"
+
+    def alerts():
+        return decode_payments(FolderTopic(spark, str(tmp_path / "alerts")).read(), ALERT_FIELDS).select(*ALERT_FIELDS)
+
+    txrisk(line)
+    assert column(alerts(), "transaction_id") == ["b"]
+    txrisk(f"{line} --finish")
+    assert_rows(alerts(), tuples(QUERIES["detect_fraud_job"](spark, data_dir).where("route = 'alert'").drop("route")))
+    assert "was finished" in txrisk(line, status=1)
+
+
+@pytest.mark.parametrize(("monitor", "held_back"), [("strict-release", "U2"), ("travel-windows", "U1")])
+def test_finishing_a_monitor_closes_its_last_windows(spark, txrisk, tmp_path, monitor, held_back):
+    Feed(spark, tmp_path / "in", RECORD).send(record("a"), record("b", 1, "Peru"), record("c", user_id="U2"))
+    assert held_back in txrisk(f"watch {monitor} --source @in --start earliest --checkpoint @c --output @out --finish")
+
+
 def test_batch_jobs_on_a_database(spark, txrisk, tmp_path):
     landed = {"valid_transactions": [stored("a", 0), stored("b", 400)], "fraud_transactions": [stored("b", 400)]}
     write_tables(tmp_path / "data", tx_history=[delivery("lost")], **landed)

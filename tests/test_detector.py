@@ -1,9 +1,11 @@
 """The detector batch by batch. It is stopped and resumed from its checkpoint between any two batches."""
 
+import threading
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import TICK, Feed, at, raw_record, record, remembered
+from tests.builders import TICK, Feed, at, raw_record, record, remembered, spark_work
 from tests.compare import column, dicts, tuples
 from txrisk.jobs.drills import crash_and_resume
 from txrisk.operators.messages import decode_payments
@@ -13,6 +15,7 @@ from txrisk.schemas import ALERT_FIELDS, RECORD
 from txrisk.sources.topics import FolderTopic
 from txrisk.storage import SharedPath
 from txrisk.streaming.detector import start_detector, start_high_value_alerts
+from txrisk.streaming.memory import Memory
 from txrisk.streaming.run import StreamRun, wait_for
 
 
@@ -77,6 +80,31 @@ def test_a_batch_that_wrote_only_some_of_its_outputs_is_completed(job, monkeypat
     assert column(decode_payments(job.valid.read()), "transaction_id") == ["b"]
 
 
+def test_high_value_alerts_are_out_before_the_travel_rule_takes_its_first_step(job, monkeypatch):
+    published, publish, recall = threading.Event(), job.alerts.publish, Memory.recall
+
+    def held_up(*arguments):
+        assert published.wait(timeout=120) and job.raised() == [("a", HIGH_VALUE, 6000)]
+        return recall(*arguments)
+
+    monkeypatch.setattr(job.alerts, "publish", lambda *batch: (publish(*batch), published.set()))
+    monkeypatch.setattr(Memory, "recall", held_up)
+    assert len(job.detect(record("a", amount=6000), record("b", 1, "Peru"))) == 3
+
+
+def test_a_batch_neither_reads_past_alerts_nor_rewrites_remembered_rows(spark, job):
+    job.detect(*(record(f"old {number}", user_id=None, amount=6000) for number in range(3000)))
+    job.feed.send(record("old 5", amount=7000, user_id=None), record("new", amount=7000, user_id=None))
+    with spark_work(spark) as work:
+        wait_for(start_detector(job.feed.stream, job.alerts, job.valid, job.run))
+    assert work.read < 100 and len(job.raised()) == 3001
+
+    job.detect(*(record(f"open {number}", 1) for number in range(3000)))
+    with spark_work(spark) as work:
+        job.detect(record("one more", 2))
+    assert work.wrote == 2 and len(remembered(spark, job.run)) == 3001
+
+
 def test_a_new_checkpoint_cannot_write_into_old_outputs(job, tmp_path):
     job.detect(record("a", amount=6000))
     job.run = StreamRun(str(tmp_path / "new"))

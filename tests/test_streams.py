@@ -1,16 +1,23 @@
 """When streaming jobs emit and what they forget. Each is resumed from its checkpoint for every batch."""
 
+import math
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import TICK, Feed, at, delivery, frame, record, remembered, settings
+from tests.builders import TICK, Feed, at, delivery, frame, record, remembered, settings, spark_work, stored
 from tests.compare import assert_rows, column, tuples
 from txrisk.functions.clock import MINUTE
-from txrisk.schemas import DELIVERY, HISTORY, RECORD
+from txrisk.jobs.drills import crash_and_resume
+from txrisk.operators.reconcile import landed_rows
+from txrisk.schemas import COUNT, DELIVERY, FRAUD_TABLE, HISTORY, RECORD, VALID_TABLE, schema
 from txrisk.sinks.batches import BatchFolders, KeyedTable
-from txrisk.sources.replay import replay
-from txrisk.streaming import live_tables, recalls, retries, travel_pairs, windows
-from txrisk.streaming.run import StreamRun, wait_for
+from txrisk.sources.replay import BATCH_BYTES_SETTING, batches_needed, replay
+from txrisk.sources.tables import table_path
+from txrisk.streaming import live_tables, monitors, recalls, retries, travel_pairs, users, windows
+from txrisk.streaming.memory import Memory
+from txrisk.streaming.run import MicroBatch, StreamRun, wait_for
 
 
 @pytest.fixture
@@ -55,7 +62,8 @@ def test_a_pair_is_alerted_in_the_batch_that_completes_it(spark, feed, run, outp
     assert step(delivery("a", 0), delivery("other", 40, user_id="U2")) == []
     assert step(delivery("b", 10, "Peru", arrived_at=at(40))) == ["a", "b"]
     assert step(delivery("c", 20, "India", arrived_at=at(45))) == ["c"]
-    assert remembered(spark, run) == ["b", "c", "other"]
+    assert step(delivery("d", 20, "UK", arrived_at=at(50)), delivery("e", 51, None)) == ["d"]
+    assert remembered(spark, run) == ["b", "c", "d", "other"]
 
 
 def test_a_payment_is_released_only_when_no_conflict_can_come(spark, feed, run, output, tmp_path):
@@ -89,7 +97,9 @@ def test_every_retry_renews_the_silence(spark, feed, run, output):
 
     assert step(delivery("a", 0), delivery("b", 0), delivery("c", 0), delivery("a", 30)) == ["a", "b", "c"]
     assert step(delivery("b", 31), delivery("a", 60), delivery(None, 60), delivery(None, 60)) == ["b", None, None]
-    assert remembered(spark, run) == ["a", "b"]
+    state = spark.read.format("statestore").load(f"{run.checkpoint}/progress")
+    assert column(state.select("key.transaction_id").distinct(), "transaction_id") == ["a", "b"]
+    assert step(delivery("far out of order", -900), delivery("a", 61)) == ["far out of order"]
 
 
 def test_an_alert_is_matched_once_the_slower_topic_has_caught_up(spark, run, tmp_path):
@@ -108,6 +118,64 @@ def test_an_alert_is_matched_once_the_slower_topic_has_caught_up(spark, run, tmp
     assert remembered(spark, run) == ["newest alert", "newest valid"]
 
 
+def test_a_backlog_is_neither_read_nor_rewritten_while_one_topic_is_silent(spark, run, tmp_path):
+    alerts, valid = (Feed(spark, tmp_path / name, RECORD) for name in ("alerts", "valid"))
+    output = BatchFolders(spark, str(tmp_path / "out"), recalls.RECALL)
+    for day, size in enumerate((2000, 10)):
+        valid.send(*(record(f"t{number}", 1440 * day) for number in range(size)))
+        with spark_work(spark) as work:
+            wait_for(recalls.start_recalls(alerts.stream, valid.stream, output, run))
+    assert work.wrote == 10 and work.read < 100
+
+    alerts.send(record("t7", 5), record("newest", 9000))
+    wait_for(recalls.start_recalls(alerts.stream, valid.stream, output, run))
+    assert tuples(output.read().select("transaction_id", "match_count")) == [("t7", 1)]
+
+
+def test_memory_keeps_few_parts_and_returns_each_row_until_it_expires(spark, run, monkeypatch):
+    monkeypatch.setattr("txrisk.streaming.memory._MERGED_AT", 2)
+    memory, kept = Memory(spark, run, schema(added=COUNT)), {}
+    for number, clock in enumerate([0, 1, 2, 3, 6, 2, 2, 7, 8, 99, 99]):
+        batch = MicroBatch(number, None, 0)
+        assert column(memory.recall(batch), "added") == list(kept)
+        assert column(memory.expiring(batch, clock), "added") == [added for added in kept if kept[added] < clock]
+        memory.add(batch, spark.range(number, number + 1).selectExpr("id AS added", "id + 4 AS until"), clock)
+        kept = {added: until for added, until in (kept | {number: number + 4}).items() if until >= clock}
+    assert len(list(Path(run.checkpoint).glob("memory/batch-*"))) == 2
+
+
+def test_a_burst_is_reported_once_when_its_window_closes_and_is_then_forgotten(spark, feed, run, tmp_path):
+    def step(*rows: dict) -> list[tuple]:
+        feed.send(*rows)
+        return tuples(monitors.bursts(feed.stream, str(tmp_path / "out"), run).result())
+
+    assert step(*(delivery(name, minute) for minute, name in enumerate("aabcde", 2))) == []
+    burst = [("U1", at(0), at(10), 5, at(2), at(7))]
+    assert step(delivery(None, 41)) == step(delivery(None, 500)) == burst
+    for operator in range(2):
+        assert spark.read.format("statestore").load(f"{run.checkpoint}/progress", operatorId=operator).isEmpty()
+
+
+def test_running_totals_count_no_row_twice_after_a_crash(spark, run, tmp_path):
+    valid, fraud = Feed(spark, tmp_path / "valid", VALID_TABLE), Feed(spark, tmp_path / "fraud", FRAUD_TABLE)
+    totals = live_tables.category_totals(landed_rows(valid.stream, fraud.stream))
+
+    def start(run: StreamRun) -> monitors.Monitor:
+        return monitors.kept_current(totals, live_tables.TOTALS_KEY, str(tmp_path / "table"), run)
+
+    valid.send(stored("a", 1, "30"), stored("b", 400, "5"))
+    assert crash_and_resume(lambda run: start(run).query, run.checkpoint)
+    fraud.send(stored("late", 2, "10"))
+    assert_rows(start(run).result(), [(at(0), "Fuel", 1, 30.0, 1, 10.0, 25.0), (at(360), "Fuel", 1, 5.0, 0, 0.0, 0.0)])
+
+
+def test_a_watchlist_hit_is_written_by_the_batch_that_reads_it(spark, feed, run, output):
+    for name in "ab":
+        feed.send(delivery(name), delivery("unlisted", user_id="u1"))
+        wait_for(users.start_watchlist_hits(feed.stream, spark.sql("SELECT 'U1' AS user_id"), output, run))
+        assert latest(output) == [name]
+
+
 def test_a_late_payment_does_not_replace_the_last_known_country(spark, feed, run, tmp_path):
     last_seen = live_tables.last_seen(feed.stream)
     for rows in ([delivery("new", 50), delivery("other", 50, user_id="U2")], [delivery("old", 1, "Peru")]):
@@ -127,6 +195,12 @@ def test_a_table_of_many_files_is_replayed_in_arrival_order(spark, run, tmp_path
     assert [key for batch in seen for key in sorted(batch)] == sorted((r["arrived_at"], r["message_id"]) for r in rows)
 
 
+def test_batches_of_a_replay_multiply_with_the_table(spark, awkward_dir):
+    path = table_path(awkward_dir, "tx_messages")
+    with settings(spark, {BATCH_BYTES_SETTING: "100"}):
+        assert batches_needed(spark, path) == math.ceil(Path(path).stat().st_size / 100) > 100
+
+
 def test_one_failing_job_stops_the_others(feed, run, tmp_path):
     feed.send(delivery("a"))
     endless = StreamRun(str(tmp_path / "endless"), every="1 second").each_batch(feed.stream, lambda batch: None)

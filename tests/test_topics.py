@@ -1,14 +1,18 @@
-"""Topics. No broker is involved: for Kafka, only the options and the mapping of its rows are tested."""
+"""Topics. No broker is involved: for Kafka, stand-ins take the place of its reader and writer."""
 
 import os
+import time
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.builders import frame, raw_record, write_tables
-from tests.compare import column
+from tests.builders import Feed, at, frame, raw_record, write_tables
+from tests.compare import assert_rows, column
+from txrisk.jobs.drills import crash_and_resume
 from txrisk.schemas import RECORD
 from txrisk.sources.tables import table_path
 from txrisk.sources.topics import from_kafka_rows, open_topic
+from txrisk.streaming.health import backlog
 from txrisk.streaming.monitors import appended
 from txrisk.streaming.run import StreamRun, wait_for
 
@@ -50,3 +54,69 @@ def test_kafka_rows_get_distinct_ids(spark):
     records = from_kafka_rows(rows)
     assert records.schema.simpleString() == RECORD.simpleString()
     assert len(set(column(records, "message_id"))) == 12
+
+
+def test_a_restored_month_old_file_is_read_after_a_restart(spark, tmp_path):
+    feed, run = Feed(spark, tmp_path / "topic", RECORD), StreamRun(str(tmp_path / "checkpoint"))
+    for days in (0, 30, 1):
+        before = set(feed.folder.iterdir())
+        feed.send(raw_record(f"{days} days old"))
+        (file,) = set(feed.folder.iterdir()) - before
+        os.utime(file, (time.time() - days * 86_400,) * 2)
+        records = open_topic(spark, str(feed.folder)).subscribe("earliest", run.checkpoint)
+        read = appended(records, str(tmp_path / "read"), run).result()
+    assert column(read, "payload") == [b"0 days old", b"1 days old", b"30 days old"]
+
+
+def placed(partition: int, offset: int) -> dict:
+    return {**raw_record(None, offset), "topic_partition": partition, "topic_offset": offset}
+
+
+_SKIPPED, _CONSUMED = [placed(0, 5), placed(0, 6)], [placed(0, 9), placed(0, 9), placed(1, 3)]
+_WAITING = [placed(0, 10), placed(0, 14), placed(2, 7)]
+_BACKLOG = [(0, 7, 10, 15, 2, 1, 2, 5, at(10)), (1, 3, 4, 4, 0, 1, 0, 0, None), (2, 7, 7, 8, 0, 0, 1, 1, at(7))]
+
+
+def test_the_backlog_follows_the_readers_completed_batches_and_leaves_them_alone(spark, tmp_path):
+    feed, run = Feed(spark, tmp_path / "a topic", RECORD), StreamRun(str(tmp_path / "checkpoint"))
+    topic = open_topic(spark, str(feed.folder))
+    for records in (_SKIPPED, _CONSUMED):
+        feed.send(*records)
+        wait_for(run.each_batch(topic.subscribe("latest", run.checkpoint), lambda batch: None))
+    feed.send(*_WAITING)
+    with pytest.raises(StreamingQueryException):
+        wait_for(run.each_batch(topic.subscribe("latest", run.checkpoint), lambda batch: 1 / 0))
+
+    saved = {file: file.stat().st_mtime_ns for file in (tmp_path / "checkpoint").rglob("*")}
+    assert_rows(backlog(topic.progress(run.checkpoint)), _BACKLOG)
+    assert {file: file.stat().st_mtime_ns for file in (tmp_path / "checkpoint").rglob("*")} == saved
+
+
+def test_the_backlog_of_a_kafka_reader_comes_from_its_saved_offsets(spark, tmp_path, monkeypatch):
+    # A checkpoint made up for the test, in the format of Spark's Kafka source.
+    for name, contents in {
+        "sources/0/0": '\0v1\n{"payments":{"0":7,"1":3}}',
+        "offsets/10": 'v1\n{}\n{"payments":{"0":10,"1":4}}\n-',
+        "offsets/11": 'v1\n{}\n{"payments":{"0":15,"1":4}}\n-',
+        "commits/9": "v1\n{}",
+        "commits/10": "v1\n{}",
+    }.items():
+        (tmp_path / "progress" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "progress" / name).write_text(contents)
+    topic = open_topic(spark, "kafka://a.example:9092/payments")
+    monkeypatch.setattr(topic, "read", lambda: frame(spark, _SKIPPED + _CONSUMED + _WAITING, RECORD))
+    assert_rows(backlog(topic.progress(str(tmp_path))), _BACKLOG)
+
+
+def test_a_repeated_batch_is_not_sent_to_kafka_again(spark, tmp_path, monkeypatch):
+    feed, sent = Feed(spark, tmp_path / "in", RECORD), []
+
+    def start(run: StreamRun):
+        topic = open_topic(spark, "kafka://a.example:9092/alerts", receipt=str(tmp_path / "receipt"))
+        monkeypatch.setattr(topic, "send", lambda records: sent.extend(column(records, "payload")))
+        return run.each_batch(feed.stream, lambda batch: topic.publish(batch.number, batch.rows))
+
+    for number, text in enumerate("ab"):
+        feed.send(raw_record(text))
+        assert crash_and_resume(start, str(tmp_path / "checkpoint"), number)
+    assert sent == [b"a", b"b"]

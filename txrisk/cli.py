@@ -13,26 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from txrisk.functions.clock import HOUR, REPORT_PERIOD, SECOND
 from txrisk.jobs.chain import run_chain
 from txrisk.jobs.compaction import compact_lake
-from txrisk.jobs.reconciliation import reconcile_all, reconcile_window
+from txrisk.jobs.reconciliation import WAIT_SECONDS, reconcile_all, reconcile_window
 from txrisk.jobs.repair import Repair
 from txrisk.operators.messages import decode_payments, raw_text
 from txrisk.plans.catalog import QUERIES
 from txrisk.policy import DEFAULT_POLICY, Policy
 from txrisk.schemas import HISTORY, RECORD
 from txrisk.session import build_session
+from txrisk.sinks.console import print_rows
 from txrisk.sinks.database import Database, DatabaseTable
 from txrisk.sinks.lake import Lake
 from txrisk.sinks.landed import ALERTS, VALID, LandedTable, ParquetTable, Route, TableNotReady
 from txrisk.sinks.reports import render_reports
 from txrisk.sources.replay import replay
 from txrisk.sources.tables import read_table
-from txrisk.sources.topics import START_POSITIONS, FolderTopic, open_topic
+from txrisk.sources.topics import START_POSITIONS, open_topic
 from txrisk.streaming import monitors
 from txrisk.streaming.detector import start_detector
-from txrisk.streaming.health import DetectorLog
+from txrisk.streaming.ending import AlreadyFinished, run_with_ending
+from txrisk.streaming.health import DetectorLog, backlog
 from txrisk.streaming.landing import reject_table, start_landing
 from txrisk.streaming.message_files import MessageFileLoader
-from txrisk.streaming.run import CONSOLE_ROWS, StreamRun, wait_for
+from txrisk.streaming.run import StreamRun, wait_for
 
 # The password is taken from the environment, as arguments show up in process lists and in Spark's logs.
 PASSWORD_VARIABLE = "TXRISK_DB_PASSWORD"
@@ -78,29 +80,35 @@ def _table(spark: SparkSession, args: Namespace, route: Route) -> LandedTable:
     return DatabaseTable(spark, Database(args.warehouse, properties, args.db_connections, args.db_wait), route)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(CONSOLE_ROWS, truncate=False)
-
-
 def _detect(spark: SparkSession, args: Namespace) -> None:
     """Apply both fraud rules to the payment topic; publish alerts and valid transactions."""
-    records, run = _subscribe(spark, args), _ordered_run(args)
-    outputs = open_topic(spark, args.alerts), open_topic(spark, args.valid)
+    outputs = [open_topic(spark, getattr(args, route), f"{args.checkpoint}/published-{route}") for route in _ROUTES]
     on_alerts = DetectorLog(spark, args.log).record if args.log else None
-    wait_for(start_detector(records, *outputs, run, _policy(args), args.console, on_alerts))
+
+    def detect(records: DataFrame) -> None:
+        wait_for(start_detector(records, *outputs, _ordered_run(args), _policy(args), args.console, on_alerts))
+
+    run_with_ending(detect, _subscribe(spark, args), args.checkpoint, args.finish)
 
 
 def _health(spark: SparkSession, args: Namespace) -> None:
-    """Show the latest batches of a running detector: backlog, throughput and time to alert."""
-    report = DetectorLog(spark, args.log).report(FolderTopic(spark, args.source).read().count())
-    _show(report.orderBy("batch", ascending=False))
+    """Show how far a topic's reader is behind by its own progress, and a detector's time to alert."""
+    print_rows(backlog(open_topic(spark, args.source).progress(args.checkpoint)).orderBy("topic_partition"))
+    if args.log:
+        print_rows(DetectorLog(spark, args.log).batches().orderBy("batch"))
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Run one of the streaming jobs that go beyond the detector's rules on the payment topic."""
     deliveries = decode_payments(_subscribe(spark, args)).select(*HISTORY.names)
-    limits = {"policy": _policy(args)} if args.monitor in _RULE_MONITORS else {}
-    _show(_MONITORS[args.monitor](deliveries, args.output, _ordered_run(args), **limits).result())
+    holds_back = args.monitor in _RULE_MONITORS
+
+    def watch(stream: DataFrame) -> DataFrame:
+        limits = {"policy": _policy(args)} if holds_back else {}
+        return _MONITORS[args.monitor](stream, args.output, _ordered_run(args), **limits).result()
+
+    result = run_with_ending(watch, deliveries, args.checkpoint, args.finish) if holds_back else watch(deliveries)
+    print_rows(result, args.show)
 
 
 def _tail(spark: SparkSession, args: Namespace) -> None:
@@ -139,39 +147,40 @@ def _checked_tables(spark: SparkSession, args: Namespace) -> list[LandedTable]:
 
 def _reconcile(spark: SparkSession, args: Namespace) -> None:
     """Extract one window's valid transactions to the lake, then write and print its report."""
-    totals = reconcile_window(spark, *_checked_tables(spark, args), args.window_end, args.output, args.hours * HOUR)
+    tables = _checked_tables(spark, args)
+    totals = reconcile_window(spark, *tables, args.window_end, args.output, args.hours * HOUR, args.landing_wait)
     print(render_reports(totals).first().report)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Write the extract and the report of every aligned window in the landed tables."""
     valid, fraud = (table.read() for table in _checked_tables(spark, args))
-    _show(reconcile_all(valid, fraud, args.output, args.hours * HOUR).orderBy("window_start"))
+    print_rows(reconcile_all(valid, fraud, args.output, args.hours * HOUR).orderBy("window_start"))
 
 
 def _chain(spark: SparkSession, args: Namespace) -> None:
     """Take an archived payment topic through detection and landing to the lake and the reports."""
     records = replay(spark, args.source, RECORD, f"{args.output}/replay", end_mark=True)
-    _show(run_chain(records, args.output, _policy(args)).orderBy("window_start"))
+    print_rows(run_chain(records, args.output, _policy(args)).orderBy("window_start"))
 
 
 def _load_files(spark: SparkSession, args: Namespace) -> None:
     """Load the JSON-lines dumps that no earlier run has taken."""
     loader = MessageFileLoader(spark, args.dumps, args.output)
     wait_for(loader.start(StreamRun(f"{args.output}/checkpoint")))
-    _show(loader.daily_counts().orderBy("arrival_date"))
+    print_rows(loader.daily_counts().orderBy("arrival_date"))
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Consolidate the lake's overlapping extracts into one table by payment date."""
-    _show(compact_lake(Lake(spark, args.lake), args.output).orderBy("event_date"))
+    print_rows(compact_lake(Lake(spark, args.lake), args.output).orderBy("event_date"))
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Write a copy of the valid table with lost transactions added and those stored as fraud removed."""
     repair, history = Repair(spark, args.output), spark.read.schema(HISTORY).parquet(args.history)
     repair.merge(history, *(table.read() for table in _checked_tables(spark, args)), _policy(args))
-    _show(repair.changes().groupBy("action").count())
+    print_rows(repair.changes().groupBy("action").count())
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -180,7 +189,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        _show(result)
+        print_rows(result, args.show)
 
 
 def _summary(function: Callable) -> str:
@@ -198,6 +207,11 @@ def _stream_options(command: argparse.ArgumentParser, required: bool = True) ->
 def _order_options(command: argparse.ArgumentParser) -> None:
     explanation = "by how much one partition of the topic may lag behind the others (%(default)s)"
     command.add_argument("--disorder-seconds", type=int, default=60, help=explanation)
+    command.add_argument("--finish", action="store_true", help="the topic has ended for good: decide all that waits")
+
+
+def _show_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--show", type=int, metavar="ROWS", help="print only so many rows of the result")
 
 
 def _choice_of(command: argparse.ArgumentParser, name: str, choices: Mapping[str, Callable]) -> None:
@@ -244,10 +258,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--log", metavar="DIR", help="store each batch's size and time to alert")
 
     option = add("health", _health).add_argument
-    option("--log", required=True, metavar="DIR", help="as given to detect")
-    option("--source", required=True, metavar="DIR", help="the folder topic that it reads from the earliest record")
+    option("--source", required=True, metavar="TOPIC")
+    option("--checkpoint", required=True, metavar="DIR", help="that of the job which reads the topic; it is only read")
+    option("--log", metavar="DIR", help="as given to detect")
 
-    watch = add("watch", _watch, _stream_options, _order_options, _policy_options)
+    watch = add("watch", _watch, _stream_options, _order_options, _policy_options, _show_option)
     _choice_of(watch, "monitor", _MONITORS)
     watch.add_argument("--output", required=True, metavar="DIR")
 
@@ -262,6 +277,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = add("reconcile", _reconcile, _warehouse_options, _report_options).add_argument
     option("--window-end", type=_epoch_micros, default="now", help="ISO 8601, UTC unless it has an offset (now)")
+    option("--landing-wait", type=int, default=WAIT_SECONDS, metavar="SECONDS", help="for open batches (%(default)s)")
     add("backfill", _backfill, _warehouse_options, _report_options)
 
     option = add("chain", _chain, _policy_options).add_argument
@@ -280,10 +296,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--history", required=True, metavar="PARQUET", help="the archive of deliveries")
     option("--output", required=True, metavar="DIR", help="a new folder")
 
-    query = add("query", _query)
+    query = add("query", _query, _show_option)
     _choice_of(query, "name", QUERIES)
     query.add_argument("--data", required=True, metavar="DIR", help="holds each table as NAME.parquet")
-    query.add_argument("--output", metavar="DIR", help="write all rows to a new folder instead of showing the first")
+    query.add_argument("--output", metavar="DIR", help="write the rows to a new folder instead of printing them")
     return parser
 
 
@@ -293,9 +309,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.command == "land" and not args.check_only and not (args.source and args.checkpoint and args.rejects):
         parser.error("land needs --source, --checkpoint and --rejects, unless it is run with --check-only")
+    if getattr(args, "finish", False) and args.every:
+        parser.error("--finish ends a job, so it cannot be combined with --every")
     try:
         args.job(build_session(f"txrisk {args.command}"), args)
-    except TableNotReady as problem:
+    except (TableNotReady, AlreadyFinished) as problem:
         print(f"txrisk: {problem}", file=sys.stderr)
         return 1
     return 0

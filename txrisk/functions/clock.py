@@ -1,5 +1,7 @@
 """Time arithmetic in UTC, whatever the session's time zone. Durations are whole microseconds."""
 
+from time import time_ns
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,10 @@ _ZONE = r"Z|[+-](?:[01]\d|2[0-3]):[0-5]\d"
 _ISO_8601 = rf"\A(?!0000)\d{{4}}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?(?:{_ZONE})?)?)?\z"
 
 
+def now() -> int:
+    return time_ns() // 1000
+
+
 def instant(micros: int) -> Column:
     """The timestamp literal `micros` after the epoch."""
     return F.timestamp_micros(F.lit(micros))

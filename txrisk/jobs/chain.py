@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.jobs.reconciliation import reconcile_all
 from txrisk.policy import DEFAULT_POLICY, HIGH_VALUE, Policy
@@ -11,7 +10,7 @@ from txrisk.sinks.landed import ALERTS, VALID, ParquetTable, Route
 from txrisk.sources.topics import FolderTopic
 from txrisk.streaming.detector import start_detector
 from txrisk.streaming.landing import reject_table, start_landing
-from txrisk.streaming.run import StreamRun, wait_for
+from txrisk.streaming.run import Job, StreamRun, wait_for
 
 
 def run_chain(records: DataFrame, output_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -30,7 +29,7 @@ def run_chain(records: DataFrame, output_dir: str, policy: Policy = DEFAULT_POLI
     tables = {route: ParquetTable(spark, folder("tables", route), route.columns) for route in (ALERTS, VALID)}
     precedence = {ALERTS: [F.col("fraud_type") != HIGH_VALUE, *ARRIVAL_ORDER], VALID: ARRIVAL_ORDER}
 
-    def land(route: Route) -> StreamingQuery:
+    def land(route: Route) -> Job:
         run = StreamRun(folder("checkpoints", route))
         published = topics[route].subscribe("earliest", run.checkpoint)
         rejects = reject_table(spark, folder("rejects", route))

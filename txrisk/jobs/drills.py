@@ -10,14 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from txrisk.functions.money import exact_sum
 from txrisk.sinks.landed import ParquetTable, Route
 from txrisk.streaming.landing import reject_table, start_landing
-from txrisk.streaming.run import StreamRun, wait_for
+from txrisk.streaming.run import Job, StreamRun, wait_for
 
 
 class PlannedCrash(RuntimeError):
     """Ends a streaming query on purpose."""
 
 
-def crash_and_resume(start: Callable[[StreamRun], StreamingQuery], checkpoint: str, batch: int = 0) -> bool:
+def crash_and_resume(start: Callable[[StreamRun], StreamingQuery | Job], checkpoint: str, batch: int = 0) -> bool:
     """Let a job fail after it wrote `batch` but before it saved that progress, then run it to the end.
 
     Returns False if the input was too short for the job to reach that batch.
@@ -47,7 +47,7 @@ def landing_drill(records: DataFrame, route: Route, stored: DataFrame, folder: s
     table.create(stored)
     rows_before = table.read().count()
 
-    def start(run: StreamRun) -> StreamingQuery:
+    def start(run: StreamRun) -> Job:
         return start_landing(records, route, table, rejects, run)
 
     crash_and_resume(start, f"{folder}/checkpoint")

@@ -12,6 +12,8 @@ from txrisk.sinks.landed import LandedTable
 from txrisk.sinks.reports import ReportFiles, render_reports
 from txrisk.storage import materialize
 
+WAIT_SECONDS = 300
+
 
 def extract_runs(valid: DataFrame, runs: DataFrame, lake: Lake, period: int = REPORT_PERIOD) -> None:
     """Leave the lake as if the runs had written their extracts one after the other.
@@ -52,8 +54,15 @@ def reconcile_window(
     window_end: int,
     output_dir: str,
     period: int = REPORT_PERIOD,
+    wait_seconds: float = WAIT_SECONDS,
 ) -> DataFrame:
-    """One scheduled run, which reads only its own window of the two tables."""
+    """One scheduled run, which reads only its own window of the two tables.
+
+    A batch is stamped before it can be read. One that is landing in the window is waited for, since no later
+    run would count it; if that takes over `wait_seconds`, the run is refused with `TableNotReady`.
+    """
+    for table in (valid, fraud):
+        table.wait_for_landings(window_end, wait_seconds)
     run = spark.range(0, 1, 1, 1).select(instant(window_end).alias("window_end"))
     landed = (table.read_between(window_end - period, window_end) for table in (valid, fraud))
     return reconcile_runs(*landed, run, output_dir, period)

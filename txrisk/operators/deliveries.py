@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.clock import elapsed
 from txrisk.functions.predicates import has
 from txrisk.operators.keys import first_per_key
-from txrisk.operators.running import max_before, with_running
 from txrisk.schemas import ARRIVAL_ORDER
 
 CONTENTS = ("user_id", "event_time", "merchant_category", "amount", "location")
@@ -43,18 +41,6 @@ def delivery_summary(history: DataFrame) -> DataFrame:
     )
 
 
-def without_retries(deliveries: DataFrame, silence: int) -> DataFrame:
-    """Drop deliveries that follow another of the same id, dropped or not, by at most `silence`."""
-    with_id = with_running(
-        deliveries.where(has("transaction_id")),
-        ["transaction_id"],
-        ARRIVAL_ORDER,
-        previous=max_before("arrived_at"),
-    )
-    fresh = with_id.where(~has("previous") | (elapsed("previous", "arrived_at") > silence)).drop("previous")
-    return fresh.unionByName(deliveries.where(~has("transaction_id")))
-
-
 def verdicts(labels: DataFrame) -> DataFrame:
     """Each reviewed transaction's latest `is_fraud`. Undated verdicts are oldest, and fraud wins a tie."""
     latest = F.max(F.struct("decided_at", "is_fraud"))["is_fraud"]

@@ -115,10 +115,3 @@ def travel_pairs(payments: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
     return flagged.select(
         *payments.columns, nearest["location"].alias("other_location"), (F.col("gap") / SECOND).alias("gap_seconds")
     )
-
-
-def mark_travel_pairs(payments: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """All payments, with `pairwise` true for those of `travel_pairs` and false for the rest."""
-    paired = F.coalesce(F.col("gap") <= policy.travel_span, F.lit(False))
-    judged = with_country_gaps(payments).select(*payments.columns, paired.alias("pairwise"))
-    return judged.unionByName(payments.where(~has("user_id", "location")).withColumn("pairwise", F.lit(False)))

@@ -60,6 +60,6 @@ def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
 
     They stay in the caller's job group, and all have ended before the first failure is raised.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]

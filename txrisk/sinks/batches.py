@@ -12,7 +12,10 @@ from txrisk.schemas import COUNT, schema
 from txrisk.session import no_rows
 from txrisk.storage import OwnFolder, SharedPath, all_or_nothing
 
-_STREAM_ID = "sql.streaming.queryId"
+
+def current_stream_id(spark: SparkSession) -> str | None:
+    """The id of the stream whose batch this thread handles. It stays the same for as long as the checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
 class BatchFolders:
@@ -33,7 +36,7 @@ class BatchFolders:
 
     def claim(self) -> None:
         """Refuse a stream with a new checkpoint: it counts from 0 again, so its batches would pass for repeats."""
-        stream_id = self._spark.sparkContext.getLocalProperty(_STREAM_ID)
+        stream_id = current_stream_id(self._spark)
         if stream_id and stream_id != self._claimed_by:
             marker = self._root / f"_stream-{stream_id}"
             if any(other.name != marker.name for other in self._root.glob("_stream-*")):

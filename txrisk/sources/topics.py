@@ -1,5 +1,6 @@
 """Topics on Kafka or in a folder. Both deliver, and take, records of the same shape."""
 
+import json
 from collections.abc import Mapping
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
@@ -8,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.schemas import RECORD
-from txrisk.sinks.batches import BatchFolders
+from txrisk.sinks.batches import BatchFolders, current_stream_id
 from txrisk.sources.replay import read_in_place
-from txrisk.storage import SharedPath, all_or_nothing
+from txrisk.storage import Note, SharedPath, all_or_nothing
 
 START_POSITIONS = ("earliest", "latest")
 
@@ -26,6 +27,27 @@ class Topic(Protocol):
     def publish(self, batch_number: int, records: DataFrame) -> bool:
         """Add the records that one micro-batch produced; False if the topic knows that it has them."""
 
+    def progress(self, checkpoint: str) -> DataFrame:
+        """All records, with their `state` for the reader with this checkpoint: skipped, consumed or waiting."""
+
+
+def _saved_position(checkpoint: SharedPath) -> dict | None:
+    """Where a stream's first source stood after the last batch that was completed."""
+    completed = [int(file.name) for file in checkpoint.glob("progress/commits/[0-9]*")]
+    if not completed:
+        return None
+    _version, _settings, position, *_ = (checkpoint / f"progress/offsets/{max(completed)}").read_bytes().splitlines()
+    return None if position == b"-" else json.loads(position)
+
+
+def _state(skipped: Column, consumed: Column) -> Column:
+    return F.when(skipped, "skipped").when(consumed, "consumed").otherwise("waiting").alias("state")
+
+
+def _file(uri: str) -> Column:
+    """Spark writes the same local file with one slash after the scheme or with three."""
+    return F.replace(uri, F.lit(":///"), F.lit(":/")).alias("file")
+
 
 def _written_at() -> Column:
     return F.unix_millis("_metadata.file_modification_time")
@@ -65,6 +87,17 @@ class FolderTopic:
     def publish(self, batch_number: int, records: DataFrame) -> bool:
         return self._batches.write(batch_number, records)
 
+    def progress(self, checkpoint: str) -> DataFrame:
+        saved = SharedPath(self._spark, checkpoint)
+        skipped_until = max((int(entry.name) for entry in saved.glob("skipped-until/*")), default=-1)
+        records = self.read().select("*", _file("_metadata.file_path"), _written_at().alias("written_at"))
+        consumed = F.lit(False)
+        if position := _saved_position(saved):
+            log = self._spark.read.schema("path string, batchId long").json((saved / "progress/sources/0").path)
+            records = records.join(log.select(_file("path"), "batchId").distinct(), "file", "left")
+            consumed = F.col("batchId") <= position["logOffset"]
+        return records.select(*RECORD.names, _state(F.col("written_at") <= skipped_until, consumed))
+
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """Records from the columns of Spark's Kafka source. Partition and offset make up the `message_id`."""
@@ -80,13 +113,22 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
 class KafkaTopic:
     """A Kafka topic; needs the `spark-sql-kafka` package.
 
-    Spark writes to Kafka at least once, so a batch that is run again may repeat records. The landing
-    jobs absorb that. Records have no key, which keeps a busy cardholder from filling one partition.
+    Spark writes to Kafka at least once. With a `receipt` file, a batch that was published in full is not
+    published again. A crash during publishing, or before the receipt is saved, still repeats records, and the
+    landing jobs absorb those. Records have no key, which keeps a busy cardholder from filling one partition.
     """
 
-    def __init__(self, spark: SparkSession, brokers: str, name: str, options: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        brokers: str,
+        name: str,
+        options: Mapping[str, str] | None = None,
+        receipt: str | None = None,
+    ):
         self._spark, self._name = spark, name
         self._options = {"kafka.bootstrap.servers": brokers, **(options or {})}
+        self._receipt = Note(SharedPath(spark, receipt)) if receipt else None
 
     def reader_options(self, start: str) -> dict[str, str]:
         return {
@@ -104,15 +146,38 @@ class KafkaTopic:
     def subscribe(self, start: str, checkpoint: str) -> DataFrame:
         return from_kafka_rows(self._spark.readStream.format("kafka").options(**self.reader_options(start)).load())
 
-    def publish(self, batch_number: int, records: DataFrame) -> bool:
+    def read(self) -> DataFrame:
+        """Everything that the broker still holds."""
+        return from_kafka_rows(self._spark.read.format("kafka").options(**self.reader_options("earliest")).load())
+
+    def send(self, records: DataFrame) -> None:
         records.select(F.col("payload").alias("value")).write.format("kafka").options(**self.writer_options()).save()
+
+    def publish(self, batch_number: int, records: DataFrame) -> bool:
+        batch = {"stream": current_stream_id(self._spark), "batch": batch_number}
+        if self._receipt and self._receipt.read() == batch:
+            return False
+        self.send(records)
+        if self._receipt:
+            self._receipt.write(**batch)
         return True
 
+    def _is_before(self, position: dict) -> Column:
+        offsets = F.from_json(F.lit(json.dumps(position.get(self._name, {}))), "map<string, long>")
+        return F.col("topic_offset") < offsets[F.col("topic_partition").cast("string")]
+
+    def progress(self, checkpoint: str) -> DataFrame:
+        saved = SharedPath(self._spark, checkpoint)
+        first = saved / "progress/sources/0/0"
+        start = json.loads(first.read_bytes().splitlines()[-1]) if first.exists() else {}
+        return self.read().select("*", _state(self._is_before(start), self._is_before(_saved_position(saved) or start)))
+
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
+def open_topic(spark: SparkSession, address: str, receipt: str | None = None) -> Topic:
     """The topic in the folder `address`, or at `kafka://host:port[,host:port]/name[?option=value&...]`.
 
-    The options are those of Spark's Kafka connector, such as `maxOffsetsPerTrigger`.
+    The options are those of Spark's Kafka connector, such as `maxOffsetsPerTrigger`. A publisher should name a
+    durable `receipt` file; see `KafkaTopic`.
     """
     parts = urlsplit(address)
     if parts.scheme != "kafka":
@@ -120,4 +185,4 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     name = parts.path.removeprefix("/")
     if not parts.netloc or not name:
         raise ValueError("a Kafka address must have the form kafka://host:port/name")
-    return KafkaTopic(spark, parts.netloc, name, dict(parse_qsl(parts.query)))
+    return KafkaTopic(spark, parts.netloc, name, dict(parse_qsl(parts.query)), receipt)

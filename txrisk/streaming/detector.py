@@ -1,72 +1,72 @@
 """The detector: raw payment messages in, alerts and valid transactions out."""
 
-from collections.abc import Callable, Sequence
+import time
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.functions.clock import instant, window_start
+from txrisk.functions.clock import window_start
 from txrisk.functions.predicates import has, is_late, varies
-from txrisk.operators.keys import join_with_null_keys, narrow_to_batch
+from txrisk.operators.keys import narrow_to_batch
 from txrisk.operators.messages import decode_payments, encode_payments, parse_payloads
-from txrisk.operators.rules import ALERT_KEY, as_alerts, high_value_alerts, within_limit
-from txrisk.operators.travel_windows import mark_travel_windows
+from txrisk.operators.rules import ALERT_KEY, as_alerts, dedupe_alerts, high_value_alerts, within_limit
+from txrisk.operators.skew import Salted
 from txrisk.policy import DEFAULT_POLICY, FRAUD_TYPES, HIGH_VALUE, IMPOSSIBLE_TRAVEL, Policy
 from txrisk.schemas import ALERT_FIELDS, ARRIVAL_ORDER, COUNT, DECODED, FLAG, INSTANT, TEXT, schema
 from txrisk.session import cached, concurrently
-from txrisk.sinks.batches import KeyedTable
+from txrisk.sinks.console import print_rows
 from txrisk.sources.topics import Topic
-from txrisk.streaming.run import CONSOLE_ROWS, MicroBatch, StreamRun
+from txrisk.streaming.ledger import Ledger
+from txrisk.streaming.memory import Memory
+from txrisk.streaming.run import Job, MicroBatch, StreamRun
 
 # The arrival order comes first, so the least struct of these columns is the first message.
 _PAYMENT = schema(schema(arrived_at=INSTANT, message_id=COUNT), DECODED)
-
-
-class AlertLedger:
-    """The key of every alert raised so far. A repeat may come days later, so no time limit would do."""
-
-    def __init__(self, spark: SparkSession, run: StreamRun):
-        columns = schema(**dict.fromkeys(ALERT_KEY, TEXT))
-        self._table = KeyedTable(spark, f"{run.checkpoint}/raised", columns, ALERT_KEY)
-
-    def unraised(self, batch: MicroBatch, alerts: DataFrame) -> DataFrame:
-        """Those of `alerts` that no earlier batch has raised."""
-        raised = self._table.written_rows(before=batch.number).select(*ALERT_KEY)
-        return join_with_null_keys(alerts, narrow_to_batch(raised, alerts, "transaction_id"), ALERT_KEY, "left_anti")
-
-    def record(self, batch: MicroBatch, alerts: DataFrame) -> None:
-        """Note that this batch raised `alerts`. Doing so again changes nothing."""
-        self._table.upsert(batch.number, alerts.select(*ALERT_KEY))
-
-
-def _watched(payments: DataFrame, remembered: DataFrame, clock: int, policy: Policy) -> DataFrame:
-    """The evidence for the travel rule. A window is `open` while a punctual payment can still join it."""
-    on_time = payments.where(has("user_id") & ~is_late(policy)).withColumn("hit", F.lit(False))
-    newest_closed = instant(clock - policy.late_span - policy.travel_span)
-    is_open = window_start("event_time", policy.travel_span) > newest_closed
-    return on_time.unionByName(remembered).withColumn("open", is_open)
-
-
-def _first_hits(payments: DataFrame, watched: DataFrame, policy: Policy, fraud_types: Sequence[str]) -> DataFrame:
-    """The first message that breaks a rule, per transaction and fraud type.
-
-    A window that has two countries keeps them, so a travel hit need not wait for its window to close. It
-    `waits` only for an earlier message with the same id whose own window is undecided, as the alert must
-    stem from the first message that qualifies.
+_ALERT = schema(_PAYMENT, fraud_type=TEXT, fraud_reason=TEXT)
+
+
+def _watched(payments: DataFrame, policy: Policy) -> DataFrame:
+    """The evidence for the travel rule, with the last time `until` which a punctual payment can join its window."""
+    closes = F.unix_micros(window_start("event_time", policy.travel_span)) + policy.travel_span + policy.late_span
+    return payments.where(has("user_id") & ~is_late(policy)).withColumns({"waits": F.lit(False), "until": closes - 1})
+
+
+@contextmanager
+def _new_hits(watched: DataFrame, remembered: DataFrame) -> Iterator[DataFrame]:
+    """The batch's payments in windows with two countries, and the earlier ones of windows that just got there."""
+    window = F.struct("user_id", "until")
+    own, earlier = (rows.withColumn("window", window) for rows in (watched, remembered))
+    touched = narrow_to_batch(earlier, own, "window").withColumn("known_location", F.col("location"))
+    windows = own.unionByName(touched, allowMissingColumns=True).groupBy("window")
+    states = windows.agg(varies("location").alias("flagged"), varies("known_location").alias("flagged_before"))
+    with cached(states.where("flagged")) as flagged:
+        # Once it is counted, Spark knows whether it may be broadcast.
+        flagged.count()
+        newly = flagged.where("NOT flagged_before")
+        sources = (own, flagged), (narrow_to_batch(earlier, newly, "window"), newly)
+        in_batch, before = (Salted(rows, ["window"], "message_id").join(which, "left_semi") for rows, which in sources)
+        yield in_batch.unionByName(before).drop("window")
+
+
+def _first_hits(hits: DataFrame, undecided: DataFrame) -> DataFrame:
+    """The first of `hits` for each transaction.
+
+    A window that has two countries keeps them, so a hit need not wait for its window to close. It `waits` only
+    for an earlier message with the same id whose own window is `undecided`, as the alert must stem from the
+    first message that qualifies.
     """
-    travel = mark_travel_windows(watched, policy).withColumn("hit", F.expr("hit OR tumbling")).where("hit OR open")
-    high_value = high_value_alerts(payments, policy).withColumn("hit", F.lit(True))
-    suspects = as_alerts(travel, IMPOSSIBLE_TRAVEL, policy).unionByName(high_value, allowMissingColumns=True)
+    rivals = narrow_to_batch(undecided.select("transaction_id", *ARRIVAL_ORDER), hits, "transaction_id")
     return (
-        suspects.where(F.col("fraud_type").isin(*fraud_types))
-        .groupBy(*ALERT_KEY, "fraud_reason")
-        .agg(
-            F.min(F.when(F.col("hit"), F.struct(*_PAYMENT.names, "hit", "open"))).alias("first_hit"),
-            F.min(F.struct(*ARRIVAL_ORDER, "hit")).alias("first"),
-        )
-        .where(has("first_hit"))
-        .selectExpr("first_hit.*", "fraud_type", "fraud_reason", "NOT first.hit AS waits")
+        hits.withColumn("hit", F.struct(*_PAYMENT.names))
+        .unionByName(rivals, allowMissingColumns=True)
+        .groupBy("transaction_id")
+        .agg(F.min("hit").alias("hit"), F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
+        .where(has("hit"))
+        .selectExpr("hit.*", "first < struct(hit.arrived_at, hit.message_id) AS waits")
     )
 
 
@@ -77,45 +77,66 @@ def start_detector(
     run: StreamRun,
     policy: Policy = DEFAULT_POLICY,
     console: bool = False,
-    on_alerts: Callable[[MicroBatch, DataFrame], None] | None = None,
+    on_alerts: Callable[[MicroBatch, int, Mapping[str, float]], None] | None = None,
     fraud_types: Sequence[str] = FRAUD_TYPES,
-) -> StreamingQuery:
+) -> Job:
     """Apply the fraud rules to a stream of raw records and publish both routes as JSON messages.
 
-    Each transaction goes to `alerts` at most once per fraud type. Every decoded message within the amount
-    limit goes to `valid`, if that is given. Messages that cannot be decoded are passed over. The result does
-    not depend on how the stream is cut into batches, nor on stops in between.
+    Each transaction goes to `alerts` at most once per fraud type, and high-value alerts wait for no step of
+    the travel rule. Every decoded message within the amount limit goes to `valid`, if that is given. Messages
+    that cannot be decoded are passed over. The result does not depend on how the stream is cut into batches,
+    nor on stops in between.
 
     Args:
-        console: also print each batch's alerts, with every value in full.
-        on_alerts: called with a batch and its alerts as soon as those are published.
+        console: also print all alerts, with every value in full.
+        on_alerts: called with a batch, its number of alerts, and per rule the seconds until they were published.
         fraud_types: the rules to apply.
     """
-    spark = records.sparkSession
-    ledger, memory = AlertLedger(spark, run), run.memory(spark, schema(_PAYMENT, hit=FLAG))
+    spark, raised = records.sparkSession, []
 
-    def detect(batch: MicroBatch) -> None:
-        payments = batch.rows.where(has("event_time"))
-        watched = _watched(payments, memory.recall(batch), batch.clock, policy)
+    def publish(new: MicroBatch) -> None:
+        alerts.publish(new.number, encode_payments(new.rows))
+        raised.append(new.rows.count())
+        if console and raised[-1]:
+            print_rows(new.rows.select(*ALERT_FIELDS))
+
+    memory = Memory(spark, run, schema(_PAYMENT, waits=FLAG))
+    # A repeat may come days later, so no time limit would do for the keys of alerts.
+    ledger = Ledger(spark, f"{run.checkpoint}/raised", _ALERT, ALERT_KEY, publish)
+
+    def raise_alerts(batch: MicroBatch, hits: DataFrame) -> float:
+        ledger.offer(hits)
+        return time.monotonic() - batch.read_at
+
+    def amount_rule(batch: MicroBatch, payments: DataFrame) -> float:
+        return raise_alerts(batch, dedupe_alerts(high_value_alerts(payments, policy)))
+
+    def travel_rule(batch: MicroBatch, payments: DataFrame) -> float:
+        watched, recalled = _watched(payments, policy), memory.recall(batch)
+        undecided = watched.unionByName(recalled.where("NOT waits")).where(F.col("until") >= batch.clock)
         with (
-            cached(_first_hits(payments, watched, policy, fraud_types)) as hits,
-            cached(ledger.unraised(batch, hits.where("NOT waits"))) as new,
+            _new_hits(watched, recalled.where("NOT waits")) as new,
+            cached(new.unionByName(recalled.where("waits"))) as hits,
+            cached(_first_hits(hits, undecided)) as firsts,
         ):
-            alerts.publish(batch.number, encode_payments(new))
-
-            # Only the alerts are urgent. Each other write is repeatable, so their order does not matter.
-            undecided = watched.where("open").union(hits.where("waits AND NOT open").select(*watched.columns))
-            steps = [lambda: ledger.record(batch, new), lambda: memory.keep(batch, undecided)]
-            if valid:
-                steps.append(lambda: valid.publish(batch.number, encode_payments(within_limit(payments, policy))))
-            if on_alerts:
-                steps.append(lambda: on_alerts(batch, new))
-            if console:
-                steps.append(lambda: new.select(*ALERT_FIELDS).show(CONSOLE_ROWS, truncate=False))
-            concurrently(spark, *steps)
+            seconds = raise_alerts(batch, as_alerts(firsts.where("NOT waits"), IMPOSSIBLE_TRAVEL, policy))
+            waiting = firsts.where("waits").withColumn("until", F.lit(batch.clock))
+            memory.add(batch, watched.unionByName(waiting), batch.clock)
+        return seconds
+
+    def detect(batch: MicroBatch) -> None:
+        payments, rules = batch.rows.where(has("event_time")), {HIGH_VALUE: amount_rule, IMPOSSIBLE_TRAVEL: travel_rule}
+        steps = [partial(rules[fraud_type], batch, payments) for fraud_type in fraud_types]
+        if valid:
+            steps.append(lambda: valid.publish(batch.number, encode_payments(within_limit(payments, policy))))
+        # Each step is repeatable by itself, so none has to wait for another.
+        seconds = dict(zip(fraud_types, concurrently(spark, *steps)))
+        if on_alerts:
+            on_alerts(batch, sum(raised), seconds)
+        raised.clear()
 
     # Undecodable records stay in the stream, as their arrival moves the clock too.
-    return run.each_batch(parse_payloads(records).select(*_PAYMENT.names), detect)
+    return Job(lambda: run.each_batch(parse_payloads(records).select(*_PAYMENT.names), detect), ledger.query)
 
 
 def start_high_value_alerts(

@@ -1,47 +1,81 @@
-"""Watching the detector: how far behind it is, and how long a message takes to become an alert."""
+"""Watching a running job: how far behind it is, and how long a message takes to become an alert."""
 
-import time
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txrisk.operators.running import sum_before, with_running
+from txrisk.policy import HIGH_VALUE, IMPOSSIBLE_TRAVEL
 from txrisk.schemas import COUNT, INSTANT, schema
 from txrisk.sinks.batches import BatchFolders
 from txrisk.sources.replay import is_end_mark
 from txrisk.streaming.run import MicroBatch
 
+_SECONDS_OF_RULE = {HIGH_VALUE: "high_value_seconds", IMPOSSIBLE_TRAVEL: "travel_seconds"}
 _MEASUREMENT = schema(
-    batch=COUNT, messages=COUNT, read_up_to=INSTANT, alerts=COUNT, alert_seconds=T.DoubleType()
+    batch=COUNT,
+    messages=COUNT,
+    read_up_to=INSTANT,
+    alerts=COUNT,
+    **dict.fromkeys([*_SECONDS_OF_RULE.values(), "alert_seconds"], T.DoubleType()),
 )
 
 
+def backlog(progress: DataFrame) -> DataFrame:
+    """Per partition of a topic's `progress`: where its reader started, where it resumes, and what waits.
+
+    Offsets are one past the last record concerned, or the partition's lowest if there is none. `offset_lag`
+    includes lost offsets, while the counts take each record once, however often it was delivered.
+    """
+    offset, state = F.col("topic_offset"), F.col("state")
+    # Folder topics that this library publishes have no offsets.
+    record = "topic_partition", offset, F.when(offset.isNull(), F.col("message_id"))
+    records = progress.groupBy(*record).agg(
+        F.min("arrived_at").alias("arrived_at"),
+        F.bool_or(state == "skipped").alias("is_skipped"),
+        F.bool_and(state == "waiting").alias("is_waiting"),
+    )
+    skipped, waiting = F.col("is_skipped"), F.col("is_waiting")
+    start, resume = (F.coalesce(F.max(F.when(passed, offset)) + 1, F.min(offset)) for passed in (skipped, ~waiting))
+    return records.groupBy("topic_partition").agg(
+        start.alias("start_offset"),
+        resume.alias("resume_offset"),
+        (F.max(offset) + 1).alias("end_offset"),
+        F.count_if(skipped).alias("skipped"),
+        F.count_if(~skipped & ~waiting).alias("consumed"),
+        F.count_if(waiting).alias("waiting"),
+        (F.max(offset) + 1 - resume).alias("offset_lag"),
+        F.min(F.when(waiting, F.col("arrived_at"))).alias("oldest_waiting_at"),
+    )
+
+
 class DetectorLog:
     """One stored measurement per batch, readable while the detector runs. Pass `record` as `on_alerts`."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._measurements = BatchFolders(spark, path, _MEASUREMENT)
 
-    def record(self, batch: MicroBatch, alerts: DataFrame) -> None:
-        """Store the size of a batch and how long after reading began its alerts were out."""
-        seconds = time.monotonic() - batch.read_at
+    def record(self, batch: MicroBatch, alerts: int, seconds: Mapping[str, float]) -> None:
+        """Store the size of a batch, and how long after reading began the alerts of each rule were out."""
         measurement = batch.rows.where(~is_end_mark()).agg(
             F.lit(batch.number).cast(COUNT).alias("batch"),
             F.count("*").alias("messages"),
             F.max("arrived_at").alias("read_up_to"),
-            F.lit(alerts.count()).cast(COUNT).alias("alerts"),
-            F.lit(seconds).alias("alert_seconds"),
+            F.lit(alerts).cast(COUNT).alias("alerts"),
+            *(F.lit(seconds.get(rule)).cast("double").alias(name) for rule, name in _SECONDS_OF_RULE.items()),
+            F.lit(max(seconds.values())).alias("alert_seconds"),
         )
         self._measurements.write(batch.number, measurement)
 
-    def report(self, topic_size: int, goal_seconds: float = 1.0) -> DataFrame:
-        """Each batch that had work, with the `backlog` it left of `topic_size` records and whether it met the goal."""
+    def batches(self, goal_seconds: float = 1.0) -> DataFrame:
+        """Each batch that had work, with its throughput and whether all its alerts met the goal."""
         worked = self._measurements.read().where("messages + alerts > 0")
-        batches = with_running(worked, [], ["batch"], read_before=sum_before("messages"))
-        return batches.select(
-            *_MEASUREMENT.names,
-            (topic_size - F.col("read_before") - F.col("messages")).alias("backlog"),
-            (F.col("messages") / F.col("alert_seconds")).alias("messages_per_second"),
-            (F.col("alert_seconds") < goal_seconds).alias("within_goal"),
-        )
+        speed, in_time = F.col("messages") / F.col("alert_seconds"), F.col("alert_seconds") < goal_seconds
+        return worked.withColumns({"messages_per_second": speed, "within_goal": in_time})
+
+    def report(self, topic_size: int, goal_seconds: float = 1.0) -> DataFrame:
+        """The `batches` of a replay, with the `backlog` that each left of `topic_size` records."""
+        batches = with_running(self.batches(goal_seconds), [], ["batch"], backlog=sum_before("messages"))
+        return batches.withColumn("backlog", topic_size - F.col("backlog") - F.col("messages"))

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.functions.clock import HOUR, instant
+from txrisk.functions.clock import HOUR
 from txrisk.functions.predicates import has
+from txrisk.operators.keys import narrow_to_batch
 from txrisk.operators.messages import parse_payloads
 from txrisk.operators.running import min_before, sum_before, with_running
 from txrisk.schemas import ALERT_FIELDS, COUNT, FLAG, INSTANT, TEXT, schema
 from txrisk.session import cached
 from txrisk.sinks.batches import BatchFolders
-from txrisk.streaming.run import MicroBatch, StreamRun
+from txrisk.streaming.memory import Memory
+from txrisk.streaming.run import BEFORE_ALL_TIME, MicroBatch, StreamRun
 
 RECALL = schema(
     message_id=COUNT,
@@ -55,26 +57,29 @@ def start_recalls(
 ) -> StreamingQuery:
     """Write each matched alert once, when both topics have moved beyond its reach.
 
-    Messages are remembered only while they can still match. Each topic's newest record always can, so the
-    memory also tells how far a topic has come while it is silent.
+    Messages are remembered only while they can still match, and are compared only when an alert of their id
+    falls due. While one topic is silent, a batch just stores the messages of the other.
     """
-    memory = run.memory(alert_records.sparkSession, _MESSAGE)
+    memory = Memory(alert_records.sparkSession, run, _MESSAGE)
 
     def messages(records: DataFrame, is_alert: bool) -> DataFrame:
         return parse_payloads(records, ALERT_FIELDS).withColumn("is_alert", F.lit(is_alert)).select(*_MESSAGE.names)
 
     def match(batch: MicroBatch) -> None:
-        with cached(batch.rows.unionByName(memory.recall(batch)).distinct()) as known:
-            newest = known.groupBy("is_alert").agg(F.unix_micros(F.max("arrived_at")).alias("at")).collect()
-            if len(newest) < 2:
-                memory.keep(batch, known)
-                return
-            clock = min(topic.at for topic in newest) - run.disorder
-            is_alert, arrived_at = F.col("is_alert"), F.col("arrived_at")
-            done = arrived_at < F.when(is_alert, instant(clock - reach)).otherwise(instant(clock - 2 * reach))
-            usable = known.where(has("transaction_id"))
-            matched = match_valid_messages(usable.where(is_alert & done), usable.where(~is_alert), reach)
-            recalls.write(batch.number, matched)
-            memory.keep(batch, known.where(~done))
+        is_alert, arrival = F.col("is_alert"), F.unix_micros("arrived_at")
+        newest = memory.notes(batch) or dict.fromkeys(("alerts", "valid"), BEFORE_ALL_TIME)
+        latest = batch.rows.agg(F.max(F.when(is_alert, arrival)), F.max(F.when(~is_alert, arrival))).first()
+        newest |= {topic: max(at, newest[topic]) for topic, at in zip(("alerts", "valid"), latest) if at is not None}
+        clock = min(newest.values()) - run.disorder
+
+        until = arrival + F.when(is_alert, reach).otherwise(2 * reach)
+        arrived = batch.rows.where(has("transaction_id")).withColumn("until", until)
+        expiring = arrived.where(F.col("until") < clock).unionByName(memory.expiring(batch, clock))
+        with cached(expiring.where(is_alert).distinct()) as due:
+            if due.count():
+                known = arrived.unionByName(memory.recall(batch)).where(~is_alert)
+                with cached(narrow_to_batch(known, due, "transaction_id").distinct()) as valid:
+                    recalls.write(batch.number, match_valid_messages(due, valid, reach))
+        memory.add(batch, arrived, clock, newest)
 
     return run.each_batch(messages(alert_records, True).unionByName(messages(valid_records, False)), match)

@@ -4,29 +4,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.functions.clock import MINUTE, instant
+from txrisk.functions.clock import MINUTE, elapsed, shift, window_start
 from txrisk.functions.predicates import has
-from txrisk.operators.deliveries import without_retries
-from txrisk.schemas import INSTANT, TEXT, schema
+from txrisk.operators.keys import first_per_key
+from txrisk.schemas import ARRIVAL_ORDER
 from txrisk.sinks.batches import BatchFolders
 from txrisk.streaming.run import MicroBatch, StreamRun
 
+_SLOT = ["transaction_id", "slot"]
+
+
+def _sightings(deliveries: DataFrame, silence: int, disorder: int) -> DataFrame:
+    """Per id and `slot` of arrival: its `previous` arrival in the slot before, and whether a past batch `opened` it."""
+    slot, batch_time = shift("window.start", silence), F.col("batch_time")
+    two_slots = F.window("arrived_at", f"{2 * silence} microseconds", f"{silence} microseconds")
+    return (
+        deliveries.where(has("transaction_id"))
+        .withColumn("at", F.col("arrived_at"))
+        .withWatermark("arrived_at", f"{(disorder + 999) // 1000} milliseconds")
+        .select("transaction_id", two_slots, "at", F.current_timestamp().alias("batch_time"))
+        .groupBy("transaction_id", "window")
+        .agg(
+            F.max(F.when(F.col("at") < slot, F.col("at"))).alias("previous"),
+            (F.min(F.when(F.col("at") >= slot, batch_time)) < F.max(batch_time)).alias("opened"),
+        )
+        .select("transaction_id", slot.alias("slot"), "previous", "opened")
+    )
+
 
 def start_retry_filter(
     deliveries: DataFrame, forwarded: BatchFolders, run: StreamRun, silence: int = 30 * MINUTE
 ) -> StreamingQuery:
     """Forward, without delay, each delivery whose id was not seen in the `silence` before it.
 
-    Every retry renews that time, and an id is forgotten once it has passed. Spark's
-    `dropDuplicatesWithinWatermark` counts from the first sighting instead and keeps an arbitrary copy.
+    Every retry renews that time. Spark's `dropDuplicatesWithinWatermark` counts from the first sighting
+    instead and keeps an arbitrary copy. Here time is cut into slots as long as the silence, of which only an
+    id's first delivery can pass. The state store holds a few times per id and slot, and forgets them when the
+    next slot ends. A delivery that comes too far out of order to be looked up is forwarded, not lost.
     """
-    memory = run.memory(deliveries.sparkSession, schema(transaction_id=TEXT, arrived_at=INSTANT))
 
     def forward(batch: MicroBatch) -> None:
-        # Remembered sightings have no message_id: they sort first at equal times and are not forwarded.
-        sightings = batch.rows.unionByName(memory.recall(batch), allowMissingColumns=True)
-        forwarded.write(batch.number, without_retries(sightings, silence).where(has("message_id")))
-        recent = sightings.where(has("transaction_id") & (F.col("arrived_at") >= instant(batch.clock - silence)))
-        memory.keep(batch, recent.groupBy("transaction_id").agg(F.max("arrived_at").alias("arrived_at")))
+        if not batch.rows.count():
+            return
+        arrived = batch.rows.where(has("message_id")).select(*deliveries.columns)
+        slotted = arrived.where(has("transaction_id")).withColumn("slot", window_start("arrived_at", silence))
+        sightings = batch.rows.where(has("slot")).select(*_SLOT, "previous", "opened")
+        is_retry = F.col("opened") | (elapsed("previous", "arrived_at") <= silence)
+        firsts = first_per_key(slotted, _SLOT, ARRIVAL_ORDER).join(sightings, _SLOT, "left")
+        fresh = firsts.where(~is_retry.eqNullSafe(True)).select(*deliveries.columns)
+        forwarded.write(batch.number, fresh.union(arrived.where(~has("transaction_id"))))
 
-    return run.each_batch(deliveries, forward)
+    both = deliveries.unionByName(_sightings(deliveries, silence, run.disorder), allowMissingColumns=True)
+    return run.each_batch(both, forward, "update")

@@ -1,17 +1,17 @@
-"""How a streaming job is run: where it saves its progress, when it wakes up and what it remembers."""
+"""How a streaming job is run: where it saves its progress, when it wakes up and how it ends."""
 
 import time
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txrisk.session import PARQUET_DEFAULTS, cached, session_defaults
-from txrisk.sinks.batches import BatchFolders
+from txrisk.sinks.console import print_rows
 
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,12 +22,12 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Lets a small cached batch shrink to few partitions, and so to few output files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A waiting ledger would otherwise list its inbox a hundred times a second.
+    "spark.sql.streaming.pollingDelay": "40ms",
     **PARQUET_DEFAULTS,
 }
 
-CONSOLE_ROWS = 1000
-
-_BEFORE_ALL_TIME = -(2**60)
+BEFORE_ALL_TIME = -(2**60)
 
 
 @dataclass
@@ -50,29 +50,7 @@ class MicroBatch:
     def clock(self) -> int:
         """In a stream in arrival order, no later batch has an earlier `arrived_at` than this, in microseconds."""
         latest = self.rows.agg(F.unix_micros(F.max("arrived_at"))).first()[0]
-        return _BEFORE_ALL_TIME if latest is None else latest - self.disorder
-
-
-class Memory:
-    """Rows that one batch hands to the next, kept beside the checkpoint.
-
-    Spark's stream-stream joins and keyed state functions put all rows of a key into one task, and the
-    joins compare every pair of them. Jobs that must cope with one very busy key keep their few recent
-    rows here instead, and judge them with the batch operators, which split such keys.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, columns: T.StructType):
-        self._folders = BatchFolders(spark, path, columns)
-        self._names = columns.names
-
-    def recall(self, batch: MicroBatch) -> DataFrame:
-        """What the batch before this one kept."""
-        return self._folders.read([batch.number - 1] if batch.number else [])
-
-    def keep(self, batch: MicroBatch, rows: DataFrame) -> None:
-        """Hand `rows` to the next batch, and drop what this run wrote that no restart can need."""
-        self._folders.write(batch.number, rows.select(*self._names))
-        self._folders.drop_own(before=batch.number - 1)
+        return BEFORE_ALL_TIME if latest is None else latest - self.disorder
 
 
 @dataclass(frozen=True)
@@ -92,10 +70,6 @@ class StreamRun:
     disorder: int = 0
     after_batch: Callable[[int], None] | None = None
 
-    def memory(self, spark: SparkSession, columns: T.StructType) -> Memory:
-        """The `Memory` of this job, for rows of the given shape."""
-        return Memory(spark, f"{self.checkpoint}/memory", columns)
-
     def _start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         defaults, context = dict(STREAM_DEFAULTS), stream.sparkSession.sparkContext
@@ -113,9 +87,9 @@ class StreamRun:
 
         return self._start(stream, stream.writeStream.outputMode(mode).foreachBatch(handle_and_report))
 
-    def to_console(self, stream: DataFrame, max_rows: int = CONSOLE_ROWS) -> StreamingQuery:
-        """Print up to `max_rows` rows of each batch, with every value in full."""
-        return self._for_each(stream, lambda rows, _: rows.show(max_rows, truncate=False), "append")
+    def to_console(self, stream: DataFrame) -> StreamingQuery:
+        """Print every row, with every value in full."""
+        return self._for_each(stream, lambda rows, _: print_rows(rows), "append")
 
     def to_parquet(self, stream: DataFrame, path: str) -> StreamingQuery:
         """Append to a Parquet folder through Spark's exactly-once file sink."""
@@ -131,22 +105,36 @@ class StreamRun:
 
         return self._for_each(aggregate, write_changes, "update")
 
-    def each_batch(self, stream: DataFrame, handle: Callable[[MicroBatch], None]) -> StreamingQuery:
-        """Call `handle` for every batch of a stream without state of its own."""
+    def each_batch(
+        self, stream: DataFrame, handle: Callable[[MicroBatch], None], mode: str = "append"
+    ) -> StreamingQuery:
+        """Call `handle` for every batch. If the stream has state of its own, `handle` must read all rows."""
 
         def handle_cached(rows: DataFrame, number: int) -> None:
             with cached(rows):
                 handle(MicroBatch(number, rows, self.disorder))
 
-        return self._for_each(stream, handle_cached, "append")
+        return self._for_each(stream, handle_cached, mode)
+
+
+class Job:
+    """A query together with the `helpers` that serve it. They stop with it, or if it cannot be started."""
+
+    def __init__(self, start: Callable[[], StreamingQuery], *helpers: StreamingQuery):
+        with ExitStack() as running:
+            for helper in helpers:
+                running.callback(helper.stop)
+            self.query = start()
+            running.callback(self.query.stop)
+            self.stop = running.pop_all().close
 
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+def wait_for(*jobs: StreamingQuery | Job) -> None:
+    """Wait until all jobs have ended. If one fails, stop the others and raise its error."""
+    running = [job.query if isinstance(job, Job) else job for job in jobs]
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
-        for query in queries:
-            query.stop()
+        for job in jobs:
+            job.stop()

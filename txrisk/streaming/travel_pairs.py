@@ -1,57 +1,96 @@
-"""The true-distance travel rule on a stream of deliveries: alert at once, release only when safe."""
+"""The true-distance travel rule on a stream of deliveries: alert at once, release only when safe.
 
-from collections.abc import Callable
+Time is cut into slots as long as the travel limit, so a payment's partners lie in its own slot or next to it.
+A handful of witnesses per cardholder and slot then decide all its payments, however many they are.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.functions.clock import instant
+from txrisk.functions.clock import window_start
 from txrisk.functions.predicates import has, is_late
+from txrisk.operators.keys import narrow_to_batch
 from txrisk.operators.rules import within_limit
-from txrisk.operators.travel_pairs import mark_travel_pairs
+from txrisk.operators.skew import Salted
 from txrisk.policy import DEFAULT_POLICY, Policy
-from txrisk.schemas import DELIVERY, FLAG, schema
+from txrisk.schemas import DELIVERY
 from txrisk.session import cached
 from txrisk.sinks.batches import BatchFolders
+from txrisk.streaming.memory import Memory
 from txrisk.streaming.run import MicroBatch, StreamRun
 
+_SLOT = ["user_id", "slot"]
+
+
+def _evidence(deliveries: DataFrame, policy: Policy, kept_for: int) -> DataFrame:
+    located = deliveries.where(~is_late(policy) & has("user_id", "location"))
+    return located.select(*DELIVERY.names, (F.unix_micros("event_time") + kept_for).alias("until"))
+
+
+def _slotted(payments: DataFrame, policy: Policy) -> DataFrame:
+    slot = F.unix_micros(window_start("event_time", policy.travel_span))
+    return payments.withColumns({"slot": slot, "at": F.unix_micros("event_time")})
+
+
+def _old_and_new(remembered: DataFrame, arrived: DataFrame) -> DataFrame:
+    return remembered.withColumn("new", F.lit(False)).unionByName(arrived.withColumn("new", F.lit(True)))
 
-def _start_judging(
-    deliveries: DataFrame, emit: Callable[[MicroBatch, DataFrame], None], run: StreamRun, policy: Policy
-) -> StreamingQuery:
-    """Judge each batch's punctual rows together with the remembered ones, and pass them to `emit`.
 
-    They have `conflict` (now or before), `known_conflict` (before this batch) and `final`, which says
-    that nothing on time can still come near enough. Final rows are then forgotten.
+def _witnesses(evidence: DataFrame, policy: Policy) -> DataFrame:
+    """For slots with several countries nearby: the two nearest countries from either side and from within.
+
+    Whatever a payment's own country, one of two differs from it. Old and `new` evidence each have their own.
     """
-    memory = run.memory(deliveries.sparkSession, schema(DELIVERY, known_conflict=FLAG))
+    stays = _slotted(evidence, policy).groupBy(*_SLOT, "new", "location")
+    edges = stays.agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    sides = edges.selectExpr("*", "stack(3, -1, first, 0, first, 1, last) AS (step, at)")
+    place = F.row_number().over(Window.partitionBy(*_SLOT, "new", "step").orderBy(-F.col("step") * F.col("at")))
+    return (
+        sides.withColumn("place", place)
+        .where("place <= 2")
+        .groupBy("user_id", (F.col("slot") + F.col("step").cast("long") * policy.travel_span).alias("slot"))
+        .agg(F.collect_list(F.struct("new", "location", "at")).alias("witnesses"))
+        .where(F.size(F.array_distinct("witnesses.location")) > 1)
+    )
+
+
+def _confronted(payments: DataFrame, witnesses: DataFrame, policy: Policy, how: str) -> DataFrame:
+    return Salted(_slotted(payments, policy), _SLOT, "message_id").join(witnesses, how)
+
 
-    def judge(batch: MicroBatch) -> None:
-        on_time = batch.rows.where(~is_late(policy)).select(*DELIVERY.names, F.lit(False).alias("known_conflict"))
-        out_of_reach = F.col("event_time") < instant(batch.clock - policy.late_span - policy.travel_span)
-        judged = mark_travel_pairs(on_time.unionByName(memory.recall(batch)), policy).withColumns(
-            {
-                "conflict": F.col("known_conflict") | F.col("pairwise"),
-                "final": out_of_reach | ~has("user_id", "location"),
-            }
-        )
-        with cached(judged):
-            emit(batch, judged)
-            memory.keep(batch, judged.where("NOT final").withColumn("known_conflict", F.col("conflict")))
+def _conflicts(policy: Policy, new: bool) -> Column:
+    def contradicts(witness: Column) -> Column:
+        is_near = F.abs(witness["at"] - F.col("at")) <= policy.travel_span
+        return (witness["new"] == new) & (witness["location"] != F.col("location")) & is_near
 
-    return run.each_batch(deliveries, judge)
+    return F.exists("witnesses", contradicts).eqNullSafe(True)
 
 
 def start_travel_pair_alerts(
     deliveries: DataFrame, alerts: BatchFolders, run: StreamRun, policy: Policy = DEFAULT_POLICY
 ) -> StreamingQuery:
-    """Write both payments of an impossible pair, each once, in the batch that completes the pair."""
+    """Write both payments of an impossible pair, each once, in the batch that completes the pair.
 
-    def emit(batch: MicroBatch, judged: DataFrame) -> None:
-        alerts.write(batch.number, judged.where("conflict AND NOT known_conflict").select(*DELIVERY.names))
+    A payment is kept for one travel limit after its last partner could come, as proof that those were alerted.
+    """
+    memory = Memory(deliveries.sparkSession, run, DELIVERY)
+
+    def alert(batch: MicroBatch) -> None:
+        arrived = _evidence(batch.rows, policy, policy.late_span + 2 * policy.travel_span)
+        remembered = memory.recall(batch)
+        evidence = _old_and_new(narrow_to_batch(remembered, arrived, "user_id"), arrived)
+        with cached(_witnesses(evidence, policy).where(F.array_contains("witnesses.new", True))) as changed:
+            # Once it is counted, Spark knows whether it may be broadcast.
+            changed.count()
+            suspects = _old_and_new(narrow_to_batch(remembered, changed, "user_id"), arrived)
+            by_old, by_new = _conflicts(policy, new=False), _conflicts(policy, new=True)
+            first_conflict = F.when(F.col("new"), by_old | by_new).otherwise(by_new & ~by_old)
+            flagged = _confronted(suspects, changed, policy, "inner").where(first_conflict)
+            alerts.write(batch.number, flagged.select(*DELIVERY.names))
+        memory.add(batch, arrived, batch.clock)
 
-    return _start_judging(deliveries, emit, run, policy)
+    return run.each_batch(deliveries, alert)
 
 
 def start_strict_release(
@@ -61,11 +100,24 @@ def start_strict_release(
     run: StreamRun,
     policy: Policy = DEFAULT_POLICY,
 ) -> StreamingQuery:
-    """Release payments within the amount limit once no conflict can arise, and set late ones aside."""
+    """Release payments within the amount limit once no conflict can arise, and set late ones aside.
 
-    def emit(batch: MicroBatch, judged: DataFrame) -> None:
-        cleared = within_limit(judged.where("final AND NOT conflict"), policy)
-        released.write(batch.number, cleared.select(*DELIVERY.names))
+    Each payment is judged once, in the batch in which its wait ends. Its time and country then stay for one more
+    travel limit, as evidence against those that still wait.
+    """
+    memory = Memory(deliveries.sparkSession, run, DELIVERY)
+
+    def release(batch: MicroBatch) -> None:
+        arrived = _evidence(batch.rows, policy, policy.late_span + policy.travel_span)
+        due = arrived.where(F.col("until") < batch.clock).unionByName(memory.expiring(batch, batch.clock))
+        evidence = _old_and_new(narrow_to_batch(memory.recall(batch), due, "user_id"), arrived)
+        judged = _confronted(within_limit(due, policy), _witnesses(evidence, policy), policy, "left")
+        cleared = judged.where(~_conflicts(policy, new=False) & ~_conflicts(policy, new=True))
+        unlocated = within_limit(batch.rows.where(~is_late(policy) & ~has("user_id", "location")), policy)
+        released.write(batch.number, cleared.select(*DELIVERY.names).union(unlocated.select(*DELIVERY.names)))
         late.write(batch.number, batch.rows.where(is_late(policy)))
+        longer = (F.col("until") + policy.travel_span).alias("until")
+        traces = due.where(has("message_id")).select("user_id", "event_time", "location", longer)
+        memory.add(batch, arrived.unionByName(traces, allowMissingColumns=True), batch.clock)
 
-    return _start_judging(deliveries, emit, run, policy)
+    return run.each_batch(deliveries, release)
