@@ -31,12 +31,6 @@ def money_text(amount: Column | str) -> Column:
 
 
 def percentage_text(part: Column, whole: Column) -> Column:
-    """`percentage` of two decimals, like `97.5%`.
-
-    Halves go to the even digit. They are told from the remainder, as a quotient is already rounded.
-    """
-    remainder = F.pmod(part * 1000, whole)
-    tenths = ((part * 1000 - remainder) / whole).cast("decimal(30,0)")
-    goes_up = (remainder * 2 > whole) | ((remainder * 2 == whole) & (F.pmod(tenths, F.lit(2)) == 1))
-    percent = ((tenths + goes_up.cast("int")) / 10).cast("decimal(31,1)")
-    return F.concat(F.when(whole > 0, percent.cast("string")).otherwise("0.0"), F.lit("%"))
+    """`percentage` like `97.5%`: the exact value of that double, rounded with ties to even, and never -0.0."""
+    digits = F.replace(F.format_number(percentage(part, whole), 1), F.lit(","))
+    return F.concat(F.regexp_replace(digits, r"^-(?=0\.0$)", ""), F.lit("%"))

@@ -1,12 +1,16 @@
 """The Parquet lake: one folder of valid transactions per window, named after the window's end in UTC."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from txrisk.functions.clock import instant, utc_clock
 from txrisk.schemas import EXTRACT, schema
-from txrisk.session import PARQUET_DEFAULTS, no_rows, session_defaults
+from txrisk.session import PARQUET_DEFAULTS, session_defaults
+from txrisk.storage import SharedPath
 
 FOLDER_LEVELS = ("year", "month", "day", "hour")
 
@@ -44,12 +48,19 @@ class Lake:
             writer.partitionBy(*FOLDER_LEVELS).parquet(self.path)
 
     def write_empty(self, windows: DataFrame) -> None:
-        """Give each `window_end` a folder with an empty file, which a partitioned write would skip."""
-        nothing = no_rows(self._spark, EXTRACT)
-        with session_defaults(self._spark, PARQUET_DEFAULTS):
-            for names in windows.select(*_folder_names()).distinct().toLocalIterator():
-                folder = "/".join(f"{level}={names[level]}" for level in FOLDER_LEVELS)
-                nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        """Replace the folder of each `window_end` by one with an empty Parquet file, all in one job.
+
+        Spark's Parquet writer makes no folder without rows. Its text writer copies bytes as they are, so it is
+        handed the finished file as one line per folder, with the file's last byte as the line's end.
+        """
+        file = pa.BufferOutputStream()
+        pq.write_table(to_arrow_schema(EXTRACT).empty_table(), file)
+        contents = file.getvalue().to_pybytes()
+        lines = windows.select(*_folder_names()).distinct().withColumn("line", F.lit(contents[:-1]).cast("string"))
+        writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*FOLDER_LEVELS)
+        writer.text(self.path, compression="none", lineSep=contents[-1:].decode())
+        for written in SharedPath(self._spark, self.path).glob("year=*/*/*/*/part-*.txt"):
+            written.move_to(SharedPath(self._spark, f"{written.path.removesuffix('.txt')}.parquet"))
 
     def read(self) -> DataFrame:
         """All rows, led by the numbers of their folder."""
