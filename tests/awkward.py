@@ -135,4 +135,8 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "reconciliation_runs": [
             {"run_id": number, "window_end": end, "attempt": 1} for number, end in enumerate(run_ends)
         ],
+        "merchant_payments": [
+            {**dice.delivery(number, ids=900), "merchant_id": dice.mostly(dice.choice([1, *range(12)]), [None])}
+            for number in range(600)
+        ],
     }

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.operators import casework, patterns, rings
+from txrisk.operators import casework, merchants, patterns, rings
 from txrisk.operators.reconcile import amounts_as_doubles
 from txrisk.plans import sql_parts as sql
 from txrisk.sources.tables import read_landed, read_table
@@ -129,3 +129,31 @@ def ring_distance_to_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     history, labels = read_table(spark, data_dir, "tx_history"), read_table(spark, data_dir, "fraud_labels")
     return rings.distances(rings.shared_charges(history), rings.confirmed_users(history, labels))
+
+
+COMPROMISED_MERCHANTS_SQL = f"""
+WITH defrauded AS (
+    SELECT user_id, min(event_time) AS defrauded_at
+    FROM {sql.FIRST_DELIVERIES} JOIN {sql.VERDICTS} USING (transaction_id) WHERE is_fraud GROUP BY 1
+),
+visited AS (
+    SELECT merchant_id, count(DISTINCT user_id) AS users,
+        count(DISTINCT user_id) FILTER (defrauded_at <= event_time + INTERVAL 168 HOUR) AS defrauded_users
+    FROM (SELECT * FROM merchant_payments WHERE transaction_id IS NOT NULL QUALIFY {sql.FIRST_ARRIVAL})
+    LEFT JOIN defrauded USING (user_id)
+    WHERE user_id IS NOT NULL AND merchant_id IS NOT NULL AND coalesce(event_time < defrauded_at, true) GROUP BY 1
+)
+SELECT *, users * (sum(defrauded_users) OVER () / sum(users) OVER ()) AS expected_users,
+    defrauded_users / nullif(expected_users, 0) AS lift
+FROM visited
+"""
+
+
+def compromised_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show at which merchants unusually many cardholders paid in the week before their first confirmed fraud.
+
+    A `lift` well above 1 on many `users` suggests that cards are copied there.
+    """
+    history, labels = (read_table(spark, data_dir, name) for name in ("tx_history", "fraud_labels"))
+    payments = read_table(spark, data_dir, "merchant_payments")
+    return merchants.points_of_compromise(payments, merchants.first_frauds(history, labels))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.operators import deliveries, messages, quality, rules
+from txrisk.operators import deliveries, drift, messages, quality, rules
 from txrisk.plans import sql_parts as sql
 from txrisk.schemas import DECODED
 from txrisk.sources.tables import read_table
@@ -180,3 +180,44 @@ def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     A longer allowance finds more travel but makes streams remember more; this gives the figures to choose by.
     """
     return quality.lateness_by_allowance(read_table(spark, data_dir, "tx_history"))
+
+
+TRAFFIC_DRIFT_SQL = f"""
+WITH ranked AS (
+    SELECT amount, count(*) OVER (ORDER BY amount) AS reached, count(*) OVER () AS total
+    FROM tx_history WHERE isfinite(amount)
+),
+deciles AS (
+    SELECT coalesce(list(cut), []) AS cuts
+    FROM (SELECT min(amount) AS cut FROM ranked JOIN range(1, 10) ON 10 * reached >= range * total GROUP BY range)
+),
+binned AS (
+    SELECT day, unnest(['merchant_category', 'location', 'hour', 'amount']) AS feature,
+        unnest([merchant_category, location, hour(timezone('UTC', event_time))::VARCHAR,
+            CASE WHEN isfinite(amount) THEN len([cut FOR cut IN cuts IF cut < amount])::VARCHAR
+                WHEN amount IS NOT NULL THEN 'not finite' END]) AS bin
+    FROM (FROM tx_history UNION ALL BY NAME SELECT {sql.utc_day("arrived_at")} AS day, * FROM {sql.DECODED}), deciles
+),
+counted AS (
+    SELECT arrival_date, feature, count(day) AS today, count(*) - count(day) AS archived
+    FROM (SELECT DISTINCT day AS arrival_date FROM binned) JOIN binned ON coalesce(day, arrival_date) = arrival_date
+    GROUP BY arrival_date, feature, bin
+),
+shares AS (
+    SELECT *, (today + 0.5) / sum(today + 0.5) OVER w AS p, (archived + 0.5) / sum(archived + 0.5) OVER w AS q
+    FROM counted WINDOW w AS (PARTITION BY arrival_date, feature)
+)
+SELECT arrival_date, feature, sum(today)::BIGINT AS messages, sum(if(archived = 0, today, 0))::BIGINT AS unseen,
+    sum((p - q) * ln(p / q)) AS stability_index
+FROM shares GROUP BY ALL
+"""
+
+
+def traffic_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure for each day how far the topic's categories, countries, hours and amounts are from the archive's.
+
+    A `stability_index` below 0.1 is usually read as no change, and one above 0.25 as a reason to learn limits
+    and models anew. Amounts are binned by the archive's deciles; `unseen` counts values that it never had.
+    """
+    payments = messages.decode_payments(read_table(spark, data_dir, "tx_messages"))
+    return drift.daily_drift(read_table(spark, data_dir, "tx_history"), payments)

@@ -48,6 +48,7 @@ DECODED = schema(
 STORED_PAYMENT = _payment(MONEY)
 DELIVERY = schema(schema(message_id=COUNT), _payment(T.DoubleType()))
 HISTORY = schema(DELIVERY, arrived_at=INSTANT)
+MERCHANT_PAYMENTS = schema(HISTORY, merchant_id=COUNT, refund_of=TEXT)
 VALID_TABLE = schema(STORED_PAYMENT, raw_json=TEXT, created_at=INSTANT)
 FRAUD_TABLE = schema(STORED_PAYMENT, fraud_type=TEXT, fraud_reason=TEXT, raw_json=TEXT, created_at=INSTANT)
 EXTRACT = schema(STORED_PAYMENT, created_at=INSTANT)

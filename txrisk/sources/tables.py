@@ -11,6 +11,7 @@ TABLES = {
     "alert_messages": schemas.RECORD,
     "valid_messages": schemas.RECORD,
     "tx_history": schemas.HISTORY,
+    "merchant_payments": schemas.MERCHANT_PAYMENTS,
     "valid_transactions": schemas.VALID_TABLE,
     "fraud_transactions": schemas.FRAUD_TABLE,
     "fraud_labels": schemas.LABELS,
