@@ -119,9 +119,11 @@ def test_the_sample_leaves_out_unusable_labels_and_copies(spark):
         assert sorted((row.text, row.label) for row in sample.collect()) == [("", 0), ("copy", 1)]
 
 
-@pytest.mark.parametrize(("bound", "expected"), [(SampleBound(7, 999), 7), (SampleBound(99, 95), 9)])
-def test_the_sample_keeps_to_both_bounds(spark, bound, expected):
-    docs = documents(spark, [f"{number:010}" for number in range(40)])
+@pytest.mark.parametrize(
+    ("bound", "expected"), [(SampleBound(7, 999), 7), (SampleBound(99, 95), 9), (SampleBound(99, 999, 45), 11)]
+)
+def test_the_sample_keeps_to_all_its_bounds(spark, bound, expected):
+    docs = documents(spark, [f"{number:08}\n\n" for number in range(40)])
     with labelled_sample(docs, labels(spark, [1] * 40), bound) as sample:
         assert sample.count() == expected
 

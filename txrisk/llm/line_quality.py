@@ -12,7 +12,7 @@ from txrisk.llm.tasks import over_texts
 from txrisk.llm.text import Kind, Texts, kind_table
 from txrisk.llm.training import SampleBound, labelled_sample, minimise
 
-DEFAULT_SAMPLE = SampleBound(rows=4_000, text_bytes=16 * 2**20)
+DEFAULT_SAMPLE = SampleBound(rows=4_000, text_bytes=16 * 2**20, line_bytes=128)
 GOOD_FROM = 0.7
 
 # Classes of punctuation, numbered on from the kinds of characters: ends of sentences, pauses, exclamations.

@@ -20,10 +20,14 @@ def in_fold(fold: int, folds: int) -> Column:
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most labelled rows, and the most bytes of their text, that a model is fitted on."""
+    """The most labelled rows, and the most bytes of their text, that a model is fitted on.
+
+    A text counts as at least `line_bytes` per line, which bounds the number of lines too.
+    """
 
     rows: int
     text_bytes: int
+    line_bytes: int = 0
 
 
 @contextmanager
@@ -42,7 +46,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> I
         .groupBy(whole_text().alias("text"), "label")
         .agg(F.min("draw").alias("draw"))
     )
-    with ScratchTable(texts.withColumn("size", F.octet_length("text"))) as sample:
+    size = F.greatest(F.octet_length("text"), F.regexp_count("text", F.lit("\n")).cast("long") * bound.line_bytes)
+    with ScratchTable(texts.withColumn("size", size)) as sample:
         sample = sample.where(F.col("size") <= bound.text_bytes // 8)
         sizes = sample.groupBy("draw").agg(F.sum("size")).toArrow().sort_by("draw")
         beyond = sizes[0].to_numpy()[np.cumsum(sizes[1].to_numpy()) > bound.text_bytes]
