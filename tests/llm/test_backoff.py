@@ -68,7 +68,8 @@ def test_the_smoothing_gives_distributions():
 def test_repeated_and_unnamed_rows_count_and_other_columns_do_not(spark):
     docs = spark.createDataFrame([(1, "a b", 0), (1, "a b", 0), (None, "a", 0)], "doc_id long, text string, block int")
     found = by_id(score_texts(docs, F.lit(True), Smoothing(order=2)))
-    assert [(row["doc_id"], row["n_tokens"], row["train_tokens"]) for row in found] == [(1, 3, 8), (1, 3, 8), (None, 2, 8)]
+    counts = [(row["doc_id"], row["n_tokens"], row["train_tokens"]) for row in found]
+    assert counts == [(1, 3, 8), (1, 3, 8), (None, 2, 8)]
 
 
 def test_without_training_every_text_is_certain(spark):

@@ -46,8 +46,8 @@ def test_folding_equals_replaying_the_log_in_order(spark):
 
 
 def test_events_that_tie_go_by_kind_and_text(spark):
-    log = [(1, 0, 0, seq, kind, "user", text) for seq, kind, text in
-           [(1, "delta", "c"), (1, "delta", "b"), (1, "edit", "a"), (1, "message", "x"), (None, "delete", None)]]
+    events = [(1, "delta", "c"), (1, "delta", "b"), (1, "edit", "a"), (1, "message", "x"), (None, "delete", None)]
+    log = [(1, 0, 0, seq, kind, "user", text) for seq, kind, text in events]
     assert tuples(chat.final_messages(spark.createDataFrame(log, EVENT)).select("text")) == [("abc",)]
 
 
@@ -66,7 +66,7 @@ def test_any_text_and_role_is_read_back_across_parts(spark):
     def noise() -> str:
         return "".join(rng.choices(bits, k=rng.randrange(8)))
 
-    said = {conv: [(rng.choice(["assistant", noise()]), noise()) for _ in range(rng.randint(1, 30))] for conv in range(40)}
+    said = {conv: [(rng.choice(["assistant", noise()]), noise()) for _ in range(1 + conv)] for conv in range(40)}
     said[40] = [("assistant", "<" + "\\" * 300_000 + "|")]
     rows = [(conv, number, *turn) for conv, turns in said.items() for number, turn in enumerate(turns)]
     formatted = chat.format_conversations(chat.events_from_turns(spark.createDataFrame(rows, TURN)), turns_per_part=4)

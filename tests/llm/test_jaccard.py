@@ -8,17 +8,22 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_words
 from txrisk.llm import jaccard
 from txrisk.llm.prefixes import PrefixScheme
 from txrisk.llm.word_blocks import Layout
 
 
-def groups_by_hand(texts: list[str | None], width: int, threshold: Fraction) -> list[dict]:
-    sets = [
+def sets_by_hand(texts: list[str | None], width: int) -> list[set]:
+    return [
         {tuple(found[start : start + width]) for start in range(max(len(found) - width + 1, min(len(found), 1)))}
         for found in map(lower_words, texts)
     ]
+
+
+def groups_by_hand(texts: list[str | None], width: int, threshold: Fraction) -> list[dict]:
+    sets = sets_by_hand(texts, width)
     group = list(range(len(texts)))
     for (a, one), (b, other) in itertools.combinations(enumerate(sets), 2):
         if one and group[a] != group[b] and len(one & other) >= threshold * len(one | other):
@@ -49,7 +54,8 @@ def test_similar_sets_share_a_signature_within_reach(threshold):
         widths = scheme.widths(np.sort(rng.integers(rng.integers(2, 5), 5, union)))
         # At worst, all the tokens in which the sets differ come first.
         differing = np.arange(union - common) if rng.random() < 0.5 else rng.permutation(union)[: union - common]
-        held = [np.delete(np.arange(union), lacked) for lacked in np.split(differing, [rng.integers(len(differing) + 1)])]
+        lacked = np.split(differing, [rng.integers(len(differing) + 1)])
+        held = [np.delete(np.arange(union), part) for part in lacked]
         usable = []
         for own, other in itertools.permutations(held):
             signatures, reaches = scheme.signatures(len(own), tokens[own], widths[own])
@@ -73,9 +79,19 @@ def test_groups_equal_those_from_all_pairs(spark, as_if_large, width, scheme, la
     assert by_id(found) == groups_by_hand(texts, width, scheme.threshold)
 
 
+def test_every_link_between_different_sets_is_listed_once(spark):
+    texts = [*drifting_copies(random.Random(3), 300), None, ""]
+    sets = sets_by_hand(texts, 3)
+    firsts = [number for number, own in enumerate(sets) if own and sets.index(own) == number]
+    pairs = [(b, a, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in itertools.combinations(firsts, 2)]
+    found = jaccard.similar_pairs(documents(spark, texts), 3, PrefixScheme(class_limits=(3, 15)))
+    assert_rows(found.links, [pair for pair in pairs if pair[2] >= 0.8])
+    assert_rows(found.copies, [(n, sets.index(own)) for n, own in enumerate(sets) if own and n not in firsts])
+
+
 def test_a_crowd_of_near_copies_costs_about_one_comparison_each(spark, monkeypatch):
     compared, verified = [], jaccard._verified
-    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    monkeypatch.setattr(jaccard, "_verified", lambda *given: compared.append(given[0].count()) or verified(*given))
     passage = " ".join(map(str, range(100)))
     texts = [*(f"{passage} ending{number}" for number in range(300)), *[passage] * 300]
     assert {row["component_id"] for row in by_id(jaccard.similar_groups(documents(spark, texts)))} == {0}
@@ -83,8 +99,8 @@ def test_a_crowd_of_near_copies_costs_about_one_comparison_each(spark, monkeypat
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    tie, just_below = "a b c d e f g h i", "k l m n o p q r"
-    texts = [(7, tie), (3, tie[:-2]), (3, tie[:-2]), (4, just_below), (5, just_below[:-2]), (1, None), (2, ""), (None, tie)]
+    tie, below = "a b c d e f g h i", "k l m n o p q r"
+    texts = [(7, tie), (3, tie[:-2]), (3, tie[:-2]), (4, below), (5, below[:-2]), (1, None), (2, ""), (None, tie)]
     extras = {name: F.lit(name) for name in ("row", "place", "component_id")}
     docs = spark.createDataFrame(texts, "doc_id long, text string").withColumns(extras)
     kept = jaccard.drop_near_copies(docs)

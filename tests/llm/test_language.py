@@ -18,7 +18,8 @@ from txrisk.llm.language import Encoder, fit_profiles, identify_language, keep_l
 def known(spark):
     rng = random.Random(1)
     rows = [(lang, prose(rng, lang)) for lang in SYLLABLES for _ in range(10)]
-    return spark.createDataFrame([*rows, (None, "no language"), ("dd", None), ("ee", "123")], "lang string, text string")
+    rows += [(None, "no language"), ("dd", None), ("ee", "123")]
+    return spark.createDataFrame(rows, "lang string, text string")
 
 
 @pytest.fixture(scope="module")

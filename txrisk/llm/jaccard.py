@@ -1,4 +1,4 @@
-"""The exact Jaccard self-join on word shingles, reported as groups of linked documents.
+"""The exact Jaccard self-join on word shingles, reported as groups of linked documents or as pairs.
 
 1. Count in how many documents each shingle is. Most documents have too many shingles of their own to be like
    any other, and drop out. The others keep only the shingles that they share.
@@ -8,9 +8,10 @@
 5. Pairs in one bucket that are still in different groups are verified too, so that no link is lost.
 """
 
-from collections.abc import Iterator
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ from txrisk.llm.prefixes import PrefixScheme
 from txrisk.llm.word_blocks import Block, Layout, WordBlocks
 from txrisk.operators.components import connected_components
 from txrisk.operators.skew import Salted
-from txrisk.storage import ScratchTable
+from txrisk.storage import ScratchTable, materialize
 
 _SETS = "doc_id long, size long, fingerprint binary, shared array<long>, widths array<byte>"
 
@@ -121,13 +122,16 @@ def _buckets(index: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
-    """Those pairs of `doc_id` and `other` whose sets are similar."""
+    """Those pairs of `doc_id` and `other` whose sets are similar, with their `similarity`."""
     own = Salted(pairs, ["doc_id"], "other").join(sets.select("doc_id", "size", "shared"))
     others = sets.selectExpr("doc_id AS other", "size AS other_size", "shared AS other_shared")
     both = Salted(own, ["other"], "doc_id", like=pairs).join(others)
+    # As the output of a generator the intersection is computed once, and not again by the filter.
+    measured = both.withColumn("common", F.explode(F.array(F.size(F.array_intersect("shared", "other_shared")))))
+    common, union = F.col("common").cast("long"), F.col("size") + F.col("other_size") - F.col("common")
     part, whole = scheme.threshold.as_integer_ratio()
-    common = F.size(F.array_intersect("shared", "other_shared")).cast("long")
-    return both.where((whole + part) * common >= part * (F.col("size") + F.col("other_size"))).select("doc_id", "other")
+    similar = measured.where(whole * common >= part * union)
+    return similar.select("doc_id", "other", (common / union).alias("similarity"))
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -152,23 +156,28 @@ def _open_pairs(divided: DataFrame) -> DataFrame:
     return pairs.distinct()
 
 
-def _linked_groups(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
-    """The `connected_components` of all links between `sets`."""
-    with ExitStack() as steps:
+@contextmanager
+def _steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that computes rows once, into a table that lasts for the block."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(ScratchTable(rows))
 
-        def step(rows: DataFrame) -> DataFrame:
-            return steps.enter_context(ScratchTable(rows))
 
-        copies, identity = step(_representatives(sets)), ["doc_id", "fingerprint"]
-        firsts = sets.join(copies.where("doc_id = representative"), identity, "left_semi")
-        different = step(firsts.dropDuplicates(identity))
-        with ScratchTable(_index(different, scheme)) as index:
-            followers = step(_buckets(index).where("doc_id != pivot"))
-        to_pivots = step(followers.selectExpr("doc_id", "pivot AS other").distinct())
-        groups = connected_components(_verified(to_pivots, different, scheme))
-        divided = step(_divided_buckets(step(_with_group(followers.where("members > 2"), groups))))
-        further = _verified(step(_open_pairs(divided)), different, scheme)
-        return connected_components(groups.union(further).union(copies.select("doc_id", "representative")))
+def _stored_sets(docs: DataFrame, width: int, scheme: PrefixScheme, layout: Layout) -> ScratchTable:
+    with WordBlocks(docs, F.lit(True), layout) as blocks:
+        frequencies = blocks.count(partial(_documents_per_shingle, width))
+        return blocks.apply(partial(_describe_sets, width, scheme), [frequencies], _SETS)
+
+
+def _candidates(
+    sets: DataFrame, scheme: PrefixScheme, step: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document's representative, the sets of the representatives, and their `_buckets`."""
+    copies, identity = step(_representatives(sets)), ["doc_id", "fingerprint"]
+    firsts = sets.join(copies.where("doc_id = representative"), identity, "left_semi")
+    different = step(firsts.dropDuplicates(identity))
+    with ScratchTable(_index(different, scheme)) as index:
+        return copies.select("doc_id", "representative"), different, step(_buckets(index))
 
 
 def similar_groups(
@@ -181,11 +190,43 @@ def similar_groups(
     in a tie. A text without words links with nothing, and a row without an id has a null component. Rows that
     share an id share their component. Other columns are not read.
     """
-    with WordBlocks(docs, F.lit(True), layout) as blocks:
-        frequencies = blocks.count(partial(_documents_per_shingle, shingle_words))
-        sets = blocks.apply(partial(_describe_sets, shingle_words, scheme), [frequencies], _SETS)
-    grouped = _with_group(sets.rows.select("doc_id", "size"), _linked_groups(sets.rows, scheme))
-    return sets.replaced_by(grouped.toDF("doc_id", "n_shingles", "component_id")).rows
+    with _stored_sets(docs, shingle_words, scheme, layout) as sets, _steps() as step:
+        copies, different, buckets = _candidates(sets, scheme, step)
+
+        def links(pairs: DataFrame) -> DataFrame:
+            return _verified(step(pairs), different, scheme).drop("similarity")
+
+        followers = buckets.where("doc_id != pivot")
+        groups = connected_components(links(followers.selectExpr("doc_id", "pivot AS other").distinct()))
+        divided = step(_divided_buckets(step(_with_group(followers.where("members > 2"), groups))))
+        groups = connected_components(groups.union(links(_open_pairs(divided))).union(copies))
+        grouped = _with_group(sets.select("doc_id", "size"), groups)
+        return materialize(grouped.toDF("doc_id", "n_shingles", "component_id"))
+
+
+class Join(NamedTuple):
+    """All `links` between different sets, and the `copies` that their representatives stand for.
+
+    Links have `doc_id`, the smaller id `other`, and `similarity`. Copies have `doc_id` and `representative`.
+    """
+
+    links: DataFrame
+    copies: DataFrame
+
+
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, scheme: PrefixScheme = PrefixScheme(), layout: Layout = Layout()
+) -> Join:
+    """Every link behind `similar_groups`, with the same handling of odd rows.
+
+    Equal sets are not spelled out as pairs, but n different near copies have up to n (n - 1) / 2 links.
+    Where the groups are enough, `similar_groups` finds them without that cost.
+    """
+    with _stored_sets(docs, shingle_words, scheme, layout) as sets, _steps() as step:
+        copies, different, buckets = _candidates(sets, scheme, step)
+        ungrouped = buckets.selectExpr("bucket", "doc_id", "size", "reach", "doc_id AS group", "true AS outside")
+        links = _verified(step(_open_pairs(ungrouped)), different, scheme)
+        return Join(materialize(links), materialize(copies.where("doc_id != representative").distinct()))
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, scheme: PrefixScheme = PrefixScheme()) -> DataFrame:
