@@ -56,6 +56,12 @@ class _Dice(random.Random):
             "arrived_at": event_time + self.mostly(timedelta(0), _DELAYS, 0.25),
         }
 
+    def merchant_payment(self, number: int) -> dict:
+        charge = self.delivery(number, 900)["transaction_id"]
+        refund = {"amount": -self.choice([0.004, 1.0, 30.0, 500.0]), "refund_of": charge}
+        merchant = self.mostly(self.mostly(1, range(12), 0.4), [None])
+        return {**self.delivery(number, 900), "merchant_id": merchant, **self.mostly({}, [refund], 0.3)}
+
     def message(self, payment: dict, **tags) -> dict:
         moment = payment["event_time"]
         spellings = [
@@ -135,8 +141,5 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "reconciliation_runs": [
             {"run_id": number, "window_end": end, "attempt": 1} for number, end in enumerate(run_ends)
         ],
-        "merchant_payments": [
-            {**dice.delivery(number, ids=900), "merchant_id": dice.mostly(dice.choice([1, *range(12)]), [None])}
-            for number in range(600)
-        ],
+        "merchant_payments": [dice.merchant_payment(number) for number in range(600)],
     }

@@ -179,6 +179,30 @@ def test_only_visits_in_the_week_before_the_first_fraud_point_at_a_merchant(quer
     assert_rows(merchants, [(1, 1, 1, 0.25, 4.0), (2, 3, 0, 0.75, 0.0)])
 
 
+def test_refunds_use_up_their_charge_in_order(query):
+    refunds = {
+        "early": {"minute": -1},
+        "fine": {},
+        "to another card": {"minute": 2, "user_id": "U2"},
+        "by another shop": {"minute": 3, "merchant_id": 2},
+        "too much": {"minute": 4, "merchant_id": None},
+        "of a refund": {"refund_of": "fine"},
+        "of nothing": {"refund_of": None},
+    }
+    usual = {"amount": -30.0, "merchant_id": 1, "refund_of": "charge"}
+    payments = [delivery(name, **(usual | changes)) for name, changes in refunds.items()]
+    found = query("refund_audit", merchant_payments=[delivery("charge", amount=100.0, merchant_id=1), *payments])
+    expected = [
+        ("early", "before_charge", 0.0),
+        ("to another card", "other_card", 0.0),
+        ("by another shop", "other_merchant", 20.0),
+        ("too much", "exceeds_charge", 30.0),
+        ("of a refund", "no_such_charge", None),
+        ("of nothing", "unlinked", None),
+    ]
+    assert_rows(found.select("transaction_id", "finding", "excess_amount"), expected)
+
+
 def test_drift_compares_smoothed_shares_over_the_bins_of_both_sides(query):
     history = [delivery("t", amount=amount) for amount in (10.0, 20.0, math.inf)]
     messages = [record("t", 0, "Peru", amount=10), raw_record("{", 1440)]

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.clock import DAY, elapsed
+from txrisk.functions.money import to_money
 from txrisk.functions.predicates import has
 from txrisk.operators.deliveries import first_deliveries, verdicts
+from txrisk.operators.running import sum_before, with_running
 from txrisk.operators.skew import Salted
 from txrisk.storage import materialize
 
@@ -33,3 +35,32 @@ def points_of_compromise(payments: DataFrame, defrauded: DataFrame, look_back: i
     share = merchants.select(F.sum("defrauded_users") / F.sum("users")).scalar()
     expected = merchants.withColumn("expected_users", F.col("users") * share)
     return expected.withColumn("lift", F.try_divide("defrauded_users", "expected_users"))
+
+
+def irregular_refunds(payments: DataFrame) -> DataFrame:
+    """Refunds that do not fit the charge named in `refund_of`, each with its first `finding`.
+
+    A charge covers its refunds in the order of their time and id, whatever else is wrong with them.
+    `excess_amount` is the part of a refund that the charge no longer covers; null where there is no such charge.
+    """
+    transactions = first_deliveries(payments, "user_id", "merchant_id", "event_time", "amount", "refund_of")
+    transactions = materialize(transactions.withColumn("amount", to_money(F.col("amount"))))
+    refunds = transactions.where("amount < 0").withColumn("amount", -F.col("amount"))
+    charges = transactions.selectExpr(
+        "transaction_id AS refund_of", "struct(user_id, merchant_id, event_time, amount) AS charge"
+    )
+    in_turn = with_running(refunds, ["refund_of"], ["event_time", "transaction_id"], repaid=sum_before("amount"))
+    matched = Salted(in_turn, ["refund_of"], "transaction_id", like=refunds).join(charges, "left")
+
+    is_charge = (F.col("charge.amount") > 0).eqNullSafe(True)
+    uncovered = F.least("amount", F.greatest(F.col("repaid") + F.col("amount") - F.col("charge.amount"), F.lit(0)))
+    finding = (
+        F.when(~has("refund_of"), "unlinked")
+        .when(~is_charge, "no_such_charge")
+        .when(F.expr("user_id != charge.user_id"), "other_card")
+        .when(F.expr("merchant_id != charge.merchant_id"), "other_merchant")
+        .when(F.expr("event_time < charge.event_time"), "before_charge")
+        .when(uncovered > 0, "exceeds_charge")
+    )
+    excess = F.when(is_charge, uncovered).alias("excess_amount")
+    return matched.select(*refunds.columns, finding.alias("finding"), excess).where(has("finding"))

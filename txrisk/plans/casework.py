@@ -157,3 +157,31 @@ def compromised_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     history, labels = (read_table(spark, data_dir, name) for name in ("tx_history", "fraud_labels"))
     payments = read_table(spark, data_dir, "merchant_payments")
     return merchants.points_of_compromise(payments, merchants.first_frauds(history, labels))
+
+
+REFUND_AUDIT_SQL = f"""
+WITH transactions AS (
+    SELECT * REPLACE ({sql.CENTS} AS amount) FROM merchant_payments
+    WHERE transaction_id IS NOT NULL QUALIFY {sql.FIRST_ARRIVAL}
+),
+refunds AS (
+    SELECT *, sum(-amount) OVER (PARTITION BY refund_of ORDER BY event_time, transaction_id) AS repaid
+    FROM transactions WHERE amount < 0
+)
+SELECT r.transaction_id, r.user_id, r.merchant_id, r.event_time, -r.amount::DOUBLE AS amount, r.refund_of,
+    CASE WHEN r.refund_of IS NULL THEN 'unlinked' WHEN c.amount IS NULL THEN 'no_such_charge'
+        WHEN r.user_id <> c.user_id THEN 'other_card' WHEN r.merchant_id <> c.merchant_id THEN 'other_merchant'
+        WHEN r.event_time < c.event_time THEN 'before_charge' WHEN repaid > c.amount THEN 'exceeds_charge'
+    END AS finding,
+    if(c.amount > 0, least(-r.amount, greatest(repaid - c.amount, 0)), NULL)::DOUBLE AS excess_amount
+FROM refunds r LEFT JOIN transactions c ON c.transaction_id = r.refund_of AND c.amount > 0 WHERE finding IS NOT NULL
+"""
+
+
+def refund_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold each refund against the charge that it names, and list those that do not fit.
+
+    `finding` is the first of 'unlinked', 'no_such_charge', 'other_card', 'other_merchant', 'before_charge' and
+    'exceeds_charge'. `amount` is what was paid back, and `excess_amount` how much of it the charge did not cover.
+    """
+    return amounts_as_doubles(merchants.irregular_refunds(read_table(spark, data_dir, "merchant_payments")))

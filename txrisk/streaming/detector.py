@@ -95,7 +95,8 @@ def start_detector(
     spark, raised = records.sparkSession, []
 
     def publish(new: MicroBatch) -> None:
-        alerts.publish(new.number, encode_payments(new.rows))
+        # The state store's partitions are never merged, and each would make a file of its own.
+        alerts.publish(new.number, encode_payments(new.rows).hint("rebalance"))
         raised.append(new.rows.count())
         if console and raised[-1]:
             print_rows(new.rows.select(*ALERT_FIELDS))
