@@ -43,12 +43,16 @@ def with_segments(profiles: DataFrame, segments: int = 4, seed: int = 1, max_ste
     profiles = materialize(profiles)
     axes = [F.ln("transactions"), F.col("mean_log_amount"), F.col("night_share")]
     users, *moments = profiles.agg(F.count("*"), *(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
-    if not users or not any(round(spread, _DIGITS) for _, spread in moments):
-        # Spark's k-means fails when all points are equal.
+    if not users:
         return profiles.withColumn("segment", F.lit(0))
 
-    point = array_to_vector(F.array(*(_standardised(axis, *moment) for axis, moment in zip(axes, moments))))
-    points = profiles.withColumn("features", point)
+    point = F.array(*(_standardised(axis, *moment) for axis, moment in zip(axes, moments)))
+    # Spark's k-means fails if there are fewer different points than clusters.
+    segments = profiles.select(point).distinct().limit(segments).count()
+    if segments == 1:
+        return profiles.withColumn("segment", F.lit(0))
+
+    points = profiles.withColumn("features", array_to_vector(point))
     # The seeding samples per partition, so a rerun needs the same rows in the same places.
     tasks = max(_MIN_TASKS, math.ceil(users / _USERS_PER_TASK))
     arranged = points.repartition(tasks, "user_id").sortWithinPartitions("user_id")
