@@ -142,8 +142,10 @@ def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
 def _divided_buckets(members: DataFrame) -> DataFrame:
     """The `members` of buckets that hold several groups, with `outside` for those not in the largest one."""
     sizes = members.groupBy("bucket", "group").count()
-    largest = sizes.groupBy("bucket").agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("groups"))
-    divided = Salted(members, ["bucket"], "doc_id").join(largest.where("groups > 1"))
+    # Ties are broken by name, so that a task which is run again agrees with the others.
+    largest = F.max(F.struct("count", "group"))["group"].alias("largest")
+    summaries = sizes.groupBy("bucket").agg(largest, F.count("*").alias("groups"))
+    divided = Salted(members, ["bucket"], "doc_id").join(summaries.where("groups > 1"))
     return divided.selectExpr("bucket", "doc_id", "size", "reach", "group", "group != largest AS outside")
 
 
