@@ -3,6 +3,8 @@
 import itertools
 import os
 import random
+import struct
+from hashlib import sha256
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import ODD_TEXTS, by_id, documents
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, write_folder
 from txrisk.llm import bpe, queries
 from txrisk.llm.merges import MergeTable
 
@@ -84,6 +86,18 @@ def test_other_kinds_of_tokenizer_are_refused():
         bpe.BytePairCodec.from_file(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
-def test_texts_are_encoded_once_however_often_their_ids_are_used(spark, sample_dir, capsys):
-    queries.token_digests(spark, sample_dir).explain()
-    assert capsys.readouterr().out.count("of_texts(") == 1
+def test_texts_are_encoded_once_however_often_their_ids_are_used(spark, codec, sample_dir, capsys):
+    round_trip = bpe.decode_texts(bpe.encode_texts(documents(spark, ["a"]), codec), codec)
+    for result in (queries.token_digests(spark, sample_dir), round_trip):
+        result.explain()
+        assert capsys.readouterr().out.count("of_texts(") == 1
+
+
+def test_digests_are_those_of_the_librarys_ids_and_of_the_texts(spark, library, sample_dir, tmp_path):
+    texts = [*ODD_TEXTS, *(row["text"] for row in by_id(queries.read(spark, sample_dir, "documents"))[:100])]
+    folder = write_folder(tmp_path, [{"doc_id": number, "text": text} for number, text in enumerate(texts)])
+    expected = [
+        (len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(), sha256((text or "").encode()).hexdigest())
+        for text, ids in zip(texts, ids_of(library, texts))
+    ]
+    assert [tuple(row.values())[1:] for row in by_id(queries.token_digests(spark, folder))] == expected

@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.llm.arrays import as_lists, group_sums, offsets_of, packed, ranges, unpacked
@@ -135,6 +135,10 @@ class BytePairCodec:
 
 def decode(spellings: pa.Array, ids: pa.ListArray) -> pa.Array:
     """The text of each list of ids, by a codec's `spellings`. The last of them is empty and stands for unknown ids."""
+    return pa.concat_arrays([_decode_piece(spellings, ids[rows]) for rows in pieces(ids.value_lengths(), _SPLIT_BYTES)])
+
+
+def _decode_piece(spellings: pa.Array, ids: pa.ListArray) -> pa.Array:
     unknown = len(spellings) - 1
     numbers = pc.fill_null(ids.flatten(), unknown).to_numpy()
     data, sizes = unpacked(spellings.take(np.where((0 <= numbers) & (numbers < unknown), numbers, unknown)), np.uint8)
@@ -145,14 +149,18 @@ def decode(spellings: pa.Array, ids: pa.ListArray) -> pa.Array:
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()])
 
 
+def token_ids(spark: SparkSession, codec: BytePairCodec) -> Column:
+    """The ids of the column `text`, for one use. Spark runs a Python function of them in the same worker."""
+    return over_texts(spark, codec.encode, "array<int>", 2 * BATCH_BYTES)
+
+
 def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add `token_ids` for the whole text, without added marks, truncation or padding.
 
     Every row is encoded by itself, without a shuffle. Null and empty texts give no ids.
     """
-    ids = over_texts(docs.sparkSession, codec.encode, "array<int>", 2 * BATCH_BYTES)
     # Without a generator the optimizer would encode anew for every further Python function that reads the ids.
-    return docs.withColumn("token_ids", F.explode(F.array(ids)))
+    return docs.withColumn("token_ids", F.explode(F.array(token_ids(docs.sparkSession, codec))))
 
 
 def decode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -164,7 +172,7 @@ def decode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
-        return pa.concat_arrays([decode(spellings, ids[rows]) for rows in pieces(ids.value_lengths(), _SPLIT_BYTES)])
+        return decode(spellings, ids)
 
     prepare(docs.sparkSession)
     return docs.withColumn("decoded", decoded("token_ids"))

@@ -5,8 +5,8 @@ The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, qua
 never learn from the rows marked `held_out`, so the results show how they do on unseen text.
 """
 
-import hashlib
 import os
+from hashlib import sha256
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.llm import backoff, bpe, chat, jaccard, language, line_quality, mixing, neighbours, quality_rules, toxicity
+from txrisk.llm.arrays import as_structs
 from txrisk.llm.training import in_fold
 from txrisk.sources.tables import table_path
 
@@ -138,15 +139,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with SHA-256 digests of its ids and of the text that they decode to."""
-
-    @F.arrow_udf("string")
-    def digest(ids: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids])
-
     codec = tokenizer()
-    return bpe.decode_texts(bpe.encode_texts(_texts(spark, data_dir), codec), codec).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        digest("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    spellings = codec.spellings
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(ids: pa.Array) -> pa.Array:
+        return as_structs(
+            n_tokens=ids.value_lengths().cast(pa.int64()),
+            ids_sha256=pa.array([sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids]),
+            decoded_sha256=pa.array([sha256(text.as_buffer()).hexdigest() for text in bpe.decode(spellings, ids)]),
+        )
+
+    digested = _texts(spark, data_dir).select("doc_id", digests(bpe.token_ids(spark, codec)).alias("digests"))
+    return digested.select("doc_id", "digests.*")
