@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from txrisk.llm.arrays import as_lists, as_structs, group_sums, offsets_of, owners, ranges, recurs, window_hashes
 from txrisk.llm.tasks import over_texts
 from txrisk.llm.text import Kind, Texts, kind_table
-from txrisk.llm.training import SampleBound, labelled_sample, minimise
+from txrisk.llm.training import SampleBound, dot, labelled_sample, minimise
 
 DEFAULT_SAMPLE = SampleBound(rows=4_000, text_bytes=16 * 2**20, line_bytes=128)
 GOOD_FROM = 0.7
@@ -156,8 +156,8 @@ def fit_field(
             return np.inf, parameters
         log_odds = field.log_odds(inputs)
         marginals, expected, log_partition = forward_backward(log_odds, field.transitions, chains)
-        value = log_partition - log_odds @ good - np.sum(field.transitions * seen)
-        gradient = np.append((marginals - good) @ inputs, expected - seen)
+        value = log_partition - dot(log_odds, good) - np.sum(field.transitions * seen)
+        gradient = np.append(np.einsum("i,ij", marginals - good, inputs), expected - seen)
         return value + penalty / 2 * (parameters @ parameters), gradient + penalty * parameters
 
     return LineField.of(minimise(loss, inputs.shape[1] + 4))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from txrisk.llm.arrays import GOLDEN, as_lists, as_structs, group_sums, owners, recurs, tally, window_hashes
 from txrisk.llm.tasks import over_texts
 from txrisk.llm.text import Texts
-from txrisk.llm.training import SampleBound, labelled_sample, minimise, sigmoid
+from txrisk.llm.training import SampleBound, dot, labelled_sample, minimise, sigmoid
 
 WORD_ORDERS = (1, 2)
 CHARACTER_ORDERS = (2, 3)
@@ -109,7 +109,7 @@ class _Examples:
             margins = self.margins(weights)
             errors = sigmoid(margins) - labels
             by_slot = np.bincount(self._slots, np.repeat(errors, self._lengths) * self._shares, 2**SLOT_BITS)
-            value = np.sum(np.logaddexp(0, margins) - labels * margins) + penalty / 2 * (weights @ weights)
+            value = np.sum(np.logaddexp(0, margins) - labels * margins) + penalty / 2 * dot(weights, weights)
             return value, np.append(by_slot, errors.sum()) + penalty * weights
 
         return minimise(loss, 2**SLOT_BITS + 1, steps=30)

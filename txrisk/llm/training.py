@@ -58,6 +58,11 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
+def dot(left: np.ndarray, right: np.ndarray) -> float:
+    """The inner product on one thread. BLAS would use all cores, and stall while Spark keeps them busy."""
+    return np.einsum("i,i", left, right)
+
+
 def minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, steps: int = 100) -> np.ndarray:
     """The `size` weights that minimise a convex `loss`, which gives its value and gradient.
 
@@ -71,11 +76,11 @@ def minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int,
         for length in 0.5 ** np.arange(40):
             move = length * direction
             new_value, new_gradient = loss(weights + move)
-            if new_value <= value + 1e-4 * (gradient @ move):
+            if new_value <= value + 1e-4 * dot(gradient, move):
                 break
         else:
             break
-        if move @ (new_gradient - gradient) > 0:
+        if dot(move, new_gradient - gradient) > 0:
             history.append((move, new_gradient - gradient))
         gain, weights, value, gradient = value - new_value, weights + move, new_value, new_gradient
         if gain <= 1e-6 * max(abs(value), 1):
@@ -85,13 +90,13 @@ def minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int,
 
 def _inverse_curvature_times(gradient: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     if not history:
-        return gradient / max(np.linalg.norm(gradient), 1)
+        return gradient / max(dot(gradient, gradient) ** 0.5, 1)
     result, shares = gradient.copy(), []
     for move, change in reversed(history):
-        shares.append((move @ result) / (move @ change))
+        shares.append(dot(move, result) / dot(move, change))
         result -= shares[-1] * change
     move, change = history[-1]
-    result *= (move @ change) / (change @ change)
+    result *= dot(move, change) / dot(change, change)
     for move, change in history:
-        result += (shares.pop() - (change @ result) / (move @ change)) * move
+        result += (shares.pop() - dot(change, result) / dot(move, change)) * move
     return result
