@@ -1,5 +1,7 @@
 """The library works inside a session that belongs to the caller, and leaves it as it found it."""
 
+from contextlib import ExitStack
+
 import pytest
 
 from txrisk.plans.detection import detect_fraud_job
@@ -22,6 +24,15 @@ def test_the_callers_settings_win_over_defaults(spark):
         assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "5"
 
 
+def test_a_default_lasts_until_the_last_of_overlapping_steps_has_ended(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as second:
+        with session_defaults(spark, {key: "5"}):
+            second.enter_context(session_defaults(spark, {key: "5"}))
+        assert spark.conf.get(key, None) == "5"
+    assert spark.conf.get(key, None) is None
+
+
 def test_a_failure_is_raised_only_after_the_other_steps_have_ended(spark):
     counted = []
     with pytest.raises(ZeroDivisionError):

@@ -1,5 +1,7 @@
 """Creating a Spark session, and working politely inside one that belongs to the caller."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,6 +13,10 @@ from pyspark.sql import types as T
 # Unlike Spark's default INT96, microsecond timestamps have statistics that time filters can skip by.
 PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Per session and setting: how many blocks, in any thread, rely on a default that one of them applied.
+_relying: Counter[tuple[SparkSession, str]] = Counter()
+_relying_lock = threading.Lock()
+
 
 def build_session(name: str = "txrisk", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session of a command-line job. Master and sizing are left to `spark-submit` or `settings`."""
@@ -28,15 +34,25 @@ def build_session(name: str = "txrisk", settings: Mapping[str, str] | None = Non
 
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the duration of the block, those of `defaults` that the session leaves unset."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    """Apply, for the duration of the block, those of `defaults` that the session leaves unset.
+
+    Where blocks overlap, as steps that run side by side do, a default stays until the last of them has ended.
+    """
+    with _relying_lock:
+        held = [key for key in defaults if _relying[spark, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            if not _relying[spark, key]:
+                spark.conf.set(key, defaults[key])
+            _relying[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _relying_lock:
+            for key in held:
+                _relying[spark, key] -= 1
+                if not _relying[spark, key]:
+                    del _relying[spark, key]
+                    spark.conf.unset(key)
 
 
 def no_rows(spark: SparkSession, columns: T.StructType) -> DataFrame:
