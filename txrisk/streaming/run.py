@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txrisk.session import PARQUET_DEFAULTS, cached, session_defaults
 from txrisk.sinks.console import print_rows
+from txrisk.storage import SharedPath
 
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,6 +27,13 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.pollingDelay": "40ms",
     **PARQUET_DEFAULTS,
 }
+# On a mounted disk both of Spark's ways to save progress end in the same rename, but the default one first
+# starts several `readlink` processes, for every log entry and every partition of the state.
+_MOUNTED_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 
 BEFORE_ALL_TIME = -(2**60)
 
@@ -76,6 +84,8 @@ class StreamRun:
         if context.master.startswith("local"):
             # State stores are never coalesced, and Spark's default of 200 swamps a single machine.
             defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        if SharedPath(stream.sparkSession, self.checkpoint).uri.startswith("file:"):
+            defaults |= _MOUNTED_DISK_DEFAULTS
         with session_defaults(stream.sparkSession, defaults):
             return writer.option("checkpointLocation", f"{self.checkpoint}/progress").trigger(**trigger).start()
 
