@@ -120,9 +120,12 @@ def start_detector(
             cached(new.unionByName(recalled.where("waits"))) as hits,
             cached(_first_hits(hits, undecided)) as firsts,
         ):
-            seconds = raise_alerts(batch, as_alerts(firsts.where("NOT waits"), IMPOSSIBLE_TRAVEL, policy))
             waiting = firsts.where("waits").withColumn("until", F.lit(batch.clock))
-            memory.add(batch, watched.unionByName(waiting), batch.clock)
+            seconds, _ = concurrently(
+                spark,
+                partial(raise_alerts, batch, as_alerts(firsts.where("NOT waits"), IMPOSSIBLE_TRAVEL, policy)),
+                partial(memory.add, batch, watched.unionByName(waiting), batch.clock),
+            )
         return seconds
 
     def detect(batch: MicroBatch) -> None:
