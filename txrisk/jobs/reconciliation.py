@@ -7,6 +7,7 @@ from txrisk.functions.clock import HOUR, REPORT_PERIOD, instant, shift, window_s
 from txrisk.functions.predicates import has
 from txrisk.operators.keys import first_per_key
 from txrisk.operators.reconcile import aligned_totals, in_windows, landed_rows, run_windows, window_totals
+from txrisk.session import concurrently
 from txrisk.sinks.lake import Lake
 from txrisk.sinks.landed import LandedTable
 from txrisk.sinks.reports import ReportFiles, render_reports
@@ -41,8 +42,11 @@ def reconcile_runs(
     A run is a row with a `window_end`. Doing one again replaces its own folder and file and nothing else.
     """
     spark = valid.sparkSession
-    extract_runs(valid, runs, Lake(spark, output_dir), period)
-    totals = materialize(window_totals(landed_rows(valid, fraud), run_windows(runs, period)))
+    totals, _ = concurrently(
+        spark,
+        lambda: materialize(window_totals(landed_rows(valid, fraud), run_windows(runs, period))),
+        lambda: extract_runs(valid, runs, Lake(spark, output_dir), period),
+    )
     ReportFiles(spark, output_dir).write(render_reports(totals))
     return totals
 
@@ -71,9 +75,10 @@ def reconcile_window(
 def reconcile_all(valid: DataFrame, fraud: DataFrame, output_dir: str, period: int = REPORT_PERIOD) -> DataFrame:
     """Write extracts and reports for every aligned window from the first landing to the last."""
     spark = valid.sparkSession
-    totals = aligned_totals(landed_rows(valid, fraud), period)
     lake = Lake(spark, output_dir)
-    extract_aligned(valid, lake, period)
+    totals, _ = concurrently(
+        spark, lambda: aligned_totals(landed_rows(valid, fraud), period), lambda: extract_aligned(valid, lake, period)
+    )
     lake.write_empty(totals.where("valid_count = 0"))
     ReportFiles(spark, output_dir).write(render_reports(totals))
     return totals
