@@ -5,7 +5,8 @@
 2. Documents with equal sets follow one representative.
 3. Representatives meet in the buckets of their `prefixes` signatures.
 4. Each is verified against its bucket's most typical set, which links a group of near copies at linear cost.
-5. Pairs in one bucket that are still in different groups are verified too, so that no link is lost.
+5. Pairs in one bucket that are still in different groups are verified too, so that no link is lost. A set is
+   first held against all shingles of a crowd together, and meets its members only if that leaves it a chance.
 """
 
 from collections.abc import Callable, Iterator
@@ -38,6 +39,11 @@ from txrisk.operators.skew import Salted
 from txrisk.storage import ScratchTable, materialize
 
 _SETS = "doc_id long, size long, fingerprint binary, shared array<long>, widths array<byte>"
+_AS_OTHER = "struct(doc_id, size, reach, group) AS other"
+# With this many members in a bucket a group is a crowd: one test against all of it costs less than one for each.
+_CROWD = 8
+
+type _Step = Callable[[DataFrame], DataFrame]
 
 
 def _shingle_sets(block: Block, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -140,26 +146,65 @@ def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _divided_buckets(members: DataFrame) -> DataFrame:
-    """The `members` of buckets that hold several groups, with `outside` for those not in the largest one."""
+    """The `members` of buckets that hold several groups.
+
+    Each has the `count` of its group in the bucket, and is `outside` unless that group is the largest one there.
+    """
     sizes = members.groupBy("bucket", "group").count()
     # Ties are broken by name, so that a task which is run again agrees with the others.
     largest = F.max(F.struct("count", "group"))["group"].alias("largest")
     summaries = sizes.groupBy("bucket").agg(largest, F.count("*").alias("groups"))
-    divided = Salted(members, ["bucket"], "doc_id").join(summaries.where("groups > 1"))
-    return divided.selectExpr("bucket", "doc_id", "size", "reach", "group", "group != largest AS outside")
+    rivals = Salted(sizes, ["bucket"], "group", like=members).join(summaries.where("groups > 1"))
+    divided = Salted(members, ["bucket", "group"], "doc_id").join(rivals)
+    return divided.selectExpr("bucket", "doc_id", "size", "reach", "group", "count", "group != largest AS outside")
+
+
+def _within_reach(met: DataFrame) -> DataFrame:
+    pairs = met.where("size <= other.reach AND other.size <= reach")
+    ordered = "greatest(doc_id, other.doc_id) AS doc_id", "least(doc_id, other.doc_id) AS other"
+    return pairs.selectExpr(*ordered).distinct()
+
+
+def _open_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of a bucket's `members` that could still join two groups."""
+    met = Salted(members, ["bucket"], "doc_id").join(members.selectExpr("bucket", _AS_OTHER))
+    return _within_reach(met.where("group < other.group"))
 
 
-def _open_pairs(divided: DataFrame) -> DataFrame:
-    """Pairs that could still join two groups. Members of a bucket's largest group never meet one another."""
-    outsiders = divided.where("outside").select("bucket", F.struct("doc_id", "size", "reach", "group").alias("other"))
-    met = Salted(divided, ["bucket"], "doc_id").join(outsiders)
-    apart = met.where("(NOT outside OR group < other.group) AND size <= other.reach AND other.size <= reach")
-    pairs = apart.selectExpr("greatest(doc_id, other.doc_id) AS doc_id", "least(doc_id, other.doc_id) AS other")
-    return pairs.distinct()
+def _shingles_by_crowd(rows: DataFrame, sets: DataFrame, step: _Step) -> DataFrame:
+    """Each `shingle` of each `doc_id`, once for every `crowd` that `rows` name with it."""
+    named = Salted(step(rows.select("doc_id", "crowd").distinct()), ["doc_id"], "crowd").join(sets)
+    return named.select("doc_id", "crowd", F.explode("shared").alias("shingle"))
+
+
+def _shortened(visits: DataFrame, hosts: DataFrame, sets: DataFrame, scheme: PrefixScheme, step: _Step) -> DataFrame:
+    """The `visits`, with the `reach` that would be left if one of a crowd's `hosts` had the shingles of them all."""
+    visited = Salted(hosts, ["bucket", "crowd"], "doc_id").join(visits.select("bucket", "crowd").distinct())
+    pooled = step(_shingles_by_crowd(visited, sets, step).drop("doc_id").distinct())
+    found = Salted(_shingles_by_crowd(visits, sets, step), ["crowd", "shingle"], "doc_id").join(pooled)
+    overlaps = found.groupBy("doc_id", "crowd").agg(F.count("*").alias("common"))
+    part, whole = scheme.threshold.as_integer_ratio()
+    reach = F.least("reach", F.expr(f"common * {part + whole} div {part} - size"))
+    return visits.join(overlaps, ["doc_id", "crowd"]).withColumn("reach", reach).where("reach >= smallest")
+
+
+def _pairs_with_crowds(divided: DataFrame, sets: DataFrame, scheme: PrefixScheme, step: _Step) -> DataFrame:
+    """Pairs that could still join a crowd with a smaller group. Members of one crowd never meet one another."""
+    hosts = divided.where(F.col("count") >= _CROWD).withColumnRenamed("group", "crowd")
+    crowds = hosts.groupBy("bucket", "crowd").agg(
+        F.count("*").alias("heads"), F.min("size").alias("smallest"), F.max("reach").alias("farthest")
+    )
+    met = Salted(divided.where("outside"), ["bucket"], "doc_id").join(crowds)
+    from_smaller = met.where("count < heads OR (count = heads AND group < crowd)")
+    visits = step(from_smaller.where("reach >= smallest AND size <= farthest"))
+    if not visits.isEmpty():
+        visits = step(_shortened(visits, hosts, sets, scheme, step))
+    guests = visits.selectExpr("bucket", "crowd", _AS_OTHER)
+    return _within_reach(Salted(hosts, ["bucket", "crowd"], "doc_id").join(guests))
 
 
 @contextmanager
-def _steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
+def _steps() -> Iterator[_Step]:
     """A function that computes rows once, into a table that lasts for the block."""
     with ExitStack() as tables:
         yield lambda rows: tables.enter_context(ScratchTable(rows))
@@ -171,9 +216,7 @@ def _stored_sets(docs: DataFrame, width: int, scheme: PrefixScheme, layout: Layo
         return blocks.apply(partial(_describe_sets, width, scheme), [frequencies], _SETS)
 
 
-def _candidates(
-    sets: DataFrame, scheme: PrefixScheme, step: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _candidates(sets: DataFrame, scheme: PrefixScheme, step: _Step) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each document's representative, the sets of the representatives, and their `_buckets`."""
     copies, identity = step(_representatives(sets)), ["doc_id", "fingerprint"]
     firsts = sets.join(copies.where("doc_id = representative"), identity, "left_semi")
@@ -201,7 +244,9 @@ def similar_groups(
         followers = buckets.where("doc_id != pivot")
         groups = connected_components(links(followers.selectExpr("doc_id", "pivot AS other").distinct()))
         divided = step(_divided_buckets(step(_with_group(followers.where("members > 2"), groups))))
-        groups = connected_components(groups.union(links(_open_pairs(divided))).union(copies))
+        among_few = _open_pairs(divided.where(F.col("count") < _CROWD))
+        still_open = among_few.union(_pairs_with_crowds(divided, different, scheme, step))
+        groups = connected_components(groups.union(links(still_open)).union(copies))
         grouped = _with_group(sets.select("doc_id", "size"), groups)
         return materialize(grouped.toDF("doc_id", "n_shingles", "component_id"))
 
@@ -226,7 +271,7 @@ def similar_pairs(
     """
     with _stored_sets(docs, shingle_words, scheme, layout) as sets, _steps() as step:
         copies, different, buckets = _candidates(sets, scheme, step)
-        ungrouped = buckets.selectExpr("bucket", "doc_id", "size", "reach", "doc_id AS group", "true AS outside")
+        ungrouped = buckets.selectExpr("bucket", "doc_id", "size", "reach", "doc_id AS group")
         links = _verified(step(_open_pairs(ungrouped)), different, scheme)
         return Join(materialize(links), materialize(copies.where("doc_id != representative").distinct()))
 
