@@ -89,15 +89,47 @@ def test_every_link_between_different_sets_is_listed_once(spark):
     assert_rows(found.copies, [(n, sets.index(own)) for n, own in enumerate(sets) if own and n not in firsts])
 
 
-def test_a_crowd_of_near_copies_costs_about_one_comparison_each(spark, monkeypatch):
-    compared, verified = [], jaccard._verified
-    monkeypatch.setattr(jaccard, "_verified", lambda *given: compared.append(given[0].count()) or verified(*given))
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs each pass verifies."""
+    counts, verified = [], jaccard._verified
+    monkeypatch.setattr(jaccard, "_verified", lambda *given: counts.append(given[0].count()) or verified(*given))
+    return counts
+
+
+def test_a_crowd_of_near_copies_costs_about_one_comparison_each(spark, compared):
     passage = " ".join(map(str, range(100)))
     texts = [*(f"{passage} ending{number}" for number in range(300)), *[passage] * 300]
     assert {row["component_id"] for row in by_id(jaccard.similar_groups(documents(spark, texts)))} == {0}
     assert sum(compared) == 300
 
 
+def numbered(stem: str, count: int) -> str:
+    return " ".join(f"{stem}{place}" for place in range(count))
+
+
+def rival_crowds(heads: int) -> list[str]:
+    """Three crowds of near copies that have 100 words in common and 16 of their own: just too many to link."""
+    bases = (f"{numbered(f'{name}start', 4)} {numbered('', 100)} {numbered(name, 11)}" for name in "abc")
+    return [f"{base} ending{number}" for base in bases for number in range(heads)]
+
+
+def test_crowds_that_nearly_link_are_not_compared_member_by_member(spark, compared):
+    found = by_id(jaccard.similar_groups(documents(spark, rival_crowds(200))))
+    assert [row["component_id"] for row in found] == [0] * 200 + [200] * 200 + [400] * 200
+    assert sum(compared) <= 2 * 600
+
+
+def test_one_link_between_the_fringes_of_two_crowds_joins_them(spark, compared):
+    texts = rival_crowds(40)
+    texts[7], texts[50] = texts[7].replace("astart", "xstart"), texts[50].replace("bstart", "xstart")
+    # With so many copies the openings are in no prefix, so the two meet only in the crowds' buckets.
+    texts += [f"{numbered(f'{name}start', 4)} 0 1 2 3" for name in "abcx"] * 130
+    found = by_id(jaccard.similar_groups(documents(spark, texts)))
+    assert found == groups_by_hand(texts, 5, Fraction(4, 5))
+    assert {row["component_id"] for row in found[:120]} == {0, 80} and 0 < compared[-1] <= 2 * 40
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     tie, below = "a b c d e f g h i", "k l m n o p q r"
     texts = [(7, tie), (3, tie[:-2]), (3, tie[:-2]), (4, below), (5, below[:-2]), (1, None), (2, ""), (None, tie)]

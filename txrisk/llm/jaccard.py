@@ -161,8 +161,7 @@ def _divided_buckets(members: DataFrame) -> DataFrame:
 
 def _within_reach(met: DataFrame) -> DataFrame:
     pairs = met.where("size <= other.reach AND other.size <= reach")
-    ordered = "greatest(doc_id, other.doc_id) AS doc_id", "least(doc_id, other.doc_id) AS other"
-    return pairs.selectExpr(*ordered).distinct()
+    return pairs.selectExpr("greatest(doc_id, other.doc_id) AS doc_id", "least(doc_id, other.doc_id) AS other")
 
 
 def _open_pairs(members: DataFrame) -> DataFrame:
@@ -239,10 +238,10 @@ def similar_groups(
         copies, different, buckets = _candidates(sets, scheme, step)
 
         def links(pairs: DataFrame) -> DataFrame:
-            return _verified(step(pairs), different, scheme).drop("similarity")
+            return _verified(step(pairs.distinct()), different, scheme).drop("similarity")
 
         followers = buckets.where("doc_id != pivot")
-        groups = connected_components(links(followers.selectExpr("doc_id", "pivot AS other").distinct()))
+        groups = connected_components(links(followers.selectExpr("doc_id", "pivot AS other")))
         divided = step(_divided_buckets(step(_with_group(followers.where("members > 2"), groups))))
         among_few = _open_pairs(divided.where(F.col("count") < _CROWD))
         still_open = among_few.union(_pairs_with_crowds(divided, different, scheme, step))
@@ -272,7 +271,7 @@ def similar_pairs(
     with _stored_sets(docs, shingle_words, scheme, layout) as sets, _steps() as step:
         copies, different, buckets = _candidates(sets, scheme, step)
         ungrouped = buckets.selectExpr("bucket", "doc_id", "size", "reach", "doc_id AS group")
-        links = _verified(step(_open_pairs(ungrouped)), different, scheme)
+        links = _verified(step(_open_pairs(ungrouped).distinct()), different, scheme)
         return Join(materialize(links), materialize(copies.where("doc_id != representative").distinct()))
 
 
