@@ -51,8 +51,10 @@ def landing_drill(records: DataFrame, route: Route, stored: DataFrame, folder: s
         return start_landing(records, route, table, rejects, run)
 
     crash_and_resume(start, f"{folder}/checkpoint")
-    rows_resumed = table.read().count()
+    resumed, size_resumed = table.read(), table.size()
     wait_for(start(StreamRun(f"{folder}/new-checkpoint")))
+    # `resumed` still names the files from before the replay. It needs a scan of its own only if there are more now.
+    rows_resumed = F.count("*") if table.size() == size_resumed else F.lit(resumed.count())
     return table.read().agg(
         F.lit(route.table_name).alias("target"),
         F.lit(rows_before).cast("long").alias("rows_before"),
