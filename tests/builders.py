@@ -109,8 +109,11 @@ def remembered(spark: SparkSession, run: StreamRun) -> list[str]:
 
 @contextmanager
 def spark_work(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """After the block: how many `jobs` Spark ran in it, and how many rows they `read` from and `wrote` to files."""
-    context, work = spark.sparkContext._jsc.sc(), SimpleNamespace(read=0, wrote=0)
+    """After the block: how many `jobs` Spark ran in it, and how many rows they `read` from and `wrote` to files.
+
+    `shuffled` counts the rows that they wrote to shuffles.
+    """
+    context, work = spark.sparkContext._jsc.sc(), SimpleNamespace(read=0, wrote=0, shuffled=0)
     scheduler = context.dagScheduler()
     first_job = scheduler.numTotalJobs()
     yield work
@@ -120,6 +123,7 @@ def spark_work(spark: SparkSession) -> Iterator[SimpleNamespace]:
     for stage in map(context.statusStore().lastStageAttempt, {stage for job in known for stage in job.stageIds}):
         work.read += stage.inputRecords()
         work.wrote += stage.outputRecords()
+        work.shuffled += stage.shuffleWriteRecords()
     work.jobs = len(jobs)
 
 
