@@ -102,6 +102,26 @@ def test_every_retry_renews_the_silence(spark, feed, run, output):
     assert step(delivery("far out of order", -900), delivery("a", 61)) == ["far out of order"]
 
 
+def test_only_slots_that_can_hold_a_retry_are_joined(spark, feed, run, output, as_if_large):
+    feed.send(*(delivery(f"t{number}", number) for number in range(1000)), delivery("t29", 31))
+    with spark_work(spark) as work:
+        wait_for(retries.start_retry_filter(feed.stream, output, run))
+    # Each delivery goes to two slots of the state, and once to the choice of a slot's first.
+    assert (work.wrote, work.shuffled // 1000) == (1000, 3)
+
+
+def test_retries_among_odd_deliveries_are_found_across_batches(feed, run, output):
+    def step(*rows: dict) -> list[str]:
+        feed.send(*rows)
+        wait_for(retries.start_retry_filter(feed.stream, output, run))
+        return latest(output)
+
+    copies = [delivery("a", 1), delivery(None, 1), delivery("undated", arrived_at=None)] * 2
+    assert step(*copies, delivery("", 2), delivery("b", 2)) == ["", "a", "b", "undated", None, None]
+    just_too_long_after = delivery("b", 32, arrived_at=at(32) + TICK)
+    assert step(delivery("a", 3), delivery("A", 3), delivery("", 32), just_too_long_after) == ["A", "b"]
+
+
 def test_an_alert_is_matched_once_the_slower_topic_has_caught_up(spark, run, tmp_path):
     alerts, valid = (Feed(spark, tmp_path / name, RECORD) for name in ("alerts", "valid"))
     output = BatchFolders(spark, str(tmp_path / "out"), recalls.RECALL)

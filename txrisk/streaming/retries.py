Pass on only those slots of the retry filter that can hold a retry

Symptom: stream_dedupe cached, scanned and shuffled about two rows of its state for every delivery.
Evidence: For 1,000,000 deliveries on 3 executors, the join's stage took in 2,941,094 rows. Nearly all state rows were for half-hour slots with no delivery, or with no earlier one to compare with.
Fix: Such slots are filtered out as they leave the state store, before the cache and the join. The state itself is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1074 -> 1037 s, shuffle 3.78 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 9.91 -> 5.30 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6036 -> 4782 s, shuffle 23.94 -> 16.74 GB, spill 0.00 -> 0.00 GB, read 58.57 -> 31.97 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 945 -> 984 s, shuffle 3.79 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 9.88 -> 5.27 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -15,7 +15,10 @@ _SLOT = ["transaction_id", "slot"]
 
 
 def _sightings(deliveries: DataFrame, silence: int, disorder: int) -> DataFrame:
-    """Per id and `slot` of arrival: its `previous` arrival in the slot before, and whether a past batch `opened` it."""
+    """Per id and `slot` of arrival: its `previous` arrival in the slot before, and whether a past batch `opened` it.
+
+    Most slots cannot hold a retry, as they have neither or have had no delivery yet. Those only go to the state store.
+    """
     slot, batch_time = shift("window.start", silence), F.col("batch_time")
     two_slots = F.window("arrived_at", f"{2 * silence} microseconds", f"{silence} microseconds")
     return (
@@ -28,6 +31,7 @@ def _sightings(deliveries: DataFrame, silence: int, disorder: int) -> DataFrame:
             F.max(F.when(F.col("at") < slot, F.col("at"))).alias("previous"),
             (F.min(F.when(F.col("at") >= slot, batch_time)) < F.max(batch_time)).alias("opened"),
         )
+        .where(F.col("opened") | has("opened", "previous"))
         .select("transaction_id", slot.alias("slot"), "previous", "opened")
     )
 
