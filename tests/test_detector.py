@@ -12,6 +12,7 @@ from txrisk.operators.messages import decode_payments
 from txrisk.plans.detection import stream_detection_latency
 from txrisk.policy import HIGH_VALUE, IMPOSSIBLE_TRAVEL
 from txrisk.schemas import ALERT_FIELDS, RECORD
+from txrisk.session import concurrently
 from txrisk.sources.topics import FolderTopic
 from txrisk.storage import SharedPath
 from txrisk.streaming.detector import start_detector, start_high_value_alerts
@@ -105,6 +106,22 @@ def test_a_batch_neither_reads_past_alerts_nor_rewrites_remembered_rows(spark, j
     assert work.wrote == 2 and len(remembered(spark, job.run)) == 3001
 
 
+def test_a_batch_is_parsed_before_its_steps_run_side_by_side(spark, job, monkeypatch):
+    read_by_steps = []
+
+    def counted(*arguments) -> list:
+        with spark_work(spark) as work:
+            results = concurrently(*arguments)
+        read_by_steps.append(work.read)
+        return results
+
+    monkeypatch.setattr("txrisk.streaming.detector.concurrently", counted)
+    without_id, ordinary = record(None, amount=6000), (record("t", user_id=None) for _ in range(3000))
+    alerts = job.detect(without_id, without_id, raw_record(None), raw_record(""), *ordinary)
+    assert (alerts, job.valid.read().count()) == ([(None, HIGH_VALUE, 6000)], 3000)
+    assert max(read_by_steps) < 100
+
+
 def test_a_new_checkpoint_cannot_write_into_old_outputs(job, tmp_path):
     job.detect(record("a", amount=6000))
     job.run = StreamRun(str(tmp_path / "new"))

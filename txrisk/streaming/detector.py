@@ -112,24 +112,26 @@ def start_detector(
     def amount_rule(batch: MicroBatch, payments: DataFrame) -> float:
         return raise_alerts(batch, dedupe_alerts(high_value_alerts(payments, policy)))
 
-    def travel_rule(batch: MicroBatch, payments: DataFrame) -> float:
+    def travel_rule(batch: MicroBatch, payments: DataFrame, clock: int) -> float:
         watched, recalled = _watched(payments, policy), memory.recall(batch)
-        undecided = watched.unionByName(recalled.where("NOT waits")).where(F.col("until") >= batch.clock)
+        undecided = watched.unionByName(recalled.where("NOT waits")).where(F.col("until") >= clock)
         with (
             _new_hits(watched, recalled.where("NOT waits")) as new,
             cached(new.unionByName(recalled.where("waits"))) as hits,
             cached(_first_hits(hits, undecided)) as firsts,
         ):
-            waiting = firsts.where("waits").withColumn("until", F.lit(batch.clock))
+            waiting = firsts.where("waits").withColumn("until", F.lit(clock))
             seconds, _ = concurrently(
                 spark,
                 partial(raise_alerts, batch, as_alerts(firsts.where("NOT waits"), IMPOSSIBLE_TRAVEL, policy)),
-                partial(memory.add, batch, watched.unionByName(waiting), batch.clock),
+                partial(memory.add, batch, watched.unionByName(waiting), clock),
             )
         return seconds
 
     def detect(batch: MicroBatch) -> None:
-        payments, rules = batch.rows.where(has("event_time")), {HIGH_VALUE: amount_rule, IMPOSSIBLE_TRAVEL: travel_rule}
+        # Reading the clock also fills the cache. Steps that start on an empty one each parse the batch.
+        clock, payments = batch.clock, batch.rows.where(has("event_time"))
+        rules = {HIGH_VALUE: amount_rule, IMPOSSIBLE_TRAVEL: partial(travel_rule, clock=clock)}
         steps = [partial(rules[fraud_type], batch, payments) for fraud_type in fraud_types]
         if valid:
             steps.append(lambda: valid.publish(batch.number, encode_payments(within_limit(payments, policy))))
